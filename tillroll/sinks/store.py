@@ -124,7 +124,7 @@ class Store:
     def superseded(self) -> list[str]:
         """The folders that the current release does not use, for your retention policy to expire."""
         used = {"/".join(path.split("/")[:2]) for parts in self._state["outputs"].values() for path in parts.values()}
-        written = [folder for name in self for folder in self._folder.find(f"{name}/[0-9]*-*")]
+        written = self._folder.find(f"*/{'[0-9]' * 6}*-{'[0-9a-f]' * 8}")
         return [self._folder.path(folder) for folder in written if folder not in used]
 
     def _write(self, name: str, df: DataFrame, partition_by: Column | None = None) -> str:

@@ -60,7 +60,7 @@ def read_numbered_records(spark: SparkSession, paths: Sequence[str]) -> DataFram
 
 def _read_csv(spark: SparkSession, paths: Sequence[str], schema: StructType | str, csv: CsvFormat) -> DataFrame:
     # With a marker that no cell holds, a bare empty cell reads as null and a quoted one as empty text.
-    null_marker = "￾null￿"
+    null_marker = "\ufffenull\uffff"
     return spark.read.csv(
         list(paths),
         schema=schema,

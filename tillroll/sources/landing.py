@@ -131,7 +131,7 @@ class LandingFolder:
 
     def _csv_headers(self, pattern: str, csv: CsvFormat) -> DataFrame:
         first_splits = self._reader((pattern,)).text(self._root).where("_metadata.file_block_start = 0")
-        lines = first_splits.where(~F.col("value").isin("", "﻿")).select(
+        lines = first_splits.where(~F.col("value").isin("", "\ufeff")).select(
             self._relative_path("_metadata.file_path"), "value", F.monotonically_increasing_id().alias("order")
         )
         first_line = F.decode(F.min_by("value", "order").cast("binary"), csv.charset)

@@ -10,6 +10,11 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def has_sql(name: str) -> bool:
+    """Whether a job or step has a statement."""
+    return name in _FILES
+
+
 def load_sql(name: str) -> str:
     """One self-contained statement for the job or step of that name."""
     steps: dict[str, str] = {}
