@@ -1,15 +1,22 @@
 """Measures of an order's item list, taken in place so that the order need not be exploded."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import TOTAL, is_negative_price, is_priced, is_valid_price, line_gross, or_zero
 
 
-def valid_items(items: Column, allow_negative: bool = False) -> Column:
-    """The items priced zero or more, in order; with ``allow_negative``, all that have a price."""
+def price_rule(allow_negative: bool = False) -> Callable[[Column], Column]:
+    """The test for a *valid* item: priced zero or more or, with ``allow_negative``, priced at all."""
     accepts = is_priced if allow_negative else is_valid_price
-    return F.filter(items, lambda item: accepts(item["unit_price"]))
+    return lambda item: accepts(item["unit_price"])
+
+
+def valid_items(items: Column, allow_negative: bool = False) -> Column:
+    """The valid items, in order."""
+    return F.filter(items, price_rule(allow_negative))
 
 
 def rejected_items(items: Column) -> Column:

@@ -4,12 +4,11 @@ A basket is a row with a sorted list of distinct ``skus``. Both searches discard
 reach the threshold before they expand anything, and neither caps or samples a basket.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.balance import join_lookup, shuffle_partitions
+from tillroll.operators.unions import union_by_name
 from tillroll.workspace import materialize
 
 # Up to this length a basket's pairs are a small multiple of its lines, and are counted on the spot.
@@ -47,12 +46,8 @@ def frequent_pairs(baskets: DataFrame, products: DataFrame, min_baskets: int) ->
     long_lines = materialize(join_lookup(long_lines, standing, "sku"))
     seen = _pairs_in_short_baskets(baskets).unionByName(_pairs_by_tile(long_lines.where("regular")))
     proposed = materialize(seen.groupBy("sku_a", "sku_b").agg(F.count("*").alias("baskets_both")))
-    pairs = (
-        proposed.unionByName(_probe(proposed, long_lines))
-        .groupBy("sku_a", "sku_b")
-        .agg(F.sum("baskets_both").alias("baskets_both"))
-        .where(F.col("baskets_both") >= min_baskets)
-    )
+    enough = proposed.unionByName(_topped_up(proposed, long_lines)).where(F.col("baskets_both") >= min_baskets)
+    pairs = enough.groupBy("sku_a", "sku_b").agg(F.max("baskets_both").alias("baskets_both"))
     for end in ("a", "b"):
         counts = products.select(F.col("sku").alias(f"sku_{end}"), F.col("baskets").alias(f"baskets_{end}"))
         pairs = join_lookup(pairs, counts, f"sku_{end}", keys_like=proposed)
@@ -77,17 +72,18 @@ def _pairs_by_tile(lines: DataFrame) -> DataFrame:
     )
 
 
-def _probe(proposed: DataFrame, long_lines: DataFrame) -> DataFrame:
-    """One row per long basket that holds a proposed pair with an irregular product.
+def _topped_up(proposed: DataFrame, long_lines: DataFrame) -> DataFrame:
+    """The full count of those proposed pairs that have an irregular product and also share long baskets.
 
     The search starts from that product, which has fewer long baskets than the threshold.
     """
-    ends = proposed.select("sku_a", "sku_b", F.explode(F.array("sku_a", "sku_b")).alias("start"))
+    ends = proposed.withColumn("start", F.explode(F.array("sku_a", "sku_b")))
     starts = long_lines.where("NOT regular").select(F.col("sku").alias("start"), "basket")
     other_end = F.when(F.col("start") == F.col("sku_a"), F.col("sku_b")).otherwise(F.col("sku_a"))
-    found = ends.join(starts, "start").withColumn("sku", other_end).join(long_lines, ["basket", "sku"])
+    found = join_lookup(ends, starts, "start").withColumn("sku", other_end).join(long_lines, ["basket", "sku"])
     # Two irregular products find each other from both ends.
-    return found.where("regular OR start = sku_a").select("sku_a", "sku_b", F.lit(1).alias("baskets_both"))
+    extra = found.where("regular OR start = sku_a").groupBy(*proposed.columns).count()
+    return extra.withColumn("baskets_both", F.col("baskets_both") + F.col("count")).drop("count")
 
 
 def frequent_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:
@@ -96,34 +92,46 @@ def frequent_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:
     Sets grow one product at a time. A working row stands for the baskets that contain a frequent
     ``prefix`` and the same later ``skus``. Before a row is expanded, its products are cut down to those
     that are frequent together with the prefix, so the work follows the sets that are found rather than
-    the subsets of a basket. ``baskets`` is read twice.
+    the subsets of a basket.
+
+    ``baskets`` is read twice. ``min_baskets`` should be a share of them: at most (lines / min_baskets)
+    products are frequent, or extend any one prefix, and these lists are then of constant size.
     """
-    rows = baskets.select(F.array().cast("array<string>").alias("prefix"), "skus", F.lit(1).alias("weight"))
-    found = _frequent_extensions(rows, min_baskets)
+    frequent = [row.sku for row in product_counts(baskets).where(F.col("baskets") >= min_baskets).collect()]
+    rows = baskets.select(
+        F.array().cast("array<string>").alias("prefix"),
+        F.filter("skus", lambda sku: sku.isin(frequent)).alias("skus"),
+        F.lit(1).alias("weight"),
+    )
     levels = []
-    while not levels or not found.isEmpty():
-        rows = materialize(_extend(rows, found))
-        found = _frequent_extensions(rows, min_baskets)
-        levels.append(found)
-    return reduce(lambda smaller, larger: smaller.unionByName(larger), levels).select(
-        F.array_append("prefix", F.col("sku")).alias("members"), "baskets"
+    while True:
+        grown = _grow(materialize(_merge_equal(rows)))
+        lines = grown.select("prefix", F.explode("skus").alias("sku"), "weight")
+        counts = lines.groupBy("prefix", "sku").agg(F.sum("weight").alias("baskets"))
+        found = counts.where(F.col("baskets") >= min_baskets).groupBy("prefix")
+        levels.append(materialize(found.agg(F.collect_list(F.struct("sku", "baskets")).alias("extensions"))))
+        # A larger set needs two frequent extensions of the same prefix.
+        promising = levels[-1].where(F.array_size("extensions") > 1).selectExpr("prefix", "extensions.sku AS allowed")
+        if promising.isEmpty():
+            break
+        rows = _narrow(grown, promising)
+    found = union_by_name(levels).select("prefix", F.inline("extensions"))
+    return found.select(F.array_append("prefix", F.col("sku")).alias("members"), "baskets")
+
+
+def _merge_equal(rows: DataFrame) -> DataFrame:
+    return rows.where(F.array_size("skus") > 1).groupBy("prefix", "skus").agg(F.sum("weight").alias("weight"))
+
+
+def _grow(rows: DataFrame) -> DataFrame:
+    """Move each product in turn into the prefix, keeping the products after it."""
+    moved = rows.select("*", F.posexplode(F.slice("skus", 1, F.array_size("skus") - 1)).alias("position", "sku"))
+    return moved.select(
+        F.array_append("prefix", F.col("sku")).alias("prefix"), _after("skus", "position").alias("skus"), "weight"
     )
 
 
-def _frequent_extensions(rows: DataFrame, min_baskets: int) -> DataFrame:
-    lines = rows.select("prefix", F.explode("skus").alias("sku"), "weight")
-    counts = lines.groupBy("prefix", "sku").agg(F.sum("weight").alias("baskets"))
-    return materialize(counts.where(F.col("baskets") >= min_baskets))
-
-
-def _extend(rows: DataFrame, found: DataFrame) -> DataFrame:
-    """A prefix has at most (basket lines / threshold) extensions, which a relative threshold makes a constant."""
+def _narrow(rows: DataFrame, promising: DataFrame) -> DataFrame:
     key = F.to_json("prefix").alias("key")
-    extensions = found.groupBy(key).agg(F.collect_list("sku").alias("allowed")).where(F.array_size("allowed") > 1)
-    narrowed = join_lookup(rows.where(F.array_size("skus") > 1).select(key, "*"), extensions, "key").select(
-        "prefix", F.filter("skus", lambda sku: F.array_contains("allowed", sku)).alias("skus"), "weight"
-    )
-    grown = narrowed.select("*", F.posexplode_outer("skus").alias("position", "sku")).select(
-        F.array_append("prefix", F.col("sku")).alias("prefix"), _after("skus", "position").alias("skus"), "weight"
-    )
-    return grown.where(F.array_size("skus") > 0).groupBy("prefix", "skus").agg(F.sum("weight").alias("weight"))
+    joined = join_lookup(rows.select(key, "*"), promising.select(key, "allowed"), "key")
+    return joined.withColumn("skus", F.filter("skus", lambda sku: F.array_contains("allowed", sku)))

@@ -27,7 +27,7 @@ def apply_order_delivery(store: Store, delivery: int, records: DataFrame, custom
     if mark in store.marks:
         return
     copies = totalled_copies(records).select(
-        "order_id", "customer_id", "channel", "created_at", "order_time", *RECORD_KEY, "items_sold", "gross"
+        "order_id", "customer_id", "channel", "created_at", "order_time", *RECORD_KEY, "item_pos", "items_sold", "gross"
     )
     touched = TouchedPartitions(store, records, order_partition())
     with store.release():

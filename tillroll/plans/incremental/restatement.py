@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_date
@@ -15,11 +15,13 @@ from tillroll.plans.steps.orders import kept_orders
 from tillroll.plans.steps.refunds import refund_totals
 from tillroll.plans.steps.sales import AMOUNTS, CUSTOMER_DAY, daily_totals, has_summary_keys, place_in_cities, sums
 from tillroll.schemas import SUMMARY_COUNTS, SUMMARY_KEYS, SUMMARY_MONEY
+from tillroll.session import side_by_side
 from tillroll.settings import SUMMARY_CSV, CsvFormat
 from tillroll.sinks.csv_exports import write_daily_csv
-from tillroll.sinks.partitions import TouchedPartitions
+from tillroll.sinks.partitions import partition_labels
 from tillroll.sinks.store import Store
 from tillroll.sources.tables import read_sales_inputs, read_table
+from tillroll.workspace import materialize
 
 SOLD_ORDERS = "sold_orders"
 BOOKED_REFUNDS = "booked_refunds"
@@ -56,14 +58,14 @@ class RestatableSummary:
             self._store.replace(SOLD_ORDERS, orders.select("order_id", *CUSTOMER_DAY, "items_sold", "gross"))
             self._store.replace(CUSTOMER_CITIES, customer_cities(customers))
             self._book_refunds("first publication", refunds)
-            self._write_dates(self._recomputed(), only=None)
+            self._write_dates(materialize(self._recomputed()), only=None)
 
     def apply_refunds(self, delivery: str, refunds: DataFrame) -> DataFrame:
         """Count further refunds on their orders' dates. Other dates are neither read nor rewritten."""
         label = f"refunds {delivery}"
         if label not in self._store.marks:
             with self._store.release():
-                dates = TouchedPartitions(self._store, self._book_refunds(label, refunds), F.col("date")).labels
+                dates = _dates_of(self._book_refunds(label, refunds))
                 published = self._store.read(SUMMARY_TABLE, dates)
                 self._restate(label, published, self._with_booked_refunds(published, dates))
         return self._store.read(CHANGES, [label])
@@ -90,7 +92,7 @@ class RestatableSummary:
 
     def _with_booked_refunds(self, summary: DataFrame, dates: Collection[str]) -> DataFrame:
         """Round anew from the exact sums of all deliveries, so that no rounding error builds up."""
-        booked = self._store.read(BOOKED_REFUNDS).where(F.col("date").isin([date.fromisoformat(d) for d in dates]))
+        booked = self._store.read(BOOKED_REFUNDS).where(_is_on(dates))
         placed = place_in_cities(booked, self._store.read(CUSTOMER_CITIES), amounts=["refunds"])
         exact = placed.groupBy(*SUMMARY_KEYS).agg(*sums("refunds"))
         refunds = F.coalesce(round_money("refunds"), "refunds_eur")
@@ -101,19 +103,29 @@ class RestatableSummary:
     def _restate(self, label: str, old: DataFrame, new: DataFrame) -> None:
         """Record the rows that differ, then apply those inserts, updates and deletes to their dates."""
         keys, measures = list(SUMMARY_KEYS), F.struct(*SUMMARY_COUNTS, *SUMMARY_MONEY)
-        both = old.select(*keys, measures.alias("old")).join(new.select(*keys, measures.alias("new")), keys, "full")
-        self._store.append(CHANGES, both.where(~F.col("old").eqNullSafe(F.col("new"))), label)
-        changes = self._store.read(CHANGES, [label])
-        if dates := TouchedPartitions(self._store, changes, F.col("date")).labels:
-            unchanged = self._store.read(SUMMARY_TABLE, dates).join(changes, keys, "left_anti")
-            self._write_dates(unchanged.unionByName(changes.dropna(subset="new").select(*keys, "new.*")), only=dates)
+        old, new = old.select(*keys, measures.alias("old")), new.select(*keys, measures.alias("new"))
+        both = materialize(old.join(new, keys, "full"))
+        changes = both.where("old IS DISTINCT FROM new")
+        self._store.append(CHANGES, changes, label)
+        if dates := _dates_of(changes):
+            self._write_dates(both.where(_is_on(dates)).dropna(subset="new").select(*keys, "new.*"), only=dates)
         self._store.marks[label] = True
 
     def _write_dates(self, summary: DataFrame, only: Collection[str] | None) -> None:
-        by_date = summary.repartition(shuffle_partitions(self._store.spark), "date")
-        self._store.replace_partitions(SUMMARY_TABLE, by_date, F.col("date"), only)
+        store = self._store
+        by_date = summary.repartition(shuffle_partitions(store.spark), "date")
+        writes = [lambda: store.replace_partitions(SUMMARY_TABLE, by_date, F.col("date"), only)]
         if self._csv:
-            write_daily_csv(self._store, self._store.read(SUMMARY_TABLE, only), self._csv, only=only)
+            writes.append(lambda: write_daily_csv(store, summary, self._csv, only=only))
+        side_by_side(store.spark, *writes)
+
+
+def _dates_of(rows: DataFrame) -> set[str]:
+    return partition_labels(rows, F.col("date"))
+
+
+def _is_on(dates: Collection[str]) -> Column:
+    return F.col("date").cast("string").isin(*dates)
 
 
 def late_refund_restatement(

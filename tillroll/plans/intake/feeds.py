@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.balance import spread
 from tillroll.operators.lines import item_lines
 from tillroll.operators.unions import union_by_name
 from tillroll.schemas import ORDER_FIELDS, PAYLOAD_ORDER
@@ -12,7 +13,7 @@ from tillroll.sources.tables import read_table
 
 def payload_orders(payloads: DataFrame) -> DataFrame:
     """One row per payload: ``is_good`` and the fields of its order, whose id is an integer."""
-    return parse_records(payloads, "payload", PAYLOAD_ORDER)
+    return parse_records(spread(payloads, "payload_id"), "payload", PAYLOAD_ORDER)
 
 
 def combined_feeds(records: DataFrame, payloads: DataFrame) -> DataFrame:

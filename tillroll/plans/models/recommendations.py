@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import or_zero
 from tillroll.operators.balance import join_lookup
 from tillroll.operators.baskets import frequent_pairs, product_counts
 from tillroll.operators.dedup import top_rows
@@ -18,7 +19,7 @@ MIN_RULE_BASKETS = 3
 MIN_RULE_CONFIDENCE = 0.05
 MIN_RULE_LIFT = 2
 # How much a customer's own taste counts against what everybody buys.
-TASTE_WEIGHT = 0.3
+TASTE_WEIGHT = 1.0
 
 
 def recommend(records: DataFrame, learn_before: date, places: int = 10) -> DataFrame:
@@ -32,40 +33,46 @@ def recommend(records: DataFrame, learn_before: date, places: int = 10) -> DataF
     orders = order_baskets(records, "customer_id", "order_date").dropna(subset=["customer_id", "order_date"])
     orders = materialize(orders)
     baskets = orders.where(is_past).select("basket", "skus")
-    popularity = F.col("baskets") / max(baskets.count(), 1)
-    products, _ = running_totals(
-        product_counts(baskets).withColumn("popularity", popularity), [F.desc("baskets"), "sku"], {"rank": F.lit(1)}
-    )
+    products = _by_popularity(baskets)
     purchases = materialize(
         orders.select("customer_id", "order_date", F.explode("skus").alias("sku"))
         .groupBy("customer_id", "sku")
         .agg(F.count_if(is_past).alias("times"), F.bool_or(~is_past).alias("hit"))
     )
-    owned = purchases.where("times > 0")
-
-    by_rule = join_lookup(owned, materialize(_rules(baskets, products)), "sku").select(
-        "customer_id", F.col("partner").alias("sku"), "popularity", (F.col("times") * F.col("confidence")).alias("pull")
-    )
-    # A customer who owns n products finds enough new ones among the n + places most popular.
-    by_popularity = join_lookup(
-        owned.groupBy("customer_id").count().withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("count") + places))),
-        products.select("rank", "sku", "popularity"),
-        "rank",
-    ).select("customer_id", "sku", "popularity")
-    candidates = (
-        union_by_name([by_rule, by_popularity, purchases])
+    offers = _offers(purchases.where("times > 0"), products, materialize(_rules(baskets, products)), places)
+    score = F.max("popularity") + TASTE_WEIGHT * or_zero(F.sum("pull"))
+    new_products = (
+        union_by_name([offers, purchases])
         .groupBy("customer_id", "sku")
-        .agg(*[F.max(name).alias(name) for name in ("popularity", "times", "hit")], F.sum("pull").alias("pull"))
-        .fillna({"times": 0, "pull": 0.0, "hit": False})
-        .where("popularity IS NOT NULL AND times = 0")
+        .agg(score.cast("float").alias("score"), F.max("times").alias("times"), (F.count_if("hit") > 0).alias("hit"))
+        .where(F.col("score").isNotNull() & (or_zero("times") == 0))
     )
-    order_counts = orders.where(is_past).groupBy("customer_id").count()
-    score = F.col("popularity") + TASTE_WEIGHT * F.col("pull") / F.col("count")
-    scored = join_lookup(candidates, order_counts, "customer_id", keys_like=purchases).withColumn("score", F.round(score, 12))
-    best = top_rows(scored, ["customer_id"], [F.desc("score"), "sku"], places, "place")
+    best = top_rows(new_products, ["customer_id"], [F.desc("score"), "sku"], places, "place")
     return best.select("customer_id", "place", "sku", "hit")
 
 
+def _by_popularity(baskets: DataFrame) -> DataFrame:
+    """The ``product_counts``, with each product's share of the baskets as ``popularity``, and its ``rank``."""
+    products = product_counts(baskets).withColumn("popularity", F.col("baskets") / max(baskets.count(), 1))
+    return running_totals(products, [F.desc("baskets"), "sku"], {"rank": F.lit(1)})[0]
+
+
+def _offers(owned: DataFrame, products: DataFrame, rules: DataFrame, places: int) -> DataFrame:
+    """The products worth scoring for each customer, with their ``popularity`` and any rule's ``pull``."""
+    buyers = owned.groupBy("customer_id").agg(F.count("*").alias("products"), F.sum("times").alias("purchases"))
+    pull = F.col("times") / F.col("purchases") * F.col("confidence")
+    by_rule = join_lookup(join_lookup(owned, buyers, "customer_id"), rules, "sku", keys_like=owned)
+    # A customer who owns n products finds enough new ones among the n + places most popular.
+    ranks = buyers.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("products") + places)))
+    by_rank = join_lookup(ranks, products, "rank")
+    return union_by_name(
+        [
+            by_rule.select("customer_id", F.col("partner").alias("sku"), "popularity", pull.alias("pull")),
+            by_rank.select("customer_id", "sku", "popularity"),
+        ]
+    )
+
+
 def _rules(baskets: DataFrame, products: DataFrame) -> DataFrame:
     """``sku`` leads to ``partner`` with some ``confidence``; ``popularity`` is the partner's."""
     both_ways = F.array(

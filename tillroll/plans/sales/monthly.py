@@ -19,11 +19,12 @@ from tillroll.operators.balance import join_lookup
 from tillroll.operators.dedup import keep_first_row
 from tillroll.plans.sales.lines import publish_rejects
 from tillroll.plans.sales.order_table import ORDER_TABLE, enforce_checks, order_table
-from tillroll.plans.sales.refresh import publish_sales
+from tillroll.plans.sales.refresh import checked_orders, publish_sales
 from tillroll.plans.sales.stage_counts import stage_counts
 from tillroll.plans.sales.summary import SUMMARY_TABLE
 from tillroll.plans.steps.orders import candidate_copies, order_totals
 from tillroll.schemas import RECORD_KEY
+from tillroll.session import side_by_side
 from tillroll.settings import Rules, Settings, month_bounds
 from tillroll.sinks.databases import publish_to_catalog, publish_to_jdbc
 from tillroll.sinks.store import Store
@@ -45,14 +46,18 @@ def run_sales(spark: SparkSession, settings: Settings, landing: Landing | None =
     """
     landing = landing or LandingFolder(spark, settings.input_dir)
     checked, customers = _load_month(landing, settings)
-    records, rules = good_records(checked), settings.rules
+    records, rules, csv = good_records(checked), settings.rules, settings.summary_csv
+    orders = checked_orders(records, customers, rules)
     refunds = scan_refunds(landing, settings.refunds_file, settings.input_csv)
     store = Store(spark, settings.output_dir)
     with store.release():
-        store.replace(QUARANTINE, faults(checked))
-        orders = publish_sales(store, records, customers, refunds, rules, settings.summary_csv, settings.output_columns)
-        counts = store.replace(STAGE_COUNTS, stage_counts(records, orders, customers, rules))
-    for stage in sorted(counts.collect()):
+        side_by_side(
+            spark,
+            lambda: publish_sales(store, records, orders, customers, refunds, rules, csv, settings.output_columns),
+            lambda: store.replace(QUARANTINE, faults(checked)),
+            lambda: store.replace(STAGE_COUNTS, stage_counts(records, orders, customers, rules)),
+        )
+    for stage in sorted(store.read(STAGE_COUNTS).collect()):
         log.info("%s: %d rows in, %d rows out", stage.stage, stage.rows_in, stage.rows_out)
     _share_tables(store, settings, ORDER_TABLE, SUMMARY_TABLE)
     return store
@@ -66,9 +71,12 @@ def run_orders(spark: SparkSession, settings: Settings, landing: Landing | None
     enforce_checks(orders, customers, rules)
     store = Store(spark, settings.output_dir)
     with store.release():
-        store.replace(QUARANTINE, faults(checked))
-        publish_rejects(store, records, rules)
-        store.replace(ORDER_TABLE, order_table(orders, customers, rules, keys_like=records))
+        side_by_side(
+            spark,
+            lambda: store.replace(ORDER_TABLE, order_table(orders, customers, rules, keys_like=records)),
+            lambda: publish_rejects(store, records, rules),
+            lambda: store.replace(QUARANTINE, faults(checked)),
+        )
     _share_tables(store, settings, ORDER_TABLE)
     return store
 
@@ -80,9 +88,9 @@ def lenient_orders(records: DataFrame, rules: Rules) -> DataFrame:
     date is accepted; and an order without any quantity has null totals instead of zeros.
     """
     copies = order_totals(candidate_copies(records, rules), rules)
-    has_quantity = F.array_max(F.slice("items.qty", 1, F.col("line_count").cast("int"))).isNotNull()
+    has_quantity = (F.array_max("items.qty") if rules.counts_whole_orders else F.col("qty")).isNotNull()
     totalled = copies.withColumns({name: F.when(has_quantity, F.col(name)) for name in ("items_sold", "gross")})
-    first = keep_first_row(totalled, ["order_id"], [F.asc_nulls_first("created_at"), *RECORD_KEY])
+    first = keep_first_row(totalled, ["order_id"], [F.asc_nulls_first("created_at"), *RECORD_KEY, "item_pos"])
     return first.withColumn("order_date", lenient_date(F.col("created_at")))
 
 
@@ -94,11 +102,11 @@ def with_inferred_flags(customers: DataFrame) -> DataFrame:
     return join_lookup(customers, file_types, "source_file").select("customer_id", "city", is_active.alias("is_active"))
 
 
-def _load_month(landing: Landing, settings: Settings) -> tuple[DataFrame, DataFrame]:
+def _load_month(landing: Landing, settings: Settings) -> list[DataFrame]:
     """Check that both required sources exist, then parse each once for the several outputs that use it."""
     customers = scan_customers(landing, settings.customers_file, settings.input_csv)
     checked = scan_daily_range(landing, *month_bounds(settings.month), settings.orders_pattern)
-    return materialize(checked), materialize(customers)
+    return side_by_side(checked.sparkSession, lambda: materialize(checked), lambda: materialize(customers))
 
 
 def _share_tables(store: Store, settings: Settings, *names: str) -> None:

@@ -13,6 +13,7 @@ from tillroll.plans.sales.summary import SUMMARY_TABLE
 from tillroll.plans.steps.orders import kept_orders
 from tillroll.plans.steps.sales import city_sales, daily_totals
 from tillroll.schemas import SUMMARY_COLUMNS, SUMMARY_KEYS
+from tillroll.session import side_by_side
 from tillroll.settings import DEFAULT_RULES, SUMMARY_CSV, CsvFormat, Rules
 from tillroll.sinks.csv_exports import CONSOLIDATED_FILE, DAILY_FILES, REJECTS, write_daily_csv, write_summary_csv
 from tillroll.sinks.store import Store
@@ -21,31 +22,46 @@ from tillroll.sources.tables import read_sales_inputs
 from tillroll.workspace import materialize
 
 
+def checked_orders(records: DataFrame, customers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The kept orders, computed once for all outputs, after the checks that the rules switch on."""
+    needed = ("order_id", "customer_id", "channel", "created_at", "order_date", "items_sold", "gross")
+    orders = materialize(kept_orders(records, rules).select(*needed))
+    enforce_checks(orders, customers, rules)
+    return orders
+
+
 def publish_sales(
     store: Store,
     records: DataFrame,
+    orders: DataFrame,
     customers: DataFrame,
     refunds: DataFrame,
     rules: Rules = DEFAULT_RULES,
     csv: CsvFormat = SUMMARY_CSV,
     columns: Sequence[str] = SUMMARY_COLUMNS,
-) -> DataFrame:
-    """Replace the rejects, both tables and both CSV exports in one release, and return the kept orders.
+) -> None:
+    """Replace the rejects, both tables and both CSV exports in one release.
 
-    The orders are deduplicated once for both tables. A DataFrame keeps the file list it was opened
-    with, so files that arrive during the run reach none of the outputs.
+    ``orders`` are the ``checked_orders`` of ``records``. A DataFrame keeps the file list that it was
+    opened with, so files that arrive during the run reach none of the outputs.
     """
-    needed = ("order_id", "customer_id", "channel", "created_at", "order_date", "items_sold", "gross")
-    orders = materialize(kept_orders(records, rules).select(*needed))
-    enforce_checks(orders, customers, rules)
-    with store.release():
-        publish_rejects(store, records, rules)
-        store.replace(ORDER_TABLE, order_table(orders, customers, rules))
+
+    def publish_summary() -> None:
         totals = daily_totals(city_sales(orders, customers, refunds, rules))
         summary = store.replace(SUMMARY_TABLE, totals.sortWithinPartitions(*SUMMARY_KEYS))
-        write_daily_csv(store, summary, csv, columns)
-        write_summary_csv(store, summary, csv, columns)
-    return orders
+        side_by_side(
+            store.spark,
+            lambda: write_daily_csv(store, summary, csv, columns),
+            lambda: write_summary_csv(store, summary, csv, columns),
+        )
+
+    with store.release():
+        side_by_side(
+            store.spark,
+            publish_summary,
+            lambda: store.replace(ORDER_TABLE, order_table(orders, customers, rules)),
+            lambda: publish_rejects(store, records, rules),
+        )
 
 
 def control_totals(store: Store, csv: CsvFormat = SUMMARY_CSV) -> DataFrame:
@@ -81,6 +97,7 @@ def full_sales_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Rebuild and publish all five outputs from the whole history, and return their control totals."""
+    records, customers, refunds = read_sales_inputs(spark, data_dir)
     store = Store.for_job(spark, output_dir, "full_sales_refresh")
-    publish_sales(store, *read_sales_inputs(spark, data_dir), rules)
+    publish_sales(store, records, checked_orders(records, customers, rules), customers, refunds, rules)
     return control_totals(store)

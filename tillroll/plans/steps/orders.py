@@ -1,16 +1,16 @@
 """From raw order records to one row per order.
 
 A record is a *candidate* if it has the required payment status and at least one valid item. Of an order
-id's candidates the earliest is kept: by time (unreadable last), then by file and position. Records stay
-nested throughout, so the one shuffle moves a narrow row per record rather than a row per item.
+id's candidates the earliest is kept: by time (unreadable last), then by file and position. Items are
+reduced inside their record, so the one shuffle moves a narrow row per record rather than a row per item.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_time
-from tillroll.functions.items import item_value, total_quantity, total_value, valid_items
-from tillroll.functions.money import or_zero
+from tillroll.functions.items import price_rule, total_quantity, total_value
+from tillroll.functions.money import line_gross, or_zero
 from tillroll.operators.dedup import keep_first_row
 from tillroll.operators.lines import filter_status
 from tillroll.schemas import RECORD_KEY
@@ -39,25 +39,36 @@ def of_earliest_copy(value: Column, among: Column | None = None) -> Column:
 
 
 def candidate_copies(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The candidate records, with their ``order_time`` and their valid ``items`` only."""
-    items = valid_items(F.col("items"), allow_negative=not rules.exclude_negative_prices)
-    with_status = filter_status(records, rules.payment_status)
-    return with_order_time(with_status.withColumn("items", items).where(F.array_size("items") > 0))
+    """The candidate records, with their ``order_time`` and what the rules count of their items.
+
+    For whole orders that is the list of valid ``items``. Otherwise it is one line's ``qty`` and
+    ``unit_price``; the rare record that starts with an invalid item gives a row for each valid one, and
+    ``item_pos`` tells which came first.
+    """
+    accepts = price_rule(allow_negative=not rules.exclude_negative_prices)
+    copies, items = with_order_time(filter_status(records, rules.payment_status)), F.col("items")
+    starts_well = accepts(F.get(items, 0))
+    if rules.counts_whole_orders:
+        has_valid_item = starts_well | F.exists(items, accepts)
+        return copies.where(has_valid_item).withColumns({"items": F.filter(items, accepts), "item_pos": F.lit(0)})
+    # Unlike a search of the list, this stays within generated code.
+    contenders = F.when(starts_well, F.slice(items, 1, 1)).otherwise(items)
+    lines = copies.select("*", F.posexplode(contenders).alias("item_pos", "item")).where(accepts(F.col("item")))
+    return lines.select("*", "item.qty", "item.unit_price").drop("items", "item")
 
 
 def keep_first_order(copies: DataFrame) -> DataFrame:
-    """The earliest copy of each order id. Null ids form one group."""
-    return keep_first_row(copies, ["order_id"], copy_order())
+    """The earliest candidate of each order id. Null ids form one group."""
+    return keep_first_row(copies, ["order_id"], [F.asc_nulls_last("order_time"), *RECORD_KEY, "item_pos"])
 
 
 def order_totals(copies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add ``line_count``, ``items_sold`` and the exact ``gross`` of the items that the rules count."""
-    items = F.col("items")
-    if rules.dedup == "first_line":
-        first = F.get(items, 0)
-        lines, quantity, gross = F.lit(1), or_zero(first["qty"]), item_value(first)
-    else:
+    """Add each candidate's ``line_count``, ``items_sold`` and exact ``gross``. A null quantity counts as zero."""
+    if rules.counts_whole_orders:
+        items = F.col("items")
         lines, quantity, gross = F.array_size(items), total_quantity(items), total_value(items)
+    else:
+        lines, quantity, gross = F.lit(1), or_zero("qty"), line_gross(or_zero("qty"), F.col("unit_price"))
     return copies.withColumns({"line_count": lines.cast("bigint"), "items_sold": quantity, "gross": gross})
 
 
@@ -73,7 +84,11 @@ def with_order_date(orders: DataFrame) -> DataFrame:
 
 def kept_orders(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per non-null order id: its earliest candidate, with its totals and its ``order_date``."""
-    return with_order_date(keep_first_order(totalled_copies(records, rules)))
+    copies = candidate_copies(records.where("order_id IS NOT NULL"), rules)
+    # Whichever is narrower goes through the shuffle: the totals of a list, or a single line as it is.
+    if rules.counts_whole_orders:
+        return with_order_date(keep_first_order(order_totals(copies, rules)))
+    return with_order_date(order_totals(keep_first_order(copies), rules))
 
 
 def whole_orders(records: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Refunds. Signs are kept, repeated rows each count, and an unreadable amount counts as zero.
 
 Refunds are always summed per order before they meet the orders, so an order with very many refunds
-sends one row per input task through the shuffle, and both sides of the join are laid out by order id.
+sends one row per input task through the shuffle. Deduplication has left the orders partitioned and sorted
+by id, which is why a merge join is asked for: it moves nothing.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -39,7 +40,8 @@ def refund_totals(refunds: DataFrame) -> DataFrame:
 
 def join_refunds(orders: DataFrame, refunds: DataFrame) -> DataFrame:
     """Add each order's ``refunds``, zero if it has none."""
-    return orders.join(refund_totals(refunds), "order_id", "left").withColumn("refunds", or_zero("refunds"))
+    totals = refund_totals(refunds).hint("merge")
+    return orders.join(totals, "order_id", "left").withColumn("refunds", or_zero("refunds"))
 
 
 def join_refund_days(orders: DataFrame, cleaned_refunds: DataFrame) -> DataFrame:
@@ -54,4 +56,4 @@ def join_refund_days(orders: DataFrame, cleaned_refunds: DataFrame) -> DataFrame
         .agg(F.count("*").alias("refund_rows"), or_zero(F.sum("amount")).alias("refunds"))
     )
     position = F.row_number().over(Window.partitionBy("order_id").orderBy("refund_date"))
-    return orders.join(days, "order_id", "left").withColumn("is_first_row", position == 1)
+    return orders.join(days.hint("merge"), "order_id", "left").withColumn("is_first_row", position == 1)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -21,3 +24,13 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     """Start or join a session. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("tillroll").config(map={**DEFAULTS, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Submit independent steps together, so that one's last tasks do not leave the cluster idle.
+
+    Returns their results. If one fails, the error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -52,6 +52,11 @@ class Rules:
         if self.dedup not in ("first_line", "first_order"):
             raise ValueError(f"dedup must be 'first_line' or 'first_order', not {self.dedup!r}")
 
+    @property
+    def counts_whole_orders(self) -> bool:
+        """Whether every valid item of an order counts, rather than the first."""
+        return self.dedup == "first_order"
+
 
 DEFAULT_RULES = Rules()
 WHOLE_ORDERS = Rules(dedup="first_order")

@@ -22,6 +22,11 @@ def order_partition() -> Column:
     return F.pmod(F.xxhash64(stem), F.lit(_MAX_ORDER_PARTITIONS))
 
 
+def partition_labels(rows: DataFrame, partition_by: Column) -> set[str]:
+    """The partitions that rows fall in. Their number is bounded by the partitioning, not by the rows."""
+    return {label for (label,) in rows.select(partition_by.cast("string")).distinct().collect()}
+
+
 class TouchedPartitions:
     """The partitions that a batch has rows in, across all tables of a store that are partitioned alike."""
 
@@ -31,13 +36,12 @@ class TouchedPartitions:
         self._partition_by = partition_by
 
     @cached_property
-    def labels(self) -> set[str]:
-        """One label per partition; their number is bounded by the partitioning, not by the data."""
-        return {label for (label,) in self._batch.select(self._partition_by.cast("string")).distinct().collect()}
+    def _labels(self) -> set[str]:
+        return partition_labels(self._batch, self._partition_by)
 
     def read(self, name: str, like: DataFrame) -> DataFrame:
         """The stored rows of these partitions; none, in the layout of ``like``, if the table is new."""
-        return self._store.read(name, self.labels) if name in self._store else like.limit(0)
+        return self._store.read(name, self._labels) if name in self._store else like.limit(0)
 
     def with_stored(self, name: str, rows: DataFrame) -> DataFrame:
         """The stored rows of these partitions, followed by ``rows``."""
@@ -45,8 +49,6 @@ class TouchedPartitions:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of these partitions, and return them as read back."""
-        only = self.labels if name in self._store else None
-        # Rebalancing gives small partitions one file each and lets many tasks share a large one.
-        balanced = rows.withColumn("_partition", self._partition_by).hint("rebalance", "_partition").drop("_partition")
-        self._store.replace_partitions(name, balanced, self._partition_by, only)
+        only = self._labels if name in self._store else None
+        self._store.replace_partitions(name, rows, self._partition_by, only)
         return self._store.read(name, only)

@@ -6,7 +6,7 @@ its position, which decides between copies of an order, and keeps a bad record f
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,7 +53,7 @@ def check_order_files(files: DataFrame) -> DataFrame:
     is_good = F.isnull("reason")
     return (
         array_elements(files)
-        .withColumn("reason", reason)
+        .withColumn("reason", _computed_once(reason))
         .select(
             *RECORD_KEY,
             "reason",
@@ -102,7 +102,12 @@ def parse_records(df: DataFrame, column: str, schema: StructType) -> DataFrame:
     others = [name for name in df.columns if name != column]
     return (
         df.withColumn(column, parse_whole(value, "variant"))
-        .withColumn("is_good", is_object(value) & conforms(value, schema))
+        .withColumn("is_good", _computed_once(is_object(value) & conforms(value, schema)))
         .withColumn(column, F.when(F.col("is_good"), value.try_cast(schema)))
         .select(*others, "is_good", f"{column}.*")
     )
+
+
+def _computed_once(value: Column) -> Column:
+    """The value as a generator of one row. Spark would otherwise parse and check again in every later filter."""
+    return F.explode(F.array(value))

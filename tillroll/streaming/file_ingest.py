@@ -9,6 +9,7 @@ from tillroll.operators.balance import spread
 from tillroll.plans.intake.order_files import RECORDS_TABLE
 from tillroll.plans.sales.lines import rejected_lines
 from tillroll.plans.steps.orders import is_paid
+from tillroll.session import side_by_side
 from tillroll.settings import ORDERS_PATTERN
 from tillroll.sinks.csv_exports import write_rejects
 from tillroll.sinks.store import Store
@@ -33,10 +34,13 @@ def start_file_ingest(files: DataFrame, store: Store, interval: str | None = Non
 def _ingest(store: Store, files: DataFrame) -> None:
     checked = materialize(check_order_files(spread(files, "path")))
     records = good_records(checked)
-    store.append(RECORDS_TABLE, records)
-    write_rejects(store, rejected_lines(records), append=True)
-    store.append(QUARANTINE, faults(checked))
-    store.append(INGEST_LOG, _log_entries(checked))
+    side_by_side(
+        store.spark,
+        lambda: store.append(RECORDS_TABLE, records),
+        lambda: write_rejects(store, rejected_lines(records), append=True),
+        lambda: store.append(QUARANTINE, faults(checked)),
+        lambda: store.append(INGEST_LOG, _log_entries(checked)),
+    )
 
 
 def _log_entries(checked: DataFrame) -> DataFrame:

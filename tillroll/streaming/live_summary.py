@@ -34,7 +34,7 @@ def start_live_summary(
 ) -> StreamingQuery:
     """Maintain ``daily_city_sales`` from streams of records and refunds. ``customers`` must stay the same."""
     # The sort keys come first in the struct, so the smallest copy is the earliest.
-    copy = F.struct(*copy_order(), "customer_id", "channel", "items_sold", "gross").alias("copy")
+    copy = F.struct(*copy_order(), "item_pos", "customer_id", "channel", "items_sold", "gross").alias("copy")
     amounts = clean_refunds(refunds).dropna(subset="order_id").select("order_id", F.col("amount").cast(TOTAL).alias("refunds"))
     events = totalled_copies(records).select("order_id", copy).unionByName(amounts, allowMissingColumns=True)
     update = partial(_update, cities=materialize(customer_cities(customers)))
