@@ -143,7 +143,9 @@ def _landing_files(rng: random.Random) -> list[dict]:
         "b/orders_2025-03-31.json": as_json(_records(rng, 150)),
         "b/orders_2025-04-01.json": as_json(_records(rng, 20)),
         "b/deep/orders_2025-03-15.json": "[" + ",\n".join(JSON_ELEMENTS) + "]",
+        "f/orders_2025-03-01.json": as_json(_records(rng, 60)),
         "a/customers.csv": as_csv(_customers(rng)),
+        "f/customers.csv": as_csv(_customers(rng)),
         "a/refunds.csv": as_csv([refund(_order_id(rng), rng.choice(AMOUNTS), _time(rng)) for _ in range(150)]),
     }
     return [{"path": path, "content": content} for path, content in files.items()]

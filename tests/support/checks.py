@@ -1,8 +1,10 @@
 """Comparing results, and changing session settings for one test."""
 
+import io
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +42,12 @@ def sql_rows(data_dir: str, name: str) -> list[dict]:
     return [dict(zip(relation.columns, row)) for row in relation.fetchall()]
 
 
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return re.sub(r"#\d+L?", "", printed.getvalue())
+
+
 def local_path(uri: str) -> Path:
     return Path(uri.removeprefix("file:"))
 

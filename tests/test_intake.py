@@ -17,7 +17,7 @@ from tillroll.schemas import CUSTOMER, ORDER_FIELDS, REFUND
 from tillroll.settings import CsvFormat
 from tillroll.sinks.store import Store
 from tillroll.sources.csv_files import describe_csv_columns, scan_csv_inferred, scan_customers, scan_refunds
-from tillroll.sources.landing import LandingArchive, LandingFolder
+from tillroll.sources.landing import LandingArchive, LandingFolder, open_landing
 from tillroll.sources.order_json import QUARANTINE, faults, scan_json
 
 
@@ -194,7 +194,7 @@ def test_inferred_lines_append_files_by_field_name(spark):
 )
 def test_a_real_folder_reads_like_the_archive(spark, awkward_dir, tmp_path, read):
     folder = LandingFolder(spark, unpack_files(read_rows(awkward_dir, "landing_files"), tmp_path / "in put"))
-    assert_rows(read(folder), read(LandingArchive.open(spark, awkward_dir)).collect())
+    assert_rows(read(folder), read(open_landing(spark, awkward_dir)).collect())
 
 
 @pytest.mark.parametrize("multiline", [True, False])

@@ -15,6 +15,7 @@ from tillroll.functions.money import money_as_double
 from tillroll.jobs import JOBS
 from tillroll.plans.sales import refresh
 from tillroll.plans.sales.monthly import monthly_orders_run, monthly_sales_run, run_orders, run_sales
+from tillroll.plans.sales.per_shop import shop_daily_sales
 from tillroll.schemas import CUSTOMER, REFUND
 from tillroll.settings import Settings
 from tillroll.sinks.store import Store
@@ -62,9 +63,7 @@ def test_sales_run_over_a_folder_publishes_every_output(spark, awkward_dir, tmp_
     assert "lines with a negative price" in caplog.text and "deduplicate: " in caplog.text
 
 
-@pytest.mark.parametrize("dataset", ["medium_dir", "awkward_dir"])
-def test_orders_run_against_brute_force(spark, request, dataset, tmp_path):
-    data_dir = request.getfixturevalue(dataset)
+def test_orders_run_against_brute_force(spark, data_dir, tmp_path):
     files = read_rows(data_dir, "landing_files")
     tables = march_as_tables(files, tmp_path)
     dates = {row["created_at"]: row["lenient_date"] for row in sql_rows(tables, "order_date_parsing")}
@@ -85,6 +84,15 @@ def test_orders_run_against_brute_force(spark, request, dataset, tmp_path):
     assert_rows(monthly_orders_run(spark, data_dir), expected)
 
 
+def test_shops_in_one_job_equal_one_run_each(spark, awkward_dir, tmp_path):
+    files, expected = read_rows(awkward_dir, "landing_files"), []
+    for shop in {file["path"].rpartition("/")[0] for file in files}:
+        tables = march_as_tables([file for file in files if file["path"].rpartition("/")[0] == shop], tmp_path / shop)
+        expected += [(shop, *row.values()) for row in sql_rows(tables, "daily_city_sales")]
+    assert len({row[0] for row in expected}) > 1
+    assert_rows(shop_daily_sales(spark, awkward_dir), expected)
+
+
 @pytest.mark.parametrize("run", [run_sales, run_orders])
 @pytest.mark.parametrize(
     "contents, missing",

@@ -22,7 +22,7 @@ from tillroll.sinks.csv_exports import (
 from tillroll.sinks.databases import publish_to_catalog, publish_to_jdbc
 from tillroll.sinks.store import Store
 from tillroll.sources.exports import read_numbered_records, read_rejects, read_summary_csv
-from tillroll.workspace import materialize, shared_folder
+from tillroll.workspace import materialize, shared_folder, short_lived_results
 
 HEADER = "date;city;channel;orders_count;unique_customers;items_sold;gross_revenue_eur;refunds_eur;net_revenue_eur\n"
 
@@ -58,6 +58,8 @@ def test_a_release_that_stops_publishes_nothing(spark, store):
         raise ZeroDivisionError
     for view in (store, reopened(store)):
         assert (list(view), view.read("a").count(), view.marks) == (["a"], 1, {})
+    assert store.superseded() == []
+    store.replace("c", spark.range(1))
     assert len(store.superseded()) == 2
 
 
@@ -77,10 +79,10 @@ def test_a_writer_that_missed_a_release_is_refused(spark, store):
 
 def test_replacing_some_partitions_drops_the_emptied_and_keeps_the_rest(spark, store):
     store.replace_partitions("a", spark.range(6), F.col("id") % 3)
-    untouched = store.paths("a", ["0"])
+    untouched, replaced = store.paths("a", ["0"]), store.paths("a", ["1", "2"])
     store.replace_partitions("a", spark.range(7, 8), F.col("id") % 3, only=["1", "2"])
     assert_rows(reopened(store).read("a"), [(0,), (3,), (7,)])
-    assert store.paths("a", ["0"]) == untouched
+    assert (store.paths("a", ["0"]), store.superseded()) == (untouched, replaced)
 
 
 def test_summary_files_have_exact_names_and_bytes(spark, as_if_large, store):
@@ -149,6 +151,13 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared in local_path(uri).parents for uri in materialize(spark.range(3)).inputFiles())
 
 
+def test_short_lived_results_end_with_their_block(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_results(spark):
+        passing = materialize(spark.range(3)).inputFiles()
+    assert lasting.count() == 3 and not any(local_path(uri).exists() for uri in passing)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = MagicMock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType
 
-from tillroll.functions.text import WHITE_SPACE
+from tillroll.functions.text import is_one_of
 
 # The spellings that mean "yes", once stripped and lower-cased.
 TRUE_WORDS = ("1", "true", "yes", "y", "t")
@@ -21,5 +21,5 @@ def to_flag(value: Column, data_type: DataType | None = None) -> Column:
     elif isinstance(data_type, NumericType):
         flag = (value != 0) & ~F.isnan(value)
     else:
-        flag = value.rlike(rf"\A{WHITE_SPACE}*+(?i:{'|'.join(TRUE_WORDS)}){WHITE_SPACE}*+\z")
+        flag = is_one_of(value, *TRUE_WORDS)
     return F.coalesce(flag, F.lit(False))

@@ -12,6 +12,11 @@ def is_blank(text: Column) -> Column:
     return text.rlike(rf"\A{WHITE_SPACE}*+\z")
 
 
+def is_one_of(text: Column, *words: str) -> Column:
+    """Whether the text is one of some plain ASCII words, in any case and with any white space around it."""
+    return text.rlike(rf"\A{WHITE_SPACE}*+(?i:{'|'.join(words)}){WHITE_SPACE}*+\z")
+
+
 def is_decimal_number(text: Column) -> Column:
     """Whether the text, spaces around it aside, is digits with an optional sign, point and exponent."""
     return text.rlike(r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z")

@@ -1,14 +1,22 @@
 """Every job that runs on a folder of input tables, by name. Each is a function of ``(spark, data_dir)``."""
 
-from tillroll.plans.audits import arrivals, duplicates, fates, order_dates, parity, prices, refunds
+from tillroll.plans.audits import arrivals, coverage, duplicates, fates, order_dates, parity, prices, refunds
 from tillroll.plans.customers import city_spellings, exports, loyalty
 from tillroll.plans.estimates import sketches
 from tillroll.plans.incremental import customer_table, order_deliveries, restatement
 from tillroll.plans.intake import csv_deliveries, drift, feeds, folder_check, order_files, overview
-from tillroll.plans.models import elasticity, forecast, recommendations, refund_risk, repeat_purchase, segments
+from tillroll.plans.models import (
+    elasticity,
+    forecast,
+    recommendations,
+    refund_risk,
+    repeat_purchase,
+    reserving,
+    segments,
+)
 from tillroll.plans.products import affinity, rankings
-from tillroll.plans.reports import anomalies, periods, refund_timing
-from tillroll.plans.sales import lines, monthly, order_table, refresh, rule_switches, stage_counts, summary
+from tillroll.plans.reports import anomalies, merged_spellings, periods, refund_timing
+from tillroll.plans.sales import lines, monthly, order_table, per_shop, refresh, rule_switches, stage_counts, summary
 from tillroll.streaming import file_ingest, first_copies, live_summary, pending_payments, refund_matching, reject_monitor
 
 JOBS = {
@@ -28,6 +36,7 @@ JOBS = {
         order_table.orders_clean_all_lines,
         summary.daily_city_sales_all_lines,
         rule_switches.sales_by_rule_switches,
+        per_shop.shop_daily_sales,
         order_files.read_order_files,
         order_files.order_file_quarantine,
         csv_deliveries.read_customer_files,
@@ -53,12 +62,15 @@ JOBS = {
         prices.reject_rate_by_sku,
         prices.price_outlier_lines,
         duplicates.suspected_double_orders,
+        coverage.order_file_calendar,
+        coverage.excluded_customer_revenue,
         periods.sales_cube,
         periods.weekly_channel_mix,
         periods.rolling_city_sales,
         refund_timing.refund_lag_triangle,
         refund_timing.daily_cash_view,
         anomalies.daily_sales_anomalies,
+        merged_spellings.daily_sales_merged_spellings,
         rankings.top_skus_by_city,
         rankings.sku_abc_classes,
         affinity.basket_pair_affinity,
@@ -83,6 +95,7 @@ JOBS = {
         segments.customer_segments,
         recommendations.sku_recommendations,
         elasticity.sku_price_elasticity,
+        reserving.refund_reserve,
         file_ingest.stream_order_file_ingest,
         live_summary.stream_daily_city_sales,
         first_copies.stream_first_order_copy,

@@ -15,7 +15,7 @@ SKETCH_TABLE = "daily_customer_sketches"
 # 2^14 registers: a standard error of 0.8%, in at most 16 KiB.
 HLL_LOG_SIZE = 14
 # A percentile's rank is off by at most 1 / accuracy of the rows.
-PERCENTILE_ACCURACY = 10_000
+PERCENTILE_ACCURACY = 2_000
 PERCENTILES = {"p50_eur": 0.5, "p90_eur": 0.9, "p99_eur": 0.99}
 # With this many counters a count is off by less than 0.025% of all occurrences.
 TRACKED_KEYS = 10_000

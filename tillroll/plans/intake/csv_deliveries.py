@@ -4,36 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.flags import to_flag
-from tillroll.functions.money import money_as_double, or_zero, to_amount
+from tillroll.functions.money import or_zero, to_amount
 from tillroll.settings import COMMA_CSV, CsvFormat
 from tillroll.sources.csv_files import describe_csv_columns, scan_customers, scan_refunds
-from tillroll.sources.landing import Landing, LandingArchive
+from tillroll.sources.landing import open_landing
 
 
-def load_customer_files(landing: Landing, csv: CsvFormat = COMMA_CSV) -> DataFrame:
-    """Every customer row, with the active flag both as delivered and as a boolean."""
-    customers = scan_customers(landing, csv=csv).withColumnRenamed("is_active", "is_active_raw")
-    return customers.withColumn("is_active", to_flag(F.col("is_active_raw")))
-
-
-def load_refund_files(landing: Landing, csv: CsvFormat = COMMA_CSV) -> DataFrame:
-    """Every refund row, with the amount both as delivered and as a number, zero if unreadable."""
-    amount = F.col("amount")
-    return scan_refunds(landing, csv=csv).select(
-        "source_file", "order_id", amount.alias("amount_raw"), or_zero(to_amount(amount)).alias("amount"), "created_at"
-    )
+def read_customer_files(spark: SparkSession, data_dir: str, csv: CsvFormat = COMMA_CSV) -> DataFrame:
+    """Load the customer files, whatever their column order, with the active flag both raw and as a boolean.
 
+    Fails if there is no customers file at all.
+    """
+    customers = scan_customers(open_landing(spark, data_dir), csv=csv).withColumnRenamed("is_active", "is_active_raw")
+    return customers.withColumn("is_active", to_flag(F.col("is_active_raw")))
 
-def read_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the archived customer files, whatever their column order. Fails if there is none."""
-    return load_customer_files(LandingArchive.open(spark, data_dir))
 
+def read_refund_files(spark: SparkSession, data_dir: str, csv: CsvFormat = COMMA_CSV) -> DataFrame:
+    """Load the refund files, with each amount both raw and as a number, zero if unreadable.
 
-def read_refund_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the archived refund files. They are optional: without any, the table is empty."""
-    return money_as_double(load_refund_files(LandingArchive.open(spark, data_dir)))
+    Refunds are optional: without any file, the table is empty.
+    """
+    raw = F.col("amount")
+    amount = or_zero(to_amount(raw)).cast("double")
+    return scan_refunds(open_landing(spark, data_dir), csv=csv).select(
+        "source_file", "order_id", raw.alias("amount_raw"), amount.alias("amount"), "created_at"
+    )
 
 
-def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the column types of each archived CSV file, to see where junk turns numbers or flags into text."""
-    return describe_csv_columns(LandingArchive.open(spark, data_dir))
+def infer_csv_types(spark: SparkSession, data_dir: str, csv: CsvFormat = COMMA_CSV) -> DataFrame:
+    """Infer the column types of each CSV file, to see where junk turns numbers or flags into text."""
+    return describe_csv_columns(open_landing(spark, data_dir), csv=csv)

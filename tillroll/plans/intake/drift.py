@@ -13,7 +13,7 @@ from tillroll.functions.text import file_name
 from tillroll.operators.custom import apply_scalar
 from tillroll.schemas import RECORD_KEY
 from tillroll.settings import ORDERS_PATTERN
-from tillroll.sources.landing import Landing, LandingArchive
+from tillroll.sources.landing import Landing, open_landing
 from tillroll.sources.order_json import array_elements
 
 MAX_INFERRED_COLUMNS = 2_000
@@ -58,7 +58,8 @@ def _tally_fields(content: str) -> list[tuple[str, str, int]]:
             pending += [(f"{path}.{key}", member) for key, member in value.items()]
         elif isinstance(value, list):
             pending += [(f"{path}[]", member) for member in value]
-    return [(path, kind, count) for (path, kind), count in counts.items()]
+    # An escape in a key may stand for half a character, which UTF-8 cannot carry.
+    return [(path.encode(errors="replace").decode(), kind, count) for (path, kind), count in counts.items()]
 
 
 def _refuse_constant(name: str) -> Any:
@@ -112,10 +113,10 @@ def _common_type(types: set[str]) -> str:
 
 
 def order_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fields and kinds of value the archived order files hold, and when each appears."""
-    return field_census(LandingArchive.open(spark, data_dir))
+    """Which fields and kinds of value the delivered order files hold, and when each appears."""
+    return field_census(open_landing(spark, data_dir))
 
 
 def flatten_inferred_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the archived order files without a declared schema, keeping every field that occurs."""
-    return inferred_order_lines(LandingArchive.open(spark, data_dir))
+    """Flatten the delivered order files without a declared schema, keeping every field that occurs."""
+    return inferred_order_lines(open_landing(spark, data_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import file_name, folder_name
 from tillroll.settings import CUSTOMERS_FILE, DEFAULT_MONTH, ORDERS_PATTERN, REFUNDS_FILE, month_bounds
-from tillroll.sources.landing import Landing, LandingArchive
+from tillroll.sources.landing import Landing, open_landing
 from tillroll.sources.order_json import daily_file_names
 
 
@@ -37,5 +37,5 @@ def check_folders(
 
 
 def input_folder_check(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
-    """Check each archived input folder for the sources and days that a month's run needs."""
-    return check_folders(LandingArchive.open(spark, data_dir), month)
+    """Check each input folder for the sources and days that a month's run needs."""
+    return check_folders(open_landing(spark, data_dir), month)

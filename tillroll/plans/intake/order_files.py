@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators.lines import item_lines
 from tillroll.schemas import ITEM_COLUMNS, ORDER_FIELDS, RECORD_KEY
 from tillroll.sinks.store import Store
-from tillroll.sources.landing import Landing, LandingArchive
+from tillroll.sources.landing import Landing, open_landing
 from tillroll.sources.order_json import QUARANTINE, faults, good_records, scan_json
 
 RECORDS_TABLE = "order_records"
@@ -22,13 +22,13 @@ def quarantine_order_files(store: Store, landing: Landing) -> DataFrame:
 
 
 def read_order_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the good records of all archived order files, and return them with one row per item."""
+    """Store the good records of all delivered order files, and return them with one row per item."""
     store = Store.for_job(spark, output_dir, "read_order_files")
-    lines = item_lines(load_order_files(store, LandingArchive.open(spark, data_dir)), keep_empty=True)
+    lines = item_lines(load_order_files(store, open_landing(spark, data_dir)), keep_empty=True)
     return lines.select(*RECORD_KEY, *ORDER_FIELDS, "item_pos", *ITEM_COLUMNS)
 
 
 def order_file_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the broken order files and malformed records, so that nothing vanishes silently."""
     store = Store.for_job(spark, output_dir, "order_file_quarantine")
-    return quarantine_order_files(store, LandingArchive.open(spark, data_dir)).drop("text")
+    return quarantine_order_files(store, open_landing(spark, data_dir)).drop("text")

@@ -29,7 +29,7 @@ from tillroll.settings import Rules, Settings, month_bounds
 from tillroll.sinks.databases import publish_to_catalog, publish_to_jdbc
 from tillroll.sinks.store import Store
 from tillroll.sources.csv_files import scan_customers, scan_refunds
-from tillroll.sources.landing import Landing, LandingArchive, LandingFolder
+from tillroll.sources.landing import Landing, open_landing
 from tillroll.sources.order_json import QUARANTINE, faults, good_records, scan_daily_range
 from tillroll.workspace import materialize, new_output_dir
 
@@ -38,13 +38,12 @@ log = logging.getLogger(__name__)
 STAGE_COUNTS = "stage_counts"
 
 
-def run_sales(spark: SparkSession, settings: Settings, landing: Landing | None = None) -> Store:
+def run_sales(spark: SparkSession, settings: Settings) -> Store:
     """Publish a month's rejects, order table, summary, CSV exports, quarantine and stage counts.
 
-    The files come from ``settings.input_dir`` unless a ``landing`` is given. The run fails before
-    writing if there is no customers file or no order file; no refunds file means no refunds.
+    The run fails before writing if there is no customers file or no order file. No refunds file means no refunds.
     """
-    landing = landing or LandingFolder(spark, settings.input_dir)
+    landing = open_landing(spark, settings.input_dir)
     checked, customers = _load_month(landing, settings)
     records, rules, csv = good_records(checked), settings.rules, settings.summary_csv
     orders = checked_orders(records, customers, rules)
@@ -63,9 +62,9 @@ def run_sales(spark: SparkSession, settings: Settings, landing: Landing | None =
     return store
 
 
-def run_orders(spark: SparkSession, settings: Settings, landing: Landing | None = None) -> Store:
+def run_orders(spark: SparkSession, settings: Settings) -> Store:
     """Publish a month's rejects, quarantine and order table, with inferred flags, lenient dates and null keys."""
-    checked, customers = _load_month(landing or LandingFolder(spark, settings.input_dir), settings)
+    checked, customers = _load_month(open_landing(spark, settings.input_dir), settings)
     records, rules = good_records(checked), replace(settings.rules, drop_null_keys=False)
     orders, customers = lenient_orders(records, rules), materialize(with_inferred_flags(customers))
     enforce_checks(orders, customers, rules)
@@ -118,12 +117,12 @@ def _share_tables(store: Store, settings: Settings, *names: str) -> None:
 
 
 def monthly_sales_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The sales run over the archived files, with default settings. Returns the published summary."""
+    """The sales run over the delivered files, with default settings. Returns the published summary."""
     settings = Settings(data_dir, output_dir or new_output_dir(spark, "monthly_sales_run"))
-    return money_as_double(run_sales(spark, settings, LandingArchive.open(spark, data_dir)).read(SUMMARY_TABLE))
+    return money_as_double(run_sales(spark, settings).read(SUMMARY_TABLE))
 
 
 def monthly_orders_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The orders run over the archived files, with default settings. Returns the published order table."""
+    """The orders run over the delivered files, with default settings. Returns the published order table."""
     settings = Settings(data_dir, output_dir or new_output_dir(spark, "monthly_orders_run"))
-    return money_as_double(run_orders(spark, settings, LandingArchive.open(spark, data_dir)).read(ORDER_TABLE))
+    return money_as_double(run_orders(spark, settings).read(ORDER_TABLE))

@@ -15,12 +15,13 @@ import json
 import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
-from posixpath import basename
+from posixpath import basename, dirname
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillroll.errors import MissingInputError
 from tillroll.filesystem import Folder
 from tillroll.workspace import new_output_dir
 
@@ -57,13 +58,15 @@ class Store:
 
     def paths(self, name: str, partitions: Collection[str] | None = None) -> list[str]:
         """The current folders or files of an output, or of some of its partitions."""
+        if name not in self:
+            raise MissingInputError(f"nothing has been published as {name} in {self.location}")
         parts = sorted(self._state["outputs"][name].items())
         return [self._folder.path(path) for key, path in parts if partitions is None or key in partitions]
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table as it is now. Later releases do not affect the returned DataFrame."""
-        schema = StructType.fromJson(self._state["schemas"][name])
-        return self.spark.read.schema(schema).parquet(*self.paths(name, partitions))
+        paths = self.paths(name, partitions)
+        return self.spark.read.schema(StructType.fromJson(self._state["schemas"][name])).parquet(*paths)
 
     @contextmanager
     def release(self) -> Iterator[None]:
@@ -111,7 +114,7 @@ class Store:
 
     def new_folder(self, name: str) -> str:
         """An unused path for new files of an output. They count once they are registered."""
-        return self._folder.path(f"{name}/{self._state['release']:06d}-{uuid.uuid4().hex[:8]}")
+        return self._folder.path(f"{name}/{self._state['release']:010d}-{uuid.uuid4().hex[:8]}")
 
     def register(self, name: str, parts: Mapping[str, str], instead_of: Collection[str] | None = None) -> None:
         """Make written paths the current parts of an output, in place of all parts or of the given ones."""
@@ -122,10 +125,17 @@ class Store:
             self._state["outputs"][name] = kept | added
 
     def superseded(self) -> list[str]:
-        """The folders that the current release does not use, for your retention policy to expire."""
-        used = {"/".join(path.split("/")[:2]) for parts in self._state["outputs"].values() for path in parts.values()}
-        written = self._folder.find(f"*/{'[0-9]' * 6}*-{'[0-9a-f]' * 8}")
-        return [self._folder.path(folder) for folder in written if folder not in used]
+        """The paths that are no longer current, for your retention policy to expire.
+
+        What a later release may still be writing is left out.
+        """
+        current = {path for parts in self._state["outputs"].values() for path in parts.values()}
+        partly_current = set(map(dirname, current))
+        found = []
+        for folder in self._folder.find(f"*/{'[0-9]' * 10}-{'[0-9a-f]' * 8}"):
+            if int(basename(folder).partition("-")[0]) <= self._state["release"]:
+                found += self._folder.find(f"{folder}/[a-z]*") if folder in partly_current else [folder]
+        return [self._folder.path(path) for path in found if path not in current]
 
     def _write(self, name: str, df: DataFrame, partition_by: Column | None = None) -> str:
         path = self.new_folder(name)

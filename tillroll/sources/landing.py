@@ -4,11 +4,10 @@ Both homes offer the same views, so the readers and the monthly runs work on eit
 by name, in any folder, with patterns in which ``*`` stands for any text.
 """
 
-from __future__ import annotations
-
 import re
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +20,7 @@ from tillroll.settings import CsvFormat
 from tillroll.sources.tables import MAX_BATCH_BYTES, read_table
 from tillroll.workspace import materialize
 
+_ARCHIVE = "landing_files"
 _SCHEME_AND_HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
 
 
@@ -40,6 +40,13 @@ class Landing(Protocol):
         """
 
 
+def open_landing(spark: SparkSession, location: str) -> Landing:
+    """The files archived in a folder's ``landing_files`` table or, if it has none, the folder's own files."""
+    if Folder(spark, location).find(f"{_ARCHIVE}.parquet"):
+        return LandingArchive(read_table(spark, location, _ARCHIVE))
+    return LandingFolder(spark, location)
+
+
 def name_matches(path: Column, *patterns: str) -> Column:
     """Whether a path's file name fits one of the patterns, case-sensitively."""
     alternatives = "|".join(".*".join(map(re.escape, pattern.split("*"))) for pattern in patterns)
@@ -59,11 +66,6 @@ class LandingArchive:
     def __init__(self, files: DataFrame):
         self._files = files
 
-    @classmethod
-    def open(cls, spark: SparkSession, data_dir: str) -> LandingArchive:
-        """The ``landing_files`` table of a data folder."""
-        return cls(read_table(spark, data_dir, "landing_files"))
-
     def paths(self, *patterns: str) -> DataFrame:
         return self._matching(patterns).select("path")
 
@@ -96,14 +98,13 @@ class LandingFolder:
         self._root = folder.location
 
     def paths(self, *patterns: str) -> DataFrame:
-        uris = self._reader(patterns).format("binaryFile").load(self._root).inputFiles()
-        listing = self._spark.createDataFrame([(uri,) for uri in uris], "uri string")
-        return listing.select(self._relative_path("uri"))
+        return self._listing(self._reader(patterns).format("binaryFile").load(self._root))
 
     def texts(self, *patterns: str) -> DataFrame:
-        scanned = self._as_texts(self._reader(patterns).format("binaryFile").load(self._root))
+        files = self._reader(patterns).format("binaryFile").load(self._root)
+        scanned = self._as_texts(files)
         # Scans pass over files of no bytes, and an empty delivery must not go unnoticed.
-        empty = self.paths(*patterns).join(scanned.select("path"), "path", "left_anti")
+        empty = self._listing(files).join(scanned.select("path"), "path", "left_anti")
         return scanned.unionByName(empty.withColumn("content", F.lit("")))
 
     def stream_texts(self, *patterns: str) -> DataFrame:
@@ -140,6 +141,11 @@ class LandingFolder:
     def _reader(self, patterns: tuple[str, ...]) -> DataFrameReader:
         return self._spark.read.options(**_selecting(patterns))
 
+    def _listing(self, files: DataFrame) -> DataFrame:
+        """The file list that Spark made to plan the scan."""
+        uris = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
+        return self._spark.createDataFrame(uris).select(self._relative_path("uri"))
+
     def _as_texts(self, files: DataFrame) -> DataFrame:
         return files.select(self._relative_path("_metadata.file_path"), F.col("content").cast("string"))
 

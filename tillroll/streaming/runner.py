@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.sinks.store import Store
+from tillroll.workspace import short_lived_results
 
 
 def start_updates(
@@ -33,7 +34,7 @@ def start_updates(
             # A streaming aggregation saves its own state only if its batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with store.release():
+        with short_lived_results(store.spark), store.release():
             apply_batch(store, batch)
             store.marks[mark] = number
 

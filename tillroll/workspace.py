@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.filesystem import Folder
 
 _scratch_folders: dict[str, str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,11 +38,23 @@ def materialize(df: DataFrame) -> DataFrame:
     The result has no lineage, survives the loss of any executor, and has a size that the planner knows.
     """
     spark = df.sparkSession
-    path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+    path = f"{_block_folder.get() or _scratch_folder(spark)}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_results(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread materializes in the block as soon as it ends, so that a stream piles nothing up."""
+    folder = Folder(spark, _scratch_folder(spark))
+    with folder.staging() as name:
+        token = _block_folder.set(folder.path(name))
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
+
+
 def _scratch_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     if shared not in _scratch_folders:
