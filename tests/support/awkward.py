@@ -14,7 +14,8 @@ GOOD_TIMES = [
 BAD_TIMES = [
     *(None, "", "soon", "2025", "2025-03", "2025-03 10:00", "2025-02-30", "2025-13-01", "0000-01-01", "01/03/2025"),
     *("2025-03-01 24:00:00", "2025-03-01 10:00:60", "2025-03-01 10:00", "2025-03-01T10:00:00.5Z", "2025-03-01\n"),
-    *(" 2025-03-01", "2025-03-01 \u00a0", "2025-03-01x", "12025-03-01", "2025-003-01", "\u0662\u0660\u0662\u0665-03-01"),
+    *(" 2025-03-01", "2025-03-01 \u00a0", "2025-03-01x", "12025-03-01", "2025-003-01"),
+    "\u0662\u0660\u0662\u0665-03-01",
 ]
 ODD_PRICES = [
     *(None, 0.0, -0.0, -3.5, -3.5, -4e-7, -5e-7, 4e-7, 5e-7, 0.125, 0.135, 2.675, 1.0000005, 50.0, 2.0, 1e7),
@@ -22,9 +23,13 @@ ODD_PRICES = [
 ]
 AMOUNTS = [
     *("-4.00", "-4.00", "-4", "-25.5", "-120", "-0.005", "-0.015", "+3.5", " -2.5 ", "-.5", "-5.", "-125e-2", "-1E1"),
-    *("-0.0000005", "0", "1e-400", "1e12", "1e400", None, "", "error", "NaN", "Infinity", "-1,5", "-3 €", "\t-1", "-1d"),
+    *("-0.0000005", "0", "1e-400", "1e12", "1e400"),
+    *(None, "", "error", "NaN", "Infinity", "-1,5", "-3 €", "\t-1", "-1d"),
+]
+FLAGS = [
+    *["true"] * 12,
+    *(" YES ", "T", "1", "y", "\u00a0true\t", "\u2003t\n", "2", "1.0", "oui", "false", "", None, None),
 ]
-FLAGS = [*["true"] * 12, " YES ", "T", "1", "y", "\u00a0true\t", "\u2003t\n", "2", "1.0", "oui", "false", "", None, None]
 CITIES = [
     *["Avonlea", "Port Élise", "Brig"] * 4,
     *("AVONLEA", "Avonlea ", "Avonleah", "Avonleahs", "Avomlea", "Avonl", "Port E\u0301lise", "port-elise", "Brog"),
@@ -58,17 +63,25 @@ JSON_ELEMENTS = [
     *('{"items": [null, {}]}', '{"items": null}', '{"items": [{"qty": 2.0}]}', '{"items": [{"qty": "2"}]}'),
     *('{"items": [{"qty": 1e2}]}', '{"items": [{"qty": true}]}', '{"items": [{"qty": 9223372036854775808}]}'),
     *('{"items": [{"sku": 1}]}', '{"items": [{"unit_price": "1.5"}]}', '{"items": [{"unit_price": 1e400}]}'),
-    '{"items": [{"unit_price": 3}, {"unit_price": -2E-1}, {"unit_price": 0.1234567890123456789}], "payment_status": "paid"}',
+    '{"items": [{"unit_price": 3}, {"unit_price": -2E-1}], "payment_status": "paid"}',
+    '{"items": [{"unit_price": 0.1234567890123456789}]}',
     '{"customer_\\u0069d": "C\\u00e9\\ud83d\\ude00\\n", "Customer_id": 1, "a.b": {"c": [[1, {"d": null}]]}}',
     '{"customer_id": "first", "customer_id": "last"}',
     *('{"order_id": 12}', '{"order_id": "12"}', '{"order_id": 1.5}'),
 ]
+PAYLOAD_TEXTS = [None, "", " ", '{"order_id": 1', '{"order_id": 1} x', '{"order_id": 1}]', " {} ", "{},{}"]
 CSV_FILES = {
-    "b/customers.csv": '\ufeff"is_active","extra","customer_id","city"\r\n\r\n"2",x,"C21","Up, ""Down"""\r\n0,,C22,Brig\r\n,,C23',
-    "c d+%/customers.csv": '\ncustomer_id,city\nC24,"Two\n\nLines"\n \n,\n""\nC25,5" wide,surplus\n\n#C26, back\\slash \n',
+    "b/customers.csv": (
+        '\ufeff"is_active","extra","customer_id","city"\r\n\r\n"2",x,"C21","Up, ""Down"""\r\n0,,C22,Brig\r\n,,C23'
+    ),
+    "c d+%/customers.csv": (
+        '\ncustomer_id,city\nC24,"Two\n\nLines"\n \n,\n""\nC25,5" wide,surplus\n\n#C26, back\\slash \n'
+    ),
     "d/customers.csv": "",
     "e/customers.csv": "customer_id,city,is_active",
-    "e/old_customers.csv": "whole,large,number,flag,tabbed,none,\n +1 ,9223372036854775808, NaN,TRUE ,1\t,,1\n-2,1,.5e3,false,2,\n",
+    "e/old_customers.csv": (
+        "whole,large,number,flag,tabbed,none,\n +1 ,9223372036854775808, NaN,TRUE ,1\t,,1\n-2,1,.5e3,false,2,\n"
+    ),
     "b/refunds.csv": 'amount,order_id\n" -1.5 ",O1\n"-1,5",O2\n,O3\n',
 }
 
@@ -155,9 +168,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     refunds = [refund(_order_id(rng), rng.choice(AMOUNTS), _time(rng)) for _ in range(600)]
     customers = _customers(rng)
-    payloads = [*JSON_ELEMENTS, None, "", " ", '{"order_id": 1', '{"order_id": 1} x', '{"order_id": 1}]', " {} ", "{},{}"]
+    payloads = [*JSON_ELEMENTS, *PAYLOAD_TEXTS]
+    alone_in_its_file = record("lonely", items=None, source_file="no_items.json", record_pos=0)
     return {
-        "order_records": [*_records(rng, 1500), record("lonely", items=None, source_file="no_items.json", record_pos=0)],
+        "order_records": [*_records(rng, 1500), alone_in_its_file],
         "customer_records": [*customers, customer("leaver")],
         "customer_refresh": [*customers[20:], *_customers(rng)[:25], customer("newcomer")],
         "refund_records": [*refunds, *refunds[:80]],

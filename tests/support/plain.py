@@ -12,7 +12,13 @@ INVALID = object()
 
 ITEM_TYPES = {"qty": (int,), "sku": (str,), "unit_price": (int, float)}
 ORDER_TYPES = {**dict.fromkeys(ORDER_FIELDS, (str,)), "items": (list,)}
-PAYLOAD_TYPES = {"order_id": (int,), "created_at": (str,), "payment_status": (str,), "customer_id": (str,), "items": (list,)}
+PAYLOAD_TYPES = {
+    "order_id": (int,),
+    "created_at": (str,),
+    "payment_status": (str,),
+    "customer_id": (str,),
+    "items": (list,),
+}
 
 
 def parse_json(text: str | None) -> object:

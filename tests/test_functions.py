@@ -26,12 +26,17 @@ def check(spark, request):
 def test_flags_by_type(check):
     yes, no = (" YES ", "t", "1", "True\t", " y"), ("2", "1.0", "maybe", "y es", "", None)
     check(to_flag, dict.fromkeys(yes, True) | dict.fromkeys(no, False))
-    check(lambda value: to_flag(value, DoubleType()), {2.0: True, 0.0: False, float("nan"): False, None: False}, "double")
+    check(
+        lambda value: to_flag(value, DoubleType()), {2.0: True, 0.0: False, float("nan"): False, None: False}, "double"
+    )
     check(lambda value: to_flag(value, BooleanType()), {True: True, False: False, None: False}, "boolean")
 
 
 def test_times_must_be_whole_and_real(check):
-    unreadable = ("2024-05", "2023-02-29", "2024-05-06 07:08", "2024-05-06 24:00:00", " 2024-05-06", "2024-05-06\n", None)
+    unreadable = (
+        "2024-05", "2023-02-29", "2024-05-06 07:08",
+        "2024-05-06 24:00:00", " 2024-05-06", "2024-05-06\n", None,
+    )
     readable = {
         "2024-05-06 07:08:09": datetime(2024, 5, 6, 7, 8, 9),
         "2024-5-6 7:8:9": datetime(2024, 5, 6, 7, 8, 9),
@@ -48,7 +53,9 @@ def test_lenient_dates(check):
         "2024-05-06T23:59:59-08:00": date(2024, 5, 6),
         "2024-5-6 any\nthing": date(2024, 5, 6),
     }
-    check(dates.lenient_date, accepted | dict.fromkeys(("2024-05T", "2024-05-066", "2024-02-30", "24-05-06", "2024-", "")))
+    check(
+        dates.lenient_date, accepted | dict.fromkeys(("2024-05T", "2024-05-066", "2024-02-30", "24-05-06", "2024-", ""))
+    )
 
 
 def test_day_key(check):

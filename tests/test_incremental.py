@@ -26,7 +26,12 @@ def test_order_deliveries_insert_replace_delete_and_block(spark, tmp_path):
 
     earlier = {"created_at": "2025-02-01"}
     first = apply(1, record("replaced"), record("deleted"), record("untouched"), record("blocked", customer_id="C9"))
-    late = (record("replaced", item(2), **earlier), record("deleted", channel=None, **earlier), record("blocked"), record("new"))
+    late = (
+        record("replaced", item(2), **earlier),
+        record("deleted", channel=None, **earlier),
+        record("blocked"),
+        record("new"),
+    )
     second = apply(2, *late)
     assert_rows(
         second.read("orders_clean").select("order_id", "items_sold", "delivery"),

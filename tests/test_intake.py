@@ -155,7 +155,9 @@ def test_inferred_lines_hold_every_item_of_every_object(spark, data_dir, files):
         if isinstance(element, dict):
             members = element["items"] if isinstance(element.get("items"), list) else []
             expected += [(path, position, at) for at in range(len(members)) or [None]]
-    assert_rows(drift.flatten_inferred_orders(spark, data_dir).select("source_file", "record_pos", "item_pos"), expected)
+    assert_rows(
+        drift.flatten_inferred_orders(spark, data_dir).select("source_file", "record_pos", "item_pos"), expected
+    )
 
 
 def test_inferred_lines_append_files_by_field_name(spark):
@@ -202,7 +204,9 @@ def test_separator_and_encoding_are_settings(spark, tmp_path, multiline):
     lines = ["city|customer_id", *(f"Évry, {number}|C{number}" for number in range(500))]
     (tmp_path / "clients.csv").write_bytes("\n".join(lines).encode("latin-1"))
     with session_options(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
-        customers = scan_customers(LandingFolder(spark, tmp_path), "clients.csv", CsvFormat("|", "latin-1", 2, multiline))
+        customers = scan_customers(
+            LandingFolder(spark, tmp_path), "clients.csv", CsvFormat("|", "latin-1", 2, multiline)
+        )
         assert_rows(customers, [("clients.csv", f"C{number}", f"Évry, {number}", None) for number in range(500)])
 
 

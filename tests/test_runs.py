@@ -3,6 +3,7 @@
 import json
 import logging
 import re
+from pathlib import Path
 
 import pytest
 
@@ -68,12 +69,16 @@ def test_orders_run_against_brute_force(spark, data_dir, tmp_path):
     tables = march_as_tables(files, tmp_path)
     dates = {row["created_at"]: row["lenient_date"] for row in sql_rows(tables, "order_date_parsing")}
     lines = [r for r in sql_rows(tables, "record_lines") if r["payment_status"] == "paid" and r["price"] is not None]
-    lines.sort(key=lambda r: (r["created_at"] is not None, r["created_at"], r["source_file"], r["record_pos"], r["item_pos"]))
+    lines.sort(
+        key=lambda r: (r["created_at"] is not None, r["created_at"], r["source_file"], r["record_pos"], r["item_pos"])
+    )
     kept = {line["order_id"]: line for line in reversed(lines) if line["price"] >= 0}
 
     customers = plain.csv_rows(files, "customers.csv", CUSTOMER.names)
     textual = {c["source_file"] for c in customers if c["is_active"] and plain.as_number(c["is_active"]) is None}
-    active = [c for c in customers if (plain.is_active if c["source_file"] in textual else plain.as_number)(c["is_active"])]
+    active = [
+        c for c in customers if (plain.is_active if c["source_file"] in textual else plain.as_number)(c["is_active"])
+    ]
     expected = [
         (order_id, c["customer_id"], c["city"], line["channel"], dates[line["created_at"]], line["qty"])
         + (None if line["qty"] is None else float(round(line["value"], 2)),)
@@ -96,7 +101,10 @@ def test_shops_in_one_job_equal_one_run_each(spark, awkward_dir, tmp_path):
 @pytest.mark.parametrize("run", [run_sales, run_orders])
 @pytest.mark.parametrize(
     "contents, missing",
-    [({"orders_2025-03-01.json": "[]"}, "customers"), ({"customers.csv": CUSTOMERS_CSV, "orders_2025-04-01.json": "[]"}, "order")],
+    [
+        ({"orders_2025-03-01.json": "[]"}, "customers"),
+        ({"customers.csv": CUSTOMERS_CSV, "orders_2025-04-01.json": "[]"}, "order"),
+    ],
 )
 def test_a_missing_source_fails_before_anything_is_written(spark, tmp_path, run, contents, missing):
     with pytest.raises(MissingInputError, match=f"no {missing} file"):
@@ -133,7 +141,11 @@ def test_the_command_line_follows_its_settings_file(spark, tmp_path, capsys):
         "csv_float_format": "%.1f",
         "input_files": {"customers": "clients.csv", "orders_pattern": "sold-*.json"},
         "output_columns": ["city", "net_revenue_eur"],
-        "business_rules": {"payment_status": "settled", "exclude_inactive_customers": False, "exclude_negative_prices": False},
+        "business_rules": {
+            "payment_status": "settled",
+            "exclude_inactive_customers": False,
+            "exclude_negative_prices": False,
+        },
         "catalog_database": "default",
     }
     path = tmp_path / "settings.json"
@@ -167,6 +179,12 @@ def test_yaml_settings(tmp_path):
     assert (settings.month, settings.rules.dedup, settings.summary_csv.separator) == ("2025-04", "first_order", ";")
 
 
+def test_the_example_settings_show_the_defaults():
+    pytest.importorskip("yaml")
+    example = Settings.from_file(str(Path(__file__).parents[1] / "settings.example.yaml"))
+    assert example == Settings(example.input_dir, example.output_dir)
+
+
 @pytest.mark.parametrize(
     "mistake",
     [

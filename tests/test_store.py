@@ -113,7 +113,9 @@ def test_export_format_and_columns_are_settings(spark, store):
 
 
 def test_records_are_numbered_across_file_splits(spark, tmp_path):
-    records = [f'{number};"' + 'a\n\n""\r\n' * (number % 40) + '"' if number % 3 else str(number) for number in range(150)]
+    records = [
+        f'{number};"' + 'a\n\n""\r\n' * (number % 40) + '"' if number % 3 else str(number) for number in range(150)
+    ]
     (tmp_path / "x.csv").write_bytes("".join(f"{text}\n" for text in records).encode())
     with session_options(spark, {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"}):
         numbered = read_numbered_records(spark, [str(tmp_path / "x.csv")])

@@ -17,7 +17,14 @@ from tillroll.plans.models import (
 from tillroll.plans.products import affinity, rankings
 from tillroll.plans.reports import anomalies, merged_spellings, periods, refund_timing
 from tillroll.plans.sales import lines, monthly, order_table, per_shop, refresh, rule_switches, stage_counts, summary
-from tillroll.streaming import file_ingest, first_copies, live_summary, pending_payments, refund_matching, reject_monitor
+from tillroll.streaming import (
+    file_ingest,
+    first_copies,
+    live_summary,
+    pending_payments,
+    refund_matching,
+    reject_monitor,
+)
 
 JOBS = {
     job.__name__: job

@@ -37,7 +37,7 @@ def join_lookup(
 ) -> DataFrame:
     """``facts.join(lookup, key, how)`` for facts in which a few keys may hold most rows.
 
-    A lookup within the broadcast threshold is left to Spark, which then does not shuffle the facts.
+    A lookup within the session's broadcast threshold is broadcast, and the facts are not shuffled.
     Beyond it, the facts of hot and null keys are salted and the lookup rows of hot keys are repeated
     once per salt. Which keys count as hot affects the layout only, never the result.
 
@@ -48,7 +48,7 @@ def join_lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
     if fits_broadcast(lookup):
-        return facts.join(lookup, key, how)
+        return facts.join(F.broadcast(lookup), key, how)
     salts = shuffle_partitions(facts.sparkSession)
     is_hot = F.col(key).isin(hot_keys(facts if keys_like is None else keys_like, key))
     # A row's partition number is the same when a lost task is run again; a random salt would not be.

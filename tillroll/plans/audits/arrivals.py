@@ -43,7 +43,13 @@ def arrival_lags(records: DataFrame) -> DataFrame:
     lags = per_file.withColumn("lag", F.datediff(file_date(F.col("source_file")), "order_date")).dropna(subset="lag")
     lag, count, of_date = F.col("lag"), F.col("count"), Window.partitionBy("order_date")
     covers_99 = F.sum(count).over(of_date.orderBy(lag)) * 100 >= F.sum(count).over(of_date) * 99
-    bands = {"early": lag < 0, "same_day": lag == 0, "next_day": lag == 1, "within_week": lag.between(2, 7), "later": lag > 7}
+    bands = {
+        "early": lag < 0,
+        "same_day": lag == 0,
+        "next_day": lag == 1,
+        "within_week": lag.between(2, 7),
+        "later": lag > 7,
+    }
     return (
         lags.withColumn("covers_99", covers_99)
         .groupBy("order_date")

@@ -5,7 +5,8 @@ WITH lags AS (
     FROM timed_records
 ),
 ranked AS (
-    SELECT *, 100 * count(*) OVER (PARTITION BY order_date ORDER BY lag_days) >= 99 * count(*) OVER (PARTITION BY order_date) AS covers
+    SELECT *, 100 * count(*) OVER (PARTITION BY order_date ORDER BY lag_days)
+           >= 99 * count(*) OVER (PARTITION BY order_date) AS covers
     FROM lags
     WHERE lag_days IS NOT NULL
 )

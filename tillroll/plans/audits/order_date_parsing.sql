@@ -8,7 +8,8 @@ WITH split AS (
     FROM timed_records
 )
 SELECT source_file, record_pos, created_at, order_date AS strict_date,
-       try(make_date(nullif(TRY_CAST(parts.y AS INT), 0), coalesce(TRY_CAST(parts.m AS INT), 1), coalesce(TRY_CAST(parts.d AS INT), 1))) AS lenient_date,
+       try(make_date(nullif(TRY_CAST(parts.y AS INT), 0), coalesce(TRY_CAST(parts.m AS INT), 1),
+           coalesce(TRY_CAST(parts.d AS INT), 1))) AS lenient_date,
        replace(order_date::VARCHAR, '-', '') AS day_key,
        CASE
            WHEN created_at IS NULL THEN 'missing'

@@ -12,7 +12,8 @@ SELECT source_file, record_pos, order_id,
            ) THEN 'duplicate'
            WHEN customer_id IS NULL OR channel IS NULL OR created_at IS NULL THEN 'null_key'
            WHEN NOT EXISTS (FROM flagged_customers c WHERE c.customer_id = r.customer_id) THEN 'unknown_customer'
-           WHEN NOT EXISTS (FROM flagged_customers c WHERE c.customer_id = r.customer_id AND active) THEN 'inactive_customer'
+           WHEN NOT EXISTS (FROM flagged_customers c WHERE c.customer_id = r.customer_id AND active)
+               THEN 'inactive_customer'
            WHEN order_time IS NULL THEN 'unreadable_date'
            WHEN NOT EXISTS (
                FROM flagged_customers c WHERE c.customer_id = r.customer_id AND active AND city IS NOT NULL

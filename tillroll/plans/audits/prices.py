@@ -49,7 +49,9 @@ def reject_rates(records: DataFrame) -> DataFrame:
     )
 
 
-def price_outliers(records: DataFrame, factor: int = OUTLIER_FACTOR, min_lines: int = MIN_LINES_FOR_MEDIAN) -> DataFrame:
+def price_outliers(
+    records: DataFrame, factor: int = OUTLIER_FACTOR, min_lines: int = MIN_LINES_FOR_MEDIAN
+) -> DataFrame:
     """The positively priced lines at ``factor`` times their product's exact median price, or that fraction of it."""
     lines = _paid_lines(records).where(F.col("sku").isNotNull() & is_positive_price(F.col("unit_price")))
     histogram = materialize(lines.groupBy("sku", "unit_price").count())

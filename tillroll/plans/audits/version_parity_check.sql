@@ -4,7 +4,8 @@ WITH legacy_lines AS (
     FROM timed_records r
     LEFT JOIN record_lines l USING (source_file, record_pos)
     WHERE r.payment_status = 'paid' AND r.order_id IS NOT NULL AND coalesce(price, 0) >= 0
-    QUALIFY row_number() OVER (PARTITION BY r.order_id ORDER BY r.order_time NULLS LAST, source_file, record_pos, item_pos) = 1
+    QUALIFY row_number() OVER (PARTITION BY r.order_id
+        ORDER BY r.order_time NULLS LAST, source_file, record_pos, item_pos) = 1
 ),
 legacy AS (
     SELECT order_id, count(*) AS n, sum(qty)::BIGINT AS items, sum(round_even(value, 2)) AS gross,

@@ -7,7 +7,8 @@ WITH buyers AS (
     WHERE order_date IS NOT NULL AND customer_id IN (SELECT customer_id FROM flagged_customers WHERE active)
     GROUP BY customer_id
 )
-SELECT customer_id, (max(last_date) OVER () - last_date)::INT AS recency_days, orders_count, net::DOUBLE AS net_revenue_eur,
+SELECT customer_id, (max(last_date) OVER () - last_date)::INT AS recency_days, orders_count,
+       net::DOUBLE AS net_revenue_eur,
        (1 + 5 * (rank() OVER (ORDER BY last_date) - 1) // count(*) OVER ())::INT AS r_score,
        (1 + 5 * (rank() OVER (ORDER BY orders_count) - 1) // count(*) OVER ())::INT AS f_score,
        (1 + 5 * (rank() OVER (ORDER BY net) - 1) // count(*) OVER ())::INT AS m_score

@@ -29,7 +29,11 @@ def rfm_scores(records: DataFrame, customers: DataFrame, refunds: DataFrame) ->
     )
     active_ids = eligible_customers(customers).select("customer_id").distinct()
     buyers = materialize(totals.join(active_ids, "customer_id", "left_semi"))
-    merits = {"r_score": F.unix_date("last_date"), "f_score": F.col("orders_count"), "m_score": F.col("net_revenue_eur")}
+    merits = {
+        "r_score": F.unix_date("last_date"),
+        "f_score": F.col("orders_count"),
+        "m_score": F.col("net_revenue_eur"),
+    }
     recency = F.datediff(buyers.agg(F.max("last_date")).scalar(), "last_date").alias("recency_days")
     return buyers.select("customer_id", recency, "orders_count", "net_revenue_eur", *_scores(buyers, merits))
 

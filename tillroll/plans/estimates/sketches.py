@@ -48,7 +48,8 @@ def unique_customers_by_period(sketches: DataFrame) -> DataFrame:
 
 def order_value_percentiles(records: DataFrame) -> DataFrame:
     """Per month and channel: the exact number of dated whole orders, and percentiles of their value."""
-    estimates = F.percentile_approx(round_money("gross").cast("double"), list(PERCENTILES.values()), PERCENTILE_ACCURACY)
+    value = round_money("gross").cast("double")
+    estimates = F.percentile_approx(value, list(PERCENTILES.values()), PERCENTILE_ACCURACY)
     return (
         whole_orders(records)
         .dropna(subset="order_date")

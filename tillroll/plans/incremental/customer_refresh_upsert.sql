@@ -4,7 +4,8 @@ WITH best AS (
     WHERE customer_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY export_no, customer_id ORDER BY active DESC, city NULLS LAST) = 1
 )
-SELECT customer_id, if(fresh.active IS NULL, kept.city, fresh.city) AS city, coalesce(fresh.active, kept.active) AS is_active,
+SELECT customer_id, if(fresh.active IS NULL, kept.city, fresh.city) AS city,
+       coalesce(fresh.active, kept.active) AS is_active,
        CASE
            WHEN kept.active IS NULL THEN 'inserted'
            WHEN fresh.active IS NULL THEN 'absent'

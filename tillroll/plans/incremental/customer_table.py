@@ -35,7 +35,8 @@ def merge_customer_export(store: Store, export: DataFrame) -> DataFrame:
         .when(F.col("old") == F.col("new"), "unchanged")
         .otherwise("updated")
     )
-    merged = both.withColumn("current", F.coalesce("new", "old")).select("customer_id", "current.*", change.alias("change"))
+    current = both.withColumn("current", F.coalesce("new", "old"))
+    merged = current.select("customer_id", "current.*", change.alias("change"))
     return store.replace(CUSTOMER_TABLE, merged)
 
 

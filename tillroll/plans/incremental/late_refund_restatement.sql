@@ -1,6 +1,9 @@
 -- uses: sales, parsed_refunds
 WITH early_refunds AS (
-    SELECT order_id, sum(euros) AS early FROM parsed_refunds WHERE refund_time < TIMESTAMP '2025-06-01' GROUP BY order_id
+    SELECT order_id, sum(euros) AS early
+    FROM parsed_refunds
+    WHERE refund_time < TIMESTAMP '2025-06-01'
+    GROUP BY order_id
 ),
 totals AS (
     SELECT date, city, channel, round_even(sum(gross), 2) AS gross,

@@ -7,7 +7,8 @@ checked AS (
     SELECT *,
            list_contains(names, 'customers.csv') AS has_customers,
            list_contains(names, 'refunds.csv') AS has_refunds,
-           [printf('%02d', d) FOR d IN range(1, 32) IF NOT list_contains(names, printf('orders_2025-03-%02d.json', d))] AS missing
+           [printf('%02d', d) FOR d IN range(1, 32) IF NOT list_contains(names, printf('orders_2025-03-%02d.json', d))]
+               AS missing
     FROM folders
 )
 SELECT folder, has_customers, has_refunds,

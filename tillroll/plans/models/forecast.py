@@ -54,7 +54,8 @@ def project_totals(totals_by_age: dict[int, int], days: int) -> list[float]:
     promotions and outages from being projected.
     """
     series = {age: totals_by_age.get(age, 0) for age in range(1, max(totals_by_age, default=1) + 1)}
-    ratios = [total / series[age + TREND_DAYS] for age, total in series.items() if total and series.get(age + TREND_DAYS)]
+    pairs = [(total, series.get(age + TREND_DAYS)) for age, total in series.items()]
+    ratios = [later / earlier for later, earlier in pairs if later and earlier]
     growth = median(ratios) ** (1 / TREND_DAYS) if len(ratios) >= TREND_DAYS // 2 else 1.0
     projected = []
     for ahead in range(days):
@@ -68,7 +69,9 @@ def _poisson_median(mean: Column) -> Column:
     return F.when(mean > 0.5, F.floor(mean + 1 / 3 - F.try_divide(F.lit(0.02), mean))).otherwise(0).cast("double")
 
 
-def daily_sales_forecast(spark: SparkSession, data_dir: str, start: date = date(2025, 6, 17), days: int = 14) -> DataFrame:
+def daily_sales_forecast(
+    spark: SparkSession, data_dir: str, start: date = date(2025, 6, 17), days: int = 14
+) -> DataFrame:
     """Forecast each city's daily orders two weeks ahead, beside the held-out actual orders."""
     records, customers = read_tables(spark, data_dir, "order_records", "customer_records")
     return forecast_orders(materialize(daily_city_orders(kept_orders(records), customers)), start, days)

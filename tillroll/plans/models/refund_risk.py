@@ -35,7 +35,8 @@ def labelled_orders(records: DataFrame, refunds: DataFrame) -> DataFrame:
     in_window = first.between(0, REFUND_WINDOW_SECONDS) | last.between(0, REFUND_WINDOW_SECONDS)
     return (
         orders.join(refund_days, "order_id", "left")
-        .groupBy("order_id", "order_date", "channel", "line_count", F.col("gross").cast("double").alias("gross"), *_HISTORIES)
+        .withColumn("gross", F.col("gross").cast("double"))
+        .groupBy("order_id", "order_date", "channel", "line_count", "gross", *_HISTORIES)
         .agg((F.count_if(in_window) > 0).alias("refunded"))
     )
 

@@ -32,7 +32,7 @@ def project_refunds(records: DataFrame, refunds: DataFrame, closing: date, weeks
         *sums("gross"), F.map_from_entries(F.collect_list(F.struct("lag", "refunds"))).alias("by_lag")
     )
     lags = F.array_union(F.sequence(F.lit(0), F.lit(7 * weeks)), F.map_keys("by_lag"))
-    grid = days.withColumn("lag", F.explode(lags)).withColumn("refunds", F.try_element_at("by_lag", "lag")).drop("by_lag")
+    grid = days.withColumn("lag", F.explode(lags)).withColumn("refunds", F.try_element_at("by_lag", "lag"))
 
     is_known, same_lag = F.date_add("order_date", "lag") < closing, Window.partitionBy("lag")
     known_refunds, exposed = (F.sum(F.when(is_known, F.col(name))).over(same_lag) for name in ("refunds", "gross"))

@@ -49,7 +49,9 @@ def abc_classes(records: DataFrame) -> DataFrame:
     ranked, grand = running_totals(totals, _best_first(), {"sales_rank": F.lit(1), "through": gross})
     total, ahead = F.lit(grand["through"]), F.col("through") - gross
     abc_class = (
-        F.when(ahead * 100 < total * CLASS_A_PERCENT, "A").when(ahead * 100 < total * CLASS_B_PERCENT, "B").otherwise("C")
+        F.when(ahead * 100 < total * CLASS_A_PERCENT, "A")
+        .when(ahead * 100 < total * CLASS_B_PERCENT, "B")
+        .otherwise("C")
     )
     share = F.try_divide(F.col("through").cast("double"), total.cast("double"))
     return ranked.select(*totals.columns, "sales_rank", share.alias("cumulative_share"), abc_class.alias("abc_class"))

@@ -6,11 +6,16 @@ WITH totals AS (
     GROUP BY sku
 ),
 ranked AS (
-    SELECT *, row_number() OVER best_first AS sales_rank, sum(gross) OVER best_first AS running, sum(gross) OVER () AS total
+    SELECT *, row_number() OVER best_first AS sales_rank, sum(gross) OVER best_first AS running,
+           sum(gross) OVER () AS total
     FROM totals
     WINDOW best_first AS (ORDER BY gross DESC, sku)
 )
 SELECT sku, items_sold, gross::DOUBLE AS gross_revenue_eur, sales_rank,
        running::DOUBLE / nullif(total, 0)::DOUBLE AS cumulative_share,
-       CASE WHEN 100 * (running - gross) < 80 * total THEN 'A' WHEN 100 * (running - gross) < 95 * total THEN 'B' ELSE 'C' END AS abc_class
+       CASE
+           WHEN 100 * (running - gross) < 80 * total THEN 'A'
+           WHEN 100 * (running - gross) < 95 * total THEN 'B'
+           ELSE 'C'
+       END AS abc_class
 FROM ranked

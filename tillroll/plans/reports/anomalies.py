@@ -21,7 +21,8 @@ def judge_days(daily: DataFrame) -> DataFrame:
     """
     weeks = range(BASELINE_WEEKS + 1)
     # Each count is sent forward to the dates that compare with it, which also surfaces days that sold nothing.
-    echoes = daily.withColumn("age", F.explode(F.lit(list(weeks)))).withColumn("date", F.date_add("date", F.col("age") * 7))
+    aged = daily.withColumn("age", F.explode(F.lit(list(weeks))))
+    echoes = aged.withColumn("date", F.date_add("date", F.col("age") * 7))
     today, *earlier = [F.sum(F.when(F.col("age") == age, F.col("orders_count")).otherwise(0)) for age in weeks]
     compared = echoes.groupBy("date", "city").agg(
         today.alias("orders_count"), F.sort_array(F.array(*earlier))[BASELINE_WEEKS // 2].alias("baseline")

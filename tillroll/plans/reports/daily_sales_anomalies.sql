@@ -1,7 +1,8 @@
 -- uses: sales
 WITH daily AS (SELECT date, city, count(DISTINCT order_id) AS n FROM sales GROUP BY date, city),
 judged AS (
-    SELECT city, unnest((SELECT list(DISTINCT date) FROM daily WHERE date >= (SELECT min(date) + 35 FROM daily))) AS date
+    SELECT city, unnest((SELECT list(DISTINCT date) FROM daily WHERE date >= (SELECT min(date) + 35 FROM daily)))
+           AS date
     FROM (SELECT DISTINCT city FROM daily)
 ),
 compared AS (
@@ -14,7 +15,8 @@ compared AS (
 )
 SELECT *,
        CASE
-           WHEN (orders_count - baseline) ** 2 <= 9 * (baseline + 1) OR 2 * abs(orders_count - baseline) <= baseline THEN 'normal'
+           WHEN (orders_count - baseline) ** 2 <= 9 * (baseline + 1)
+               OR 2 * abs(orders_count - baseline) <= baseline THEN 'normal'
            WHEN orders_count > baseline THEN 'spike'
            ELSE 'drop'
        END AS verdict

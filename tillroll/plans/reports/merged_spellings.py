@@ -24,7 +24,8 @@ def with_canonical_cities(customers: DataFrame) -> DataFrame:
 def with_canonical_channels(records: DataFrame) -> DataFrame:
     """The records with the known channels freed of case and padding. Other channels stay as they are."""
     channel = F.col("channel")
-    return records.withColumn("channel", F.coalesce(*[F.when(is_one_of(channel, name), name) for name in CHANNELS], channel))
+    known = [F.when(is_one_of(channel, name), name) for name in CHANNELS]
+    return records.withColumn("channel", F.coalesce(*known, channel))
 
 
 def daily_sales_merged_spellings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 -- uses: whole_orders, parsed_refunds
-WITH dated AS (SELECT *, date_trunc('week', order_date)::DATE AS order_week FROM whole_orders WHERE order_date IS NOT NULL),
+WITH dated AS (
+    SELECT *, date_trunc('week', order_date)::DATE AS order_week FROM whole_orders WHERE order_date IS NOT NULL
+),
 cells AS (
     SELECT order_week, greatest(floor((refund_time::DATE - order_date) / 7), -1)::INT AS lag_weeks,
            count(*) AS refund_rows, sum(euros) AS refunds

@@ -32,7 +32,7 @@ def cash_summary(records: DataFrame, customers: DataFrame, refunds: DataFrame) -
 
 
 def lag_triangle(records: DataFrame, refunds: DataFrame) -> DataFrame:
-    """Per order week and whole weeks until the refund (-1 if before the order): refunds, so far, and the week's gross."""
+    """Per order week and lag in whole weeks (-1 if before the order): refunds, their running sum, and the gross."""
     readable = clean_refunds(refunds).dropna(subset=["amount", "refund_time"])
     rows = join_refund_days(whole_orders(records).dropna(subset="order_date"), readable)
     lag_days = F.datediff("refund_date", "order_date")

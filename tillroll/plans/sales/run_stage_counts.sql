@@ -2,7 +2,8 @@
 WITH paid_lines AS (SELECT * FROM record_lines WHERE payment_status = 'paid'),
 first_lines AS (
     SELECT * FROM paid_lines WHERE price >= 0
-    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY order_time NULLS LAST, source_file, record_pos, item_pos) = 1
+    QUALIFY row_number() OVER (PARTITION BY order_id
+        ORDER BY order_time NULLS LAST, source_file, record_pos, item_pos) = 1
 ),
 keyed AS (
     SELECT * FROM first_lines
@@ -19,7 +20,8 @@ counts (step, stage, rows_out) AS (
     UNION ALL SELECT 6, 'null_keys', count(*) FROM keyed
     UNION ALL SELECT 7, 'join_customers', count(*) FROM joined
     UNION ALL SELECT 8, 'active', count(*) FROM joined WHERE active
-    UNION ALL SELECT 9, 'summary_keys', count(*) FROM joined WHERE active AND city IS NOT NULL AND order_date IS NOT NULL
+    UNION ALL SELECT 9, 'summary_keys', count(*)
+    FROM joined WHERE active AND city IS NOT NULL AND order_date IS NOT NULL
 )
 SELECT step, stage, lag(rows_out) OVER (ORDER BY step) AS rows_in, rows_out, rows_in - rows_out AS rows_removed
 FROM counts

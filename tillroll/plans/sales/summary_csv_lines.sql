@@ -1,7 +1,8 @@
 -- Each summary row as a CSV record, beside the header that precedes it.
 -- uses: summary_rows
 SELECT date, city, channel,
-       'date;city;channel;orders_count;unique_customers;items_sold;gross_revenue_eur;refunds_eur;net_revenue_eur' AS header,
+       'date;city;channel;orders_count;unique_customers;items_sold;gross_revenue_eur;refunds_eur;net_revenue_eur'
+           AS header,
        concat_ws(
            ';',
            date,

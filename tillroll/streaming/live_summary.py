@@ -35,7 +35,8 @@ def start_live_summary(
     """Maintain ``daily_city_sales`` from streams of records and refunds. ``customers`` must stay the same."""
     # The sort keys come first in the struct, so the smallest copy is the earliest.
     copy = F.struct(*copy_order(), "item_pos", "customer_id", "channel", "items_sold", "gross").alias("copy")
-    amounts = clean_refunds(refunds).dropna(subset="order_id").select("order_id", F.col("amount").cast(TOTAL).alias("refunds"))
+    identified = clean_refunds(refunds).dropna(subset="order_id")
+    amounts = identified.select("order_id", F.col("amount").cast(TOTAL).alias("refunds"))
     events = totalled_copies(records).select("order_id", copy).unionByName(amounts, allowMissingColumns=True)
     update = partial(_update, cities=materialize(customer_cities(customers)))
     return start_updates(events, store, "live_summary", update, interval)
@@ -66,7 +67,8 @@ def _balances(events: DataFrame) -> DataFrame:
 def _contributions(balances: DataFrame, sign: int) -> DataFrame:
     sales = with_order_date(balances.select("copy.*", "refunds")).where(has_summary_keys())
     signed = [(F.col(name) * sign).alias(name) for name in AMOUNTS]
-    return sales.withColumnRenamed("order_date", "date").select(*CUSTOMER_DAY, F.lit(sign).alias("orders_count"), *signed)
+    dated = sales.withColumnRenamed("order_date", "date")
+    return dated.select(*CUSTOMER_DAY, F.lit(sign).alias("orders_count"), *signed)
 
 
 def stream_daily_city_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

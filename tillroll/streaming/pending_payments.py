@@ -58,7 +58,8 @@ def payment_outcomes(store: Store) -> DataFrame:
         .when(seconds_between(F.col("pending_at"), _clock(store)) > DEADLINE_SECONDS, "overdue")
         .otherwise("waiting")
     )
-    waited = store.read(PENDING_ORDERS).withColumn("wait_seconds", seconds_between(F.col("pending_at"), F.col("paid_at")))
+    pending = store.read(PENDING_ORDERS)
+    waited = pending.withColumn("wait_seconds", seconds_between(F.col("pending_at"), F.col("paid_at")))
     return waited.withColumn("outcome", outcome)
 
 

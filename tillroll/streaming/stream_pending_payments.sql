@@ -1,6 +1,8 @@
 -- uses: timed_records
 WITH used AS (SELECT * FROM timed_records WHERE order_id IS NOT NULL AND order_time IS NOT NULL),
-pending AS (SELECT order_id, min(order_time) AS pending_at FROM used WHERE payment_status = 'pending' GROUP BY order_id),
+pending AS (
+    SELECT order_id, min(order_time) AS pending_at FROM used WHERE payment_status = 'pending' GROUP BY order_id
+),
 settled AS (
     SELECT p.order_id, pending_at, min(order_time) AS paid_at
     FROM pending p
