@@ -146,6 +146,7 @@ def test_the_command_line_follows_its_settings_file(spark, tmp_path, capsys):
             "exclude_inactive_customers": False,
             "exclude_negative_prices": False,
         },
+        "summary_dir": str(tmp_path / "fixed"),
         "catalog_database": "default",
     }
     path = tmp_path / "settings.json"
@@ -157,6 +158,7 @@ def test_the_command_line_follows_its_settings_file(spark, tmp_path, capsys):
     outputs = dict(line.split("\t") for line in capsys.readouterr().out.splitlines())
     assert outputs["daily_summary"].endswith("/daily_summary_20240229.csv")
     assert local_path(outputs["daily_summary"]).read_text() == 'city,net_revenue_eur\n"A,B",-3.0\n'
+    assert (tmp_path / "fixed/daily_summary_all.csv").read_text() == 'city,net_revenue_eur\n"A,B",-3.0\n'
     assert spark.table("default.orders_clean").count() == 1
 
     path.write_text(json.dumps({**settings, "month": "2024-03"}))

@@ -15,6 +15,7 @@ from tillroll.sinks.csv_exports import (
     CONSOLIDATED_FILE,
     DAILY_FILES,
     REJECTS,
+    copy_summaries,
     write_daily_csv,
     write_rejects,
     write_summary_csv,
@@ -107,17 +108,30 @@ def test_a_second_export_leaves_no_stale_date(spark, store):
     assert [row.city for row in read_summary_csv(spark, store.paths(DAILY_FILES)).collect()] == ["B"]
 
 
+def test_copies_in_a_fixed_folder_are_overwritten_and_outdated_ones_reported(spark, store, tmp_path):
+    def publish(*groups):
+        write_daily_csv(store, summary(spark, *groups))
+        write_summary_csv(store, summary(spark, *groups))
+        return copy_summaries(store, str(tmp_path / "fixed"))
+
+    assert publish((1, "A"), (2, "A")) == []
+    assert publish((2, "B")) == ["daily_summary_20250301.csv"]
+    for name, content in (files(store, DAILY_FILES) | files(store, CONSOLIDATED_FILE)).items():
+        assert (tmp_path / "fixed" / name).read_bytes() == content
+
+
 def test_export_format_and_columns_are_settings(spark, store):
     write_summary_csv(store, summary(spark, (1, "é;")), CsvFormat("\t", "latin-1", 3), ["net_revenue_eur", "city"])
     assert files(store, CONSOLIDATED_FILE) == {"daily_summary_all.csv": b"net_revenue_eur\tcity\n12345678.500\t\xe9;\n"}
 
 
-def test_records_are_numbered_across_file_splits(spark, tmp_path):
+@pytest.mark.parametrize("split_size", ["200", "1m"])
+def test_records_are_numbered_alike_in_whole_and_split_files(spark, tmp_path, split_size):
     records = [
         f'{number};"' + 'a\n\n""\r\n' * (number % 40) + '"' if number % 3 else str(number) for number in range(150)
     ]
     (tmp_path / "x.csv").write_bytes("".join(f"{text}\n" for text in records).encode())
-    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"}):
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": split_size}):
         numbered = read_numbered_records(spark, [str(tmp_path / "x.csv")])
         assert_rows(numbered, [("x.csv", number, text) for number, text in enumerate(records, start=1)])
 

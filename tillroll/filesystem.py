@@ -39,13 +39,13 @@ class Folder:
         with closing(self._fs.open(self._resolve(name))) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8")
 
-    def write(self, name: str, head: bytes, followed_by: Iterable[str] = ()) -> None:
-        """Create a file from ``head`` and then the bytes of other files, which are streamed."""
+    def write(self, name: str, head: bytes, followed_by: Iterable[str] = (), overwrite: bool = False) -> None:
+        """Write a file from ``head`` and then the bytes of the files at some full paths, which are streamed."""
         copy = getattr(self._spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
-        with closing(self._fs.create(self._resolve(name), False)) as target:
+        with closing(self._fs.create(self._resolve(name), overwrite)) as target:
             target.write(head)
-            for part in followed_by:
-                with closing(self._fs.open(self._resolve(part))) as source:
+            for path in map(self._hadoop_path, followed_by):
+                with closing(path.getFileSystem(self._fs.getConf()).open(path)) as source:
                     copy(source, target, _COPY_BUFFER_BYTES)
 
     def rename(self, name: str, new_name: str) -> None:

@@ -3,6 +3,8 @@
 Every repetition in the patterns is possessive, so they run in linear time and constant stack.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,7 +35,8 @@ def split_records(text: Column, separator: str) -> Column:
 def split_cells(record: Column, separator: str) -> Column:
     """The unquoted cells of a record. Empty cells are null, and nothing is trimmed."""
     pattern = f"{_literal(separator)}({_cell(separator)})"
-    cells = F.regexp_extract_all(F.concat(F.lit(separator), record), F.lit(pattern), 1)
+    quote_aware = F.regexp_extract_all(F.concat(F.lit(separator), record), F.lit(pattern), 1)
+    cells = F.when(record.contains('"'), quote_aware).otherwise(F.split(record, re.escape(separator)))
     return F.transform(cells, _unquote)
 
 

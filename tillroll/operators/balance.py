@@ -25,6 +25,11 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def fits_one_split(df: DataFrame) -> bool:
+    """Whether the table is no larger than what the session lets one task read."""
+    return estimated_bytes(df) <= df.sparkSession._jconf.filesMaxPartitionBytes()
+
+
 def hot_keys(df: DataFrame, key: str) -> list:
     """A bounded list of the most frequent values of a column, judged from a sample."""
     sampled = df.select(key).dropna().sample(_SAMPLE_FRACTION, seed=0).groupBy(key).count()

@@ -1,6 +1,8 @@
 """Finding the spellings that split one city over several rows of the summary."""
 
 import unicodedata
+from hashlib import blake2b
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from tillroll.sources.tables import read_table
 from tillroll.workspace import materialize
 
 MIN_LENGTH_FOR_TYPOS = 6
+_DIGEST_BYTES = 12
 
 
 def fold_name(name: str) -> str:
@@ -18,18 +21,30 @@ def fold_name(name: str) -> str:
     return "".join(c for c in unicodedata.normalize("NFD", name).lower() if c.isalpha() or c.isdecimal())
 
 
+def wildcard_patterns(name: str) -> list[bytes]:
+    """A key for each way to put a wildcard over one character of a name, or into one gap.
+
+    Two different names share a key exactly if one insertion, deletion or replacement separates them. A key
+    is made of running digests of the text on either side, so a long name costs linear time.
+    """
+
+    def extend(digest: bytes, character: str) -> bytes:
+        return blake2b(digest + character.encode(), digest_size=_DIGEST_BYTES).digest()
+
+    before = list(accumulate(name, extend, initial=bytes(_DIGEST_BYTES)))
+    after = list(accumulate(reversed(name), extend, initial=bytes(_DIGEST_BYTES)))[::-1]
+    return [head + tail for skipped in (0, 1) for head, tail in zip(before, after[skipped:])]
+
+
 def one_edit_links(names: DataFrame) -> DataFrame:
-    """Edges ``a``, ``b`` that connect the distinct ``folded`` names that are one edit apart.
+    """Edges ``a``, ``b`` between the ``name_id`` of distinct ``folded`` names that are one edit apart.
 
-    Each name is filed under the patterns made by putting a wildcard over one character or into one gap.
-    Two names share a pattern exactly if one insertion, deletion or replacement separates them. Linking
-    the names of a pattern to its smallest keeps them connected without listing their pairs, and a pattern
-    fits at most one name per letter of the alphabet, plus one.
+    Linking the names of a pattern to one of them keeps them connected without listing their pairs. A
+    pattern fits at most one name per letter of the alphabet, plus one.
     """
-    places = names.select("folded", F.explode(F.sequence(F.lit(1), F.length("folded") + 1)).alias("place"))
-    patterns = [F.unhex(F.md5(F.overlay("folded", F.lit("*"), "place", width))) for width in (0, 1)]
-    filed = places.select("folded", F.explode(F.array(*patterns)).alias("pattern"))
-    fitting = filed.groupBy("pattern").agg(F.collect_set("folded").alias("names")).where(F.array_size("names") > 1)
+    keyed = apply_scalar(names, "folded", wildcard_patterns, "array<binary>", into="patterns")
+    filed = keyed.select("name_id", F.explode_outer("patterns").alias("pattern"))
+    fitting = filed.groupBy("pattern").agg(F.collect_list("name_id").alias("names")).where(F.array_size("names") > 1)
     return fitting.select(F.array_min("names").alias("a"), "names").select("a", F.explode("names").alias("b"))
 
 
@@ -38,11 +53,13 @@ def spelling_clusters(customers: DataFrame) -> DataFrame:
 
     Spellings are linked if they fold to the same name or, being long enough, to names one edit apart.
     """
-    spellings = customers.dropna(subset="city").groupBy("city").agg(F.count("*").alias("customer_rows"))
-    spellings = materialize(apply_scalar(spellings, "city", fold_name, "string", into="folded"))
-    links = one_edit_links(spellings.select("folded").where(F.length("folded") >= MIN_LENGTH_FOR_TYPOS).distinct())
+    counted = customers.dropna(subset="city").groupBy("city").agg(F.count("*").alias("customer_rows"))
+    folded = apply_scalar(counted, "city", fold_name, "string", into="folded")
+    spellings = materialize(folded.withColumn("name_id", F.md5("folded")))
+    names = spellings.where(F.length("folded") >= MIN_LENGTH_FOR_TYPOS).select("name_id", "folded").distinct()
     most_used = F.min_by("city", F.struct(-F.col("customer_rows"), "city")).alias("canonical_city")
-    clustered = label_clusters(spellings, "folded", links, [most_used, F.count("*").alias("spellings")])
+    labels = [most_used, F.count("*").alias("spellings")]
+    clustered = label_clusters(spellings, "name_id", one_edit_links(names), labels)
     return clustered.select("city", "customer_rows", "canonical_city", "spellings")
 
 

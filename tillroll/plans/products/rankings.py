@@ -29,12 +29,7 @@ def city_best_sellers(records: DataFrame, customers: DataFrame, places: int = 5)
     """The products with the highest gross per month and city. An order counts once in each city of its customer."""
     orders = whole_orders(records).dropna(subset="order_date")
     placed = join_lookup(orders, customer_cities(customers), "customer_id", keys_like=records)
-    # Marking each product's first line in its order counts distinct orders without shuffling order ids.
-    by_sku = F.sort_array(F.transform("items", lambda item: F.struct(item["sku"], item["qty"], item["unit_price"])))
-    marked = F.transform(
-        "items", lambda item, at: item.withField("is_first", ~item["sku"].eqNullSafe(F.get("items", at - 1)["sku"]))
-    )
-    lines = sold_items(placed.withColumn("items", by_sku).withColumn("items", marked), "order_date", "city")
+    lines = sold_items(placed.withColumn("items", _mark_first_lines(F.col("items"))), "order_date", "city")
     totals = lines.groupBy(month_start(F.col("order_date")).alias("month"), "city", "sku").agg(
         F.count_if("is_first").alias("orders_count"), *_sales_measures()
     )
@@ -42,6 +37,13 @@ def city_best_sellers(records: DataFrame, customers: DataFrame, places: int = 5)
     return ranked.select("month", "city", "sales_rank", "sku", "orders_count", "items_sold", "gross_revenue_eur")
 
 
+def _mark_first_lines(items: Column) -> Column:
+    """Flag one item per product as ``is_first``, so that distinct orders are counted without shuffling their ids."""
+    by_sku = F.sort_array(F.transform(items, lambda item: F.struct(item["sku"], item["qty"], item["unit_price"])))
+    sku_before = F.array_prepend(by_sku["sku"], None)
+    return F.zip_with(by_sku, sku_before, lambda item, sku: item.withField("is_first", ~item["sku"].eqNullSafe(sku)))
+
+
 def abc_classes(records: DataFrame) -> DataFrame:
     """Every product's rank and cumulative share of gross. Its class depends on the share of those ahead of it."""
     totals = sold_items(whole_orders(records)).where("qty > 0").groupBy("sku").agg(*_sales_measures())

@@ -26,6 +26,7 @@ from tillroll.plans.steps.orders import candidate_copies, order_totals
 from tillroll.schemas import RECORD_KEY
 from tillroll.session import side_by_side
 from tillroll.settings import Rules, Settings, month_bounds
+from tillroll.sinks.csv_exports import copy_summaries
 from tillroll.sinks.databases import publish_to_catalog, publish_to_jdbc
 from tillroll.sinks.store import Store
 from tillroll.sources.csv_files import scan_customers, scan_refunds
@@ -59,6 +60,8 @@ def run_sales(spark: SparkSession, settings: Settings) -> Store:
     for stage in sorted(store.read(STAGE_COUNTS).collect()):
         log.info("%s: %d rows in, %d rows out", stage.stage, stage.rows_in, stage.rows_out)
     _share_tables(store, settings, ORDER_TABLE, SUMMARY_TABLE)
+    if settings.summary_dir and (outdated := copy_summaries(store, settings.summary_dir)):
+        log.warning("%s also holds files that are not from this run: %s", settings.summary_dir, ", ".join(outdated))
     return store
 
 

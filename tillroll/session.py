@@ -17,12 +17,23 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and micro-batches repeat more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# On one machine files are cheap to open and to list, and throughput matters more than pauses.
+SINGLE_MACHINE = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
 }
 
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("tillroll").config(map={**DEFAULTS, **(options or {})})
+    is_local = (master or "").partition("[")[0] == "local"
+    settings = {**DEFAULTS, **(SINGLE_MACHINE if is_local else {}), **(options or {})}
+    builder = SparkSession.builder.appName("tillroll").config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -104,10 +104,10 @@ def month_bounds(month: str) -> tuple[date, date]:
 
 @dataclass(frozen=True)
 class Settings:
-    """Everything that a monthly run needs. The README describes the file form.
+    """Everything that a monthly run needs. ``settings.example.yaml`` shows the file form.
 
-    The ``*`` in ``orders_pattern`` stands for a day, ``YYYY-MM-DD``. ``catalog_database`` and
-    ``jdbc_url`` name optional further homes for the published tables.
+    The ``*`` in ``orders_pattern`` stands for a day, ``YYYY-MM-DD``. ``summary_dir`` names an optional
+    further home for the summary files, and ``catalog_database`` and ``jdbc_url`` do so for the tables.
     """
 
     input_dir: str
@@ -120,6 +120,7 @@ class Settings:
     summary_csv: CsvFormat = SUMMARY_CSV
     output_columns: tuple[str, ...] = SUMMARY_COLUMNS
     rules: Rules = DEFAULT_RULES
+    summary_dir: str | None = None
     catalog_database: str | None = None
     jdbc_url: str | None = None
 
@@ -169,6 +170,7 @@ class Settings:
             ),
             output_columns=tuple(given.pop("output_columns", SUMMARY_COLUMNS)),
             rules=Rules(**given.pop("business_rules", {})),
+            summary_dir=given.pop("summary_dir", None),
             catalog_database=given.pop("catalog_database", None),
             jdbc_url=given.pop("jdbc_url", None),
         )

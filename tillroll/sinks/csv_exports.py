@@ -72,10 +72,23 @@ def write_summary_csv(
         with folder.staging() as staging:
             rows.write.options(**_dialect(csv)).mode("append").csv(folder.path(staging))
             parts = sorted(folder.find(f"{staging}/part-*"), key=_part_number)
-            folder.write(name, header, followed_by=parts)
+            folder.write(name, header, followed_by=map(folder.path, parts))
         store.register(CONSOLIDATED_FILE, {WHOLE: folder.path(name)})
 
 
+def copy_summaries(store: Store, location: str) -> list[str]:
+    """Copy the current summary files to a fixed folder, for consumers that cannot follow releases.
+
+    Files of the same name are overwritten and nothing is removed. Returns the names of any summary files
+    in the folder that are no longer current, so that the caller can report them.
+    """
+    target = Folder(store.spark, location)
+    current = {basename(path): path for output in (DAILY_FILES, CONSOLIDATED_FILE) for path in store.paths(output)}
+    for name, path in current.items():
+        target.write(name, b"", followed_by=[path], overwrite=True)
+    return [name for name in target.find("daily_summary_*.csv") if name not in current]
+
+
 def _dialect(csv: CsvFormat) -> dict[str, str | bool | int]:
     """RFC 4180 quoting, LF line ends, untrimmed text and one file per task."""
     return {

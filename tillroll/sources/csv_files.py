@@ -17,7 +17,7 @@ def scan_csv(landing: Landing, pattern: str, columns: Sequence[str], csv: CsvFor
     Columns are found by exact name in each file's own header. Empty cells, missing cells and missing
     columns are null. If no file matches, the table is empty, which is how a source is made optional.
     """
-    rows = landing.csv_rows(pattern, csv).where(F.col("cells").isNotNull())
+    rows = landing.csv_rows(pattern, csv).where("is_data")
     cells = [F.get("cells", F.array_position("header", name).cast("int") - 1).alias(name) for name in columns]
     return rows.select(F.col("path").alias("source_file"), *cells)
 

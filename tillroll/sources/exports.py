@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.functions.money import or_zero
+from tillroll.operators.balance import fits_one_split
 from tillroll.schemas import REJECT, SUMMARY_COLUMNS, SUMMARY_COUNTS, SUMMARY_MONEY
 from tillroll.settings import COMMA_CSV, SUMMARY_CSV, CsvFormat
 
@@ -26,12 +27,21 @@ def read_summary_csv(
 
 
 def read_numbered_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Every record of well-formed UTF-8 CSV files as text: ``file_name``, ``line_no`` (from 1) and ``line``.
+    """Every record of well-formed UTF-8 CSV files as text: ``file_name``, ``line_no`` (from 1) and ``line``."""
+    files = spark.read.text(list(paths), wholetext=True)
+    if not fits_one_split(files):
+        return _number_across_splits(spark.read.text(list(paths), lineSep="\n"))
+    records = F.regexp_extract_all("value", F.lit(r'((?:[^"\n]++|"[^"]*+")*+)\n'), 1)
+    numbered = files.select("_metadata.file_name", F.posexplode(records).alias("position", "line"))
+    return numbered.select("file_name", (F.col("position") + 1).cast("bigint").alias("line_no"), "line")
 
-    Large files are read in splits. A physical line starts a record if an even number of quotes precede
-    it in the file, so each split counts its lines under both parities and learns afterwards which applies.
+
+def _number_across_splits(physical_lines: DataFrame) -> DataFrame:
+    """A line starts a record if an even number of quotes precede it in the file.
+
+    Each split counts its lines under both parities, and learns from the splits before it which applies.
     """
-    lines = spark.read.text(list(paths), lineSep="\n").select(
+    lines = physical_lines.select(
         "_metadata.file_name",
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("order"),

@@ -36,7 +36,8 @@ class Landing(Protocol):
     def csv_rows(self, pattern: str, csv: CsvFormat) -> DataFrame:
         """One row per CSV record: ``path``, the file's ``header`` and the record's ``cells``, both as lists.
 
-        The header line is a row too, with null ``cells``, so that a file without data still shows.
+        The header line is a row too, so that a file without data still shows. It has null ``cells``, and
+        ``is_data`` is false.
         """
 
 
@@ -77,8 +78,9 @@ class LandingArchive:
         headed = files.withColumn("header", split_cells(F.get("records", 0), csv.separator))
         # The outer form keeps Spark from splitting each file a second time just to see if it has records.
         rows = headed.select("path", "header", F.posexplode_outer("records").alias("position", "record"))
-        cells = F.when(F.col("position") > 0, split_cells(F.col("record"), csv.separator))
-        return rows.dropna(subset="position").select("path", "header", cells.alias("cells"))
+        is_data = F.col("position") > 0
+        cells = F.when(is_data, split_cells(F.col("record"), csv.separator))
+        return rows.dropna(subset="position").select("path", "header", is_data.alias("is_data"), cells.alias("cells"))
 
     def _matching(self, patterns: tuple[str, ...]) -> DataFrame:
         return self._files.where(name_matches(F.col("path"), *patterns))
@@ -128,7 +130,8 @@ class LandingFolder:
             escape='"',
         )
         rows = records.select(self._relative_path("_metadata.file_path"), F.array(*positions).alias("cells"))
-        return headers.unionByName(join_lookup(rows, headers, "path"), allowMissingColumns=True)
+        data = join_lookup(rows, headers, "path").withColumn("is_data", F.lit(True))
+        return headers.withColumn("is_data", F.lit(False)).unionByName(data, allowMissingColumns=True)
 
     def _csv_headers(self, pattern: str, csv: CsvFormat) -> DataFrame:
         first_splits = self._reader((pattern,)).text(self._root).where("_metadata.file_block_start = 0")
