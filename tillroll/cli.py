@@ -13,7 +13,7 @@ from tillroll.plans.sales.monthly import run_orders, run_sales
 from tillroll.session import build_session
 from tillroll.settings import Settings
 from tillroll.sinks.store import Store
-from tillroll.sources.landing import LandingFolder
+from tillroll.sources.landing import open_landing
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -71,7 +71,7 @@ def _orders(options: argparse.Namespace) -> None:
 def _check(options: argparse.Namespace) -> None:
     """Show which sources and days each input folder lacks."""
     settings = options.settings
-    landing = LandingFolder(build_session(), settings.input_dir)
+    landing = open_landing(build_session(), settings.input_dir)
     names = (settings.customers_file, settings.refunds_file, settings.orders_pattern)
     for row in check_folders(landing, settings.month, *names).orderBy("folder").toLocalIterator():
         print(*(f"{name}={value!r}" for name, value in row.asDict().items()))

@@ -66,7 +66,7 @@ def join_lookup(
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Deal a table out to all cores if it has too few bytes for Spark to split it that far.
 
-    Compressed documents take far longer to parse than to read. A large table is returned as it is.
+    It is for rows that take far longer to parse or expand than to read. A large table is returned as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores, key) if estimated_bytes(df) < cores * _SMALLEST_SPLIT_BYTES else df

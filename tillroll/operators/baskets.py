@@ -33,19 +33,16 @@ def product_counts(baskets: DataFrame) -> DataFrame:
 def frequent_pairs(baskets: DataFrame, products: DataFrame, min_baskets: int) -> DataFrame:
     """The pairs ``sku_a`` < ``sku_b`` in at least ``min_baskets``: ``baskets_both``, ``baskets_a``, ``baskets_b``.
 
-    ``baskets`` has a unique ``basket`` column and ``products`` is its ``product_counts``. Both are read
-    several times, so materialize them.
+    ``products`` is the ``product_counts`` of ``baskets``. Both are read several times, so materialize them.
 
     A long basket is never expanded whole. Call a product *regular* if it is in ``min_baskets`` long
     baskets. A pair with any other product can only qualify with the help of a short basket, so short
     baskets propose such pairs and the long ones are merely probed for them. Pairs of regular products are
-    counted in the long baskets, tile by tile on many tasks.
+    counted in the distinct long baskets, tile by tile on many tasks.
     """
-    long_lines = baskets.where(_is_long()).select("basket", F.posexplode("skus").alias("position", "sku"))
-    standing = products.where("long_baskets > 0").select("sku", (F.col("long_baskets") >= min_baskets).alias("regular"))
-    long_lines = materialize(join_lookup(long_lines, standing, "sku"))
+    long_lines = materialize(_long_lines(baskets, products, min_baskets))
     seen = _pairs_in_short_baskets(baskets).unionByName(_pairs_by_tile(long_lines.where("regular")))
-    proposed = materialize(seen.groupBy("sku_a", "sku_b").agg(F.count("*").alias("baskets_both")))
+    proposed = materialize(seen.groupBy("sku_a", "sku_b").agg(F.sum("copies").alias("baskets_both")))
     enough = proposed.unionByName(_topped_up(proposed, long_lines)).where(F.col("baskets_both") >= min_baskets)
     pairs = enough.groupBy("sku_a", "sku_b").agg(F.max("baskets_both").alias("baskets_both"))
     for end in ("a", "b"):
@@ -54,20 +51,30 @@ def frequent_pairs(baskets: DataFrame, products: DataFrame, min_baskets: int) ->
     return pairs.select("sku_a", "sku_b", "baskets_both", "baskets_a", "baskets_b")
 
 
+def _long_lines(baskets: DataFrame, products: DataFrame, min_baskets: int) -> DataFrame:
+    """One row per distinct long ``basket`` and product, with the basket's number of ``copies``."""
+    distinct = baskets.where(_is_long()).groupBy("skus").agg(F.count("*").alias("copies"))
+    named = distinct.withColumn("basket", F.md5(F.to_json("skus")))
+    lines = named.select("basket", "copies", F.posexplode("skus").alias("position", "sku"))
+    standing = products.where("long_baskets > 0").select("sku", (F.col("long_baskets") >= min_baskets).alias("regular"))
+    return join_lookup(lines, standing, "sku")
+
+
 def _pairs_in_short_baskets(baskets: DataFrame) -> DataFrame:
     firsts = baskets.where(~_is_long()).select("skus", F.posexplode("skus").alias("position", "sku_a"))
-    return firsts.select("sku_a", F.explode(_after("skus", "position")).alias("sku_b"))
+    return firsts.select("sku_a", F.explode(_after("skus", "position")).alias("sku_b"), F.lit(1).alias("copies"))
 
 
 def _pairs_by_tile(lines: DataFrame) -> DataFrame:
     """Cut baskets into short runs and pair up the runs, so that every unit of work has a fixed size."""
     run = F.floor(F.col("position") / SHORT_BASKET).alias("run")
-    runs = lines.groupBy("basket", run).agg(F.collect_list("sku").alias("skus"))
-    tiles = runs.join(runs.toDF("basket", "later_run", "later_skus"), "basket").where("run <= later_run")
+    runs = lines.groupBy("basket", "copies", run).agg(F.collect_list("sku").alias("skus"))
+    later_runs = runs.withColumnsRenamed({"run": "later_run", "skus": "later_skus"})
+    tiles = runs.join(later_runs, ["basket", "copies"]).where("run <= later_run")
     return (
         tiles.repartition(shuffle_partitions(lines.sparkSession), "basket", "run", "later_run")
-        .select(F.explode("skus").alias("sku_a"), "later_skus")
-        .select("sku_a", F.explode("later_skus").alias("sku_b"))
+        .select(F.explode("skus").alias("sku_a"), "later_skus", "copies")
+        .select("sku_a", F.explode("later_skus").alias("sku_b"), "copies")
         .where("sku_a < sku_b")
     )
 
@@ -82,8 +89,8 @@ def _topped_up(proposed: DataFrame, long_lines: DataFrame) -> DataFrame:
     other_end = F.when(F.col("start") == F.col("sku_a"), F.col("sku_b")).otherwise(F.col("sku_a"))
     found = join_lookup(ends, starts, "start").withColumn("sku", other_end).join(long_lines, ["basket", "sku"])
     # Two irregular products find each other from both ends.
-    extra = found.where("regular OR start = sku_a").groupBy(*proposed.columns).count()
-    return extra.withColumn("baskets_both", F.col("baskets_both") + F.col("count")).drop("count")
+    extra = found.where("regular OR start = sku_a").groupBy(*proposed.columns).agg(F.sum("copies").alias("extra"))
+    return extra.withColumn("baskets_both", F.col("baskets_both") + F.col("extra")).drop("extra")
 
 
 def frequent_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:

@@ -26,14 +26,21 @@ def forecast_orders(daily: DataFrame, start: date, days: int) -> DataFrame:
     """
     age, orders = F.col("age"), F.col("orders_count")
     history = daily.withColumn("age", F.datediff(F.lit(start), "date")).where(age > 0)
-    faded = F.sum(orders * F.pow(0.5, age / SHARE_HALF_LIFE_DAYS))
-    cities = history.groupBy("city").agg(
-        faded.alias("weight"),
-        (or_zero(F.sum(F.when(age <= BASELINE_DAYS, orders))) / BASELINE_DAYS).alias("baseline_orders"),
+    totals = history.groupBy("age").agg(F.sum(orders).alias("day_total"))
+    recent_totals = dict(totals.where(age <= RHYTHM_DAYS).collect())
+    # An unusually busy day says no more about the cities' shares than a typical one.
+    damping = F.least(F.lit(1.0), median(recent_totals.values() or [1]) / F.col("day_total"))
+    day_weights = totals.select("age", (damping * F.pow(0.5, age / SHARE_HALF_LIFE_DAYS)).alias("day_weight"))
+    cities = (
+        history.join(day_weights, "age")
+        .groupBy("city")
+        .agg(
+            F.sum(orders * F.col("day_weight")).alias("weight"),
+            (or_zero(F.sum(F.when(age <= BASELINE_DAYS, orders))) / BASELINE_DAYS).alias("baseline_orders"),
+        )
     )
-    recent_totals = dict(history.where(age <= RHYTHM_DAYS).groupBy("age").agg(F.sum(orders)).collect())
     horizon = cities.select("*", F.posexplode(F.lit(project_totals(recent_totals, days))).alias("ahead", "total"))
-    expected = F.col("total") * F.try_divide("weight", history.agg(faded).scalar())
+    expected = F.col("total") * F.try_divide("weight", cities.agg(F.sum("weight")).scalar())
     return (
         horizon.withColumn("date", F.date_add(F.lit(start), "ahead"))
         .join(daily.where(F.col("date") >= start), ["city", "date"], "left")

@@ -2,69 +2,91 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import or_zero
-from tillroll.operators.balance import join_lookup
+from tillroll.operators.balance import join_lookup, spread
 from tillroll.operators.baskets import frequent_pairs, product_counts
 from tillroll.operators.dedup import top_rows
 from tillroll.operators.ordered import running_totals
 from tillroll.operators.unions import union_by_name
 from tillroll.plans.products.affinity import order_baskets
+from tillroll.session import side_by_side
 from tillroll.sources.tables import read_table
 from tillroll.workspace import materialize
 
 MIN_RULE_BASKETS = 3
 MIN_RULE_CONFIDENCE = 0.05
 MIN_RULE_LIFT = 2
-# How much a customer's own taste counts against what everybody buys.
-TASTE_WEIGHT = 1.0
 
 
 def recommend(records: DataFrame, learn_before: date, places: int = 10) -> DataFrame:
     """The best new products for each earlier customer, with ``hit``: whether they bought it later.
 
-    A product scores its share of all baskets, plus the confidence of the association rules that lead to it
-    from the customer's own baskets. The best products are therefore among those a rule leads to and the
-    most popular ones, and only these are scored.
+    A product scores its share of everybody's first purchases, plus the confidence of the association rules
+    that lead to it from the customer's own purchases. The best products are therefore among those a rule
+    leads to and the most popular ones, and only these are scored.
     """
     is_past = F.col("order_date") < learn_before
-    orders = order_baskets(records, "customer_id", "order_date").dropna(subset=["customer_id", "order_date"])
-    orders = materialize(orders)
-    baskets = orders.where(is_past).select("basket", "skus")
-    products = _by_popularity(baskets)
-    purchases = materialize(
+    orders = materialize(order_baskets(records, "customer_id", "order_date").dropna())
+    bought = (
         orders.select("customer_id", "order_date", F.explode("skus").alias("sku"))
         .groupBy("customer_id", "sku")
         .agg(F.count_if(is_past).alias("times"), F.bool_or(~is_past).alias("hit"))
     )
-    offers = _offers(purchases.where("times > 0"), products, materialize(_rules(baskets, products)), places)
-    score = F.max("popularity") + TASTE_WEIGHT * or_zero(F.sum("pull"))
+    purchases, rules = side_by_side(
+        records.sparkSession, lambda: materialize(bought), lambda: materialize(association_rules(orders.where(is_past)))
+    )
+    offers = _offers(purchases.where("times > 0"), rules, places)
+    # Single precision hides the order in which the pulls were added, so that ties break the same way each time.
+    score = (F.max("popularity") + or_zero(F.sum("pull"))).cast("float")
     new_products = (
         union_by_name([offers, purchases])
         .groupBy("customer_id", "sku")
-        .agg(score.cast("float").alias("score"), F.max("times").alias("times"), (F.count_if("hit") > 0).alias("hit"))
+        .agg(score.alias("score"), F.max("times").alias("times"), (F.count_if("hit") > 0).alias("hit"))
         .where(F.col("score").isNotNull() & (or_zero("times") == 0))
     )
     best = top_rows(new_products, ["customer_id"], [F.desc("score"), "sku"], places, "place")
     return best.select("customer_id", "place", "sku", "hit")
 
 
-def _by_popularity(baskets: DataFrame) -> DataFrame:
-    """The ``product_counts``, with each product's share of the baskets as ``popularity``, and its ``rank``."""
-    products = product_counts(baskets).withColumn("popularity", F.col("baskets") / max(baskets.count(), 1))
-    return running_totals(products, [F.desc("baskets"), "sku"], {"rank": F.lit(1)})[0]
+def association_rules(baskets: DataFrame) -> DataFrame:
+    """The pairs in which ``sku`` leads to ``partner`` with some ``confidence``, and well beyond chance."""
+
+    def rule(start: str, end: str) -> Column:
+        return F.struct(
+            F.col(f"sku_{start}").alias("sku"),
+            F.col(f"sku_{end}").alias("partner"),
+            (F.col("baskets_both") / F.col(f"baskets_{start}")).alias("confidence"),
+            F.col(f"baskets_{end}").alias("partner_baskets"),
+        )
+
+    pairs = frequent_pairs(baskets, materialize(product_counts(baskets)), MIN_RULE_BASKETS)
+    rules = pairs.select(F.inline(F.array(rule("a", "b"), rule("b", "a"))))
+    lift = F.col("confidence") * baskets.count() / F.col("partner_baskets")
+    return rules.where((F.col("confidence") >= MIN_RULE_CONFIDENCE) & (lift >= MIN_RULE_LIFT)).drop("partner_baskets")
+
+
+def _by_popularity(owned: DataFrame) -> DataFrame:
+    """Each product's ``popularity`` and ``rank``. Buyers count once, so a busy account cannot promote a product."""
+    amounts = {"rank": F.lit(1), "buyers": F.col("count")}
+    ranked, totals = running_totals(owned.groupBy("sku").count(), [F.desc("count"), "sku"], amounts)
+    return ranked.select("sku", "rank", (F.col("count") / max(totals["buyers"], 1)).alias("popularity"))
 
 
-def _offers(owned: DataFrame, products: DataFrame, rules: DataFrame, places: int) -> DataFrame:
+def _offers(owned: DataFrame, rules: DataFrame, places: int) -> DataFrame:
     """The products worth scoring for each customer, with their ``popularity`` and any rule's ``pull``."""
-    buyers = owned.groupBy("customer_id").agg(F.count("*").alias("products"), F.sum("times").alias("purchases"))
+    products = _by_popularity(owned)
+    rules = materialize(join_lookup(rules, products.selectExpr("sku AS partner", "popularity"), "partner"))
+    per_customer = owned.groupBy("customer_id").agg(F.count("*").alias("products"), F.sum("times").alias("purchases"))
+    buyers = materialize(per_customer)
+
     pull = F.col("times") / F.col("purchases") * F.col("confidence")
     by_rule = join_lookup(join_lookup(owned, buyers, "customer_id"), rules, "sku", keys_like=owned)
     # A customer who owns n products finds enough new ones among the n + places most popular.
-    ranks = buyers.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("products") + places)))
-    by_rank = join_lookup(ranks, products, "rank")
+    ranks = F.explode(F.sequence(F.lit(1), F.col("products") + places))
+    by_rank = join_lookup(spread(buyers, "customer_id").withColumn("rank", ranks), products, "rank")
     return union_by_name(
         [
             by_rule.select("customer_id", F.col("partner").alias("sku"), "popularity", pull.alias("pull")),
@@ -73,24 +95,6 @@ def _offers(owned: DataFrame, products: DataFrame, rules: DataFrame, places: int
     )
 
 
-def _rules(baskets: DataFrame, products: DataFrame) -> DataFrame:
-    """``sku`` leads to ``partner`` with some ``confidence``; ``popularity`` is the partner's."""
-    both_ways = F.array(
-        *[
-            F.struct(
-                F.col(f"sku_{start}").alias("sku"),
-                F.col(f"sku_{end}").alias("partner"),
-                (F.col("baskets_both") / F.col(f"baskets_{start}")).alias("confidence"),
-            )
-            for start, end in ("ab", "ba")
-        ]
-    )
-    rules = frequent_pairs(baskets, products, MIN_RULE_BASKETS).select(F.inline(both_ways))
-    confident = rules.where(F.col("confidence") >= MIN_RULE_CONFIDENCE)
-    partners = products.select(F.col("sku").alias("partner"), "popularity")
-    return join_lookup(confident, partners, "partner").where(F.col("confidence") >= MIN_RULE_LIFT * F.col("popularity"))
-
-
 def sku_recommendations(spark: SparkSession, data_dir: str, learn_before: date = date(2025, 6, 1)) -> DataFrame:
     """Recommend ten new products to each customer, from the purchases before a date."""
     return recommend(read_table(spark, data_dir, "order_records"), learn_before)

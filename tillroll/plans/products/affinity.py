@@ -23,10 +23,10 @@ MIN_SET_SUPPORT = Fraction(1, 1000)
 
 
 def order_baskets(records: DataFrame, *columns: str) -> DataFrame:
-    """One row per non-empty basket: the order's id as ``basket``, its sorted ``skus`` and any of its ``columns``."""
+    """One row per non-empty basket: its sorted, distinct ``skus`` and any ``columns`` of its order."""
     skus = F.sort_array(F.array_distinct(F.array_compact(valid_items(F.col("items"))["sku"])))
     orders = whole_orders(records.withColumn("skus", skus))
-    return orders.select(F.col("order_id").alias("basket"), "skus", *columns).where(F.array_size("skus") > 0)
+    return orders.select("skus", *columns).where(F.array_size("skus") > 0)
 
 
 def pair_affinity(records: DataFrame, min_baskets: int = MIN_PAIR_BASKETS) -> DataFrame:
@@ -57,7 +57,7 @@ def bundle_candidates(
     records: DataFrame, min_baskets: int = MIN_SET_BASKETS, min_support: Fraction = MIN_SET_SUPPORT
 ) -> DataFrame:
     """All sets of two or more products that enough baskets contain, both in number and as a share."""
-    baskets = materialize(order_baskets(records).select("skus"))
+    baskets = materialize(order_baskets(records))
     total = baskets.count()
     return frequent_sets(baskets, max(min_baskets, math.ceil(total * min_support))).select(
         F.array_join("members", ",").alias("skus"),
