@@ -1,6 +1,7 @@
 """The file readers, against Python's own JSON and CSV parsers."""
 
 import json
+import random
 import re
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
@@ -16,7 +17,7 @@ from tillroll.plans.intake.folder_check import check_folders
 from tillroll.schemas import CUSTOMER, ORDER_FIELDS, REFUND
 from tillroll.settings import CsvFormat
 from tillroll.sinks.store import Store
-from tillroll.sources.csv_files import describe_csv_columns, scan_csv_inferred, scan_customers, scan_refunds
+from tillroll.sources.csv_files import describe_csv_columns, scan_csv, scan_csv_inferred, scan_customers, scan_refunds
 from tillroll.sources.landing import LandingArchive, LandingFolder, open_landing
 from tillroll.sources.order_json import QUARANTINE, faults, scan_json
 
@@ -100,6 +101,28 @@ def test_inferred_scan_casts_each_column(spark):
     assert_rows(typed, [("a/x.csv", 1, 2.0, True, "1"), ("b/x.csv", 3, 2.5, False, "no")])
 
 
+def test_random_csv_text_splits_as_python_splits_it(spark):
+    rng = random.Random(0)
+    pieces = ["a", "é", " ", ",", ",", '"', '"', '""', "\n", "\r\n", "\\", "$1"]
+    contents = {f"{n}/x.csv": "p,q,r\n" + "".join(rng.choices(pieces, k=rng.randint(0, 25))) for n in range(3000)}
+    expected = plain.csv_rows([{"path": path, "content": text} for path, text in contents.items()], "x.csv", "pqr")
+    assert_rows(scan_csv(archive(spark, contents), "x.csv", list("pqr")), [row.values() for row in expected])
+
+
+def test_randomly_damaged_json_is_judged_as_python_judges_it(spark):
+    # A made-up order file, with up to two characters dropped, added or changed.
+    rng, files = random.Random(0), []
+    intact = '[{"order_id": "O\\n1", "items": [{"qty": 10, "unit_price": -1.5e1}, null], "x": [true]}, {}]'
+    for number in range(5000):
+        text = intact
+        for _ in range(rng.randint(1, 2)):
+            at = rng.randrange(len(text) + 1)
+            text = text[:at] + rng.choice(["", *'[]{}",: \t\x0c\\/0.-+e']) + text[at + rng.randint(0, 1) :]
+        files.append({"path": f"orders_{number}.json", "content": text})
+    expected = [(path, position, reason) for path, position, reason, _ in plain.judged_elements(files) if reason]
+    assert_rows(faults(scan_json(LandingArchive(input_table(spark, "landing_files", files)))).drop("text"), expected)
+
+
 def test_a_very_long_quoted_cell_is_read_whole(spark):
     city = 'a "b",\n' * 100_000
     landing = archive(spark, {"customers.csv": 'city,customer_id\n"' + city.replace('"', '""') + '",C1'})

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support.checks import assert_rows, local_path, session_options
 from tests.support.tables import frame
+from tillroll.errors import LayoutMismatchError
 from tillroll.schemas import REJECT
 from tillroll.settings import CsvFormat
 from tillroll.sinks.csv_exports import (
@@ -21,7 +22,7 @@ from tillroll.sinks.csv_exports import (
     write_summary_csv,
 )
 from tillroll.sinks.databases import publish_to_catalog, publish_to_jdbc
-from tillroll.sinks.store import Store
+from tillroll.sinks.store import Partitioning, Store
 from tillroll.sources.exports import read_numbered_records, read_rejects, read_summary_csv
 from tillroll.workspace import materialize, shared_folder, short_lived_results
 
@@ -79,13 +80,20 @@ def test_a_writer_that_missed_a_release_is_refused(spark, store):
 
 
 def test_replacing_some_partitions_drops_the_emptied_and_keeps_the_rest(spark, store):
-    store.replace_partitions("a", spark.range(6), F.col("id") % 3)
+    by_remainder = Partitioning("remainder", F.col("id") % 3)
+    store.replace_partitions("a", spark.range(6), by_remainder)
     untouched, replaced = store.paths("a", ["0"]), store.paths("a", ["1", "2"])
-    store.replace_partitions("a", spark.range(7, 8), F.col("id") % 3, only=["1", "2"])
+    store.replace_partitions("a", spark.range(7, 8), by_remainder, only=["1", "2"])
     assert_rows(reopened(store).read("a"), [(0,), (3,), (7,)])
     assert (store.paths("a", ["0"]), store.superseded()) == (untouched, replaced)
 
 
+def test_a_table_that_another_job_wrote_whole_is_not_updated_by_partition(spark, store):
+    store.replace("a", spark.range(6))
+    with pytest.raises(LayoutMismatchError):
+        store.replace_partitions("a", spark.range(1), Partitioning("remainder", F.col("id") % 3), only=["0"])
+
+
 def test_summary_files_have_exact_names_and_bytes(spark, as_if_large, store):
     rows = summary(spark, (2, 'a "b"'), (1, "é "), (1, "Z;z"), (2, ""), (2, "x\ry"))
     tail = ";web;2;1;3;12345678.50;0.00;12345678.50\n"

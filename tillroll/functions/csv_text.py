@@ -41,9 +41,11 @@ def split_cells(record: Column, separator: str) -> Column:
 
 
 def _unquote(cell: Column) -> Column:
-    bare = F.regexp_replace(cell, rf'\A"({_INSIDE_QUOTES})"?', "$1")
+    """Text after the closing quote is kept as it is, and a quote that never closes runs to the end."""
+    quoted = rf'\A"({_INSIDE_QUOTES})"?'
+    inside = F.replace(F.regexp_extract(cell, quoted, 1), F.lit('""'), F.lit('"'))
     return (
-        F.when(cell.isin("", '""'), None)
-        .when(cell.startswith('"'), F.replace(bare, F.lit('""'), F.lit('"')))
+        F.when(cell.isin("", '"', '""'), None)
+        .when(cell.startswith('"'), F.concat(inside, F.regexp_replace(cell, quoted, "")))
         .otherwise(cell)
     )

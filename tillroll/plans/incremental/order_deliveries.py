@@ -9,7 +9,7 @@ from tillroll.functions.money import money_as_double
 from tillroll.plans.sales.order_table import ORDER_TABLE, order_table
 from tillroll.plans.steps.orders import keep_first_order, totalled_copies, with_order_date
 from tillroll.schemas import RECORD_KEY
-from tillroll.sinks.partitions import TouchedPartitions, order_partition
+from tillroll.sinks.partitions import TouchedPartitions, by_order_id
 from tillroll.sinks.store import Store
 from tillroll.sources.tables import read_tables
 
@@ -29,7 +29,7 @@ def apply_order_delivery(store: Store, delivery: int, records: DataFrame, custom
     copies = totalled_copies(records).select(
         "order_id", "customer_id", "channel", "created_at", "order_time", *RECORD_KEY, "item_pos", "items_sold", "gross"
     )
-    touched = TouchedPartitions(store, records, order_partition())
+    touched = TouchedPartitions(store, records, by_order_id())
     with store.release():
         contenders = touched.with_stored(FIRST_COPIES, copies.withColumn("delivery", F.lit(delivery)))
         won = touched.replace(FIRST_COPIES, keep_first_order(contenders)).where(F.col("delivery") == delivery)

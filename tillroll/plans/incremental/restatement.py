@@ -18,7 +18,7 @@ from tillroll.schemas import SUMMARY_COUNTS, SUMMARY_KEYS, SUMMARY_MONEY
 from tillroll.session import side_by_side
 from tillroll.settings import SUMMARY_CSV, CsvFormat
 from tillroll.sinks.csv_exports import write_daily_csv
-from tillroll.sinks.partitions import partition_labels
+from tillroll.sinks.partitions import by_day, by_order_id, partition_labels
 from tillroll.sinks.store import Store
 from tillroll.sources.tables import read_sales_inputs, read_table
 from tillroll.workspace import materialize
@@ -54,14 +54,15 @@ class RestatableSummary:
         if self.is_published:
             raise ValueError(f"{self._store.location} already holds a summary")
         orders = kept_orders(records).where(has_summary_keys()).withColumnRenamed("order_date", "date")
+        sold = orders.select("order_id", *CUSTOMER_DAY, "items_sold", "gross")
         with self._store.release():
-            self._store.replace(SOLD_ORDERS, orders.select("order_id", *CUSTOMER_DAY, "items_sold", "gross"))
+            self._store.replace_partitions(SOLD_ORDERS, sold, by_order_id())
             self._store.replace(CUSTOMER_CITIES, customer_cities(customers))
             self._book_refunds("first publication", refunds)
             self._write_dates(materialize(self._recomputed()), only=None)
 
     def apply_refunds(self, delivery: str, refunds: DataFrame) -> DataFrame:
-        """Count further refunds on their orders' dates. Other dates are neither read nor rewritten."""
+        """Count further refunds on their orders' dates. The summary rows and files of other dates stay as they are."""
         label = f"refunds {delivery}"
         if label not in self._store.marks:
             with self._store.release():
@@ -80,7 +81,8 @@ class RestatableSummary:
         return self._store.read(CHANGES, [label])
 
     def _book_refunds(self, label: str, refunds: DataFrame) -> DataFrame:
-        matched = self._store.read(SOLD_ORDERS).join(refund_totals(refunds), "order_id")
+        orders = self._store.read(SOLD_ORDERS, partition_labels(refunds, by_order_id()))
+        matched = orders.join(refund_totals(refunds), "order_id")
         self._store.append(BOOKED_REFUNDS, matched.groupBy(*CUSTOMER_DAY).agg(*sums("refunds")), label)
         return self._store.read(BOOKED_REFUNDS, [label])
 
@@ -114,14 +116,14 @@ class RestatableSummary:
     def _write_dates(self, summary: DataFrame, only: Collection[str] | None) -> None:
         store = self._store
         by_date = summary.repartition(shuffle_partitions(store.spark), "date")
-        writes = [lambda: store.replace_partitions(SUMMARY_TABLE, by_date, F.col("date"), only)]
+        writes = [lambda: store.replace_partitions(SUMMARY_TABLE, by_date, by_day("date"), only)]
         if self._csv:
             writes.append(lambda: write_daily_csv(store, summary, self._csv, only=only))
         side_by_side(store.spark, *writes)
 
 
 def _dates_of(rows: DataFrame) -> set[str]:
-    return partition_labels(rows, F.col("date"))
+    return partition_labels(rows, by_day("date"))
 
 
 def _is_on(dates: Collection[str]) -> Column:

@@ -2,53 +2,72 @@
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.sinks.store import Store
+from tillroll.functions.dates import month_start, week_start
+from tillroll.sinks.store import Partitioning, Store
 
 _ORDER_ID_STEM_LENGTH = len("O2025031")
 _MAX_ORDER_PARTITIONS = 256
 
 
-def order_partition() -> Column:
-    """The partition of a row in a table that is keyed by ``order_id``.
+def by_order_id() -> Partitioning:
+    """For tables that are keyed by ``order_id``.
 
     Ids begin with the order's date, so the ids of ten days share a stem and a partition. A batch then
     touches the few periods it has news about, however long the history is. Ids of any other form are
     stored just as correctly, with less locality.
     """
     stem = F.left(F.col("order_id").cast("string"), F.lit(_ORDER_ID_STEM_LENGTH))
-    return F.pmod(F.xxhash64(stem), F.lit(_MAX_ORDER_PARTITIONS))
+    return Partitioning("id_group", F.pmod(F.xxhash64(stem), F.lit(_MAX_ORDER_PARTITIONS)))
 
 
-def partition_labels(rows: DataFrame, partition_by: Column) -> set[str]:
+def by_day(column: str) -> Partitioning:
+    """One partition per date."""
+    return Partitioning("day", F.col(column))
+
+
+def by_week(column: str) -> Partitioning:
+    """One partition per week of a date."""
+    return Partitioning("week", week_start(F.col(column)))
+
+
+def by_month(column: str) -> Partitioning:
+    """One partition per month of a date or time."""
+    return Partitioning("month", month_start(F.col(column).cast("date")))
+
+
+def partition_labels(rows: DataFrame, partitioning: Partitioning) -> set[str]:
     """The partitions that rows fall in. Their number is bounded by the partitioning, not by the rows."""
-    return {label for (label,) in rows.select(partition_by.cast("string")).distinct().collect()}
+    return {label for (label,) in rows.select(partitioning.value.cast("string")).distinct().collect()}
 
 
 class TouchedPartitions:
-    """The partitions that a batch has rows in, across all tables of a store that are partitioned alike."""
+    """The partitions that a batch has rows in, across all tables of a store that are partitioned alike.
+
+    A partition is a folder, not a task: however large it is, all tasks share in reading and writing it.
+    """
 
-    def __init__(self, store: Store, batch: DataFrame, partition_by: Column):
+    def __init__(self, store: Store, batch: DataFrame, partitioning: Partitioning):
         self._store = store
         self._batch = batch
-        self._partition_by = partition_by
+        self._partitioning = partitioning
 
     @cached_property
     def _labels(self) -> set[str]:
-        return partition_labels(self._batch, self._partition_by)
+        return partition_labels(self._batch, self._partitioning)
 
     def read(self, name: str, like: DataFrame) -> DataFrame:
         """The stored rows of these partitions; none, in the layout of ``like``, if the table is new."""
         return self._store.read(name, self._labels) if name in self._store else like.limit(0)
 
     def with_stored(self, name: str, rows: DataFrame) -> DataFrame:
-        """The stored rows of these partitions, followed by ``rows``."""
-        return self.read(name, like=rows).unionByName(rows)
+        """``rows``, together with the same columns of the stored rows of these partitions."""
+        return self.read(name, like=rows).select(*rows.columns).unionByName(rows)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of these partitions, and return them as read back."""
         only = self._labels if name in self._store else None
-        self._store.replace_partitions(name, rows, self._partition_by, only)
+        self._store.replace_partitions(name, rows, self._partitioning, only)
         return self._store.read(name, only)

@@ -16,18 +16,25 @@ import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from posixpath import basename, dirname
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillroll.errors import MissingInputError
+from tillroll.errors import LayoutMismatchError, MissingInputError
 from tillroll.filesystem import Folder
 from tillroll.workspace import new_output_dir
 
 WHOLE = "all"
 
 
+class Partitioning(NamedTuple):
+    """How a table is cut: a name that is none of its columns, and a date or integer that is never null."""
+
+    name: str
+    value: Column
+
+
 class Store:
     """The named outputs below one folder."""
 
@@ -101,15 +108,15 @@ class Store:
             self.register(name, {label or basename(path): path}, instead_of=())
 
     def replace_partitions(
-        self, name: str, df: DataFrame, partition_by: Column, only: Collection[str] | None = None
+        self, name: str, df: DataFrame, partitioning: Partitioning, only: Collection[str] | None = None
     ) -> None:
-        """Replace a partitioned table, or ``only`` some partitions; one that gets no rows disappears.
-
-        ``partition_by`` is a date or an integer that is never null.
-        """
+        """Replace a partitioned table, or ``only`` some partitions; one that gets no rows disappears."""
+        prefix = f"{partitioning.name}="
+        if only is not None and not all(basename(path).startswith(prefix) for path in self.paths(name)):
+            raise LayoutMismatchError(f"{name} in {self.location} is not partitioned by {partitioning.name}")
         with self.release():
-            folder = Folder(self.spark, self._write(name, df, partition_by))
-            parts = {part.removeprefix("part="): folder.path(part) for part in folder.find("part=*")}
+            folder = Folder(self.spark, self._write(name, df, partitioning))
+            parts = {part.removeprefix(prefix): folder.path(part) for part in folder.find(f"{prefix}*")}
             self.register(name, parts, instead_of=only)
 
     def new_folder(self, name: str) -> str:
@@ -137,9 +144,11 @@ class Store:
                 found += self._folder.find(f"{folder}/[a-z]*") if folder in partly_current else [folder]
         return [self._folder.path(path) for path in found if path not in current]
 
-    def _write(self, name: str, df: DataFrame, partition_by: Column | None = None) -> str:
+    def _write(self, name: str, df: DataFrame, partitioning: Partitioning | None = None) -> str:
         path = self.new_folder(name)
-        writer = df.write if partition_by is None else df.withColumn("part", partition_by).write.partitionBy("part")
-        writer.parquet(path)
+        if partitioning:
+            df.withColumn(partitioning.name, partitioning.value).write.partitionBy(partitioning.name).parquet(path)
+        else:
+            df.write.parquet(path)
         self._state["schemas"][name] = df.schema.jsonValue()
         return path

@@ -8,7 +8,7 @@ from tillroll.functions.money import money_as_double, round_money
 from tillroll.plans.steps.orders import of_earliest_copy, totalled_copies
 from tillroll.schemas import RECORD_KEY
 from tillroll.settings import WHOLE_ORDERS
-from tillroll.sinks.partitions import TouchedPartitions, order_partition
+from tillroll.sinks.partitions import TouchedPartitions, by_order_id
 from tillroll.sinks.store import Store
 from tillroll.sources.tables import stream_table
 from tillroll.streaming.runner import start_updates
@@ -30,7 +30,7 @@ def start_first_copies(records: DataFrame, store: Store, interval: str | None =
 
 
 def _upsert(store: Store, batch: DataFrame) -> None:
-    touched = TouchedPartitions(store, batch, order_partition())
+    touched = TouchedPartitions(store, batch, by_order_id())
     merged = (
         touched.with_stored(DEDUPLICATED_ORDERS, batch)
         .groupBy("order_id")

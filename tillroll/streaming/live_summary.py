@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.dates import week_start
 from tillroll.functions.money import TOTAL, money_as_double, or_zero
 from tillroll.plans.sales.summary import SUMMARY_TABLE
 from tillroll.plans.steps.customers import customer_cities
 from tillroll.plans.steps.orders import copy_order, totalled_copies, with_order_date
 from tillroll.plans.steps.refunds import clean_refunds
 from tillroll.plans.steps.sales import AMOUNTS, CUSTOMER_DAY, daily_totals, has_summary_keys, place_in_cities, sums
-from tillroll.sinks.partitions import TouchedPartitions, order_partition
+from tillroll.sinks.partitions import TouchedPartitions, by_order_id, by_week
 from tillroll.sinks.store import Store
 from tillroll.sources.tables import read_table, stream_table
 from tillroll.streaming.runner import start_updates
@@ -44,7 +43,7 @@ def start_live_summary(
 
 def _update(store: Store, batch: DataFrame, cities: DataFrame) -> None:
     news = materialize(_balances(batch))
-    orders = TouchedPartitions(store, news, order_partition())
+    orders = TouchedPartitions(store, news, by_order_id())
     stored = orders.read(ORDER_BALANCES, like=news)
     if ORDER_BALANCES in store:
         before = materialize(stored.join(news.select("order_id"), "order_id", "left_semi"))
@@ -54,7 +53,7 @@ def _update(store: Store, batch: DataFrame, cities: DataFrame) -> None:
     orders.replace(ORDER_BALANCES, stored.join(before.select("order_id"), "order_id", "left_anti").unionByName(after))
 
     changes = _contributions(after, sign=1).unionByName(_contributions(before, sign=-1))
-    weeks = TouchedPartitions(store, changes, week_start(F.col("date")))
+    weeks = TouchedPartitions(store, changes, by_week("date"))
     totals = weeks.with_stored(CUSTOMER_DAYS, changes).groupBy(*CUSTOMER_DAY).agg(*sums("orders_count", *AMOUNTS))
     days = weeks.replace(CUSTOMER_DAYS, totals.where("orders_count > 0"))
     weeks.replace(SUMMARY_TABLE, daily_totals(place_in_cities(days, cities)))

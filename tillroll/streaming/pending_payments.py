@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.dates import SECONDS_PER_DAY, seconds_between
 from tillroll.operators.balance import join_lookup
 from tillroll.plans.steps.orders import is_paid, with_order_time
-from tillroll.sinks.partitions import TouchedPartitions, order_partition
+from tillroll.sinks.partitions import TouchedPartitions, by_order_id
 from tillroll.sinks.store import Store
 from tillroll.sources.tables import stream_table
 from tillroll.streaming.runner import start_updates
@@ -28,12 +28,12 @@ def start_pending_payments(records: DataFrame, store: Store, interval: str | Non
 
 def _update(store: Store, batch: DataFrame) -> None:
     events = materialize(batch)
-    touched = TouchedPartitions(store, events, order_partition())
+    touched = TouchedPartitions(store, events, by_order_id())
     new_payments = events.where(is_paid()).select("order_id", F.col("order_time").alias("paid_at"))
     payments = touched.replace(PAYMENTS, touched.with_stored(PAYMENTS, new_payments).distinct())
 
     new_waits = events.where("payment_status = 'pending'").select("order_id", F.col("order_time").alias("pending_at"))
-    waits = touched.read(PENDING_ORDERS, like=new_waits).select(*new_waits.columns).unionByName(new_waits)
+    waits = touched.with_stored(PENDING_ORDERS, new_waits)
     pending = waits.groupBy("order_id").agg(F.min("pending_at").alias("pending_at"))
     settling = join_lookup(payments, pending, "order_id").where("paid_at >= pending_at")
     settled = settling.groupBy("order_id").agg(F.min("paid_at").alias("paid_at"))

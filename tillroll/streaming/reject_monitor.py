@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.dates import month_start
 from tillroll.functions.items import count_items, rejected_items, total_value, valid_items
 from tillroll.functions.money import money_as_double, round_money
 from tillroll.operators.dedup import keep_first_row
 from tillroll.operators.lines import filter_status
 from tillroll.plans.steps.orders import with_order_time
-from tillroll.sinks.partitions import TouchedPartitions
+from tillroll.sinks.partitions import TouchedPartitions, by_month
 from tillroll.sinks.store import Store
 from tillroll.sources.tables import stream_table
 from tillroll.streaming.runner import start_updates
@@ -45,7 +44,7 @@ def start_reject_monitor(records: DataFrame, store: Store, interval: str | None
 
 def _upsert(store: Store, batch: DataFrame) -> None:
     updated_hours = materialize(batch)
-    touched = TouchedPartitions(store, updated_hours, month_start(F.col("hour_start").cast("date")))
+    touched = TouchedPartitions(store, updated_hours, by_month("hour_start"))
     versions = touched.with_stored(HOURLY_INTAKE, updated_hours)
     # An hour only ever gains records, so its largest version is its newest.
     touched.replace(HOURLY_INTAKE, keep_first_row(versions, ["hour_start", "channel"], [F.desc("paid_records")]))
