@@ -95,10 +95,17 @@ def test_inferred_csv_types(spark, data_dir, files):
 
 
 def test_inferred_scan_casts_each_column(spark):
-    landing = archive(spark, {"a/x.csv": "n,x,b,t\n1,2, TRUE,1\n", "b/x.csv": "t,b,x,n\nno,false,2.5, 3\n"})
-    typed = scan_csv_inferred(landing, "x.csv", ["n", "x", "b", "t"])
-    assert [data_type for _, data_type in typed.dtypes] == ["string", "bigint", "double", "boolean", "string"]
-    assert_rows(typed, [("a/x.csv", 1, 2.0, True, "1"), ("b/x.csv", 3, 2.5, False, "no")])
+    landing = archive(spark, {"a/x.csv": "n,x.y,b,t,\n1,2, TRUE,1\n", "b/x.csv": "t,b,x.y,n,N\nno,false,2.5, 3\n"})
+    typed = scan_csv_inferred(landing, "x.csv")
+    assert typed.dtypes[1:] == [("N", "string"), ("b", "boolean"), ("n", "bigint"), ("t", "string"), ("x.y", "double")]
+    assert_rows(typed, [("a/x.csv", None, True, 1, "1", 2.0), ("b/x.csv", None, False, 3, "no", 2.5)])
+
+
+def test_inferred_customer_files_keep_every_column(spark, data_dir, files):
+    headers = [plain.csv_table(file["content"])[0] for file in plain.named(files, "customers.csv")]
+    rows = plain.csv_rows(files, "customers.csv", sorted(set().union(*headers)))
+    expected = [[int(cell) if name == "points" and cell else cell for name, cell in row.items()] for row in rows]
+    assert_rows(csv_deliveries.read_customer_files_inferred(spark, data_dir), expected)
 
 
 def test_random_csv_text_splits_as_python_splits_it(spark):

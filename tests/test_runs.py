@@ -173,6 +173,16 @@ def test_the_command_line_lists_and_runs_jobs(spark, small_dir, tmp_path, capsys
     assert_matches_sql(Store(spark, str(tmp_path)).read("orders_clean_result"), small_dir, "orders_clean")
 
 
+def test_the_command_line_passes_parameters_to_a_job(spark, small_dir, tmp_path):
+    command = ["run", "daily_sales_forecast", small_dir, str(tmp_path)]
+    assert main([*command, "start=2025-07-01", "days=2"]) == 0
+    forecast = Store(spark, str(tmp_path)).read("daily_sales_forecast_result")
+    assert {str(row.date) for row in forecast.collect()} == {"2025-07-01", "2025-07-02"}
+    for mistake in ("start=tomorrow", "weeks=2"):
+        with pytest.raises(SystemExit, match="start, days"):
+            main([*command, mistake])
+
+
 def test_yaml_settings(tmp_path):
     pytest.importorskip("yaml")
     path = tmp_path / "settings.yaml"

@@ -4,7 +4,9 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
+from typing import Any
 
 from tillroll.errors import DataQualityError, LayoutMismatchError, MissingInputError
 from tillroll.jobs import JOBS
@@ -15,6 +17,13 @@ from tillroll.settings import Settings
 from tillroll.sinks.store import Store
 from tillroll.sources.landing import open_landing
 
+_PARSERS = {
+    str: str,
+    int: int,
+    date: date.fromisoformat,
+    bool: lambda text: {"true": True, "false": False}[text.lower()],
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if the input is missing or fails a check."""
@@ -33,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillroll", description="Sales reporting for web shops, on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         return subparser
@@ -45,6 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("data_dir", help="the folder of input tables")
     run.add_argument("output_dir", help="where to publish")
+    run.add_argument("parameters", nargs="*", metavar="NAME=VALUE", help="a job's own parameters, as 'jobs' lists them")
     outputs = add("outputs", _list_outputs)
     outputs.add_argument("output_dir")
     outputs.add_argument("--superseded", action="store_true", help="list the folders that are no longer current")
@@ -78,21 +88,42 @@ def _check(options: argparse.Namespace) -> None:
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
-    """List the jobs that run on a folder of input tables."""
+    """List the jobs that run on a folder of input tables, with the defaults of their parameters."""
     for name, job in JOBS.items():
-        print(f"{name:32} {inspect.getdoc(job).splitlines()[0].replace('``', '')}")
+        purpose = inspect.getdoc(job).splitlines()[0].replace("``", "")
+        print(f"{name:32} {purpose}", *(f"[{key}={value}]" for key, value in _simple_parameters(job).items()))
 
 
 def _run_job(options: argparse.Namespace) -> None:
     """Run one of those jobs, and publish its result as the table '<JOB>_result'."""
-    spark, job = build_session(), JOBS[options.job]
-    publishes = "output_dir" in inspect.signature(job).parameters
-    result = job(spark, options.data_dir, **({"output_dir": options.output_dir} if publishes else {}))
+    job = JOBS[options.job]
+    arguments = _job_arguments(job, options.parameters)
+    if "output_dir" in inspect.signature(job).parameters:
+        arguments["output_dir"] = options.output_dir
+    spark = build_session()
+    result = job(spark, options.data_dir, **arguments)
     store = Store(spark, options.output_dir)
     store.replace(f"{options.job}_result", result).show()
     _print_outputs(store)
 
 
+def _simple_parameters(job: Callable) -> dict[str, Any]:
+    """The defaults of those parameters that can be written on a command line."""
+    parameters = inspect.signature(job).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if type(parameter.default) in _PARSERS}
+
+
+def _job_arguments(job: Callable, assignments: Sequence[str]) -> dict[str, Any]:
+    defaults, arguments = _simple_parameters(job), {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        try:
+            arguments[name] = _PARSERS[type(defaults[name])](text)
+        except (KeyError, ValueError):
+            sys.exit(f"error: cannot use {assignment}; the parameters of this job are: {', '.join(defaults) or 'none'}")
+    return arguments
+
+
 def _list_outputs(options: argparse.Namespace) -> None:
     """List the current paths of everything published in a folder."""
     store = Store(build_session(), options.output_dir)

@@ -47,6 +47,7 @@ JOBS = {
         order_files.read_order_files,
         order_files.order_file_quarantine,
         csv_deliveries.read_customer_files,
+        csv_deliveries.read_customer_files_inferred,
         csv_deliveries.read_refund_files,
         csv_deliveries.infer_csv_types,
         folder_check.input_folder_check,

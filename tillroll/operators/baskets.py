@@ -1,7 +1,7 @@
 """Exact counts of the product pairs and sets that many baskets share.
 
-A basket is a row with a sorted list of distinct ``skus``. Both searches discard what provably cannot
-reach the threshold before they expand anything, and neither caps or samples a basket.
+A basket is a row with a sorted list of distinct ``skus``. Both searches rid long baskets of what provably
+cannot reach the threshold before expanding them, and neither caps or samples a basket.
 """
 
 from pyspark.sql import Column, DataFrame

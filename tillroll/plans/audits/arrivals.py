@@ -63,10 +63,10 @@ def arrival_lags(records: DataFrame) -> DataFrame:
 
 
 def payment_status_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the orders and revenue that the exact ``paid`` match leaves out, for each status spelling."""
+    """Weigh each status spelling by the never-paid orders behind it, in case one really means paid."""
     return money_as_double(status_spellings(read_table(spark, data_dir, "order_records")))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late order records arrive, to decide when a day's figures can be closed."""
+    """Show how many days each date's records took to come in, and so how long its figures may still move."""
     return arrival_lags(read_table(spark, data_dir, "order_records"))

@@ -96,12 +96,12 @@ def _basket_digest(items: Column) -> Column:
 
 
 def duplicate_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the orders delivered more than once, and tell harmless repeats from copies that disagree."""
+    """For each order id that came several times, show whether the choice of copy matters."""
     return order_conflicts(read_table(spark, data_dir, "order_records"))
 
 
 def duplicate_customer_check(spark: SparkSession, data_dir: str, fail_on_repeats: bool = False) -> DataFrame:
-    """Measure how much revenue repeated customer ids inflate or, with ``fail_on_repeats``, fail if any exist."""
+    """Put a figure on the gross that repeated customer rows double, or stop on any such row."""
     records, customers = read_tables(spark, data_dir, "order_records", "customer_records")
     if fail_on_repeats:
         require_unique_customers(customers)
@@ -109,5 +109,5 @@ def duplicate_customer_check(spark: SparkSession, data_dir: str, fail_on_repeats
 
 
 def suspected_double_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find likely double payments: the same customer and basket within five minutes under a new id."""
+    """Catch checkouts that seem to have gone through twice, minutes apart and under different ids."""
     return money_as_double(double_orders(read_table(spark, data_dir, "order_records")))

@@ -62,7 +62,7 @@ def file_revenue_bridge(records: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _submitted_values(records: DataFrame) -> DataFrame:
-    """The rules that judge an item without looking at other records."""
+    """The value per file under the rules that need no look at other records."""
     bucket = (
         F.when(~is_paid(), "unpaid")
         .when(is_valid_price(F.col("item.unit_price")), F.when(F.isnull("order_id"), "no_id").otherwise("candidate"))
@@ -100,10 +100,10 @@ def _first_copy_values(records: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def order_record_fates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain for every raw order record whether it reached the summary, and if not, why."""
+    """Answer why an order is missing from the report: the outcome of every raw record."""
     return record_fates(*read_tables(spark, data_dir, "order_records", "customer_records"))
 
 
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile each daily file's submitted value with the gross revenue reported from it, unrounded."""
+    """Account for every euro between what a daily file contained and what was reported from it."""
     return money_as_double(file_revenue_bridge(*read_tables(spark, data_dir, "order_records", "customer_records")))

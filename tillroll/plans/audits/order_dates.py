@@ -25,5 +25,5 @@ def date_readings(records: DataFrame) -> DataFrame:
 
 
 def order_date_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read each order time strictly and leniently."""
+    """Show which order times only a lenient reading accepts, before switching ``strict_dates`` on."""
     return date_readings(read_table(spark, data_dir, "order_records"))

@@ -67,10 +67,10 @@ def price_outliers(
 
 
 def reject_rate_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace rejected and unpriced lines to the products that cause them."""
+    """Count negative, missing and zero prices per product, to find the faulty catalog entries."""
     return money_as_double(reject_rates(read_table(spark, data_dir, "order_records")))
 
 
 def price_outlier_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find lines that pass the negative-price rule but are priced far from their product's usual price."""
+    """Catch likely slips of the decimal point: prices at least five times above or below the usual one."""
     return money_as_double(price_outliers(read_table(spark, data_dir, "order_records")))

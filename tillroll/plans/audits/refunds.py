@@ -81,10 +81,10 @@ def over_refunded(records: DataFrame, refunds: DataFrame) -> DataFrame:
 
 
 def refund_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which refunds reach the summary and which vanish because their order is unknown or was dropped."""
+    """Account for every refund row by month: counted in the summary, or lost and why."""
     return money_as_double(reconcile_refunds(*read_sales_inputs(spark, data_dir)))
 
 
 def over_refunded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the orders refunded for more than they were worth."""
+    """List the orders on which the shop paid back more than it took."""
     return money_as_double(over_refunded(*read_tables(spark, data_dir, "order_records", "refund_records")))

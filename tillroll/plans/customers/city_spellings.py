@@ -64,5 +64,5 @@ def spelling_clusters(customers: DataFrame) -> DataFrame:
 
 
 def city_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the spellings of each city in the customer list, and propose one name for each group."""
+    """Suggest a standard name for each city that the customer list spells in several ways."""
     return spelling_clusters(read_table(spark, data_dir, "customer_records"))

@@ -79,10 +79,10 @@ def monthly_cohorts(records: DataFrame) -> DataFrame:
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every active customer from 1 to 5 on recency, frequency and net spend."""
+    """Place each active customer in a fifth by last order, number of orders and net, for campaigns."""
     return money_as_double(rfm_scores(*read_sales_inputs(spark, data_dir)))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each month's new customers: how many order again in later months, and for how much."""
+    """Show how well each month's first-time buyers are retained in the months after."""
     return money_as_double(monthly_cohorts(read_table(spark, data_dir, "order_records")))

@@ -92,10 +92,10 @@ def approx_unique_customers(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper percentiles of order value per month and channel."""
+    """Show what a typical, a large and a very large order is worth, by month and channel."""
     return order_value_percentiles(read_table(spark, data_dir, "order_records"))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the customers and products that dominate the order feed, without a count for every key."""
+    """Name the accounts and products busy enough to skew a job, in one pass and fixed memory."""
     return dominant_keys(read_table(spark, data_dir, "order_records"))

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.flags import to_flag
 from tillroll.functions.money import or_zero, to_amount
-from tillroll.settings import COMMA_CSV, CsvFormat
-from tillroll.sources.csv_files import describe_csv_columns, scan_customers, scan_refunds
-from tillroll.sources.landing import open_landing
+from tillroll.settings import COMMA_CSV, CUSTOMERS_FILE, CsvFormat
+from tillroll.sources.csv_files import describe_csv_columns, scan_csv_inferred, scan_customers, scan_refunds
+from tillroll.sources.landing import open_landing, require_file
 
 
 def read_customer_files(spark: SparkSession, data_dir: str, csv: CsvFormat = COMMA_CSV) -> DataFrame:
-    """Load the customer files, whatever their column order, with the active flag both raw and as a boolean.
+    """Gather the shops' customer files into one table, with the active flag both raw and as a boolean.
 
     Fails if there is no customers file at all.
     """
@@ -19,6 +19,13 @@ def read_customer_files(spark: SparkSession, data_dir: str, csv: CsvFormat = COM
     return customers.withColumn("is_active", to_flag(F.col("is_active_raw")))
 
 
+def read_customer_files_inferred(spark: SparkSession, data_dir: str, csv: CsvFormat = COMMA_CSV) -> DataFrame:
+    """Load the customer files without a declared schema, keeping and typing the extra columns that shops add."""
+    landing = open_landing(spark, data_dir)
+    require_file(landing, "customers", CUSTOMERS_FILE)
+    return scan_csv_inferred(landing, CUSTOMERS_FILE, csv)
+
+
 def read_refund_files(spark: SparkSession, data_dir: str, csv: CsvFormat = COMMA_CSV) -> DataFrame:
     """Load the refund files, with each amount both raw and as a number, zero if unreadable.
 
@@ -32,5 +39,5 @@ def read_refund_files(spark: SparkSession, data_dir: str, csv: CsvFormat = COMMA
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str, csv: CsvFormat = COMMA_CSV) -> DataFrame:
-    """Infer the column types of each CSV file, to see where junk turns numbers or flags into text."""
+    """Report the narrowest type of each column of each CSV file; an unexpected ``string`` points to dirt."""
     return describe_csv_columns(open_landing(spark, data_dir), csv=csv)

@@ -7,17 +7,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.errors import DataQualityError
 from tillroll.functions.json_values import type_name
 from tillroll.functions.text import file_name
 from tillroll.operators.custom import apply_scalar
 from tillroll.schemas import RECORD_KEY
 from tillroll.settings import ORDERS_PATTERN
-from tillroll.sources.landing import Landing, open_landing
+from tillroll.sources.landing import Landing, inferred_fields, open_landing
 from tillroll.sources.order_json import array_elements
 
-MAX_INFERRED_COLUMNS = 2_000
-
 _FIELDS = "map<string, variant>"
 _KINDS = {str: "string", float: "number", bool: "boolean", dict: "object", list: "array", type(None): "null"}
 
@@ -99,10 +96,7 @@ def _fields_found(lines: DataFrame) -> list:
 
     values = lines.select(F.inline(F.array(entries("record"), entries("item")))).select("is_item", F.explode("fields"))
     typed = values.select("is_item", "key", type_name(F.col("value")).alias("type")).distinct()
-    fields = typed.groupBy("is_item", "key").agg(F.collect_list("type")).take(MAX_INFERRED_COLUMNS + 1)
-    if len(fields) > MAX_INFERRED_COLUMNS:
-        raise DataQualityError(f"the order files use more than {MAX_INFERRED_COLUMNS} field names")
-    return sorted(fields)
+    return sorted(inferred_fields(typed.groupBy("is_item", "key").agg(F.collect_list("type"))))
 
 
 def _common_type(types: set[str]) -> str:
@@ -113,7 +107,7 @@ def _common_type(types: set[str]) -> str:
 
 
 def order_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fields and kinds of value the delivered order files hold, and when each appears."""
+    """Take a census of the fields in the order files, to notice when a sender changes its format."""
     return field_census(open_landing(spark, data_dir))
 
 

@@ -25,10 +25,10 @@ def combined_feeds(records: DataFrame, payloads: DataFrame) -> DataFrame:
 
 
 def parse_order_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the declared schema to every payload, with one row per item, and flag those that do not fit."""
+    """Unpack the feed of single JSON orders into item rows, marking the payloads that are unusable."""
     return item_lines(payload_orders(read_table(spark, data_dir, "order_payloads")), keep_empty=True)
 
 
 def union_order_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the two order feeds by column name."""
+    """List the orders of the daily files and of the payload feed together, in one layout."""
     return combined_feeds(read_table(spark, data_dir, "order_records"), read_table(spark, data_dir, "order_payloads"))

@@ -29,6 +29,6 @@ def read_order_files(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def order_file_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Quarantine the broken order files and malformed records, so that nothing vanishes silently."""
+    """Keep every order file or record that cannot be loaded, with the reason, for its sender to fix."""
     store = Store.for_job(spark, output_dir, "order_file_quarantine")
     return quarantine_order_files(store, open_landing(spark, data_dir)).drop("text")

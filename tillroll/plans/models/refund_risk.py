@@ -1,4 +1,4 @@
-"""Which orders will be refunded, to anticipate how far net revenue will be restated."""
+"""The chance that an order comes back, as an early warning for the net figures."""
 
 from datetime import date
 

@@ -1,4 +1,4 @@
-"""Which customers will order again next month, to spot those about to lapse."""
+"""The chance that a customer returns within a month, for deciding whom to win back."""
 
 from datetime import date, timedelta
 

@@ -43,5 +43,5 @@ def segment_customers(records: DataFrame, segments: int = 5) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the customers into five segments."""
+    """Sort the customers into five groups of similar buying behavior."""
     return money_as_double(segment_customers(read_table(spark, data_dir, "order_records")))

@@ -68,15 +68,15 @@ def bundle_candidates(
 
 
 def basket_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find products that are bought together, with confidence and lift."""
+    """Measure how strongly two products attract each other, for cross-selling."""
     return pair_affinity(read_table(spark, data_dir, "order_records"))
 
 
 def sku_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive product families from chains of products that are often bought together."""
+    """Let the baskets stand in for a catalog: group products that strong pairings connect."""
     return product_families(read_table(spark, data_dir, "order_records"))
 
 
 def frequent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find all sets of products that are often bought together, as candidates for bundles."""
+    """List every product combination common enough to be worth offering as a bundle."""
     return bundle_candidates(read_table(spark, data_dir, "order_records"))

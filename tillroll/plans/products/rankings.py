@@ -60,10 +60,10 @@ def abc_classes(records: DataFrame) -> DataFrame:
 
 
 def top_skus_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five best-selling products of each city and month."""
+    """Name the five products that earned most in each city, month by month."""
     return money_as_double(city_best_sellers(*read_tables(spark, data_dir, "order_records", "customer_records")))
 
 
 def sku_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all products by revenue and class them A, B or C by their cumulative share."""
+    """Split the range into the products that bring the first 80% of gross, the next 15% and the rest."""
     return money_as_double(abc_classes(read_table(spark, data_dir, "order_records")))

@@ -40,6 +40,6 @@ def judge_days(daily: DataFrame) -> DataFrame:
 
 
 def daily_sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag days on which a city's orders spike or drop against the same weekday of recent weeks."""
+    """Point out likely outages and promotions: days far from a city's normal for that weekday."""
     records, customers = read_tables(spark, data_dir, "order_records", "customer_records")
     return judge_days(materialize(daily_city_orders(kept_orders(records), customers)))

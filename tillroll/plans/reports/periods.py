@@ -88,16 +88,16 @@ def trailing_totals(sales: DataFrame) -> DataFrame:
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly subtotals and totals by city and channel, with true distinct customers at every level."""
+    """Total the sales for every combination of month, city and channel, counting each customer once."""
     return money_as_double(monthly_cube(*read_sales_inputs(spark, data_dir)))
 
 
 def weekly_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net revenue per week and city with the channels side by side, and the change from the week before."""
+    """Compare web, app and other revenue for each city and week, and track the weekly movement."""
     return money_as_double(channel_mix(daily_summary(*read_sales_inputs(spark, data_dir))))
 
 
 def rolling_city_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trailing seven-day orders, distinct customers and net revenue per city, with month-to-date net."""
+    """Smooth each city's sales over the last seven days, and accumulate its net over the month."""
     records, customers, refunds = read_sales_inputs(spark, data_dir)
     return money_as_double(trailing_totals(city_sales(kept_orders(records), customers, refunds)))

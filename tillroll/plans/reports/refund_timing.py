@@ -52,10 +52,10 @@ def lag_triangle(records: DataFrame, refunds: DataFrame) -> DataFrame:
 
 
 def daily_cash_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary on a cash basis: refunds count on the day they were made."""
+    """Book money on the day it moved, so that the figures can be matched with the bank's."""
     return money_as_double(cash_summary(*read_sales_inputs(spark, data_dir)))
 
 
 def refund_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each order week's refunds build up over the following weeks."""
+    """Spread each order week's refunds by how long they took, to see when a week's net settles."""
     return money_as_double(lag_triangle(*read_tables(spark, data_dir, "order_records", "refund_records")))

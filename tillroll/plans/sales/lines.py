@@ -44,18 +44,18 @@ def line_revenue(records: DataFrame, status: str = DEFAULT_RULES.payment_status)
 
 
 def rejects_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Log the negative-price lines of paid orders as CSV for audit, and return them as read back."""
+    """Publish the paid lines that were refused for a negative price, so that someone can follow them up."""
     store = Store.for_job(spark, output_dir, "rejects_items")
     publish_rejects(store, read_table(spark, data_dir, "order_records"))
     return read_rejects(spark, store.paths(REJECTS))
 
 
 def paid_line_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The revenue of every valid line of a paid record; repeated records give repeated rows."""
+    """Value each acceptable paid line as it was sent, repeats included, sorted by order."""
     return money_as_double(line_revenue(read_table(spark, data_dir, "order_records", as_stored=True)))
 
 
 def order_lines_flat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All order records with one row per item; a record without items keeps one row."""
+    """Unnest the raw records for tools that cannot read lists; a record without items keeps one row."""
     lines = item_lines(read_table(spark, data_dir, "order_records"), keep_empty=True)
     return lines.select(*RECORD_KEY, *ORDER_FIELDS, "item_pos", *ITEM_COLUMNS)

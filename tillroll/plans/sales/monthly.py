@@ -120,12 +120,12 @@ def _share_tables(store: Store, settings: Settings, *names: str) -> None:
 
 
 def monthly_sales_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The sales run over the delivered files, with default settings. Returns the published summary."""
+    """Close a month: turn its delivered files into every published output, and return the summary."""
     settings = Settings(data_dir, output_dir or new_output_dir(spark, "monthly_sales_run"))
     return money_as_double(run_sales(spark, settings).read(SUMMARY_TABLE))
 
 
 def monthly_orders_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The orders run over the delivered files, with default settings. Returns the published order table."""
+    """Publish just the rejects and the order table of a month's files, tolerating gaps and odd dates."""
     settings = Settings(data_dir, output_dir or new_output_dir(spark, "monthly_orders_run"))
     return money_as_double(run_orders(spark, settings).read(ORDER_TABLE))

@@ -58,7 +58,10 @@ def enforce_checks(orders: DataFrame, customers: DataFrame, rules: Rules) -> Non
 def orders_clean(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Replace the table ``orders_clean`` and return it. ``Rules(strict_dates=True)`` is the strict mode."""
+    """Publish the orders that count, one copy each, for analysts who need more detail than the summary.
+
+    With ``Rules(strict_dates=True)`` an unreadable date fails the job before it writes.
+    """
     records, customers = read_tables(spark, data_dir, "order_records", "customer_records")
     orders = kept_orders(records, rules)
     enforce_checks(orders, customers, rules)

@@ -96,7 +96,7 @@ def _totals(output: str, rows: DataFrame, items: Column, gross: Column, net: Col
 def full_sales_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Rebuild and publish all five outputs from the whole history, and return their control totals."""
+    """Republish everything from the complete input tables, and return totals for signing the run off."""
     records, customers, refunds = read_sales_inputs(spark, data_dir)
     store = Store.for_job(spark, output_dir, "full_sales_refresh")
     publish_sales(store, records, checked_orders(records, customers, rules), customers, refunds, rules)

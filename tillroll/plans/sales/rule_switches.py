@@ -1,4 +1,4 @@
-"""The summary under every combination of the business switches, to see what each rule costs."""
+"""What-if summaries: the effect of each business switch on the figures, before anyone flips it."""
 
 from collections.abc import Sequence
 from itertools import product

@@ -1,4 +1,4 @@
-"""A run's log as a table: the rows before and after each rule."""
+"""How many rows survive each step from raw records to the summary."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,6 +88,6 @@ def _counts_of_orders(orders: DataFrame, customers: DataFrame, rules: Rules) ->
 
 
 def run_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows before and after each filter, the rejection, the deduplication and the customer join."""
+    """Count what enters and leaves each cleaning step, to see at a glance where rows are lost."""
     records, customers = read_tables(spark, data_dir, "order_records", "customer_records")
     return stage_counts(records, kept_orders(records), customers)

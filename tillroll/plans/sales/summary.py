@@ -39,26 +39,26 @@ def whole_order_summary(records: DataFrame, customers: DataFrame, refunds: DataF
 def daily_city_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Replace the table ``daily_city_sales`` and return it."""
+    """Publish the main report: what each city bought and returned through each channel, day by day."""
     summary = daily_summary(*read_sales_inputs(spark, data_dir), rules)
     store = Store.for_job(spark, output_dir, SUMMARY_TABLE)
     return money_as_double(store.replace(SUMMARY_TABLE, summary.sortWithinPartitions(*SUMMARY_KEYS)))
 
 
 def daily_city_sales_all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary over whole orders, with the revenue that the one-line-per-order rule misses."""
+    """The summary with every line of an order counted, and how much the default rule understates it."""
     return money_as_double(whole_order_summary(*read_sales_inputs(spark, data_dir)))
 
 
 def daily_summary_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the summary as one CSV file per date, and return the files' records as read back."""
+    """Hand the summary to spreadsheet users as a CSV file per day, and return the lines written."""
     store = Store.for_job(spark, output_dir, "daily_summary_export")
     write_daily_csv(store, daily_summary(*read_sales_inputs(spark, data_dir)))
     return read_numbered_records(spark, store.paths(DAILY_FILES))
 
 
 def consolidated_summary_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the summary as one sorted CSV file, and return its records as read back."""
+    """Hand over the whole summary in a single sorted CSV file, and return the lines written."""
     store = Store.for_job(spark, output_dir, "consolidated_summary_export")
     write_summary_csv(store, daily_summary(*read_sales_inputs(spark, data_dir)))
     return read_numbered_records(spark, store.paths(CONSOLIDATED_FILE)).drop("file_name")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import is_decimal_number, is_integer
 from tillroll.schemas import CUSTOMER, REFUND
 from tillroll.settings import COMMA_CSV, CUSTOMERS_FILE, REFUNDS_FILE, CsvFormat
-from tillroll.sources.landing import Landing, require_file
+from tillroll.sources.landing import Landing, inferred_fields, require_file
 
 
 def scan_csv(landing: Landing, pattern: str, columns: Sequence[str], csv: CsvFormat = COMMA_CSV) -> DataFrame:
@@ -54,9 +54,15 @@ def describe_csv_columns(landing: Landing, pattern: str = "*.csv", csv: CsvForma
     )
 
 
-def scan_csv_inferred(landing: Landing, pattern: str, columns: Sequence[str], csv: CsvFormat = COMMA_CSV) -> DataFrame:
-    """Like ``scan_csv``, with each column cast to the type that fits it in all files. It costs an extra read."""
-    rows = scan_csv(landing, pattern, columns, csv)
-    cells = {name: F.col(f"`{name}`") for name in columns}
-    types = rows.agg(*[inferred_type(cell).alias(name) for name, cell in cells.items()]).first()
-    return rows.withColumns({name: cell.cast(types[name]) for name, cell in cells.items()})
+def scan_csv_inferred(landing: Landing, pattern: str, csv: CsvFormat = COMMA_CSV) -> DataFrame:
+    """Like ``scan_csv``, for every column that any header names, cast to the type that fits it in all files.
+
+    Finding the names and the types costs two further reads, so prefer declared columns in routine runs.
+    """
+    headers = landing.csv_rows(pattern, csv).where("NOT is_data").select(F.explode("header").alias("name"))
+    names = sorted(name for (name,) in inferred_fields(headers.dropna().distinct()))
+    positions = [f"column_{position}" for position in range(len(names))]
+    rows = scan_csv(landing, pattern, names, csv).toDF("source_file", *positions)
+    types = rows.agg(F.array(*[inferred_type(F.col(position)) for position in positions])).first()[0]
+    typed = [F.col(position).cast(data_type).alias(name) for position, data_type, name in zip(positions, types, names)]
+    return rows.select("source_file", *typed)

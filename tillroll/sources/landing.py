@@ -8,10 +8,10 @@ import re
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.errors import MissingInputError
+from tillroll.errors import DataQualityError, MissingInputError
 from tillroll.filesystem import Folder
 from tillroll.functions.csv_text import drop_byte_order_mark, split_cells, split_records
 from tillroll.functions.text import file_name
@@ -20,6 +20,8 @@ from tillroll.settings import CsvFormat
 from tillroll.sources.tables import MAX_BATCH_BYTES, read_table
 from tillroll.workspace import materialize
 
+MAX_INFERRED_FIELDS = 2_000
+
 _ARCHIVE = "landing_files"
 _SCHEME_AND_HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
 
@@ -61,6 +63,14 @@ def require_file(landing: Landing, what: str, *patterns: str) -> None:
         raise MissingInputError(f"the input holds no {what} file ({names})")
 
 
+def inferred_fields(fields: DataFrame) -> list[Row]:
+    """Fetch a table with one row per field found in the files. Far too many for a schema is an error."""
+    found = fields.take(MAX_INFERRED_FIELDS + 1)
+    if len(found) > MAX_INFERRED_FIELDS:
+        raise DataQualityError(f"the files use more than {MAX_INFERRED_FIELDS} field names")
+    return found
+
+
 class LandingArchive:
     """Files kept as the rows of a table, with the columns ``path`` and ``content``."""
 

@@ -36,7 +36,7 @@ def array_elements(files: DataFrame) -> DataFrame:
 
 
 def check_order_files(files: DataFrame) -> DataFrame:
-    """Parse and judge order files, in a batch or a stream. Every file appears at least once.
+    """Parse and check order files, in a batch or a stream. Every file appears at least once.
 
     A row has the typed ``order`` of a good record, or else a ``reason`` and the ``text`` at fault:
     ``empty_file`` or ``broken_file`` for a whole file, ``not_object`` or ``wrong_type`` for an element.

@@ -40,7 +40,7 @@ def _upsert(store: Store, batch: DataFrame) -> None:
 
 
 def stream_first_order_copy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Deduplicate the order records as a stream, and return the stored orders."""
+    """Keep one current row per order while its copies keep arriving."""
     store = Store.for_job(spark, output_dir, "stream_first_order_copy")
     start_first_copies(stream_table(spark, data_dir, "order_records"), store).awaitTermination()
     return money_as_double(store.read(DEDUPLICATED_ORDERS).drop("order_time"))

@@ -1,4 +1,4 @@
-"""Tracking pending orders, which the summary leaves out, until they are paid or overdue."""
+"""How long orders wait for their payment. Until it comes, no report shows them."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ def _update(store: Store, batch: DataFrame) -> None:
 
     new_waits = events.where("payment_status = 'pending'").select("order_id", F.col("order_time").alias("pending_at"))
     waits = touched.with_stored(PENDING_ORDERS, new_waits)
-    pending = waits.groupBy("order_id").agg(F.min("pending_at").alias("pending_at"))
+    pending = materialize(waits.groupBy("order_id").agg(F.min("pending_at").alias("pending_at")))
     settling = join_lookup(payments, pending, "order_id").where("paid_at >= pending_at")
     settled = settling.groupBy("order_id").agg(F.min("paid_at").alias("paid_at"))
     touched.replace(PENDING_ORDERS, pending.join(settled, "order_id", "left"))
@@ -64,7 +64,7 @@ def payment_outcomes(store: Store) -> DataFrame:
 
 
 def stream_pending_payments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Follow the order records as a stream, and return every pending order's state."""
+    """Keep the state of every order that awaited payment: settled in time, late, or still open."""
     store = Store.for_job(spark, output_dir, "stream_pending_payments")
     start_pending_payments(stream_table(spark, data_dir, "order_records"), store).awaitTermination()
     return payment_outcomes(store)

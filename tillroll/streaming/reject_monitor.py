@@ -51,7 +51,7 @@ def _upsert(store: Store, batch: DataFrame) -> None:
 
 
 def stream_hourly_reject_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Follow the order records as a stream, and return the stored hours with their alerts."""
+    """Keep hourly figures of the paid intake, with an alert for hours in which rejects pile up."""
     store = Store.for_job(spark, output_dir, "stream_hourly_reject_monitor")
     start_reject_monitor(stream_table(spark, data_dir, "order_records"), store).awaitTermination()
     return money_as_double(store.read(HOURLY_INTAKE))
