@@ -21,11 +21,10 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# On one machine files are cheap to open and to list, and throughput matters more than pauses.
+# On one machine files are cheap to open and to list.
 SINGLE_MACHINE = {
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
 }
 
 
