@@ -56,8 +56,11 @@ class RestatableSummary:
         orders = kept_orders(records).where(has_summary_keys()).withColumnRenamed("order_date", "date")
         sold = orders.select("order_id", *CUSTOMER_DAY, "items_sold", "gross")
         with self._store.release():
-            self._store.replace_partitions(SOLD_ORDERS, sold, by_order_id())
-            self._store.replace(CUSTOMER_CITIES, customer_cities(customers))
+            side_by_side(
+                self._store.spark,
+                lambda: self._store.replace_partitions(SOLD_ORDERS, sold, by_order_id()),
+                lambda: self._store.replace(CUSTOMER_CITIES, customer_cities(customers)),
+            )
             self._book_refunds("first publication", refunds)
             self._write_dates(materialize(self._recomputed()), only=None)
 
