@@ -17,7 +17,7 @@ from tillroll.functions.csv_text import drop_byte_order_mark, split_cells, split
 from tillroll.functions.text import file_name
 from tillroll.operators.balance import join_lookup, spread
 from tillroll.settings import CsvFormat
-from tillroll.sources.tables import MAX_BATCH_BYTES, read_table
+from tillroll.sources.tables import MAX_BATCH_BYTES, read_table, stream_table
 from tillroll.workspace import materialize
 
 MAX_INFERRED_FIELDS = 2_000
@@ -45,11 +45,22 @@ class Landing(Protocol):
 
 def open_landing(spark: SparkSession, location: str) -> Landing:
     """The files archived in a folder's ``landing_files`` table or, if it has none, the folder's own files."""
-    if Folder(spark, location).find(f"{_ARCHIVE}.parquet"):
+    if _has_archive(spark, location):
         return LandingArchive(read_table(spark, location, _ARCHIVE))
     return LandingFolder(spark, location)
 
 
+def stream_landing(spark: SparkSession, location: str, *patterns: str) -> DataFrame:
+    """The ``path`` and ``content`` of the matching files of ``open_landing``, as a stream of arrivals."""
+    if _has_archive(spark, location):
+        return stream_table(spark, location, _ARCHIVE).where(name_matches(F.col("path"), *patterns))
+    return LandingFolder(spark, location).stream_texts(*patterns)
+
+
+def _has_archive(spark: SparkSession, location: str) -> bool:
+    return bool(Folder(spark, location).find(f"{_ARCHIVE}.parquet"))
+
+
 def name_matches(path: Column, *patterns: str) -> Column:
     """Whether a path's file name fits one of the patterns, case-sensitively."""
     alternatives = "|".join(".*".join(map(re.escape, pattern.split("*"))) for pattern in patterns)
@@ -120,7 +131,7 @@ class LandingFolder:
         return scanned.unionByName(empty.withColumn("content", F.lit("")))
 
     def stream_texts(self, *patterns: str) -> DataFrame:
-        """Like ``texts``, as a stream of arriving files. Files of no bytes are not seen."""
+        """Like ``texts``, as a stream. A file is read once, so move it in when complete; one of no bytes is unseen."""
         layout = "path string, modificationTime timestamp, length bigint, content binary"
         reader = self._spark.readStream.format("binaryFile").schema(layout)
         return self._as_texts(reader.load(self._root, maxBytesPerTrigger=MAX_BATCH_BYTES, **_selecting(patterns)))

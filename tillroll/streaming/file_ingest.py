@@ -13,9 +13,8 @@ from tillroll.session import side_by_side
 from tillroll.settings import ORDERS_PATTERN
 from tillroll.sinks.csv_exports import write_rejects
 from tillroll.sinks.store import Store
-from tillroll.sources.landing import name_matches
+from tillroll.sources.landing import stream_landing
 from tillroll.sources.order_json import QUARANTINE, check_order_files, faults, good_records
-from tillroll.sources.tables import stream_table
 from tillroll.streaming.runner import start_updates
 from tillroll.workspace import materialize
 
@@ -25,10 +24,9 @@ INGEST_LOG = "ingest_log"
 def start_file_ingest(files: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Append each arriving order file's records, rejects, faults and log entry, all four or none.
 
-    ``files`` is a stream of ``path`` and ``content``, such as ``LandingFolder.stream_texts`` gives.
+    ``files`` is a stream of ``path`` and ``content``, such as ``stream_landing`` gives.
     """
-    order_files = files.where(name_matches(F.col("path"), ORDERS_PATTERN))
-    return start_updates(order_files, store, "file_ingest", _ingest, interval)
+    return start_updates(files, store, "file_ingest", _ingest, interval)
 
 
 def _ingest(store: Store, files: DataFrame) -> None:
@@ -57,7 +55,7 @@ def _log_entries(checked: DataFrame) -> DataFrame:
 
 
 def stream_order_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Ingest the archived order files as a stream, exactly once, and return the log with one entry per file."""
+    """Ingest the delivered order files as a stream, exactly once, and return the log with one entry per file."""
     store = Store.for_job(spark, output_dir, "stream_order_file_ingest")
-    start_file_ingest(stream_table(spark, data_dir, "landing_files"), store).awaitTermination()
+    start_file_ingest(stream_landing(spark, data_dir, ORDERS_PATTERN), store).awaitTermination()
     return store.read(INGEST_LOG)
