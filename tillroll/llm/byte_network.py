@@ -28,7 +28,7 @@ _CHUNKS_AT_ONCE = 8
 
 _TEXTS_PER_CLASS = 16
 _CHUNKS_PER_TEXT = 3
-_CROPPED_SHARE = 0.25
+_CROPPED_SHARE = 0.1
 _SHORTEST_CROP = 16
 _LEARNING_RATE = 0.01
 _WEIGHT_DECAY = 0.05
@@ -55,8 +55,8 @@ class ByteNetwork(NamedTuple):
     def untrained(cls, random: np.random.Generator) -> ByteNetwork:
         """A network that gives every text the probability one half."""
         weights = (
-            random.normal(0, 0.1, (_FILTER_WIDTH, 256, _FILTERS)),
-            random.normal(0, _FILTERS**-0.5, (_FILTERS + 1, _HIDDEN_UNITS)),
+            random.normal(0, 0.01, (_FILTER_WIDTH, 256, _FILTERS)),
+            random.normal(0, _FILTERS**-0.5, (_FILTERS + 2, _HIDDEN_UNITS)),
             np.full(_HIDDEN_UNITS, 0.1),
             np.zeros(_HIDDEN_UNITS),
             np.zeros(1),
@@ -98,9 +98,7 @@ class ByteNetwork(NamedTuple):
         return activations
 
     def _head(self, pooled: np.ndarray, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        # Maxima over few bytes are lower, so the hidden layer is told how full the chunk is.
-        fullness = np.log(((chunks != _PAD).sum(axis=1) + 1) / (CHUNK_BYTES + 1))
-        features = np.column_stack([pooled, fullness])
+        features = np.column_stack([pooled, *_pool_sizes(chunks)])
         # Unlike a matrix product, einsum rounds a row in the same way wherever it stands in the batch.
         hidden = np.maximum(np.einsum("cf,fh->ch", features, self.hidden) + self.hidden_bias, 0)
         return features, hidden, (hidden * self.output).sum(axis=1) + self.output_bias
@@ -137,5 +135,16 @@ def _training_view(chunks: np.ndarray, random: np.random.Generator) -> np.ndarra
     return view
 
 
+def _pool_sizes(chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How full each chunk is and what share of its windows differ, as logarithms.
+
+    A maximum over few distinct windows is lower, and the hidden layer needs to know which of the two is the cause.
+    """
+    windows = np.lib.stride_tricks.sliding_window_view(chunks, _FILTER_WIDTH, axis=1).view(f"u{_FILTER_WIDTH}")
+    distinct = np.count_nonzero(np.diff(np.sort(windows[:, :, 0])), axis=1) + 1
+    filled = np.count_nonzero(chunks != _PAD, axis=1) + 1
+    return np.log(filled / CHUNK_BYTES), np.log(distinct / filled)
+
+
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
