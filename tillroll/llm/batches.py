@@ -1,14 +1,30 @@
-"""Array helpers for the code that runs inside tasks."""
+"""Helpers for the code that runs inside tasks."""
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 
 _TEXT_BYTES_AT_ONCE = 1 << 20
 
 
+class _PickledWithItsClasses:
+    def __init__(self, value):
+        self._value = value
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def share_with_tasks(spark: SparkSession, value) -> Broadcast:
+    """Broadcast objects of this library to executors that need not have it installed. Only tasks may read them."""
+    return spark.sparkContext.broadcast(_PickledWithItsClasses(value))
+
+
 def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into consecutive ranges whose sizes add up to ``limit`` at most. A larger row stands alone."""
     ends = np.cumsum(sizes, dtype=np.int64)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm.batches import small_batches
+from tillroll.llm.batches import share_with_tasks, small_batches
 from tillroll.llm.documents import text_bytes
 
 ID_TYPE = np.dtype("<u4")
@@ -34,7 +34,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_lengt
     """
     if max_length < 1:
         raise ValueError("a piece needs room for one token")
-    shared = docs.sparkSession.sparkContext.broadcast(TextEncoder(Path(tokenizer_file).read_text(encoding="utf-8")))
+    shared = share_with_tasks(docs.sparkSession, TextEncoder(Path(tokenizer_file).read_text(encoding="utf-8")))
     end = np.array([end_id], ID_TYPE).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
