@@ -2,15 +2,20 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.byte_network import ByteNetwork
 from tillroll.llm.documents import in_fold
+from tillroll.llm.html_extraction import extract_main_text
 from tillroll.llm.line_dedup import remove_repeated_lines
+from tillroll.llm.lm_scoring import fit_language_model, score_documents
 from tillroll.llm.mixing import Mixture, cyclic_weights, draw_copies
 from tillroll.llm.packing import pack_pieces
+from tillroll.llm.permutation_index import build_index, nearest_neighbours
 from tillroll.llm.quality_classifier import THRESHOLD, fit_quality_classifier, quality_score
+from tillroll.llm.quality_rules import apply_quality_rules
+from tillroll.llm.secret_scan import PATTERNS, find_secrets
 from tillroll.llm.simhash import near_duplicate_groups
 from tillroll.llm.tokenizing import tokenize_pieces
 from tillroll.operators.balance import spread
@@ -30,6 +35,17 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under models of the corpus. The ``held_out`` tenth was not learned from."""
+    docs, held_out = _documents(spark, data_dir), in_fold(10, 0)
+    model = fit_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.total_tokens).cast("long").alias("train_tokens")
+    scores = ("base_score", "score", "bits_per_byte")
+    return score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, *scores
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good. The labels of the ``held_out`` third were not learned from."""
     docs = _documents(spark, data_dir)
@@ -38,11 +54,22 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and whether it is kept under the thresholds of its language and source."""
+    return apply_quality_rules(_documents(spark, data_dir))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the runs of lines that occur earlier, and the numbers of the lines that went."""
     return remove_repeated_lines(_documents(spark, data_dir))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text, and its length."""
+    pages = spread(read_table(spark, data_dir, "pages", as_stored=True), "page_id")
+    return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the mix takes from each document, beside the size and the target of its source."""
     taken = (F.col("size") * F.col("copies")).alias("taken")
@@ -55,6 +82,29 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return packing_layout(_documents(spark, data_dir), tokenizer_dir)
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a SHA-256 of the spans that have a known shape."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def as_text(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return find_secrets(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(as_text(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        as_text(F.col("spans")).alias("spans"),
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings to each whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings", as_stored=True)
+    return nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") % 100 == 0), count=10)
+
+
 def fit_on_quality_labels(docs: DataFrame, data_dir: str) -> ByteNetwork:
     """Train the quality classifier on the folder's ``labels``, leaving a third of them out to test it on."""
     labels = read_table(docs.sparkSession, data_dir, "labels", as_stored=True)
