@@ -28,23 +28,26 @@ def project_refunds(records: DataFrame, refunds: DataFrame, closing: date, weeks
     cells = rows.groupBy("order_date", F.greatest(F.datediff("refund_date", "order_date"), F.lit(0)).alias("lag")).agg(
         *sums("refunds"), F.sum(F.when(F.col("is_first_row"), F.col("gross"))).alias("gross")
     )
+    is_known, same_lag = F.date_add("order_date", "lag") < closing, Window.partitionBy("lag")
     days = cells.groupBy("order_date").agg(
-        *sums("gross"), F.map_from_entries(F.collect_list(F.struct("lag", "refunds"))).alias("by_lag")
+        *sums("gross"),
+        F.map_from_entries(F.collect_list(F.when(is_known, F.struct("lag", "refunds")))).alias("known_by_lag"),
+        F.sum(F.when(is_known, F.col("refunds"))).alias("known"),
+        F.sum(F.when(~is_known, F.col("refunds"))).alias("later"),
     )
-    lags = F.array_union(F.sequence(F.lit(0), F.lit(7 * weeks)), F.map_keys("by_lag"))
-    grid = days.withColumn("lag", F.explode(lags)).withColumn("refunds", F.try_element_at("by_lag", "lag"))
-
-    is_known, same_lag = F.date_add("order_date", "lag") < closing, Window.partitionBy("lag")
-    known_refunds, exposed = (F.sum(F.when(is_known, F.col(name))).over(same_lag) for name in ("refunds", "gross"))
-    rate = F.try_divide(known_refunds.cast("double"), exposed.cast("double"))
+    # Every day has the same lags, whatever refunds it had, so that all days count towards the exposure alike.
+    grid = days.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(7 * weeks))))
+    refunded = F.sum(F.try_element_at("known_by_lag", "lag")).over(same_lag)
+    exposed = F.sum(F.when(is_known, F.col("gross"))).over(same_lag)
+    once = F.col("lag") == 0
     amounts = {
-        "gross_eur": F.when(F.col("lag") == 0, F.col("gross")),
-        "known_refunds_eur": F.when(is_known, F.col("refunds")),
+        "gross_eur": F.when(once, F.col("gross")),
+        "known_refunds_eur": F.when(once, F.col("known")),
         "expected_refunds_eur": F.when(~is_known, (F.col("rate") * F.col("gross")).cast(TOTAL)),
-        "later_refunds_eur": F.when(~is_known, F.col("refunds")),
+        "later_refunds_eur": F.when(once, F.col("later")),
     }
     return (
-        grid.withColumn("rate", rate)
+        grid.withColumn("rate", F.try_divide(refunded.cast("double"), exposed.cast("double")))
         .groupBy(week_start(F.col("order_date")).alias("order_week"))
         .agg(*[round_money(or_zero(F.sum(amount))).alias(name) for name, amount in amounts.items()])
     )
