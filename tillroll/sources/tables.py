@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.schemas import INPUT_TABLES
 
 MAX_BATCH_BYTES = 64 << 30
+# By default Spark passes over a file that is a week older than the newest, as one that was moved in may well be.
+_ANY_AGE = "365000d"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, as_stored: bool = False) -> DataFrame:
@@ -26,5 +28,6 @@ def read_sales_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream of the files added to it, in batches limited by size or number of files."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+    reader = spark.readStream.schema(INPUT_TABLES[name]).options(maxFileAge=_ANY_AGE, **limit)
     # Spark streams from a folder or a glob. The braces make a glob, which also fits a table of one file.
-    return spark.readStream.schema(INPUT_TABLES[name]).options(**limit).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
