@@ -1,5 +1,7 @@
 """Building input tables from Python rows. All ids, cities and amounts are made up."""
 
+import os
+import time
 from pathlib import Path
 
 import duckdb
@@ -62,11 +64,13 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def add_file(folder: Path, name: str, rows: list[dict]) -> None:
-    """Deliver one more file to a table that is a folder of files."""
+def add_file(folder: Path, name: str, rows: list[dict], days_old: int = 0) -> None:
+    """Deliver one more file to a table that is a folder of files, as if it had been written some days ago."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir())):03d}.parquet")
+    path = table / f"part-{len(list(table.iterdir())):03d}.parquet"
+    pq.write_table(arrow_table(name, rows), path)
+    os.utime(path, (0, time.time() - days_old * 86_400))
 
 
 def unpack_files(files: list[dict], folder: Path) -> str:

@@ -52,7 +52,7 @@ def test_quarantine_keeps_the_text_and_is_replaced_by_the_next_run(spark, tmp_pa
         order_files.quarantine_order_files(Store(spark, tmp_path), broken),
         [
             ("orders_a.json", None, "broken_file", '[{"order_id"'),
-            ("orders_b.json", 1, "wrong_type", '{"order_id":1}'),
+            ("orders_b.json", 1, "wrong_type", '{"order_id": 1}'),
             ("orders_b.json", 2, "not_object", "null"),
         ],
     )
@@ -97,7 +97,7 @@ def test_inferred_csv_types(spark, data_dir, files):
 def test_inferred_scan_casts_each_column(spark):
     landing = archive(spark, {"a/x.csv": "n,x.y,b,t,\n1,2, TRUE,1\n", "b/x.csv": "t,b,x.y,n,N\nno,false,2.5, 3\n"})
     typed = scan_csv_inferred(landing, "x.csv")
-    assert typed.dtypes[1:] == [("N", "string"), ("b", "boolean"), ("n", "bigint"), ("t", "string"), ("x.y", "double")]
+    assert typed.dtypes[1:] == [("N", "string"), ("b", "boolean"), ("n_", "bigint"), ("t", "string"), ("x.y", "double")]
     assert_rows(typed, [("a/x.csv", None, True, 1, "1", 2.0), ("b/x.csv", None, False, 3, "no", 2.5)])
 
 
@@ -229,14 +229,12 @@ def test_a_real_folder_reads_like_the_archive(spark, awkward_dir, tmp_path, read
     assert_rows(read(folder), read(open_landing(spark, awkward_dir)).collect())
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_separator_and_encoding_are_settings(spark, tmp_path, multiline):
+@pytest.mark.parametrize("split_size", ["1m", "1k"])
+def test_separator_and_encoding_are_settings(spark, tmp_path, split_size):
     lines = ["city|customer_id", *(f"Évry, {number}|C{number}" for number in range(500))]
     (tmp_path / "clients.csv").write_bytes("\n".join(lines).encode("latin-1"))
-    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
-        customers = scan_customers(
-            LandingFolder(spark, tmp_path), "clients.csv", CsvFormat("|", "latin-1", 2, multiline)
-        )
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": split_size}):
+        customers = scan_customers(LandingFolder(spark, tmp_path), "clients.csv", CsvFormat("|", "latin-1"))
         assert_rows(customers, [("clients.csv", f"C{number}", f"Évry, {number}", None) for number in range(500)])
 
 

@@ -202,7 +202,7 @@ def test_the_example_settings_show_the_defaults():
     [
         {"csv_separator": ";"},
         {"csv_sep": ";;"},
-        {"csv_encoding": "utf-16"},
+        {"csv_encoding": "base64"},
         {"csv_float_format": "%g"},
         {"month": "2025-13"},
         {"output_columns": ["town"]},

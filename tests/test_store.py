@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from tests.support.checks import assert_rows, local_path, session_options
 from tests.support.tables import frame
 from tillroll.errors import LayoutMismatchError
+from tillroll.filesystem import Folder
 from tillroll.schemas import REJECT
 from tillroll.settings import CsvFormat
+from tillroll.sinks.addresses import SUMMARY_FILES, export_current
 from tillroll.sinks.csv_exports import (
     CONSOLIDATED_FILE,
     DAILY_FILES,
     REJECTS,
-    copy_summaries,
     write_daily_csv,
     write_rejects,
     write_summary_csv,
@@ -116,16 +117,30 @@ def test_a_second_export_leaves_no_stale_date(spark, store):
     assert [row.city for row in read_summary_csv(spark, store.paths(DAILY_FILES)).collect()] == ["B"]
 
 
-def test_copies_in_a_fixed_folder_are_overwritten_and_outdated_ones_reported(spark, store, tmp_path):
+def test_a_fixed_folder_retires_its_own_files_only_and_recovers_from_a_stop(spark, store, tmp_path, monkeypatch):
+    fixed, rename = tmp_path / "fixed", Folder.rename
+
     def publish(*groups):
         write_daily_csv(store, summary(spark, *groups))
         write_summary_csv(store, summary(spark, *groups))
-        return copy_summaries(store, str(tmp_path / "fixed"))
-
-    assert publish((1, "A"), (2, "A")) == []
-    assert publish((2, "B")) == ["daily_summary_20250301.csv"]
-    for name, content in (files(store, DAILY_FILES) | files(store, CONSOLIDATED_FILE)).items():
-        assert (tmp_path / "fixed" / name).read_bytes() == content
+        export_current(store, SUMMARY_FILES, str(fixed))
+
+    def stop_halfway(folder, name, new_name):
+        if new_name == "daily_summary_all.csv" and folder.location.endswith("fixed"):
+            raise InterruptedError
+        rename(folder, name, new_name)
+
+    publish((1, "A"), (2, "A"))
+    (fixed / "daily_summary_20250309.csv").write_text("foreign")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "rename", stop_halfway)
+        publish((3, "B"))
+    publish((2, "B"))
+    current = files(store, DAILY_FILES) | files(store, CONSOLIDATED_FILE) | {"daily_summary_20250309.csv": b"foreign"}
+    assert {path.name: path.read_bytes() for path in fixed.glob("*.csv")} == current
+    assert len(list(fixed.glob("_retired/*/daily_summary_20250301.csv"))) == 1
+    with pytest.raises(LayoutMismatchError, match="20250309"):
+        publish((9, "B"))
 
 
 def test_export_format_and_columns_are_settings(spark, store):

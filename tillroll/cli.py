@@ -20,6 +20,7 @@ from tillroll.sources.landing import open_landing
 _PARSERS = {
     str: str,
     int: int,
+    tuple: lambda text: tuple(text.split(",")),
     date: date.fromisoformat,
     bool: lambda text: {"true": True, "false": False}[text.lower()],
 }
@@ -91,7 +92,8 @@ def _list_jobs(_: argparse.Namespace) -> None:
     """List the jobs that run on a folder of input tables, with the defaults of their parameters."""
     for name, job in JOBS.items():
         purpose = inspect.getdoc(job).splitlines()[0].replace("``", "")
-        print(f"{name:32} {purpose}", *(f"[{key}={value}]" for key, value in _simple_parameters(job).items()))
+        defaults = {key: ",".join(v) if isinstance(v, tuple) else v for key, v in _simple_parameters(job).items()}
+        print(f"{name:35} {purpose}", *(f"[{key}={value}]" for key, value in defaults.items()))
 
 
 def _run_job(options: argparse.Namespace) -> None:

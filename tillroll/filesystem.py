@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
+from posixpath import basename, dirname
 
 from pyspark.sql import SparkSession
 
@@ -25,9 +26,25 @@ class Folder:
         """The full path of an entry, for Spark's readers and writers."""
         return f"{self.location}/{name}"
 
-    def exists(self) -> bool:
-        """Whether the folder itself is there."""
-        return self._fs.exists(self._resolve(""))
+    def exists(self, name: str = "") -> bool:
+        """Whether an entry, or else the folder itself, is there."""
+        return self._fs.exists(self._resolve(name))
+
+    def count_files(self) -> int:
+        """The number of files at any depth."""
+        return self._fs.getContentSummary(self._resolve("")).getFileCount()
+
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files below a subfolder."""
+        return self._fs.getContentSummary(self._resolve(name)).getLength()
+
+    def hidden_folders(self) -> list[str]:
+        """The subfolders, at any depth, that Spark's listing skips for the ``_`` or ``.`` that starts their name."""
+        found, level = [], ""
+        while len(self._fs.globStatus(self._resolve(f"{level}*"))):
+            found += [name for name in self.find(f"{level}[_.]*") if self._fs.isDirectory(self._resolve(name))]
+            level += "*/"
+        return [name for name in found if basename(name)[0] == "." or "=" not in basename(name)]
 
     def find(self, pattern: str) -> list[str]:
         """The sorted names that match a glob."""
@@ -39,6 +56,17 @@ class Folder:
         with closing(self._fs.open(self._resolve(name))) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8")
 
+    def read_start(self, name: str, count: int) -> bytes:
+        """The first bytes of a file."""
+        with closing(self._fs.open(self._resolve(name))) as stream:
+            return bytes(stream.readNBytes(count))
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Add a small file that appears whole or not at all, under a name that is not yet taken."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        self.write(draft, text.encode())
+        self.rename(draft, name)
+
     def write(self, name: str, head: bytes, followed_by: Iterable[str] = (), overwrite: bool = False) -> None:
         """Write a file from ``head`` and then the bytes of the files at some full paths, which are streamed."""
         copy = getattr(self._spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
@@ -53,6 +81,8 @@ class Folder:
         target = self._resolve(new_name)
         if self._fs.exists(target):
             raise FileExistsError(self.path(new_name))
+        if dirname(new_name):
+            self._fs.mkdirs(target.getParent())
         if not self._fs.rename(self._resolve(name), target):
             raise OSError(f"could not rename {self.path(name)} to {new_name}")
 

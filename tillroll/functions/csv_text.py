@@ -1,4 +1,4 @@
-"""Splitting CSV text that is held in a column, where Spark's file reader cannot reach it.
+"""Splitting delivered CSV text. Unlike Spark's file reader, this takes mixed line ends and a header per file.
 
 Every repetition in the patterns is possessive, so they run in linear time and constant stack.
 """
@@ -32,6 +32,11 @@ def split_records(text: Column, separator: str) -> Column:
     return F.array_remove(F.regexp_extract_all(drop_byte_order_mark(text), F.lit(record), 1), "")
 
 
+def leaves_quote_open(line: Column, separator: str) -> Column:
+    """Whether a line that starts a record ends inside a quoted cell."""
+    return line.rlike(rf'\A(?:{_cell(separator)}{_literal(separator)})*+"{_INSIDE_QUOTES}\z')
+
+
 def split_cells(record: Column, separator: str) -> Column:
     """The unquoted cells of a record. Empty cells are null, and nothing is trimmed."""
     pattern = f"{_literal(separator)}({_cell(separator)})"

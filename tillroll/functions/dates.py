@@ -34,6 +34,11 @@ def lenient_date(text: Column) -> Column:
     return F.regexp_extract(text, _LENIENT, 1).try_cast("date")
 
 
+def order_file_date(name: Column) -> Column:
+    """The date of a name that is exactly ``orders_YYYY-MM-DD.json``, else null."""
+    return parse_date(F.regexp_extract(name, r"\Aorders_(\d{4}-\d\d-\d\d)\.json\z", 1))
+
+
 def day_key(day: Column) -> Column:
     """A date as ``YYYYMMDD``."""
     return F.replace(day.cast("string"), F.lit("-"), F.lit(""))

@@ -11,7 +11,17 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructType
 
-_STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from tillroll.functions.json_limits import DEEPEST, within_limits
+
+_PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNestingDepth": str(DEEPEST + 1),
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
+}
+_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
+_QUOTED_LEVELS = 50
 
 # The VARIANT types that may stand for each declared scalar type.
 _ACCEPTED_TYPES = {
@@ -27,27 +37,45 @@ def allow_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_whole(text: Column, data_type: str) -> Column:
-    """The value of a text that is exactly one valid JSON value, else null.
+def parse_whole(column: str, data_type: str) -> Column:
+    """The value of a text that is exactly one valid JSON value, else null. See ``json_limits`` for extreme ones.
 
     ``data_type`` is ``"variant"``, or ``"array<variant>"`` to accept arrays only. The text is parsed
     as the first member of a list whose second member is its checksum. The parser reaches that member
     only if the text ends where its first value ends.
     """
+    text = F.col(column)
     seal = F.concat(F.lit("["), F.crc32(text.cast("binary")).cast("string"), F.lit("]"))
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-    parsed = F.from_json(sealed, f"array<{data_type}>", _STRICT_SYNTAX)
 
     def unseal(pair: Column) -> Column:
         return F.when((F.array_size(pair) == 2) & (F.to_json(F.get(pair, 1)) == seal), F.get(pair, 0))
 
-    # Mapping over a list of one names the parsed value, so that the text is parsed once.
-    return F.when(F.is_valid_utf8(text), F.get(F.transform(F.array(parsed), unseal), 0))
+    def attempt(value: Column, as_written: Column) -> Column:
+        source = F.when(as_written, text).otherwise(within_limits(f"`{column}`"))
+        sealed = F.concat(F.lit("["), source, F.lit(","), seal, F.lit("]"))
+        # Mapping over a list of one names the parsed value, so that the text is parsed once.
+        parsed = F.transform(F.array(F.from_json(sealed, f"array<{data_type}>", _PARSER_OPTIONS)), unseal)
+        return F.coalesce(value, F.get(parsed, 0))
+
+    return F.when(F.is_valid_utf8(text), F.aggregate(F.lit([True, False]), F.lit(None).cast(data_type), attempt))
+
+
+def element_texts(text: Column) -> Column:
+    """The elements of a valid JSON array exactly as they were written, up to the first of over 50 levels."""
+    container = "(?!)"
+    for _ in range(_QUOTED_LEVELS):
+        container = rf'[\[{{](?:[^"\[\]{{}}]++|{_QUOTED}|{container})*+[\]}}]'
+    return F.regexp_extract_all(text, F.lit(rf'\G\s*+[\[,]\s*+({_QUOTED}|{container}|[^\s,\[\]{{]++)'), 1)
 
 
 def type_name(value: Column) -> Column:
     """A variant's outermost type: OBJECT, ARRAY, STRING, BIGINT, DECIMAL, DOUBLE, BOOLEAN or VOID."""
-    return F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
+    # The schema of a container would take a walk through all that it holds.
+    return (
+        F.when(is_object(value), "OBJECT")
+        .when(value.try_cast("array<boolean>").isNotNull(), "ARRAY")
+        .otherwise(F.substring_index(F.schema_of_variant(value), "(", 1))
+    )
 
 
 def is_object(value: Column) -> Column:

@@ -62,12 +62,12 @@ def round_money(amount: Column | str, scale: int = 2) -> Column:
     return F.bround(amount, scale).cast(f"decimal(38,{scale})")
 
 
-def net_revenue(gross: Column, refunds: Column) -> Column:
+def net_revenue(gross: Column | str, refunds: Column | str) -> Column:
     """Gross plus refunds, which are negative. Both are rounded first, so a printed row adds up."""
     return round_money(gross) + round_money(refunds)
 
 
-def revenue_columns(gross: Column, refunds: Column) -> list[Column]:
+def revenue_columns(gross: Column | str, refunds: Column | str) -> list[Column]:
     """The three money columns of a report, from exact sums."""
     return [
         round_money(gross).alias("gross_revenue_eur"),

@@ -25,9 +25,9 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def fits_one_split(df: DataFrame) -> bool:
-    """Whether the table is no larger than what the session lets one task read."""
-    return estimated_bytes(df) <= df.sparkSession._jconf.filesMaxPartitionBytes()
+def split_bytes(spark: SparkSession) -> int:
+    """How much of a file the session lets one task read."""
+    return spark._jconf.filesMaxPartitionBytes()
 
 
 def hot_keys(df: DataFrame, key: str) -> list:

@@ -1,7 +1,7 @@
 """Appending tables, with the checks that Spark's own unions leave out."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,17 @@ from pyspark.sql.types import StringType
 from tillroll.errors import LayoutMismatchError
 
 
+def distinct_names(names: Iterable[str], taken: Iterable[str]) -> list[str]:
+    """Column names that differ in more than case, from each other and from ``taken``, by added underscores."""
+    used, distinct = {name.lower() for name in taken}, []
+    for name in names:
+        while name.lower() in used:
+            name += "_"
+        used.add(name.lower())
+        distinct.append(name)
+    return distinct
+
+
 def union_by_name(tables: Sequence[DataFrame]) -> DataFrame:
     """Append by column name, keeping repeats.
 

@@ -1,9 +1,9 @@
 """How order records come in: under which status spellings, and how late."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import parse_date
+from tillroll.functions.dates import order_file_date, parse_date
 from tillroll.functions.items import total_value, valid_items
 from tillroll.functions.money import money_as_double, or_zero, round_money
 from tillroll.plans.steps.orders import is_paid, of_earliest_copy, with_order_time
@@ -32,15 +32,11 @@ def status_spellings(records: DataFrame) -> DataFrame:
     )
 
 
-def file_date(source_file: Column) -> Column:
-    """The date in a name of the exact form ``orders_YYYY-MM-DD.json``, else null."""
-    return parse_date(F.regexp_extract(source_file, r"\Aorders_(\d{4}-\d\d-\d\d)\.json\z", 1))
-
-
 def arrival_lags(records: DataFrame) -> DataFrame:
     """Per order date: how many days after it its records were filed, in bands, at most, and for 99% of them."""
     per_file = records.groupBy(parse_date(F.col("created_at")).alias("order_date"), "source_file").count()
-    lags = per_file.withColumn("lag", F.datediff(file_date(F.col("source_file")), "order_date")).dropna(subset="lag")
+    file_date = order_file_date(F.col("source_file"))
+    lags = per_file.withColumn("lag", F.datediff(file_date, "order_date")).dropna(subset="lag")
     lag, count, of_date = F.col("lag"), F.col("count"), Window.partitionBy("order_date")
     covers_99 = F.sum(count).over(of_date.orderBy(lag)) * 100 >= F.sum(count).over(of_date) * 99
     bands = {

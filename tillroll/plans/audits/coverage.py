@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import parse_date
+from tillroll.functions.dates import order_file_date, parse_date
 from tillroll.functions.money import money_as_double, or_zero, round_money
-from tillroll.plans.audits.arrivals import file_date
 from tillroll.plans.steps.customers import customer_standing
 from tillroll.plans.steps.orders import kept_orders
 from tillroll.plans.steps.sales import has_summary_keys
@@ -20,7 +19,8 @@ def file_calendar(records: DataFrame) -> DataFrame:
     daily file. A day without a file is ``covered_elsewhere`` if some turned up in others, else ``missing``.
     """
     per_file = records.groupBy("source_file", parse_date(F.col("created_at")).alias("order_date")).count()
-    counts = materialize(per_file.withColumn("file_date", file_date(F.col("source_file"))).dropna(subset="file_date"))
+    file_date = order_file_date(F.col("source_file"))
+    counts = materialize(per_file.withColumn("file_date", file_date).dropna(subset="file_date"))
     days = counts.agg(F.sequence(F.min("file_date"), F.max("file_date")).alias("days"))
     filed = counts.groupBy(F.col("file_date").alias("date")).agg(F.sum("count").alias("file_records"))
     dated = counts.groupBy(F.col("order_date").alias("date")).agg(F.sum("count").alias("dated_records"))

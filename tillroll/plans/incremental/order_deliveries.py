@@ -6,37 +6,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import money_as_double
+from tillroll.plans.incremental.loaded_files import claim_new_files
 from tillroll.plans.sales.order_table import ORDER_TABLE, order_table
 from tillroll.plans.steps.orders import keep_first_order, totalled_copies, with_order_date
 from tillroll.schemas import RECORD_KEY
-from tillroll.sinks.partitions import TouchedPartitions, by_order_id
+from tillroll.session import side_by_side
+from tillroll.sinks.keyed import KeyedTable
 from tillroll.sinks.store import Store
 from tillroll.sources.tables import read_tables
+from tillroll.workspace import materialize
 
 # Every order's earliest copy so far. It includes copies that gave no row, since they still block later ones.
 FIRST_COPIES = "first_copies"
 
+_COPY = (
+    "order_id", "customer_id", "channel", "created_at", "order_time", *RECORD_KEY, "item_pos", "items_sold", "gross"
+)
+
 
 def apply_order_delivery(store: Store, delivery: int, records: DataFrame, customers: DataFrame) -> None:
     """Insert, replace or delete the orders for which a delivery brings the earliest copy yet.
 
-    Only the partitions that hold the delivery's order ids are read and rewritten. A delivery that was
-    applied before is skipped without being read.
+    Only those orders are written. Files that were loaded before, in whichever delivery, are skipped.
     """
-    mark = f"order delivery {delivery}"
-    if mark in store.marks:
-        return
-    copies = totalled_copies(records).select(
-        "order_id", "customer_id", "channel", "created_at", "order_time", *RECORD_KEY, "item_pos", "items_sold", "gross"
-    )
-    touched = TouchedPartitions(store, records, by_order_id())
+    first_copies, orders = (KeyedTable(store, name, ["order_id"]) for name in (FIRST_COPIES, ORDER_TABLE))
     with store.release():
-        contenders = touched.with_stored(FIRST_COPIES, copies.withColumn("delivery", F.lit(delivery)))
-        won = touched.replace(FIRST_COPIES, keep_first_order(contenders)).where(F.col("delivery") == delivery)
+        arrived = claim_new_files(store, ORDER_TABLE, records)
+        if orders.exists and arrived.isEmpty():
+            return
+        won = news = materialize(keep_first_order(totalled_copies(arrived).select(*_COPY)))
+        if first_copies.exists:
+            stored = first_copies.find(news).withColumn("is_new", F.lit(False))
+            contenders = stored.unionByName(news.withColumn("is_new", F.lit(True)))
+            won = materialize(keep_first_order(contenders).where("is_new").drop("is_new"))
         rows = order_table(with_order_date(won), customers).withColumn("delivery", F.lit(delivery))
-        others = touched.read(ORDER_TABLE, like=rows).join(won.select("order_id"), "order_id", "left_anti")
-        touched.replace(ORDER_TABLE, others.unionByName(rows))
-        store.marks[mark] = True
+        side_by_side(store.spark, lambda: first_copies.upsert(won), lambda: orders.upsert(rows, removed=won))
 
 
 def split_deliveries(records: DataFrame, boundaries: Sequence[str]) -> list[DataFrame]:

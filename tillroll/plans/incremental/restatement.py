@@ -1,40 +1,38 @@
-"""Restating a published summary when late refunds or a new customer export change past days."""
+"""Restating a published summary when late orders, late refunds or a new customer export change past days."""
 
-from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.functions.dates import parse_date
-from tillroll.functions.money import money_as_double, net_revenue, round_money
+from tillroll.functions.money import money_as_double
 from tillroll.operators.balance import shuffle_partitions
+from tillroll.plans.incremental.ledger import SalesLedger, sales_events
+from tillroll.plans.incremental.loaded_files import claim_new_files
 from tillroll.plans.sales.summary import SUMMARY_TABLE
-from tillroll.plans.steps.customers import customer_cities
-from tillroll.plans.steps.orders import kept_orders
-from tillroll.plans.steps.refunds import refund_totals
-from tillroll.plans.steps.sales import AMOUNTS, CUSTOMER_DAY, daily_totals, has_summary_keys, place_in_cities, sums
-from tillroll.schemas import SUMMARY_COUNTS, SUMMARY_KEYS, SUMMARY_MONEY
+from tillroll.schemas import ORDER_RECORD, REFUND, SUMMARY_KEYS
 from tillroll.session import side_by_side
 from tillroll.settings import SUMMARY_CSV, CsvFormat
 from tillroll.sinks.csv_exports import write_daily_csv
-from tillroll.sinks.partitions import by_day, by_order_id, partition_labels
+from tillroll.sinks.partitions import by_day, partition_labels
 from tillroll.sinks.store import Store
 from tillroll.sources.tables import read_sales_inputs, read_table
 from tillroll.workspace import materialize
 
-SOLD_ORDERS = "sold_orders"
 BOOKED_REFUNDS = "booked_refunds"
-CUSTOMER_CITIES = "customer_cities"
 CHANGES = "summary_changes"
 
+_KIND_OF_CHANGE = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END AS change"
+
 
 class RestatableSummary:
-    """The daily summary, stored by date, with the little that it takes to restate it without the raw orders.
+    """The daily summary, stored by date, with the ledger that it takes to restate it without the raw orders.
 
-    That is a narrow row per order, the exact refunds per customer and order date of each delivery, and the
-    customers' cities. Deliveries of refunds and customers may follow one another in any order. Each returns
-    the summary rows that it changed: their keys, and their measures as the structs ``old`` and ``new``.
+    Deliveries of orders, refunds and customers may follow one another in any order. Each rewrites only the dates
+    that it changes, and returns the changed rows: their keys, and their measures as the structs ``old`` and ``new``.
+    A delivery that brings nothing new repeats the last such report.
 
     Args:
         csv: The format of the daily CSV files, which are kept in step with the table; ``None`` for no files.
@@ -42,82 +40,80 @@ class RestatableSummary:
 
     def __init__(self, store: Store, csv: CsvFormat | None = SUMMARY_CSV):
         self._store = store
+        self._ledger = SalesLedger(store)
         self._csv = csv
 
     @property
     def is_published(self) -> bool:
         """Whether there is a summary to restate."""
-        return SOLD_ORDERS in self._store
+        return self._ledger.exists
 
     def publish(self, records: DataFrame, customers: DataFrame, refunds: DataFrame) -> None:
         """Build the summary for the first time."""
+        store = self._store
         if self.is_published:
-            raise ValueError(f"{self._store.location} already holds a summary")
-        orders = kept_orders(records).where(has_summary_keys()).withColumnRenamed("order_date", "date")
-        sold = orders.select("order_id", *CUSTOMER_DAY, "items_sold", "gross")
-        with self._store.release():
+            raise ValueError(f"{store.location} already holds a summary")
+        with store.release():
             side_by_side(
-                self._store.spark,
-                lambda: self._store.replace_partitions(SOLD_ORDERS, sold, by_order_id()),
-                lambda: self._store.replace(CUSTOMER_CITIES, customer_cities(customers)),
+                store.spark,
+                lambda: self._write_dates(self._ledger.open(sales_events(records, refunds), customers), only=None),
+                lambda: claim_new_files(store, SUMMARY_TABLE, records),
+                lambda: store.append(BOOKED_REFUNDS, refunds.select(*REFUND.names)),
             )
-            self._book_refunds("first publication", refunds)
-            self._write_dates(materialize(self._recomputed()), only=None)
+
+    def apply_orders(self, records: DataFrame) -> DataFrame:
+        """Count the records of all files that were not applied before. Deliveries may overlap."""
+        with self._store.release():
+            arrived = claim_new_files(self._store, SUMMARY_TABLE, records)
+            label = self._numbered("orders", is_new=not arrived.isEmpty())
+            if label not in self._store.marks:
+                self._restate(label, self._ledger.book(sales_events(arrived, self._no_rows(REFUND))))
+        return self._store.read(CHANGES, [label])
 
     def apply_refunds(self, delivery: str, refunds: DataFrame) -> DataFrame:
-        """Count further refunds on their orders' dates. The summary rows and files of other dates stay as they are."""
+        """Count a delivery of further refunds on their orders' dates, once under its name."""
         label = f"refunds {delivery}"
         if label not in self._store.marks:
             with self._store.release():
-                dates = _dates_of(self._book_refunds(label, refunds))
-                published = self._store.read(SUMMARY_TABLE, dates)
-                self._restate(label, published, self._with_booked_refunds(published, dates))
+                self._store.append(BOOKED_REFUNDS, refunds.select(*REFUND.names))
+                self._restate(label, self._ledger.book(sales_events(self._no_rows(ORDER_RECORD), refunds)))
         return self._store.read(CHANGES, [label])
 
+    def catch_up_refunds(self, refunds: DataFrame) -> DataFrame:
+        """Given all refunds so far, count the rows beyond those that are booked. Equal rows are told by number."""
+        rest = materialize(refunds.select(*REFUND.names).exceptAll(self._store.read(BOOKED_REFUNDS)))
+        with self._store.release():
+            return self.apply_refunds(self._numbered("caught up", is_new=not rest.isEmpty()), rest)
+
     def apply_customers(self, delivery: str, customers: DataFrame) -> DataFrame:
         """Replace the customer list for all dates, past ones included."""
         label = f"customers {delivery}"
         if label not in self._store.marks:
             with self._store.release():
-                self._store.replace(CUSTOMER_CITIES, customer_cities(customers))
-                self._restate(label, self._store.read(SUMMARY_TABLE), self._recomputed())
+                self._restate(label, self._ledger.replace_customers(customers))
         return self._store.read(CHANGES, [label])
 
-    def _book_refunds(self, label: str, refunds: DataFrame) -> DataFrame:
-        orders = self._store.read(SOLD_ORDERS, partition_labels(refunds, by_order_id()))
-        matched = orders.join(refund_totals(refunds), "order_id")
-        self._store.append(BOOKED_REFUNDS, matched.groupBy(*CUSTOMER_DAY).agg(*sums("refunds")), label)
-        return self._store.read(BOOKED_REFUNDS, [label])
-
-    def _recomputed(self) -> DataFrame:
-        orders = self._store.read(SOLD_ORDERS).withColumns({"orders_count": F.lit(1), "refunds": F.lit(0)})
-        entries = orders.unionByName(self._store.read(BOOKED_REFUNDS), allowMissingColumns=True)
-        days = entries.groupBy(*CUSTOMER_DAY).agg(*sums("orders_count", *AMOUNTS))
-        return daily_totals(place_in_cities(days, self._store.read(CUSTOMER_CITIES)))
-
-    def _with_booked_refunds(self, summary: DataFrame, dates: Collection[str]) -> DataFrame:
-        """Round anew from the exact sums of all deliveries, so that no rounding error builds up."""
-        booked = self._store.read(BOOKED_REFUNDS).where(_is_on(dates))
-        placed = place_in_cities(booked, self._store.read(CUSTOMER_CITIES), amounts=["refunds"])
-        exact = placed.groupBy(*SUMMARY_KEYS).agg(*sums("refunds"))
-        refunds = F.coalesce(round_money("refunds"), "refunds_eur")
-        return summary.join(exact, list(SUMMARY_KEYS), "left").withColumns(
-            {"refunds_eur": refunds, "net_revenue_eur": net_revenue(F.col("gross_revenue_eur"), refunds)}
-        )
-
-    def _restate(self, label: str, old: DataFrame, new: DataFrame) -> None:
-        """Record the rows that differ, then apply those inserts, updates and deletes to their dates."""
-        keys, measures = list(SUMMARY_KEYS), F.struct(*SUMMARY_COUNTS, *SUMMARY_MONEY)
-        old, new = old.select(*keys, measures.alias("old")), new.select(*keys, measures.alias("new"))
-        both = materialize(old.join(new, keys, "full"))
-        changes = both.where("old IS DISTINCT FROM new")
+    def _numbered(self, kind: str, is_new: bool) -> str:
+        self._store.marks[kind] = self._store.marks.get(kind, 0) + is_new
+        return f"{kind} {self._store.marks[kind]}"
+
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        return self._store.spark.createDataFrame([], schema).limit(0)
+
+    def _restate(self, label: str, changes: DataFrame) -> None:
         self._store.append(CHANGES, changes, label)
-        if dates := _dates_of(changes):
-            self._write_dates(both.where(_is_on(dates)).dropna(subset="new").select(*keys, "new.*"), only=dates)
         self._store.marks[label] = True
-
-    def _write_dates(self, summary: DataFrame, only: Collection[str] | None) -> None:
-        store = self._store
+        changes = self._store.read(CHANGES, [label])
+        if dates := partition_labels(changes, by_day("date")):
+            self._write_dates(changes, only=dates)
+
+    def _write_dates(self, changes: DataFrame, only: set[str] | None) -> None:
+        """Apply inserts, updates and deletes to the stored rows and files of some dates, or start both anew."""
+        store, keys = self._store, list(SUMMARY_KEYS)
+        summary = changes.where("new IS NOT NULL").select(*keys, "new.*")
+        if only:
+            summary = summary.unionByName(store.read(SUMMARY_TABLE, only).join(changes, keys, "left_anti"))
+        summary = materialize(summary)
         by_date = summary.repartition(shuffle_partitions(store.spark), "date")
         writes = [lambda: store.replace_partitions(SUMMARY_TABLE, by_date, by_day("date"), only)]
         if self._csv:
@@ -125,12 +121,25 @@ class RestatableSummary:
         side_by_side(store.spark, *writes)
 
 
-def _dates_of(rows: DataFrame) -> set[str]:
-    return partition_labels(rows, by_day("date"))
-
-
-def _is_on(dates: Collection[str]) -> Column:
-    return F.col("date").cast("string").isin(*dates)
+def summary_restatement_by_late_orders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_late_file: str = "orders_2025-06"
+) -> DataFrame:
+    """Publish the summary from the earlier order files, apply all others not yet applied, and report the changes."""
+    records, customers, refunds = read_sales_inputs(spark, data_dir)
+    summary = RestatableSummary(Store.for_job(spark, output_dir, "summary_restatement_by_late_orders"))
+    if not summary.is_published:
+        summary.publish(records.where(F.col("source_file") < first_late_file), customers, refunds)
+    report = summary.apply_orders(records).selectExpr(
+        *SUMMARY_KEYS,
+        _KIND_OF_CHANGE,
+        "old.orders_count AS old_orders",
+        "new.orders_count AS new_orders",
+        "old.unique_customers AS old_customers",
+        "new.unique_customers AS new_customers",
+        "old.net_revenue_eur AS old_net_eur",
+        "new.net_revenue_eur AS new_net_eur",
+    )
+    return money_as_double(report)
 
 
 def late_refund_restatement(
@@ -142,7 +151,7 @@ def late_refund_restatement(
     summary = RestatableSummary(Store.for_job(spark, output_dir, "late_refund_restatement"))
     if not summary.is_published:
         summary.publish(records, customers, refunds.where(is_early))
-    changes = summary.apply_refunds(f"from {published_on}", refunds.where(~is_early))
+    changes = summary.catch_up_refunds(refunds)
     report = changes.selectExpr(
         *SUMMARY_KEYS,
         "old.refunds_eur AS old_refunds_eur",
@@ -166,7 +175,7 @@ def customer_refresh_restatement(
     changes = summary.apply_customers(delivery, read_table(spark, data_dir, "customer_refresh"))
     report = changes.selectExpr(
         *SUMMARY_KEYS,
-        "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END AS change",
+        _KIND_OF_CHANGE,
         "old.orders_count AS old_orders",
         "new.orders_count AS new_orders",
         "old.net_revenue_eur AS old_net_eur",

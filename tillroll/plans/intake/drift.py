@@ -1,109 +1,126 @@
 """What the order files really hold, as opposed to what their declared schema says."""
 
-import json
-from collections import Counter
-from typing import Any
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.json_values import type_name
+from tillroll.functions.json_limits import DEEPEST, TOO_DEEP
+from tillroll.functions.json_values import is_object, type_name
 from tillroll.functions.text import file_name
-from tillroll.operators.custom import apply_scalar
+from tillroll.operators.unions import distinct_names
 from tillroll.schemas import RECORD_KEY
 from tillroll.settings import ORDERS_PATTERN
-from tillroll.sources.landing import Landing, inferred_fields, open_landing
+from tillroll.sources.landing import Landing, open_landing
 from tillroll.sources.order_json import array_elements
 
 _FIELDS = "map<string, variant>"
-_KINDS = {str: "string", float: "number", bool: "boolean", dict: "object", list: "array", type(None): "null"}
+_NUMBERS = ("BIGINT", "DECIMAL", "DOUBLE")
 
 
 def field_census(landing: Landing) -> DataFrame:
     """Per field path and kind of value, at any depth: how often, in how many files, and from when to when.
 
-    A path joins keys with ``.`` and marks list members with ``[]``, as in ``items[].qty``. The depth is
-    open, so each file is tallied by a Python helper; only the tallies are shuffled.
+    A path joins keys with ``.`` and marks list members with ``[]``, as in ``items[].qty``. The files are parsed as
+    the order readers parse them. A container that lies deeper than they can follow shows as the kind ``too_deep``.
     """
-    tally = "array<struct<field_path: string, kind: string, occurrences: bigint>>"
-    tallied = apply_scalar(landing.texts(ORDERS_PATTERN), "content", _tally_fields, tally, into="tally")
+    element = F.col("element")
+    values = array_elements(landing.texts(ORDERS_PATTERN)).select(
+        "source_file", F.inline_outer(F.when(is_object(element), _values_within(element)))
+    )
+    name = file_name(F.col("source_file"))
     return (
-        tallied.select(file_name(F.col("path")).alias("name"), F.inline_outer("tally"))
-        .dropna(subset="kind")
+        values.dropna(subset="kind")
+        .groupBy("field_path", "kind", "source_file")
+        .count()
         .groupBy("field_path", "kind")
         .agg(
-            F.sum("occurrences").alias("occurrences"),
+            F.sum("count").alias("occurrences"),
             F.count("*").alias("files"),
-            F.min("name").alias("first_name"),
-            F.max("name").alias("last_name"),
+            F.min(name).alias("first_name"),
+            F.max(name).alias("last_name"),
         )
     )
 
 
-def _tally_fields(content: str) -> list[tuple[str, str, int]]:
-    try:
-        document = json.loads(content, parse_int=float, parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
-        return []
-    records = [record for record in document if isinstance(record, dict)] if isinstance(document, list) else []
-    pending = [field for record in records for field in record.items()]
-    counts = Counter()
-    while pending:
-        path, value = pending.pop()
-        counts[path, _KINDS[type(value)]] += 1
-        if isinstance(value, dict):
-            pending += [(f"{path}.{key}", member) for key, member in value.items()]
-        elif isinstance(value, list):
-            pending += [(f"{path}[]", member) for member in value]
-    # An escape in a key may stand for half a character, which UTF-8 cannot carry.
-    return [(path.encode(errors="replace").decode(), kind, count) for (path, kind), count in counts.items()]
+def _values_within(record: Column) -> Column:
+    """The ``field_path`` and ``kind`` of every value inside an object, found level by level in one expression."""
+
+    def node(path: Column, value: Column) -> Column:
+        return F.struct(path.alias("path"), value.alias("value"))
+
+    def members(parent: Column) -> Column:
+        fields, listed = (parent["value"].try_cast(container) for container in (_FIELDS, "array<variant>"))
+        return F.coalesce(
+            F.transform(F.map_entries(fields), lambda f: node(F.concat_ws(".", parent["path"], f["key"]), f["value"])),
+            F.transform(listed, lambda member: node(F.concat(parent["path"], F.lit("[]")), member)),
+            F.array(),
+        )
+
+    def describe(found: Column) -> Column:
+        return F.struct(found["path"].alias("field_path"), _kind(found["value"]).alias("kind"))
+
+    def descend(state: Column, _: Column) -> Column:
+        seen = F.concat(state["seen"], F.transform(state["level"], describe))
+        return F.struct(seen.alias("seen"), F.flatten(F.transform(state["level"], members)).alias("level"))
+
+    nothing = F.array().cast("array<struct<field_path: string, kind: string>>")
+    start = F.struct(nothing.alias("seen"), members(node(F.lit(None).cast("string"), record)).alias("level"))
+    # A value has no more levels than opening brackets.
+    levels = F.least(F.regexp_count(F.to_json(record), F.lit(r"[\[{]")), F.lit(DEEPEST))
+    return F.aggregate(F.sequence(F.lit(1), levels), start, descend)["seen"]
 
 
-def _refuse_constant(name: str) -> Any:
-    raise ValueError(f"{name} is not JSON")
+def _kind(value: Column) -> Column:
+    kinds = {"VOID": "null", **dict.fromkeys(_NUMBERS, "number")}
+    kinds |= {name: name.lower() for name in ("STRING", "BOOLEAN", "OBJECT", "ARRAY")}
+    kind = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))[type_name(value)]
+    is_cut = value.try_cast("string") == TOO_DEEP
+    return F.transform(F.array(kind), lambda name: F.when((name == "string") & is_cut, "too_deep").otherwise(name))[0]
 
 
 def inferred_order_lines(landing: Landing) -> DataFrame:
     """One row per item of every record, with a column for every record field and ``item_`` field found.
 
     Files are appended by field name, so a field that a file lacks is null there. A field is ``bigint``,
-    ``double`` or ``boolean`` if all its values are; otherwise it is text, and nested values stay JSON.
-    A record without items keeps one row, in which ``items`` shows any value that was not a list.
+    ``double`` or ``boolean`` if that holds all its values exactly; otherwise it is text, and nested values stay
+    JSON. A record without items keeps one row, in which ``items`` shows any value that was not a list.
+    A list member that is no object shows there too.
     """
     records = array_elements(landing.texts(ORDERS_PATTERN)).select(*RECORD_KEY, F.col("element").try_cast(_FIELDS))
     members = F.col("element")["items"].try_cast("array<variant>")
     beside_items = F.map_filter("element", lambda key, _: (key != "items") | members.isNull())
+    record, item = F.col("record"), F.col("item")
+    is_bare = item.isNotNull() & ~F.is_variant_null(item) & ~is_object(item)
+    with_bare_member = F.when(is_bare, F.map_concat(record, F.create_map(F.lit("items"), item))).otherwise(record)
     lines = (
         records.dropna(subset="element")
         .select(*RECORD_KEY, beside_items.alias("record"), members.alias("members"))
         .select(*RECORD_KEY, "record", F.posexplode_outer("members").alias("item_pos", "item"))
-        .withColumn("item", F.col("item").try_cast(_FIELDS))
+        .withColumns({"record": with_bare_member, "item": item.try_cast(_FIELDS)})
     )
-    taken = {*RECORD_KEY, "item_pos"}
-    columns = []
-    for is_item, key, types in _fields_found(lines):
-        name = f"item_{key}" if is_item else key
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        columns.append(F.col("item" if is_item else "record")[key].try_cast(_common_type(set(types))).alias(name))
-    return lines.select(*RECORD_KEY, "item_pos", *columns)
+    fields = _fields_found(lines)
+    names = distinct_names((f"item_{key}" if is_item else key for is_item, key, _ in fields), [*RECORD_KEY, "item_pos"])
+    values = [(item if is_item else record)[key].try_cast(data_type) for is_item, key, data_type in fields]
+    return lines.select(*RECORD_KEY, "item_pos", *(value.alias(name) for value, name in zip(values, names)))
 
 
 def _fields_found(lines: DataFrame) -> list:
+    """One row for each column of the result: whether it is an item's field, its key and its type."""
+
     def entries(column: str) -> Column:
         return F.struct(F.lit(column == "item").alias("is_item"), F.col(column).alias("fields"))
 
     values = lines.select(F.inline(F.array(entries("record"), entries("item")))).select("is_item", F.explode("fields"))
-    typed = values.select("is_item", "key", type_name(F.col("value")).alias("type")).distinct()
-    return sorted(inferred_fields(typed.groupBy("is_item", "key").agg(F.collect_list("type"))))
-
-
-def _common_type(types: set[str]) -> str:
-    types -= {"VOID"}
-    if types == {"BIGINT"} or types == {"BOOLEAN"}:
-        return types.pop()
-    return "double" if types and types <= {"BIGINT", "DECIMAL", "DOUBLE"} else "string"
+    value, kind = F.col("value"), F.col("type")
+    as_written, as_double = (number.try_cast("decimal(38,19)") for number in (value, value.try_cast("double")))
+    fits_double = (kind == "DOUBLE") | kind.isin(*_NUMBERS) & F.coalesce(as_written == as_double, F.lit(False))
+    common_type = (
+        F.when(F.bool_and(kind == "BIGINT"), "bigint")
+        .when(F.bool_and(kind == "BOOLEAN"), "boolean")
+        .when(F.bool_and(fits_double), "double")
+        .otherwise("string")
+    )
+    typed = values.withColumn("type", F.when(~F.is_variant_null(value), type_name(value)))
+    return sorted(typed.groupBy("is_item", "key").agg(common_type).collect())
 
 
 def order_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from tillroll.functions.money import line_gross, money_as_double
 from tillroll.operators.lines import filter_status, item_lines, negative_price_lines, valid_price_lines
 from tillroll.schemas import ITEM_COLUMNS, ORDER_FIELDS, RECORD_KEY, REJECT
 from tillroll.settings import DEFAULT_RULES, Rules
+from tillroll.sinks.addresses import export_current
 from tillroll.sinks.csv_exports import REJECTS, write_rejects
 from tillroll.sinks.store import Store
 from tillroll.sources.exports import read_rejects
@@ -23,9 +24,9 @@ def rejected_lines(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     return negative_price_lines(item_lines(suspects)).where(F.lit(rules.exclude_negative_prices)).select(*REJECT.names)
 
 
-def publish_rejects(store: Store, records: DataFrame, rules: Rules = DEFAULT_RULES) -> int:
+def publish_rejects(store: Store, records: DataFrame, rules: Rules = DEFAULT_RULES, encoding: str = "utf-8") -> int:
     """Replace the rejects CSV folder, then log and return the number of rejected lines."""
-    count = write_rejects(store, rejected_lines(records, rules))
+    count = write_rejects(store, rejected_lines(records, rules), encoding=encoding)
     log.info("rejected %d lines with a negative price", count)
     return count
 
@@ -47,6 +48,8 @@ def rejects_items(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Publish the paid lines that were refused for a negative price, so that someone can follow them up."""
     store = Store.for_job(spark, output_dir, "rejects_items")
     publish_rejects(store, read_table(spark, data_dir, "order_records"))
+    if output_dir:
+        export_current(store, [REJECTS])
     return read_rejects(spark, store.paths(REJECTS))
 
 

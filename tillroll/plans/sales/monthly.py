@@ -19,14 +19,15 @@ from tillroll.operators.balance import join_lookup
 from tillroll.operators.dedup import keep_first_row
 from tillroll.plans.sales.lines import publish_rejects
 from tillroll.plans.sales.order_table import ORDER_TABLE, enforce_checks, order_table
-from tillroll.plans.sales.refresh import checked_orders, publish_sales
-from tillroll.plans.sales.stage_counts import stage_counts
+from tillroll.plans.sales.refresh import SALES_OUTPUTS, checked_orders, publish_sales
+from tillroll.plans.sales.stage_counts import order_run_counts, stage_counts
 from tillroll.plans.sales.summary import SUMMARY_TABLE
 from tillroll.plans.steps.orders import candidate_copies, order_totals
 from tillroll.schemas import RECORD_KEY
 from tillroll.session import side_by_side
 from tillroll.settings import Rules, Settings, month_bounds
-from tillroll.sinks.csv_exports import copy_summaries
+from tillroll.sinks.addresses import SUMMARY_FILES, export_current
+from tillroll.sinks.csv_exports import REJECTS
 from tillroll.sinks.databases import publish_to_catalog, publish_to_jdbc
 from tillroll.sinks.store import Store
 from tillroll.sources.csv_files import scan_customers, scan_refunds
@@ -57,29 +58,28 @@ def run_sales(spark: SparkSession, settings: Settings) -> Store:
             lambda: store.replace(QUARANTINE, faults(checked)),
             lambda: store.replace(STAGE_COUNTS, stage_counts(records, orders, customers, rules)),
         )
-    for stage in sorted(store.read(STAGE_COUNTS).collect()):
-        log.info("%s: %d rows in, %d rows out", stage.stage, stage.rows_in, stage.rows_out)
-    _share_tables(store, settings, ORDER_TABLE, SUMMARY_TABLE)
-    if settings.summary_dir and (outdated := copy_summaries(store, settings.summary_dir)):
-        log.warning("%s also holds files that are not from this run: %s", settings.summary_dir, ", ".join(outdated))
+    _announce(store, settings, *SALES_OUTPUTS)
+    if settings.summary_dir:
+        export_current(store, SUMMARY_FILES, settings.summary_dir)
     return store
 
 
 def run_orders(spark: SparkSession, settings: Settings) -> Store:
-    """Publish a month's rejects, quarantine and order table, with inferred flags, lenient dates and null keys."""
+    """Publish a month's rejects, quarantine, order table and row counts, with inferred flags and lenient dates."""
     checked, customers = _load_month(open_landing(spark, settings.input_dir), settings)
     records, rules = good_records(checked), replace(settings.rules, drop_null_keys=False)
     orders, customers = lenient_orders(records, rules), materialize(with_inferred_flags(customers))
     enforce_checks(orders, customers, rules)
     store = Store(spark, settings.output_dir)
     with store.release():
-        side_by_side(
+        table, *_ = side_by_side(
             spark,
             lambda: store.replace(ORDER_TABLE, order_table(orders, customers, rules, keys_like=records)),
-            lambda: publish_rejects(store, records, rules),
+            lambda: publish_rejects(store, records, rules, settings.summary_csv.encoding),
             lambda: store.replace(QUARANTINE, faults(checked)),
         )
-    _share_tables(store, settings, ORDER_TABLE)
+        store.replace(STAGE_COUNTS, order_run_counts(records, orders, table, rules))
+    _announce(store, settings, REJECTS, ORDER_TABLE)
     return store
 
 
@@ -111,21 +111,35 @@ def _load_month(landing: Landing, settings: Settings) -> list[DataFrame]:
     return side_by_side(checked.sparkSession, lambda: materialize(checked), lambda: materialize(customers))
 
 
-def _share_tables(store: Store, settings: Settings, *names: str) -> None:
-    for name in names:
+def _announce(store: Store, settings: Settings, *outputs: str) -> None:
+    """Log the row counts of a finished run, and bring its outputs to where their readers look for them."""
+    for stage in sorted(store.read(STAGE_COUNTS).collect()):
+        log.info("%s: %d rows in, %d rows out", stage.stage, stage.rows_in, stage.rows_out)
+    if settings.fixed_addresses:
+        export_current(store, outputs)
+    for name in sorted({ORDER_TABLE, SUMMARY_TABLE}.intersection(outputs)):
         if settings.catalog_database:
             publish_to_catalog(store, name, settings.catalog_database)
         if settings.jdbc_url:
             publish_to_jdbc(store.read(name), settings.jdbc_url, name)
 
 
+def _default_settings(spark: SparkSession, data_dir: str, output_dir: str | None, job: str) -> Settings:
+    return Settings(data_dir, output_dir or new_output_dir(spark, job), fixed_addresses=bool(output_dir))
+
+
 def monthly_sales_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Close a month: turn its delivered files into every published output, and return the summary."""
-    settings = Settings(data_dir, output_dir or new_output_dir(spark, "monthly_sales_run"))
+    settings = _default_settings(spark, data_dir, output_dir, "monthly_sales_run")
     return money_as_double(run_sales(spark, settings).read(SUMMARY_TABLE))
 
 
 def monthly_orders_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish just the rejects and the order table of a month's files, tolerating gaps and odd dates."""
-    settings = Settings(data_dir, output_dir or new_output_dir(spark, "monthly_orders_run"))
+    settings = _default_settings(spark, data_dir, output_dir, "monthly_orders_run")
     return money_as_double(run_orders(spark, settings).read(ORDER_TABLE))
+
+
+def monthly_orders_run_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Do the shorter monthly run, and return how many rows entered and left each of its four stages."""
+    return run_orders(spark, _default_settings(spark, data_dir, output_dir, "monthly_orders_run")).read(STAGE_COUNTS)

@@ -10,6 +10,7 @@ from tillroll.plans.steps.orders import kept_orders, whole_orders
 from tillroll.plans.steps.refunds import join_refunds
 from tillroll.schemas import ORDER_TABLE_COLUMNS
 from tillroll.settings import DEFAULT_RULES, Rules
+from tillroll.sinks.addresses import export_current
 from tillroll.sinks.store import Store
 from tillroll.sources.tables import read_sales_inputs, read_tables
 
@@ -66,7 +67,10 @@ def orders_clean(
     orders = kept_orders(records, rules)
     enforce_checks(orders, customers, rules)
     store = Store.for_job(spark, output_dir, ORDER_TABLE)
-    return money_as_double(store.replace(ORDER_TABLE, order_table(orders, customers, rules, keys_like=records)))
+    table = store.replace(ORDER_TABLE, order_table(orders, customers, rules, keys_like=records))
+    if output_dir:
+        export_current(store, [ORDER_TABLE])
+    return money_as_double(table)
 
 
 def orders_clean_all_lines(spark: SparkSession, data_dir: str) -> DataFrame:

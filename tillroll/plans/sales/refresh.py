@@ -15,12 +15,15 @@ from tillroll.plans.steps.sales import city_sales, daily_totals
 from tillroll.schemas import SUMMARY_COLUMNS, SUMMARY_KEYS
 from tillroll.session import side_by_side
 from tillroll.settings import DEFAULT_RULES, SUMMARY_CSV, CsvFormat, Rules
+from tillroll.sinks.addresses import export_current
 from tillroll.sinks.csv_exports import CONSOLIDATED_FILE, DAILY_FILES, REJECTS, write_daily_csv, write_summary_csv
 from tillroll.sinks.store import Store
 from tillroll.sources.exports import read_rejects, read_summary_csv
 from tillroll.sources.tables import read_sales_inputs
 from tillroll.workspace import materialize
 
+SALES_OUTPUTS = (REJECTS, ORDER_TABLE, SUMMARY_TABLE, DAILY_FILES, CONSOLIDATED_FILE)
+
 
 def checked_orders(records: DataFrame, customers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The kept orders, computed once for all outputs, after the checks that the rules switch on."""
@@ -60,7 +63,7 @@ def publish_sales(
             store.spark,
             publish_summary,
             lambda: store.replace(ORDER_TABLE, order_table(orders, customers, rules)),
-            lambda: publish_rejects(store, records, rules),
+            lambda: publish_rejects(store, records, rules, csv.encoding),
         )
 
 
@@ -100,4 +103,6 @@ def full_sales_refresh(
     records, customers, refunds = read_sales_inputs(spark, data_dir)
     store = Store.for_job(spark, output_dir, "full_sales_refresh")
     publish_sales(store, records, checked_orders(records, customers, rules), customers, refunds, rules)
+    if output_dir:
+        export_current(store, SALES_OUTPUTS)
     return control_totals(store)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.items import count_items, rejected_items, valid_items
 from tillroll.functions.money import or_zero
+from tillroll.operators.unions import union_by_name
 from tillroll.plans.sales.order_table import has_order_keys
 from tillroll.plans.steps.customers import customer_standing
 from tillroll.plans.steps.orders import kept_orders
@@ -50,6 +51,23 @@ def stage_counts(
     return totals.select(F.inline(F.array(*rows)))
 
 
+def order_run_counts(records: DataFrame, orders: DataFrame, table: DataFrame, rules: Rules) -> DataFrame:
+    """The four stages of the run that ends with the order ``table``, and the lines that its price rule rejected."""
+    counts = [rows.agg(F.count("*").alias(name)) for name, rows in (("kept", orders), ("published", table))]
+    names = ("records", "paid", "explode", "negative_price", "null_price", "kept", "published")
+    totals = union_by_name([_counts_of_records(records, rules), *counts]).agg(
+        *(or_zero(F.sum(name)).alias(name) for name in names)
+    )
+    return totals.selectExpr(
+        """stack(4,
+            1, 'paid', records, paid, 0L,
+            2, 'valid_price', explode, null_price, explode - negative_price,
+            3, 'deduplicate', null_price, kept, 0L,
+            4, 'active', kept, published, 0L
+        ) AS (step, stage, rows_in, rows_out, rejected_lines)"""
+    )
+
+
 def _counts_of_records(records: DataFrame, rules: Rules) -> DataFrame:
     is_paid = F.col("payment_status") == rules.payment_status
     items = F.when(is_paid, F.col("items"))

@@ -10,6 +10,7 @@ from tillroll.plans.steps.orders import kept_orders, whole_orders
 from tillroll.plans.steps.sales import AMOUNTS, city_sales, daily_totals, summary_measures
 from tillroll.schemas import SUMMARY_KEYS
 from tillroll.settings import DEFAULT_RULES, Rules
+from tillroll.sinks.addresses import export_current
 from tillroll.sinks.csv_exports import CONSOLIDATED_FILE, DAILY_FILES, write_daily_csv, write_summary_csv
 from tillroll.sinks.store import Store
 from tillroll.sources.exports import read_numbered_records
@@ -42,7 +43,10 @@ def daily_city_sales(
     """Publish the main report: what each city bought and returned through each channel, day by day."""
     summary = daily_summary(*read_sales_inputs(spark, data_dir), rules)
     store = Store.for_job(spark, output_dir, SUMMARY_TABLE)
-    return money_as_double(store.replace(SUMMARY_TABLE, summary.sortWithinPartitions(*SUMMARY_KEYS)))
+    table = store.replace(SUMMARY_TABLE, summary.sortWithinPartitions(*SUMMARY_KEYS))
+    if output_dir:
+        export_current(store, [SUMMARY_TABLE])
+    return money_as_double(table)
 
 
 def daily_city_sales_all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +58,8 @@ def daily_summary_export(spark: SparkSession, data_dir: str, output_dir: str | N
     """Hand the summary to spreadsheet users as a CSV file per day, and return the lines written."""
     store = Store.for_job(spark, output_dir, "daily_summary_export")
     write_daily_csv(store, daily_summary(*read_sales_inputs(spark, data_dir)))
+    if output_dir:
+        export_current(store, [DAILY_FILES])
     return read_numbered_records(spark, store.paths(DAILY_FILES))
 
 
@@ -61,4 +67,6 @@ def consolidated_summary_export(spark: SparkSession, data_dir: str, output_dir:
     """Hand over the whole summary in a single sorted CSV file, and return the lines written."""
     store = Store.for_job(spark, output_dir, "consolidated_summary_export")
     write_summary_csv(store, daily_summary(*read_sales_inputs(spark, data_dir)))
+    if output_dir:
+        export_current(store, [CONSOLIDATED_FILE])
     return read_numbered_records(spark, store.paths(CONSOLIDATED_FILE)).drop("file_name")

@@ -30,6 +30,7 @@ INPUT_TABLES = {
     "customer_refresh": CUSTOMER,
     "refund_records": REFUND,
     "landing_files": LANDING_FILE,
+    "franchise_files": LANDING_FILE,
     "order_payloads": PAYLOAD,
 }
 

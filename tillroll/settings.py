@@ -17,8 +17,8 @@ from tillroll.schemas import SUMMARY_COLUMNS
 
 log = logging.getLogger(__name__)
 
-# Python's names for the supported CSV encodings, and Spark's.
-_CHARSETS = {"utf-8": "UTF-8", "iso8859-1": "ISO-8859-1", "ascii": "US-ASCII"}
+# The encodings whose files start with a byte-order mark, and the codec of what follows it.
+_MARKED_ENCODINGS = {"utf-8-sig": "utf-8", "utf-16": "utf-16-le", "utf-32": "utf-32-le"}
 
 
 @dataclass(frozen=True)
@@ -64,27 +64,35 @@ WHOLE_ORDERS = Rules(dedup="first_order")
 
 @dataclass(frozen=True)
 class CsvFormat:
-    """A CSV dialect.
-
-    ``decimals`` applies to money on export. ``multiline`` applies on import: switch it off if no cell
-    holds a line break, and Spark splits a large file over many tasks.
-    """
+    """A CSV dialect. ``encoding`` is any standard text encoding, and ``decimals`` applies to exported money."""
 
     separator: str = ","
     encoding: str = "utf-8"
     decimals: int = 2
-    multiline: bool = True
 
     def __post_init__(self) -> None:
         if len(self.separator) != 1 or self.separator in '"\r\n':
             raise ValueError(f"the separator must be one character, not a quote or line end: {self.separator!r}")
-        if codecs.lookup(self.encoding).name not in _CHARSETS:
-            raise ValueError(f"the encoding must be one of {', '.join(_CHARSETS.values())}: {self.encoding!r}")
+        try:
+            self.separator.encode(self.encoding)
+        except LookupError as error:
+            raise ValueError(f"not a text encoding: {self.encoding!r}") from error
+
+    @property
+    def codec(self) -> str:
+        """Python's name for the encoding, apart from any byte-order mark."""
+        name = codecs.lookup(self.encoding).name
+        return _MARKED_ENCODINGS.get(name, name)
+
+    @property
+    def byte_order_mark(self) -> str:
+        """What a file starts with: the mark if the encoding asks for one, or nothing."""
+        return "\ufeff" if codecs.lookup(self.encoding).name in _MARKED_ENCODINGS else ""
 
     @property
-    def charset(self) -> str:
-        """The encoding under the name that Spark knows."""
-        return _CHARSETS[codecs.lookup(self.encoding).name]
+    def is_unicode(self) -> bool:
+        """Whether the encoding has every character."""
+        return self.codec.startswith("utf")
 
 
 COMMA_CSV = CsvFormat()
@@ -106,8 +114,9 @@ def month_bounds(month: str) -> tuple[date, date]:
 class Settings:
     """Everything that a monthly run needs. ``settings.example.yaml`` shows the file form.
 
-    The ``*`` in ``orders_pattern`` stands for a day, ``YYYY-MM-DD``. ``summary_dir`` names an optional
-    further home for the summary files, and ``catalog_database`` and ``jdbc_url`` do so for the tables.
+    The ``*`` in ``orders_pattern`` stands for a day, ``YYYY-MM-DD``. With ``fixed_addresses`` the outputs are
+    also kept in ``<output_dir>/current``. ``summary_dir`` names an optional further home for the summary files,
+    and ``catalog_database`` and ``jdbc_url`` do so for the tables. The rejects take the summary's encoding.
     """
 
     input_dir: str
@@ -120,6 +129,7 @@ class Settings:
     summary_csv: CsvFormat = SUMMARY_CSV
     output_columns: tuple[str, ...] = SUMMARY_COLUMNS
     rules: Rules = DEFAULT_RULES
+    fixed_addresses: bool = True
     summary_dir: str | None = None
     catalog_database: str | None = None
     jdbc_url: str | None = None
@@ -150,6 +160,8 @@ class Settings:
         files = dict(given.pop("input_files", {}))
         if given.pop("db_path", None):
             log.warning("db_path is ignored: tables are published as Parquet; see catalog_database and jdbc_url")
+        if given.pop("csv_multiline", None) is not None:
+            log.warning("csv_multiline is no longer needed: large files are split whatever their cells hold")
         if missing := {"input_dir", "output_dir"} - given.keys():
             raise ValueError(f"missing settings: {', '.join(sorted(missing))}")
         encoding = given.pop("csv_encoding", COMMA_CSV.encoding)
@@ -160,16 +172,15 @@ class Settings:
             customers_file=files.pop("customers", CUSTOMERS_FILE),
             refunds_file=files.pop("refunds", REFUNDS_FILE),
             orders_pattern=files.pop("orders_pattern", ORDERS_PATTERN),
-            input_csv=CsvFormat(
-                given.pop("csv_sep", COMMA_CSV.separator), encoding, multiline=given.pop("csv_multiline", True)
-            ),
+            input_csv=CsvFormat(given.pop("csv_sep", COMMA_CSV.separator), encoding),
             summary_csv=CsvFormat(
                 given.pop("summary_sep", SUMMARY_CSV.separator),
-                encoding,
+                given.pop("output_encoding", None) or encoding,
                 _decimals(given.pop("csv_float_format", "%.2f")),
             ),
             output_columns=tuple(given.pop("output_columns", SUMMARY_COLUMNS)),
             rules=Rules(**given.pop("business_rules", {})),
+            fixed_addresses=given.pop("fixed_addresses", True),
             summary_dir=given.pop("summary_dir", None),
             catalog_database=given.pop("catalog_database", None),
             jdbc_url=given.pop("jdbc_url", None),

@@ -3,32 +3,53 @@
 from collections.abc import Collection, Sequence
 from posixpath import basename
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
+from tillroll.errors import DataQualityError
 from tillroll.filesystem import Folder
+from tillroll.functions.encodings import charset, row_is_encodable
 from tillroll.functions.money import format_money
 from tillroll.operators.balance import shuffle_partitions
 from tillroll.schemas import REJECT, SUMMARY_COLUMNS, SUMMARY_KEYS, SUMMARY_MONEY
 from tillroll.settings import COMMA_CSV, SUMMARY_CSV, CsvFormat
 from tillroll.sinks.store import WHOLE, Store
+from tillroll.sources.exports import read_rejects
 
 REJECTS = "rejects_items"
 DAILY_FILES = "daily_summary"
 CONSOLIDATED_FILE = "daily_summary_all"
 
+_REJECTS_ENCODING = "encoding of the rejects"
 
-def write_rejects(store: Store, rejects: DataFrame, append: bool = False) -> int:
+
+def write_rejects(store: Store, rejects: DataFrame, append: bool = False, encoding: str = COMMA_CSV.encoding) -> int:
     """Replace the rejects, even if there are none now, or ``append`` to them. Returns the number written."""
-    counted = Observation()
+    counted, csv = Observation(), CsvFormat(encoding=encoding)
+    require_encodable(rejects, csv)
     with store.release():
-        folder = store.new_folder(REJECTS)
-        lines = rejects.select(*REJECT.names).observe(counted, F.count("*").alias("lines"))
-        lines.write.options(**_dialect(COMMA_CSV)).csv(folder, header=True)
-        store.register(REJECTS, {basename(folder): folder}, instead_of=() if append else None)
+        part, folder = store.next_part(REJECTS), store.new_folder(REJECTS)
+        _with_header(rejects.select(*REJECT.names).observe(counted, F.count("*").alias("lines")), csv).csv(folder)
+        store.register(REJECTS, {part: folder}, instead_of=() if append else None)
+        store.marks[_REJECTS_ENCODING] = encoding
+        if append and (parts := store.parts_to_merge(REJECTS)):
+            copy_rejects(store, merged := store.new_folder(REJECTS), parts)
+            store.register(REJECTS, {part: merged}, instead_of=parts)
     return counted.get["lines"]
 
 
+def copy_rejects(store: Store, folder: str, parts: Collection[str] | None = None) -> None:
+    """Write the stored rejects, or some of their parts, to a new folder."""
+    csv = CsvFormat(encoding=store.marks[_REJECTS_ENCODING])
+    _with_header(read_rejects(store.spark, store.paths(REJECTS, parts), csv).hint("rebalance"), csv).csv(folder)
+
+
+def require_encodable(rows: DataFrame, csv: CsvFormat) -> None:
+    """Fail if a row has a character that the encoding lacks."""
+    if not csv.is_unicode and (example := rows.where(~row_is_encodable(rows, csv)).first()):
+        raise DataQualityError(f"{csv.encoding} cannot hold the text of {example}")
+
+
 def write_daily_csv(
     store: Store,
     summary: DataFrame,
@@ -40,18 +61,18 @@ def write_daily_csv(
 
     Tasks write the dates side by side, each sorted by city and channel. A date without rows has no file.
     """
+    require_encodable(summary.select(*columns), csv)
     by_day = (
         summary.withColumn("day", F.coalesce(F.col("date").cast("string"), F.lit("undated")))
         .repartition(shuffle_partitions(store.spark), "day")
         .sortWithinPartitions("day", *_row_order())
-        .select("day", *_formatted(columns, csv))
+        .select(*_formatted(columns, csv), "day")
     )
     with store.release():
         folder = Folder(store.spark, store.new_folder(DAILY_FILES))
         files = {}
         with folder.staging() as staging:
-            writer = by_day.write.options(**_dialect(csv)).mode("append").partitionBy("day")
-            writer.csv(folder.path(staging), header=True)
+            _with_header(by_day, csv).mode("append").partitionBy("day").csv(folder.path(staging))
             for part in folder.find(f"{staging}/day=*/part-*"):
                 day = part.split("/")[1].removeprefix("day=")
                 name = f"daily_summary_{day.replace('-', '')}.csv"
@@ -64,42 +85,36 @@ def write_summary_csv(
     store: Store, summary: DataFrame, csv: CsvFormat = SUMMARY_CSV, columns: Sequence[str] = SUMMARY_COLUMNS
 ) -> None:
     """Replace ``daily_summary_all.csv``. Tasks sort and format ranges of rows, whose bytes are then joined."""
+    require_encodable(summary.select(*columns), csv)
     rows = summary.orderBy(*_row_order()).select(*_formatted(columns, csv))
-    header = (csv.separator.join(columns) + "\n").encode(csv.encoding)
+    header = (csv.byte_order_mark + csv.separator.join(columns) + "\n").encode(csv.codec)
     name = f"{CONSOLIDATED_FILE}.csv"
     with store.release():
         folder = Folder(store.spark, store.new_folder(CONSOLIDATED_FILE))
         with folder.staging() as staging:
-            rows.write.options(**_dialect(csv)).mode("append").csv(folder.path(staging))
+            _writer(rows, csv).mode("append").csv(folder.path(staging))
             parts = sorted(folder.find(f"{staging}/part-*"), key=_part_number)
             folder.write(name, header, followed_by=map(folder.path, parts))
         store.register(CONSOLIDATED_FILE, {WHOLE: folder.path(name)})
 
 
-def copy_summaries(store: Store, location: str) -> list[str]:
-    """Copy the current summary files to a fixed folder, for consumers that cannot follow releases.
-
-    Files of the same name are overwritten and nothing is removed. Returns the names of any summary files
-    in the folder that are no longer current, so that the caller can report them.
-    """
-    target = Folder(store.spark, location)
-    current = {basename(path): path for output in (DAILY_FILES, CONSOLIDATED_FILE) for path in store.paths(output)}
-    for name, path in current.items():
-        target.write(name, b"", followed_by=[path], overwrite=True)
-    return [name for name in target.find("daily_summary_*.csv") if name not in current]
+def _writer(rows: DataFrame, csv: CsvFormat) -> DataFrameWriter:
+    """RFC 4180 quoting, LF line ends, untrimmed text and one file per task."""
+    return rows.write.options(
+        sep=csv.separator,
+        encoding=charset(rows.sparkSession, csv),
+        escape='"',
+        lineSep="\n",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        maxRecordsPerFile=0,
+    )
 
 
-def _dialect(csv: CsvFormat) -> dict[str, str | bool | int]:
-    """RFC 4180 quoting, LF line ends, untrimmed text and one file per task."""
-    return {
-        "sep": csv.separator,
-        "encoding": csv.charset,
-        "escape": '"',
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-        "maxRecordsPerFile": 0,
-    }
+def _with_header(rows: DataFrame, csv: CsvFormat) -> DataFrameWriter:
+    """Any byte-order mark goes into the first column's name, which puts it at the start of each file."""
+    first = rows.columns[0]
+    return _writer(rows.withColumnRenamed(first, csv.byte_order_mark + first), csv).option("header", True)
 
 
 def _row_order() -> list[Column]:

@@ -1,38 +1,19 @@
-"""Updating a stored table by rewriting only the partitions that a batch falls in."""
+"""Updating a stored table of totals per period by rewriting only the periods that a batch falls in."""
 
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import month_start, week_start
+from tillroll.functions.dates import month_start
 from tillroll.sinks.store import Partitioning, Store
 
-_ORDER_ID_STEM_LENGTH = len("O2025031")
-_MAX_ORDER_PARTITIONS = 256
-
-
-def by_order_id() -> Partitioning:
-    """For tables that are keyed by ``order_id``.
-
-    Ids begin with the order's date, so the ids of ten days share a stem and a partition. A batch then
-    touches the few periods it has news about, however long the history is. Ids of any other form are
-    stored just as correctly, with less locality.
-    """
-    stem = F.left(F.col("order_id").cast("string"), F.lit(_ORDER_ID_STEM_LENGTH))
-    return Partitioning("id_group", F.pmod(F.xxhash64(stem), F.lit(_MAX_ORDER_PARTITIONS)))
-
 
 def by_day(column: str) -> Partitioning:
     """One partition per date."""
     return Partitioning("day", F.col(column))
 
 
-def by_week(column: str) -> Partitioning:
-    """One partition per week of a date."""
-    return Partitioning("week", week_start(F.col(column)))
-
-
 def by_month(column: str) -> Partitioning:
     """One partition per month of a date or time."""
     return Partitioning("month", month_start(F.col(column).cast("date")))
@@ -58,16 +39,13 @@ class TouchedPartitions:
     def _labels(self) -> set[str]:
         return partition_labels(self._batch, self._partitioning)
 
-    def read(self, name: str, like: DataFrame) -> DataFrame:
-        """The stored rows of these partitions; none, in the layout of ``like``, if the table is new."""
-        return self._store.read(name, self._labels) if name in self._store else like.limit(0)
-
     def with_stored(self, name: str, rows: DataFrame) -> DataFrame:
-        """``rows``, together with the same columns of the stored rows of these partitions."""
-        return self.read(name, like=rows).select(*rows.columns).unionByName(rows)
+        """``rows``, together with the stored rows of these partitions."""
+        return self._store.read(name, self._labels).unionByName(rows) if name in self._store else rows
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content of these partitions, and return them as read back."""
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of these partitions, in few files each."""
+        column, value = self._partitioning
+        clustered = rows.withColumn(column, value).hint("rebalance", column).drop(column)
         only = self._labels if name in self._store else None
-        self._store.replace_partitions(name, rows, self._partitioning, only)
-        return self._store.read(name, only)
+        self._store.replace_partitions(name, clustered, self._partitioning, only)

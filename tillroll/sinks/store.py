@@ -13,16 +13,18 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from posixpath import basename, dirname
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.errors import LayoutMismatchError, MissingInputError
 from tillroll.filesystem import Folder
+from tillroll.sinks.segments import REMOVED, VERSION, latest_versions, segments_to_merge, visible
 from tillroll.workspace import new_output_dir
 
 WHOLE = "all"
@@ -43,9 +45,9 @@ class Store:
         self._folder = Folder(spark, location)
         self.location = self._folder.location
         self._releasing = False
-        self._state: dict[str, Any] = {"release": 0, "outputs": {}, "schemas": {}, "marks": {}}
+        self._state: dict[str, Any] = {"release": 0, "outputs": {}, "schemas": {}, "keys": {}, "marks": {}}
         if releases := self._folder.find("_releases/*.json"):
-            self._state = json.loads(self._folder.read_text(releases[-1]))
+            self._state |= json.loads(self._folder.read_text(releases[-1]))
 
     @classmethod
     def for_job(cls, spark: SparkSession, output_dir: str | None, job: str) -> Store:
@@ -72,8 +74,14 @@ class Store:
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table as it is now. Later releases do not affect the returned DataFrame."""
-        paths = self.paths(name, partitions)
-        return self.spark.read.schema(StructType.fromJson(self._state["schemas"][name])).parquet(*paths)
+        if name in self._state["keys"]:
+            return visible(self._latest(name, self._parts(name)))
+        return self._stored(name, partitions)
+
+    def segments(self, name: str, keys: Sequence[str]) -> DataFrame:
+        """All stored versions of the rows of a keyed table."""
+        self._require_keys(name, keys)
+        return self._stored(name)
 
     @contextmanager
     def release(self) -> Iterator[None]:
@@ -86,9 +94,8 @@ class Store:
         self._state["release"] += 1
         try:
             yield
-            draft = f"_releases/{uuid.uuid4().hex}.draft"
-            self._folder.write(draft, json.dumps(self._state, indent=1).encode())
-            self._folder.rename(draft, f"_releases/{self._state['release']:010d}.json")
+            note = f"_releases/{self._state['release']:010d}.json"
+            self._folder.publish_text(note, json.dumps(self._state, indent=1))
         except BaseException:
             self._state = published
             raise
@@ -99,13 +106,42 @@ class Store:
         """Replace a table in full and return it as read back."""
         with self.release():
             self.register(name, {WHOLE: self._write(name, df)})
+            self._state["keys"].pop(name, None)
         return self.read(name)
 
     def append(self, name: str, df: DataFrame, label: str | None = None) -> None:
-        """Add rows to a table. Under a ``label`` they form a partition that can be read on its own."""
+        """Add rows to a table. Under a ``label`` they can be read on their own; otherwise small parts get merged."""
+        self._require_keys(name, ())
+        with self.release():
+            self.register(name, {label or self.next_part(name): self._write(name, df.hint("rebalance"))}, instead_of=())
+            if not label and (parts := self.parts_to_merge(name)):
+                merged = self._write(name, self._stored(name, parts).hint("rebalance"))
+                self.register(name, {parts[-1]: merged}, instead_of=parts)
+
+    def add_segment(self, name: str, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Add the next version of some keys to a table of ``sinks.keyed``, and merge segments if that is due."""
+
+        def write(rows: DataFrame) -> str:
+            return self._write(name, rows.hint("rebalance").sortWithinPartitions(*keys))
+
+        self._require_keys(name, keys)
         with self.release():
-            path = self._write(name, df)
-            self.register(name, {label or basename(path): path}, instead_of=())
+            part, self._state["keys"][name] = self.next_part(name), list(keys)
+            self.register(name, {part: write(changes.withColumn(VERSION, F.lit(int(part))))}, instead_of=())
+            if parts := self.parts_to_merge(name):
+                # The mark of a removal is needed for as long as an older segment may hold the key.
+                needed = ~F.col(REMOVED) | F.lit(parts != self._parts(name))
+                self.register(name, {part: write(self._latest(name, parts).where(needed))}, instead_of=parts)
+
+    def next_part(self, name: str) -> str:
+        """The label for a part that follows all parts of an output."""
+        return f"{int(max(self._parts(name), default=0)) + 1:010d}"
+
+    def parts_to_merge(self, name: str) -> list[str]:
+        """The newest numbered parts of an output, if there are enough small ones to be worth merging."""
+        parts = self._parts(name)
+        count = segments_to_merge([self._folder.size(self._state["outputs"][name][part]) for part in parts])
+        return parts[len(parts) - count :]
 
     def replace_partitions(
         self, name: str, df: DataFrame, partitioning: Partitioning, only: Collection[str] | None = None
@@ -118,6 +154,7 @@ class Store:
             folder = Folder(self.spark, self._write(name, df, partitioning))
             parts = {part.removeprefix(prefix): folder.path(part) for part in folder.find(f"{prefix}*")}
             self.register(name, parts, instead_of=only)
+            self._state["keys"].pop(name, None)
 
     def new_folder(self, name: str) -> str:
         """An unused path for new files of an output. They count once they are registered."""
@@ -144,6 +181,21 @@ class Store:
                 found += self._folder.find(f"{folder}/[a-z]*") if folder in partly_current else [folder]
         return [self._folder.path(path) for path in found if path not in current]
 
+    def _parts(self, name: str) -> list[str]:
+        return sorted(part for part in self._state["outputs"].get(name, ()) if part.isdigit())
+
+    def _stored(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
+        paths = self.paths(name, partitions)
+        return self.spark.read.schema(StructType.fromJson(self._state["schemas"][name])).parquet(*paths)
+
+    def _latest(self, name: str, parts: Sequence[str]) -> DataFrame:
+        rows = self._stored(name, parts)
+        return latest_versions(rows, self._stored(name, parts[1:]), self._state["keys"][name]) if parts[1:] else rows
+
+    def _require_keys(self, name: str, keys: Sequence[str]) -> None:
+        if name in self and self._state["keys"].get(name, []) != list(keys):
+            raise LayoutMismatchError(f"{name} in {self.location} was written by a job that lays it out differently")
+
     def _write(self, name: str, df: DataFrame, partitioning: Partitioning | None = None) -> str:
         path = self.new_folder(name)
         if partitioning:

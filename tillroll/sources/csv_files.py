@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import is_decimal_number, is_integer
+from tillroll.operators.unions import distinct_names
 from tillroll.schemas import CUSTOMER, REFUND
 from tillroll.settings import COMMA_CSV, CUSTOMERS_FILE, REFUNDS_FILE, CsvFormat
-from tillroll.sources.landing import Landing, inferred_fields, require_file
+from tillroll.sources.landing import Landing, require_file
 
 
 def scan_csv(landing: Landing, pattern: str, columns: Sequence[str], csv: CsvFormat = COMMA_CSV) -> DataFrame:
@@ -18,8 +19,11 @@ def scan_csv(landing: Landing, pattern: str, columns: Sequence[str], csv: CsvFor
     columns are null. If no file matches, the table is empty, which is how a source is made optional.
     """
     rows = landing.csv_rows(pattern, csv).where("is_data")
-    cells = [F.get("cells", F.array_position("header", name).cast("int") - 1).alias(name) for name in columns]
-    return rows.select(F.col("path").alias("source_file"), *cells)
+    return rows.select(F.col("path").alias("source_file"), *(_cell(name).alias(name) for name in columns))
+
+
+def _cell(name: str) -> Column:
+    return F.get("cells", F.array_position("header", name).cast("int") - 1)
 
 
 def scan_customers(landing: Landing, name: str = CUSTOMERS_FILE, csv: CsvFormat = COMMA_CSV) -> DataFrame:
@@ -57,12 +61,12 @@ def describe_csv_columns(landing: Landing, pattern: str = "*.csv", csv: CsvForma
 def scan_csv_inferred(landing: Landing, pattern: str, csv: CsvFormat = COMMA_CSV) -> DataFrame:
     """Like ``scan_csv``, for every column that any header names, cast to the type that fits it in all files.
 
-    Finding the names and the types costs two further reads, so prefer declared columns in routine runs.
+    A name that Spark could not tell from another, such as ``city`` after ``City``, gets an underscore.
+    Finding the names and the types costs a further read, so prefer declared columns in routine runs.
     """
-    headers = landing.csv_rows(pattern, csv).where("NOT is_data").select(F.explode("header").alias("name"))
-    names = sorted(name for (name,) in inferred_fields(headers.dropna().distinct()))
-    positions = [f"column_{position}" for position in range(len(names))]
-    rows = scan_csv(landing, pattern, names, csv).toDF("source_file", *positions)
-    types = rows.agg(F.array(*[inferred_type(F.col(position)) for position in positions])).first()[0]
-    typed = [F.col(position).cast(data_type).alias(name) for position, data_type, name in zip(positions, types, names)]
-    return rows.select("source_file", *typed)
+    rows = landing.csv_rows(pattern, csv)
+    cells = rows.select(F.inline(F.arrays_zip("header", "cells"))).dropna(subset="header")
+    types = dict(sorted(cells.groupBy("header").agg(inferred_type(F.col("cells"))).collect()))
+    names = distinct_names(types, taken=["source_file"])
+    typed = [_cell(header).cast(data_type).alias(name) for (header, data_type), name in zip(types.items(), names)]
+    return rows.where("is_data").select(F.col("path").alias("source_file"), *typed)

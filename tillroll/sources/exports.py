@@ -2,19 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.functions.money import or_zero
-from tillroll.operators.balance import fits_one_split
+from tillroll.functions.encodings import charset
+from tillroll.functions.text import file_name
 from tillroll.schemas import REJECT, SUMMARY_COLUMNS, SUMMARY_COUNTS, SUMMARY_MONEY
 from tillroll.settings import COMMA_CSV, SUMMARY_CSV, CsvFormat
+from tillroll.sources.records import read_records
 
 
-def read_rejects(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_rejects(spark: SparkSession, paths: Sequence[str], csv: CsvFormat = COMMA_CSV) -> DataFrame:
     """The rejected lines, exactly as they were written."""
-    return _read_csv(spark, paths, REJECT, COMMA_CSV)
+    return _read_csv(spark, paths, REJECT, csv)
 
 
 def read_summary_csv(
@@ -26,45 +27,10 @@ def read_summary_csv(
     return _read_csv(spark, paths, ", ".join(f"{name} {types.get(name, 'string')}" for name in columns), csv)
 
 
-def read_numbered_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Every record of well-formed UTF-8 CSV files as text: ``file_name``, ``line_no`` (from 1) and ``line``."""
-    files = spark.read.text(list(paths), wholetext=True)
-    if not fits_one_split(files):
-        return _number_across_splits(spark.read.text(list(paths), lineSep="\n"))
-    records = F.regexp_extract_all("value", F.lit(r'((?:[^"\n]++|"[^"]*+")*+)\n'), 1)
-    numbered = files.select("_metadata.file_name", F.posexplode(records).alias("position", "line"))
-    return numbered.select("file_name", (F.col("position") + 1).cast("bigint").alias("line_no"), "line")
-
-
-def _number_across_splits(physical_lines: DataFrame) -> DataFrame:
-    """A line starts a record if an even number of quotes precede it in the file.
-
-    Each split counts its lines under both parities, and learns from the splits before it which applies.
-    """
-    lines = physical_lines.select(
-        "_metadata.file_name",
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("order"),
-        F.col("value").alias("text"),
-        F.regexp_count("value", F.lit('"')).alias("quotes"),
-    )
-    in_split = Window.partitionBy("file_name", "split").orderBy("order")
-    in_file = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    counted = lines.withColumn("is_odd", (F.sum("quotes").over(in_split) - F.col("quotes")) % 2 == 1).withColumns(
-        {"odd": F.count_if("is_odd").over(in_split), "even": F.count_if(~F.col("is_odd")).over(in_split)}
-    )
-    records_started = F.when(F.col("inside_quotes"), F.col("odd")).otherwise(F.col("even"))
-    splits = (
-        counted.groupBy("file_name", "split")
-        .agg(F.sum("quotes").alias("quotes"), F.max("odd").alias("odd"), F.max("even").alias("even"))
-        .withColumn("inside_quotes", or_zero(F.sum("quotes").over(in_file)) % 2 == 1)
-        .select("file_name", "split", "inside_quotes", or_zero(F.sum(records_started).over(in_file)).alias("before"))
-    )
-    pieces = F.sort_array(F.collect_list(F.struct("split", (F.col("odd") + F.col("even")).alias("position"), "text")))
-    return (
-        counted.join(splits, ["file_name", "split"])
-        .groupBy("file_name", (F.col("before") + records_started).alias("line_no"))
-        .agg(F.array_join(pieces["text"], "\n").alias("line"))
+def read_numbered_records(spark: SparkSession, paths: Sequence[str], csv: CsvFormat = SUMMARY_CSV) -> DataFrame:
+    """Every record of CSV files as text: ``file_name``, ``line_no`` (from 1) and ``line``."""
+    return read_records(spark, paths, csv).select(
+        file_name(F.col("uri")).alias("file_name"), F.col("number").alias("line_no"), F.col("record").alias("line")
     )
 
 
@@ -76,7 +42,7 @@ def _read_csv(spark: SparkSession, paths: Sequence[str], schema: StructType | st
         schema=schema,
         header=True,
         sep=csv.separator,
-        encoding=csv.charset,
+        encoding=charset(spark, csv),
         escape='"',
         lineSep="\n",
         multiLine=True,

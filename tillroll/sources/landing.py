@@ -1,28 +1,29 @@
 """Where delivered files lie: in a folder tree, or archived in a table with one row per file.
 
-Both homes offer the same views, so the readers and the monthly runs work on either. Files are picked
-by name, in any folder, with patterns in which ``*`` stands for any text.
+Both homes offer the same views through the same parsers, so the readers and the monthly runs work on either.
+Files are picked by name, in any folder, with patterns in which ``*`` stands for any text.
 """
 
 import re
+from functools import cached_property
 from typing import Protocol
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.errors import DataQualityError, MissingInputError
+from tillroll.errors import MissingInputError
 from tillroll.filesystem import Folder
 from tillroll.functions.csv_text import drop_byte_order_mark, split_cells, split_records
+from tillroll.functions.encodings import decoded
 from tillroll.functions.text import file_name
-from tillroll.operators.balance import join_lookup, spread
+from tillroll.operators.balance import estimated_bytes, join_lookup, split_bytes, spread
 from tillroll.settings import CsvFormat
-from tillroll.sources.tables import MAX_BATCH_BYTES, read_table, stream_table
+from tillroll.sources.records import read_records
+from tillroll.sources.tables import read_table
 from tillroll.workspace import materialize
 
-MAX_INFERRED_FIELDS = 2_000
+ARCHIVE = "landing_files"
 
-_ARCHIVE = "landing_files"
 _SCHEME_AND_HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
 
 
@@ -45,20 +46,14 @@ class Landing(Protocol):
 
 def open_landing(spark: SparkSession, location: str) -> Landing:
     """The files archived in a folder's ``landing_files`` table or, if it has none, the folder's own files."""
-    if _has_archive(spark, location):
-        return LandingArchive(read_table(spark, location, _ARCHIVE))
+    if has_archive(spark, location):
+        return LandingArchive(read_table(spark, location, ARCHIVE))
     return LandingFolder(spark, location)
 
 
-def stream_landing(spark: SparkSession, location: str, *patterns: str) -> DataFrame:
-    """The ``path`` and ``content`` of the matching files of ``open_landing``, as a stream of arrivals."""
-    if _has_archive(spark, location):
-        return stream_table(spark, location, _ARCHIVE).where(name_matches(F.col("path"), *patterns))
-    return LandingFolder(spark, location).stream_texts(*patterns)
-
-
-def _has_archive(spark: SparkSession, location: str) -> bool:
-    return bool(Folder(spark, location).find(f"{_ARCHIVE}.parquet"))
+def has_archive(spark: SparkSession, location: str) -> bool:
+    """Whether a folder holds its delivered files as a table."""
+    return bool(Folder(spark, location).find(f"{ARCHIVE}.parquet"))
 
 
 def name_matches(path: Column, *patterns: str) -> Column:
@@ -74,14 +69,6 @@ def require_file(landing: Landing, what: str, *patterns: str) -> None:
         raise MissingInputError(f"the input holds no {what} file ({names})")
 
 
-def inferred_fields(fields: DataFrame) -> list[Row]:
-    """Fetch a table with one row per field found in the files. Far too many for a schema is an error."""
-    found = fields.take(MAX_INFERRED_FIELDS + 1)
-    if len(found) > MAX_INFERRED_FIELDS:
-        raise DataQualityError(f"the files use more than {MAX_INFERRED_FIELDS} field names")
-    return found
-
-
 class LandingArchive:
     """Files kept as the rows of a table, with the columns ``path`` and ``content``."""
 
@@ -95,90 +82,99 @@ class LandingArchive:
         return spread(self._matching(patterns).select("path", "content"), "path")
 
     def csv_rows(self, pattern: str, csv: CsvFormat) -> DataFrame:
-        files = self.texts(pattern).select("path", split_records(F.col("content"), csv.separator).alias("records"))
-        headed = files.withColumn("header", split_cells(F.get("records", 0), csv.separator))
-        # The outer form keeps Spark from splitting each file a second time just to see if it has records.
-        rows = headed.select("path", "header", F.posexplode_outer("records").alias("position", "record"))
-        is_data = F.col("position") > 0
-        cells = F.when(is_data, split_cells(F.col("record"), csv.separator))
-        return rows.dropna(subset="position").select("path", "header", is_data.alias("is_data"), cells.alias("cells"))
+        return _rows_of_texts(self.texts(pattern), csv)
 
     def _matching(self, patterns: tuple[str, ...]) -> DataFrame:
         return self._files.where(name_matches(F.col("path"), *patterns))
 
 
 class LandingFolder:
-    """Files below a folder of any Hadoop file system.
+    """The files below a folder of any Hadoop file system, as they were when first asked for.
 
-    A JSON file is one value and must fit in a task's memory. CSV files are streamed and may be any size.
+    All views share one listing, which stays in the JVM. A JSON file is one value and must fit in a task's memory.
+    A CSV file may be any size: beyond one split it is read by several tasks, with the same result. Spark cannot
+    read a file whose own name starts with ``_`` or ``.``; in a folder's name they do no harm.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        folder = Folder(spark, location)
-        if not folder.exists():
-            raise MissingInputError(f"the input folder does not exist: {folder.location}")
-        self._root = folder.location
+        self._folder = Folder(spark, location)
+        if not self._folder.exists():
+            raise MissingInputError(f"the input folder does not exist: {self._folder.location}")
 
     def paths(self, *patterns: str) -> DataFrame:
-        return self._listing(self._reader(patterns).format("binaryFile").load(self._root))
+        return self._listing.where(name_matches(F.col("path"), *patterns))
 
     def texts(self, *patterns: str) -> DataFrame:
-        files = self._reader(patterns).format("binaryFile").load(self._root)
-        scanned = self._as_texts(files)
+        return self.texts_where(name_matches(F.col("path"), *patterns))
+
+    def texts_where(self, condition: Column) -> DataFrame:
+        """Like ``texts``, for the files whose ``path`` meets a condition. No other file is opened."""
+        scanned = self._files.where(condition).select("path", F.col("content").cast("string"))
         # Scans pass over files of no bytes, and an empty delivery must not go unnoticed.
-        empty = self._listing(files).join(scanned.select("path"), "path", "left_anti")
+        empty = self._listing.where(condition).join(scanned.select("path"), "path", "left_anti")
         return scanned.unionByName(empty.withColumn("content", F.lit("")))
 
-    def stream_texts(self, *patterns: str) -> DataFrame:
-        """Like ``texts``, as a stream. A file is read once, so move it in when complete; one of no bytes is unseen."""
-        layout = "path string, modificationTime timestamp, length bigint, content binary"
-        reader = self._spark.readStream.format("binaryFile").schema(layout)
-        return self._as_texts(reader.load(self._root, maxBytesPerTrigger=MAX_BATCH_BYTES, **_selecting(patterns)))
-
     def csv_rows(self, pattern: str, csv: CsvFormat) -> DataFrame:
-        """Spark applies one file's header to all, so cells are read by position and joined to their own."""
-        headers = materialize(self._csv_headers(pattern, csv))
-        width = headers.agg(F.max(F.array_size("header"))).first()[0] or 1
-        positions = [f"cell_{position}" for position in range(width)]
-        records = self._reader((pattern,)).csv(
-            self._root,
-            schema=", ".join(f"{name} string" for name in positions),
-            header=True,
-            sep=csv.separator,
-            encoding=csv.charset,
-            multiLine=csv.multiline,
-            escape='"',
-        )
-        rows = records.select(self._relative_path("_metadata.file_path"), F.array(*positions).alias("cells"))
-        data = join_lookup(rows, headers, "path").withColumn("is_data", F.lit(True))
-        return headers.withColumn("is_data", F.lit(False)).unionByName(data, allowMissingColumns=True)
-
-    def _csv_headers(self, pattern: str, csv: CsvFormat) -> DataFrame:
-        first_splits = self._reader((pattern,)).text(self._root).where("_metadata.file_block_start = 0")
-        lines = first_splits.where(~F.col("value").isin("", "\ufeff")).select(
-            self._relative_path("_metadata.file_path"), "value", F.monotonically_increasing_id().alias("order")
-        )
-        first_line = F.decode(F.min_by("value", "order").cast("binary"), csv.charset)
-        return lines.groupBy("path").agg(split_cells(drop_byte_order_mark(first_line), csv.separator).alias("header"))
-
-    def _reader(self, patterns: tuple[str, ...]) -> DataFrameReader:
-        return self._spark.read.options(**_selecting(patterns))
-
-    def _listing(self, files: DataFrame) -> DataFrame:
-        """The file list that Spark made to plan the scan."""
-        uris = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
-        return self._spark.createDataFrame(uris).select(self._relative_path("uri"))
-
-    def _as_texts(self, files: DataFrame) -> DataFrame:
-        return files.select(self._relative_path("_metadata.file_path"), F.col("content").cast("string"))
+        files = self._files.where(name_matches(F.col("path"), pattern))
+        may_split = "\n".encode(csv.codec) == b"\n" and estimated_bytes(self._scan) > split_bytes(self._spark)
+        is_large = F.lit(may_split) & (F.col("size") > split_bytes(self._spark))
+        content = decoded(self._spark, F.col("content"), csv).alias("content")
+        rows = _rows_of_texts(files.where(~is_large).select("path", content), csv)
+        # There are fewer of these files than the scan has tasks.
+        if large := [self._literal(path) for (path,) in files.where(is_large).select("path").collect()]:
+            records = read_records(self._spark, large, csv).withColumn("path", self._relative_path("uri"))
+            return rows.unionByName(_rows_of_records(records, csv))
+        return rows
+
+    @cached_property
+    def _scan(self) -> DataFrame:
+        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        scan = reader.load(self._literal(""))
+        if len(scan._jdf.inputFiles()) == self._folder.count_files():
+            return scan
+        # Spark's listing leaves out what it takes for bookkeeping, unless that is named as a further root.
+        return reader.load([self._literal(name) for name in ("", *self._folder.hidden_folders())])
+
+    @cached_property
+    def _files(self) -> DataFrame:
+        size = F.col("_metadata.file_size").alias("size")
+        return self._scan.select(self._relative_path("_metadata.file_path"), size, "content")
+
+    @cached_property
+    def _listing(self) -> DataFrame:
+        jvm = self._spark._jvm
+        uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(self._scan._jdf.inputFiles())
+        table = self._spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+        return DataFrame(table.toDF(), self._spark).select(self._relative_path("value"))
+
+    def _literal(self, name: str) -> str:
+        """The path of an entry in a form that Spark's readers do not take for a pattern."""
+        return re.sub(r"([*?\[\]{}\\])", r"\\\1", self._folder.path(name))
 
     def _relative_path(self, uri: str) -> Column:
         encoded = F.replace(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B"))
-        root = re.sub(_SCHEME_AND_HOST, "", self._root) + "/"
+        root = re.sub(_SCHEME_AND_HOST, "", self._folder.location) + "/"
         return F.substr(F.url_decode(encoded), F.lit(len(root) + 1)).alias("path")
 
 
-def _selecting(patterns: tuple[str, ...]) -> dict[str, str]:
-    globs = ",".join(re.sub(r"([?\[\]{},\\])", r"\\\1", pattern) for pattern in patterns)
-    return {"recursiveFileLookup": "true", "pathGlobFilter": f"{{{globs}}}"}
+def _rows_of_texts(texts: DataFrame, csv: CsvFormat) -> DataFrame:
+    files = texts.select("path", split_records(F.col("content"), csv.separator).alias("records"))
+    headed = files.withColumn("header", split_cells(F.get("records", 0), csv.separator))
+    # The outer form keeps Spark from splitting each file a second time just to see if it has records.
+    rows = headed.select("path", "header", F.posexplode_outer("records").alias("position", "record"))
+    return _with_cells(rows.dropna(subset="position"), F.col("position") > 0, csv)
+
+
+def _rows_of_records(records: DataFrame, csv: CsvFormat) -> DataFrame:
+    text = F.when(F.col("number") == 1, drop_byte_order_mark(F.col("record"))).otherwise(F.col("record"))
+    trimmed = records.select("path", "number", F.regexp_replace(text, r"\r\z", "").alias("record"))
+    filled = materialize(trimmed.where("record != ''"))
+    header = split_cells(F.min_by("record", "number"), csv.separator).alias("header")
+    headers = materialize(filled.groupBy("path").agg(header, F.min("number").alias("first")))
+    return _with_cells(join_lookup(filled, headers, "path"), F.col("number") > F.col("first"), csv)
+
+
+def _with_cells(rows: DataFrame, is_data: Column, csv: CsvFormat) -> DataFrame:
+    cells = F.when(is_data, split_cells(F.col("record"), csv.separator))
+    return rows.select("path", "header", is_data.alias("is_data"), cells.alias("cells"))

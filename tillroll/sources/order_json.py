@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.functions.json_values import allow_repeated_keys, conforms, is_object, parse_whole
+from tillroll.functions.json_values import allow_repeated_keys, conforms, element_texts, is_object, parse_whole
 from tillroll.functions.text import is_blank
 from tillroll.schemas import ORDER, RECORD_KEY
 from tillroll.settings import ORDERS_PATTERN
@@ -19,47 +19,51 @@ from tillroll.sources.landing import Landing, require_file
 QUARANTINE = "order_quarantine"
 
 
+def with_elements(files: DataFrame) -> DataFrame:
+    """Add the ``elements`` of each file's ``content``: null unless that is one valid JSON array."""
+    allow_repeated_keys(files.sparkSession)
+    return files.withColumn("elements", parse_whole("content", "array<variant>"))
+
+
 def array_elements(files: DataFrame) -> DataFrame:
     """One row per ``element`` of each file (``path``, ``content``), with ``source_file`` and ``record_pos``.
 
-    A file without elements gives one row with a null position. If that is because it is not one valid
-    JSON array, ``file_text`` holds its content.
+    A file without elements, valid or not, gives one row with a null position.
     """
-    allow_repeated_keys(files.sparkSession)
-    parsed = files.withColumn("elements", parse_whole(F.col("content"), "array<variant>")).select(
-        F.col("path").alias("source_file"),
-        F.when(F.isnull("elements"), F.make_valid_utf8("content")).alias("file_text"),
-        "elements",
-    )
-    exploded = parsed.select("source_file", "file_text", F.posexplode_outer("elements").alias("record_pos", "element"))
+    elements = F.posexplode_outer("elements").alias("record_pos", "element")
+    exploded = with_elements(files).select(F.col("path").alias("source_file"), elements)
     return exploded.withColumn("record_pos", F.col("record_pos").cast("bigint"))
 
 
 def check_order_files(files: DataFrame) -> DataFrame:
     """Parse and check order files, in a batch or a stream. Every file appears at least once.
 
-    A row has the typed ``order`` of a good record, or else a ``reason`` and the ``text`` at fault:
-    ``empty_file`` or ``broken_file`` for a whole file, ``not_object`` or ``wrong_type`` for an element.
+    A row has the typed ``order`` of a good record, or else a ``reason`` and the ``text`` at fault, as it was
+    written: ``empty_file`` or ``broken_file`` for a whole file, ``not_object`` or ``wrong_type`` for an element.
     The row of a file that holds an empty array has neither.
     """
-    element, file_text = F.col("element"), F.col("file_text")
-    reason = (
-        F.when(is_blank(file_text), "empty_file")
-        .when(file_text.isNotNull(), "broken_file")
-        .when(F.isnull("record_pos"), None)
-        .when(~is_object(element), "not_object")
-        .when(~conforms(element, ORDER), "wrong_type")
+    content, element, reason = F.col("content"), F.col("member.elements"), F.col("member.reasons")
+    reasons = F.transform(
+        "elements", lambda value: F.when(~is_object(value), "not_object").when(~conforms(value, ORDER), "wrong_type")
     )
-    is_good = F.isnull("reason")
-    return (
-        array_elements(files)
-        .withColumn("reason", _computed_once(reason))
-        .select(
-            *RECORD_KEY,
-            "reason",
-            F.when(~is_good, F.coalesce(file_text, F.to_json(element))).alias("text"),
-            F.when(is_good, element.try_cast(ORDER)).alias("order"),
-        )
+    texts = F.when(F.array_size(F.array_compact("reasons")) > 0, element_texts(content)).otherwise(F.array())
+    fault = F.struct(
+        F.when(is_blank(content), "empty_file").otherwise("broken_file").alias("reason"),
+        F.make_valid_utf8(content).alias("text"),
+    )
+    written = F.when(reason.isNotNull(), F.coalesce("member.texts", F.to_json(element)))
+    judged = with_elements(files).withColumn("reasons", reasons)
+    members = judged.select(
+        "path",
+        F.when(F.isnull("elements"), fault).alias("file"),
+        F.arrays_zip("elements", "reasons", texts.alias("texts")).alias("members"),
+    ).select("path", "file", F.posexplode_outer("members").alias("record_pos", "member"))
+    return members.select(
+        F.col("path").alias("source_file"),
+        F.col("record_pos").cast("bigint"),
+        F.coalesce("file.reason", reason).alias("reason"),
+        F.coalesce("file.text", written).alias("text"),
+        F.when(reason.isNull(), element.try_cast(ORDER)).alias("order"),
     )
 
 
@@ -101,7 +105,7 @@ def parse_records(df: DataFrame, column: str, schema: StructType) -> DataFrame:
     value = F.col(column)
     others = [name for name in df.columns if name != column]
     return (
-        df.withColumn(column, parse_whole(value, "variant"))
+        df.withColumn(column, parse_whole(column, "variant"))
         .withColumn("is_good", _computed_once(is_object(value) & conforms(value, schema)))
         .withColumn(column, F.when(F.col("is_good"), value.try_cast(schema)))
         .select(*others, "is_good", f"{column}.*")

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
 Records may be weeks late and must still count, so no job sets a watermark. State that grows with the
-orders lives in the stored tables, not in executor memory, and a batch rewrites only the partitions it
+orders lives in the stored tables, not in executor memory, and a batch writes only the keys that it
 touches. Arrival order, batch sizes and restarts never change a result.
 
 Each ``start_*`` function returns the running query. The functions of ``(spark, data_dir)`` process all

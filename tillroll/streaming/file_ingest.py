@@ -1,5 +1,7 @@
 """Picking up order files as they land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,20 +15,44 @@ from tillroll.session import side_by_side
 from tillroll.settings import ORDERS_PATTERN
 from tillroll.sinks.csv_exports import write_rejects
 from tillroll.sinks.store import Store
-from tillroll.sources.landing import stream_landing
+from tillroll.sources.landing import ARCHIVE, LandingFolder, has_archive, name_matches
 from tillroll.sources.order_json import QUARANTINE, check_order_files, faults, good_records
+from tillroll.sources.tables import stream_table
 from tillroll.streaming.runner import start_updates
 from tillroll.workspace import materialize
 
 INGEST_LOG = "ingest_log"
 
+_FILES_AT_ONCE = 20_000
+
 
-def start_file_ingest(files: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
+def start_file_ingest(location: str, store: Store, interval: str | None = None) -> StreamingQuery:
     """Append each arriving order file's records, rejects, faults and log entry, all four or none.
 
-    ``files`` is a stream of ``path`` and ``content``, such as ``stream_landing`` gives.
+    ``location`` is a folder of files or one with a ``landing_files`` table. A file is read once, so move it in when
+    it is complete.
     """
-    return start_updates(files, store, "file_ingest", _ingest, interval)
+    spark = store.spark
+    if has_archive(spark, location):
+        files = stream_table(spark, location, ARCHIVE).where(name_matches(F.col("path"), ORDERS_PATTERN))
+        return start_updates(files, store, "file_ingest", _ingest, interval)
+    # Spark's own file stream overlooks empty files and some folders, so a stream of ticks only sets the pace.
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start_updates(ticks, store, "folder_ingest", partial(_ingest_unlogged, location), interval)
+
+
+def _ingest_unlogged(location: str, store: Store, _: DataFrame) -> None:
+    """Ingest the folder's files that the log lacks, a bounded number at a time until none is left."""
+    folder = LandingFolder(store.spark, location)
+    while True:
+        waiting = folder.paths(ORDERS_PATTERN)
+        if INGEST_LOG in store:
+            waiting = waiting.join(store.read(INGEST_LOG), "path", "left_anti")
+        paths = [path for (path,) in waiting.take(_FILES_AT_ONCE)]
+        if paths or INGEST_LOG not in store:
+            _ingest(store, folder.texts_where(F.col("path").isin(paths)))
+        if len(paths) < _FILES_AT_ONCE:
+            return
 
 
 def _ingest(store: Store, files: DataFrame) -> None:
@@ -57,5 +83,5 @@ def _log_entries(checked: DataFrame) -> DataFrame:
 def stream_order_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest the delivered order files as a stream, exactly once, and return the log with one entry per file."""
     store = Store.for_job(spark, output_dir, "stream_order_file_ingest")
-    start_file_ingest(stream_landing(spark, data_dir, ORDERS_PATTERN), store).awaitTermination()
+    start_file_ingest(data_dir, store).awaitTermination()
     return store.read(INGEST_LOG)

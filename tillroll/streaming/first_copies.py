@@ -8,10 +8,11 @@ from tillroll.functions.money import money_as_double, round_money
 from tillroll.plans.steps.orders import of_earliest_copy, totalled_copies
 from tillroll.schemas import RECORD_KEY
 from tillroll.settings import WHOLE_ORDERS
-from tillroll.sinks.partitions import TouchedPartitions, by_order_id
+from tillroll.sinks.keyed import KeyedTable
 from tillroll.sinks.store import Store
 from tillroll.sources.tables import stream_table
 from tillroll.streaming.runner import start_updates
+from tillroll.workspace import materialize
 
 DEDUPLICATED_ORDERS = "deduplicated_orders"
 
@@ -30,13 +31,16 @@ def start_first_copies(records: DataFrame, store: Store, interval: str | None =
 
 
 def _upsert(store: Store, batch: DataFrame) -> None:
-    touched = TouchedPartitions(store, batch, by_order_id())
-    merged = (
-        touched.with_stored(DEDUPLICATED_ORDERS, batch)
-        .groupBy("order_id")
-        .agg(of_earliest_copy(F.struct(*_DETAILS)).alias("first"), F.sum("copies").alias("copies"))
-    )
-    touched.replace(DEDUPLICATED_ORDERS, merged.select("order_id", "first.*", "copies"))
+    orders, news = KeyedTable(store, DEDUPLICATED_ORDERS, ["order_id"]), _earliest(batch)
+    if orders.exists:
+        news = materialize(news)
+        news = _earliest(orders.find(news).unionByName(news))
+    orders.upsert(news)
+
+
+def _earliest(copies: DataFrame) -> DataFrame:
+    first, count = of_earliest_copy(F.struct(*_DETAILS)).alias("first"), F.sum("copies").alias("copies")
+    return copies.groupBy("order_id").agg(first, count).select("order_id", "first.*", "copies")
 
 
 def stream_first_order_copy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

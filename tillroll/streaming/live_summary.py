@@ -1,73 +1,43 @@
-"""Keeping the daily summary current while orders and refunds stream in.
-
-Three tables move together. ``order_balances`` holds each order's earliest copy and its refunds so far.
-A batch takes back what its orders contributed before and adds what they contribute now; that difference
-updates ``customer_days``, which is what keeps distinct customers exact. The summary is then derived again
-for the weeks that changed.
-"""
+"""Keeping the daily summary current while orders and refunds stream in, through the sales ledger."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.money import TOTAL, money_as_double, or_zero
+from tillroll.functions.money import money_as_double
+from tillroll.plans.incremental.ledger import SalesLedger, sales_events
 from tillroll.plans.sales.summary import SUMMARY_TABLE
-from tillroll.plans.steps.customers import customer_cities
-from tillroll.plans.steps.orders import copy_order, totalled_copies, with_order_date
-from tillroll.plans.steps.refunds import clean_refunds
-from tillroll.plans.steps.sales import AMOUNTS, CUSTOMER_DAY, daily_totals, has_summary_keys, place_in_cities, sums
-from tillroll.sinks.partitions import TouchedPartitions, by_order_id, by_week
+from tillroll.schemas import SUMMARY_KEYS
+from tillroll.sinks.keyed import KeyedTable
 from tillroll.sinks.store import Store
 from tillroll.sources.tables import read_table, stream_table
 from tillroll.streaming.runner import start_updates
-from tillroll.workspace import materialize
-
-ORDER_BALANCES = "order_balances"
-CUSTOMER_DAYS = "customer_days"
 
 
 def start_live_summary(
     records: DataFrame, refunds: DataFrame, customers: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
-    """Maintain ``daily_city_sales`` from streams of records and refunds. ``customers`` must stay the same."""
-    # The sort keys come first in the struct, so the smallest copy is the earliest.
-    copy = F.struct(*copy_order(), "item_pos", "customer_id", "channel", "items_sold", "gross").alias("copy")
-    identified = clean_refunds(refunds).dropna(subset="order_id")
-    amounts = identified.select("order_id", F.col("amount").cast(TOTAL).alias("refunds"))
-    events = totalled_copies(records).select("order_id", copy).unionByName(amounts, allowMissingColumns=True)
-    update = partial(_update, cities=materialize(customer_cities(customers)))
-    return start_updates(events, store, "live_summary", update, interval)
-
-
-def _update(store: Store, batch: DataFrame, cities: DataFrame) -> None:
-    news = materialize(_balances(batch))
-    orders = TouchedPartitions(store, news, by_order_id())
-    stored = orders.read(ORDER_BALANCES, like=news)
-    if ORDER_BALANCES in store:
-        before = materialize(stored.join(news.select("order_id"), "order_id", "left_semi"))
-        after = materialize(_balances(before.unionByName(news)))
-    else:
-        before, after = stored, news
-    orders.replace(ORDER_BALANCES, stored.join(before.select("order_id"), "order_id", "left_anti").unionByName(after))
+    """Maintain ``daily_city_sales`` from streams of records and refunds.
 
-    changes = _contributions(after, sign=1).unionByName(_contributions(before, sign=-1))
-    weeks = TouchedPartitions(store, changes, by_week("date"))
-    totals = weeks.with_stored(CUSTOMER_DAYS, changes).groupBy(*CUSTOMER_DAY).agg(*sums("orders_count", *AMOUNTS))
-    days = weeks.replace(CUSTOMER_DAYS, totals.where("orders_count > 0"))
-    weeks.replace(SUMMARY_TABLE, daily_totals(place_in_cities(days, cities)))
+    If the stream is resumed with other ``customers``, the summary is first restated under them.
+    """
+    ledger = SalesLedger(store)
+    if ledger.exists and not ledger.has_customers(customers):
+        with store.release():
+            _publish(store, ledger.replace_customers(customers))
+    update = partial(_update, customers=customers)
+    return start_updates(sales_events(records, refunds), store, "live_summary", update, interval)
 
 
-def _balances(events: DataFrame) -> DataFrame:
-    return events.groupBy("order_id").agg(F.min("copy").alias("copy"), or_zero(F.sum("refunds")).alias("refunds"))
+def _update(store: Store, batch: DataFrame, customers: DataFrame) -> None:
+    ledger = SalesLedger(store)
+    _publish(store, ledger.book(batch) if ledger.exists else ledger.open(batch, customers))
 
 
-def _contributions(balances: DataFrame, sign: int) -> DataFrame:
-    sales = with_order_date(balances.select("copy.*", "refunds")).where(has_summary_keys())
-    signed = [(F.col(name) * sign).alias(name) for name in AMOUNTS]
-    dated = sales.withColumnRenamed("order_date", "date")
-    return dated.select(*CUSTOMER_DAY, F.lit(sign).alias("orders_count"), *signed)
+def _publish(store: Store, changes: DataFrame) -> None:
+    rows = changes.where("new IS NOT NULL").select(*SUMMARY_KEYS, "new.*")
+    KeyedTable(store, SUMMARY_TABLE, SUMMARY_KEYS).upsert(rows, removed=changes.where("new IS NULL"))
 
 
 def stream_daily_city_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

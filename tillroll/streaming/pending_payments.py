@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.dates import SECONDS_PER_DAY, seconds_between
 from tillroll.operators.balance import join_lookup
 from tillroll.plans.steps.orders import is_paid, with_order_time
-from tillroll.sinks.partitions import TouchedPartitions, by_order_id
+from tillroll.sinks.keyed import KeyedTable
 from tillroll.sinks.store import Store
 from tillroll.sources.tables import stream_table
 from tillroll.streaming.runner import start_updates
@@ -28,16 +28,18 @@ def start_pending_payments(records: DataFrame, store: Store, interval: str | Non
 
 def _update(store: Store, batch: DataFrame) -> None:
     events = materialize(batch)
-    touched = TouchedPartitions(store, events, by_order_id())
+    paid = KeyedTable(store, PAYMENTS, ["order_id", "paid_at"])
+    waiting = KeyedTable(store, PENDING_ORDERS, ["order_id"])
     new_payments = events.where(is_paid()).select("order_id", F.col("order_time").alias("paid_at"))
-    payments = touched.replace(PAYMENTS, touched.with_stored(PAYMENTS, new_payments).distinct())
-
     new_waits = events.where("payment_status = 'pending'").select("order_id", F.col("order_time").alias("pending_at"))
-    waits = touched.with_stored(PENDING_ORDERS, new_waits)
+
+    waits = waiting.find(events, like=new_waits).unionByName(new_waits)
     pending = materialize(waits.groupBy("order_id").agg(F.min("pending_at").alias("pending_at")))
+    payments = paid.find(pending, like=new_payments).unionByName(new_payments)
     settling = join_lookup(payments, pending, "order_id").where("paid_at >= pending_at")
     settled = settling.groupBy("order_id").agg(F.min("paid_at").alias("paid_at"))
-    touched.replace(PENDING_ORDERS, pending.join(settled, "order_id", "left"))
+    waiting.upsert(pending.join(settled, "order_id", "left"))
+    paid.upsert(new_payments.distinct())
 
     store.marks[CLOCK] = events.agg(F.greatest(F.max("order_time"), _clock(store)).cast("string")).first()[0]
 

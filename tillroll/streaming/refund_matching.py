@@ -10,7 +10,7 @@ from tillroll.operators.balance import join_lookup
 from tillroll.operators.lines import filter_status
 from tillroll.plans.steps.orders import with_order_time
 from tillroll.plans.steps.refunds import REFUND_WINDOW_SECONDS, clean_refunds
-from tillroll.sinks.partitions import TouchedPartitions, by_order_id
+from tillroll.sinks.keyed import KeyedTable
 from tillroll.sinks.store import Store
 from tillroll.sources.tables import stream_table
 from tillroll.streaming.runner import start_updates
@@ -34,14 +34,16 @@ def start_refund_matching(
 
 def _match(store: Store, batch: DataFrame) -> None:
     events = materialize(batch)
-    touched = TouchedPartitions(store, events, by_order_id())
-    order_times = touched.with_stored(PAID_ORDERS, events.where("is_order").select("order_id", "order_time"))
-    orders = touched.replace(PAID_ORDERS, order_times.groupBy("order_id").agg(F.min("order_time").alias("order_time")))
+    paid, stored = (KeyedTable(store, name, ["order_id"]) for name in (PAID_ORDERS, MATCHED_REFUNDS))
+    new_orders = events.where("is_order").select("order_id", "order_time")
+    order_times = paid.find(events, like=new_orders).unionByName(new_orders)
+    orders = materialize(order_times.groupBy("order_id").agg(F.min("order_time").alias("order_time")))
+    paid.upsert(orders)
 
     arrived = events.where("NOT is_order").select("order_id", "amount_eur", "refund_time")
-    refunds = touched.with_stored(MATCHED_REFUNDS, arrived)
+    refunds = stored.find(events, like=arrived).unionByName(arrived)
     matched = join_lookup(refunds, orders.withColumn("is_paid", F.lit(True)), "order_id", "left")
-    touched.replace(MATCHED_REFUNDS, matched.withColumn("outcome", _outcome()).drop("is_paid"))
+    stored.upsert(matched.withColumn("outcome", _outcome()).drop("is_paid"))
 
 
 def _outcome() -> Column:
