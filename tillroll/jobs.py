@@ -14,9 +14,20 @@ from tillroll.plans.models import (
     reserving,
     segments,
 )
-from tillroll.plans.products import affinity, rankings
-from tillroll.plans.reports import anomalies, merged_spellings, periods, refund_timing
-from tillroll.plans.sales import lines, monthly, order_table, per_shop, refresh, rule_switches, stage_counts, summary
+from tillroll.plans.products import affinity, net_revenue, rankings
+from tillroll.plans.reports import anomalies, history, merged_spellings, periods, refund_timing
+from tillroll.plans.sales import (
+    backfill,
+    encoded,
+    lines,
+    monthly,
+    order_table,
+    per_shop,
+    refresh,
+    rule_switches,
+    stage_counts,
+    summary,
+)
 from tillroll.streaming import (
     file_ingest,
     first_copies,
@@ -44,6 +55,10 @@ JOBS = {
         summary.daily_city_sales_all_lines,
         rule_switches.sales_by_rule_switches,
         per_shop.shop_daily_sales,
+        per_shop.franchise_daily_sales,
+        monthly.monthly_orders_run_log,
+        backfill.monthly_backfill,
+        encoded.encoded_summary_export,
         order_files.read_order_files,
         order_files.order_file_quarantine,
         csv_deliveries.read_customer_files,
@@ -79,8 +94,10 @@ JOBS = {
         refund_timing.daily_cash_view,
         anomalies.daily_sales_anomalies,
         merged_spellings.daily_sales_merged_spellings,
+        history.summary_version_history,
         rankings.top_skus_by_city,
         rankings.sku_abc_classes,
+        net_revenue.sku_net_revenue,
         affinity.basket_pair_affinity,
         affinity.sku_families,
         affinity.frequent_baskets,
@@ -92,6 +109,7 @@ JOBS = {
         city_spellings.city_spelling_clusters,
         order_deliveries.orders_clean_incremental_upsert,
         restatement.late_refund_restatement,
+        restatement.summary_restatement_by_late_orders,
         customer_table.customer_refresh_upsert,
         restatement.customer_refresh_restatement,
         sketches.approx_unique_customers,

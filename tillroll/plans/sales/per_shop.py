@@ -12,8 +12,9 @@ from tillroll.plans.steps.sales import customer_days, place_in_cities, summary_m
 from tillroll.schemas import SUMMARY_KEYS
 from tillroll.settings import DEFAULT_MONTH, month_bounds
 from tillroll.sources.csv_files import scan_customers, scan_refunds
-from tillroll.sources.landing import open_landing
+from tillroll.sources.landing import Landing, LandingArchive, open_landing
 from tillroll.sources.order_json import good_records, scan_daily_range
+from tillroll.sources.tables import read_table
 
 
 def summaries_by_shop(records: DataFrame, customers: DataFrame, refunds: DataFrame) -> DataFrame:
@@ -35,8 +36,16 @@ def _with_own_ids(rows: DataFrame, *ids: str) -> DataFrame:
     return in_shop.withColumns({name: F.concat(qualifier, name) for name in ids})
 
 
-def shop_daily_sales(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
-    """Summarize a month of delivered files for every shop folder separately, in one job."""
-    landing = open_landing(spark, data_dir)
+def _month_by_shop(landing: Landing, month: str) -> DataFrame:
     customers, records = scan_customers(landing), good_records(scan_daily_range(landing, *month_bounds(month)))
     return money_as_double(summaries_by_shop(records, customers, scan_refunds(landing)))
+
+
+def shop_daily_sales(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Summarize a month of delivered files for every shop folder separately, in one job."""
+    return _month_by_shop(open_landing(spark, data_dir), month)
+
+
+def franchise_daily_sales(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Summarize a month for every franchise shop, although all number their orders and customers from 1."""
+    return _month_by_shop(LandingArchive(read_table(spark, data_dir, "franchise_files")), month)
