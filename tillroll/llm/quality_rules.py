@@ -7,7 +7,7 @@ a fixed percentile, such fences take nothing from a source that is clean through
 All of it is DataFrame functions. The texts are read once; only their counts are shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import quantile_sketch
 from tillroll.llm.documents import WORD, whole_text
-from tillroll.llm.expressions import indices, let
+from tillroll.llm.expressions import let
 from tillroll.operators.balance import join_lookup
 from tillroll.workspace import materialize
 
@@ -26,6 +26,7 @@ _SYMBOL = r"[#*$%&|<>]"
 _MIN_WORDS = 50
 _MAX_REPEAT_PERCENT = 50
 _WINDOW_WORDS = 3
+_POSITION_MASK = (1 << 31) - 1
 # From the narrowest group to the widest. The first one that is large enough sets a document's thresholds.
 _LEVELS = (("lang", "source"), ("lang",), ())
 
@@ -112,19 +113,37 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting puts equal windows side by side, which keeps very long texts from taking quadratic time."""
-    count = F.greatest(F.size(words) - (_WINDOW_WORDS - 1), F.lit(0))
-    windows = F.arrays_zip(*(F.slice(words, place + 1, count) for place in range(_WINDOW_WORDS)))
-    placed = F.transform(windows, lambda window, start: F.struct(window.alias("words"), start.alias("start")))
+    """Sorting puts equal windows side by side, which keeps very long texts from taking quadratic time.
 
-    def covered(ordered: Column) -> Column:
-        def positions(at: Column) -> Column:
-            return F.sequence(ordered[at]["start"], ordered[at]["start"] + (_WINDOW_WORDS - 1))
+    All windows are sorted as numbers, a hash above the position. The few whose hashes meet are then sorted as text.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [words[start], *(words[start + place] for place in range(1, _WINDOW_WORDS))]
+
+    def as_text(number: Column) -> Column:
+        start = number.bitwiseAND(_POSITION_MASK).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
+
+    leading = F.slice(words, 1, F.greatest(F.size(words) - (_WINDOW_WORDS - 1), F.lit(0)))
+    numbers = F.transform(leading, lambda _, start: F.xxhash64(*window(start)).bitwiseAND(~_POSITION_MASK) + start)
+    suspects = _with_an_equal(numbers, lambda number: number.bitwiseAND(~_POSITION_MASK))
+    repeats = _with_an_equal(F.transform(suspects, as_text), lambda placed: placed["text"])
+    covered = F.transform(repeats["start"], lambda start: F.sequence(start, start + (_WINDOW_WORDS - 1)))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _with_an_equal(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose ``key``, which must lead their sort order, occurs more than once."""
 
-        repeats = F.filter(indices(ordered), lambda at: ordered[at]["words"] == F.get(ordered, at - 1)["words"])
-        return F.flatten(F.transform(repeats, lambda at: F.concat(positions(at - 1), positions(at))))
+    def neighbours(ordered: Column) -> Column:
+        seconds = F.array_compact(
+            F.transform(ordered, lambda value, at: F.when(key(value) == key(F.get(ordered, at - 1)), at))
+        )
+        both = let(seconds, lambda found: F.array_union(found, F.transform(found, lambda at: at - 1)))
+        return F.transform(both, lambda at: ordered[at])
 
-    return F.size(F.array_distinct(let(F.sort_array(placed), covered)))
+    return let(F.sort_array(values), neighbours)
 
 
 def _group_name(level: Sequence[str]) -> Column:
