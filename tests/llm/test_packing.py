@@ -4,6 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -55,11 +56,11 @@ def test_a_piece_beyond_the_capacity_is_refused():
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(name):
     rng, tokenizer = random.Random(4), Tokenizer.from_file(tokenizer_path(name))
-    parts = [*"aZ1'.Σİé😀 \t\n\x0b\x1c\x85 ́ ", "'s", "word", "<|endoftext|>", "<|end"]
+    parts = [*"aZ1'.,!ßŸĲΣİé😀 \t\n\x0b\x1c\x85\u00a0\u0301\u2003", "'s", "word", "<|endoftext|>", "<|end"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(3000)]
     encoder = TextEncoder(tokenizer.to_str())
-    for batch in (texts[:1500], texts, ["     "]):
-        found = [np.frombuffer(ids, ID_TYPE).tolist() for ids in encoder.encode([text.encode() for text in batch])]
+    for batch in (texts[:1500], texts, ["\u00a0\u00a0\u00a0\u00a0\u00a0"]):
+        found = [np.frombuffer(ids, ID_TYPE).tolist() for ids in encoder.encode(pa.array(batch))]
         assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in batch]
 
 

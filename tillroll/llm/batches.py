@@ -35,15 +35,17 @@ def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_ranges(texts: pa.Array) -> Iterator[slice]:
-    """Ranges of about a megabyte of text, so that working arrays do not grow with Spark's batch size."""
-    return bounded_ranges(pc.binary_length(texts).to_numpy(), _TEXT_BYTES_AT_ONCE)
+def text_ranges(texts: pa.Array, limit: int = _TEXT_BYTES_AT_ONCE) -> Iterator[slice]:
+    """Ranges of up to ``limit`` bytes of text, so that working arrays do not grow with Spark's batch size."""
+    return bounded_ranges(pc.binary_length(texts).to_numpy(), limit)
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches that hold about a megabyte of ``column``."""
+def small_batches(
+    batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = _TEXT_BYTES_AT_ONCE
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that hold up to ``limit`` bytes of ``column``."""
     for batch in batches:
-        for rows in text_ranges(batch[column]):
+        for rows in text_ranges(batch[column], limit):
             yield batch[rows]
 
 

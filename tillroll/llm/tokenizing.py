@@ -1,26 +1,32 @@
 """Turning documents into token ids, cut into pieces that fit a sequence."""
 
-from collections.abc import Iterator
+import re
+import struct
+from collections.abc import Callable, Iterator
 from functools import cached_property
+from itertools import cycle
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillroll.llm.batches import share_with_tasks, small_batches
-from tillroll.llm.documents import text_bytes
+from tillroll.llm.documents import whole_text
 
 ID_TYPE = np.dtype("<u4")
 
 _PIECE = pa.schema(
     [*((name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens")), ("ids", pa.binary())]
 )
-_REMEMBERED_WORDS = 400_000
+_TEXT_BYTES_AT_ONCE = 4 << 20
+_REMEMBERED_WORDS = 1_200_000
 _REMEMBERED_BYTES = 32 << 20
-_WORDS_PER_CALL = 2_000
+_MARKS = '.,;:!?)"#$%&*'
+_PLAIN_WORD = re.compile(f"([A-Za-zÀ-ÖØ-öø-įĲ-ž]+)([{_MARKS}]*)")
 _SPACING_PROBE = " It's  a\tprobe,\n\nwith 12 34 kinds . . of\r\nspacing\x0b\x0cé "
 
 
@@ -35,42 +41,48 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_lengt
     if max_length < 1:
         raise ValueError("a piece needs room for one token")
     shared = share_with_tasks(docs.sparkSession, TextEncoder(Path(tokenizer_file).read_text(encoding="utf-8")))
-    end = np.array([end_id], ID_TYPE).tobytes()
+    end = _packed([end_id])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         width = ID_TYPE.itemsize
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, limit=_TEXT_BYTES_AT_ONCE):
             pieces = []
-            for doc_id, encoded in zip(batch["doc_id"].to_pylist(), shared.value.encode(batch["text"].to_pylist())):
+            for doc_id, encoded in zip(batch["doc_id"].to_pylist(), shared.value.encode(batch["text"])):
                 ids = encoded + end
                 for start in range(0, len(ids), max_length * width):
                     piece = ids[start : start + max_length * width]
                     pieces.append((doc_id, start // width, len(piece) // width, len(ids) // width, piece))
             yield pa.record_batch(list(map(list, zip(*pieces))), schema=_PIECE)
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8(whole_text()).alias("text"))
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
 class TextEncoder:
-    """A tokenizer that remembers the ids of words, if its ids do not depend on what surrounds a word."""
+    """A tokenizer with two shortcuts, each taken only if a probe shows that it gives this tokenizer's own ids.
+
+    If a word's ids do not depend on the space around it, they are remembered. And if Latin letters are spelled out
+    for the subword model one by one, a new word of such letters and punctuation goes to that model directly, which
+    skips the far slower bookkeeping of offsets.
+    """
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._ids_of_word: dict[bytes, bytes] = {}
+        # Words as they were written are bytes here, and words as the subword model sees them are strings.
+        self._ids_of_word: dict[bytes | str, bytes] = {}
         self._remembered_bytes = 0
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The packed ids of each UTF-8 text, without special tokens."""
+    def encode(self, texts: pa.StringArray) -> list[bytes]:
+        """The packed ids of each text, without special tokens."""
         if not self._drops_white_space:
-            return [self._encode_whole(text.decode(errors="replace")) for text in texts]
+            return [self._encode_whole(text) for text in texts.to_pylist()]
         if len(self._ids_of_word) > _REMEMBERED_WORDS or self._remembered_bytes > _REMEMBERED_BYTES:
             self._ids_of_word, self._remembered_bytes = {}, 0
-        split = [text.split() for text in texts]
-        unseen = list(set().union(*split).difference(self._ids_of_word))
-        for start in range(0, len(unseen), _WORDS_PER_CALL):
-            self._remember(unseen[start : start + _WORDS_PER_CALL])
-        return [b"".join(map(self._ids_of_word.__getitem__, words)) for words in split]
+        split = pc.ascii_split_whitespace(texts)
+        words, known = pc.dictionary_encode(split.flatten()), self._ids_of_word
+        distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        ids = pa.array([known.get(word) or self._remember(word) for word in distinct], pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"").to_pylist()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -79,17 +91,50 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _subwords(self) -> Callable[[str], list]:
+        return self._tokenizer.model.tokenize
+
     @cached_property
     def _drops_white_space(self) -> bool:
         return self._encode_whole(_SPACING_PROBE) == b"".join(map(self._encode_whole, _SPACING_PROBE.split()))
 
+    @cached_property
+    def _spelling(self) -> dict[int, str] | None:
+        """What the subword model sees for each Latin letter, or None if words cannot be spelled that way."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None:
+            return None
+        letters = [chr(code) for code in range(0x180) if _PLAIN_WORD.fullmatch(chr(code))]
+        pieces = [splitter.pre_tokenize_str(normalizer.normalize_str(letter)) for letter in letters]
+        spelling = {ord(letter): "".join(text for text, _ in parts) for letter, parts in zip(letters, pieces)}
+        for letter, mark in zip(letters, cycle(["", *_MARKS])):
+            word = f"{letter}an{letter}"
+            shortcut = self._encode_spelled(word.translate(spelling)) + self._encode_whole(mark)
+            if shortcut != self._encode_whole(word + mark):
+                return None
+        return spelling
+
     def _encode_whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
-
-    def _remember(self, words: list[bytes]) -> None:
-        decoded = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        cuts = (np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize).tolist()
-        self._ids_of_word.update((word, ids[start:stop]) for word, start, stop in zip(words, cuts, cuts[1:]))
-        self._remembered_bytes += len(ids) + sum(map(len, words))
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _encode_spelled(self, spelled: str) -> bytes:
+        return _packed([token.id for token in self._subwords(spelled)])
+
+    def _remember(self, word: bytes) -> bytes:
+        text, known = word.decode(), self._ids_of_word
+        if plain := self._spelling and _PLAIN_WORD.fullmatch(text):
+            letters, marks = plain.groups()
+            spelled = letters.translate(self._spelling)
+            ids = known.get(spelled) or known.setdefault(spelled, self._encode_spelled(spelled))
+            if marks:
+                ids += known.get(marks.encode()) or self._remember(marks.encode())
+        else:
+            ids = self._encode_whole(text)
+        known[word] = ids
+        self._remembered_bytes += len(word) + len(ids)
+        return ids
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
