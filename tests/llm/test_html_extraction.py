@@ -14,6 +14,16 @@ from tillroll.llm.main_text import Page
 from tillroll.llm.wrappers import Node, generalise, prune
 
 SCHEMA = "page_id long, url string, html string"
+LAYOUTS = {
+    "table": "<table><tr><td>{fixed}<tr><td>{links}<td><h2>{title}</h2>{lines}<td>{teaser}<tr><td>{fixed}</table>",
+    "bare divs": "<div>{links}</div><div><div><h1>{title}</h1>{divs}</div><div>{boxes}</div></div><div>{teaser}</div>",
+    "headline apart": "<div class=a><h1>{title}</h1></div><div class=b>{p}</div><div class=c>{boxes}</div><p>{fixed}",
+    "two parts": "<div><h1>{title}</h1><div class=t><p>{first}</div><div>{links}</div><div class=t><p>{rest}",
+    "listed remarks": "<div class=a><h1>{title}</h1>{p}</div><ol class=b>{items}</ol><div class=c><p>{teaser}</div>",
+    "notice inside": "<h1>Our site</h1><article><h1>{title}</h1>{p}<p>{fixed}</article><section>{boxes}</section>",
+    "no container": "<div>{links}</div><h1>{title}</h1>{p}<div>{fixed}</div>",
+}
+TAG_SOUP = ["<div>", "</div>", "<p>", "<li>", "<td>", "</td>", "<div id=a>", "<h1>", "x", "y"]
 
 
 def wrapper_of(pages):
@@ -80,7 +90,7 @@ def test_broken_markup_takes_linear_time(unit):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(re.findall("<.*?>|.", "<div></div><p><li><td></td><div id=a><h1>xy"))), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(TAG_SOUP)), min_size=1))
 def test_any_pages_align_and_give_only_their_own_words(soups):
     pages = ["".join(soup) for soup in soups]
     site = wrapper_of(pages)
@@ -90,6 +100,30 @@ def test_any_pages_align_and_give_only_their_own_words(soups):
             assert not Counter(Page(html).main_text(site).split()) - Counter(re.sub("<.*?>", " ", html).split())
 
 
+@pytest.mark.parametrize("layout", LAYOUTS.values(), ids=LAYOUTS)
+def test_articles_in_other_made_up_layouts(layout):
+    rng, pages = random.Random(23), []
+    for _ in range(25):
+        title, paragraphs = prose(rng, 6), [prose(rng, rng.randint(3, 90)) for _ in range(rng.randint(2, 9))]
+        remarks = [(prose(rng, 1), prose(rng, 35)) for _ in range(rng.randint(0, 8))]
+        html = layout.format(
+            title=title,
+            p="".join(f"<p>{text}</p>" for text in paragraphs),
+            first=paragraphs[0],
+            rest="<p>".join(paragraphs[1:]),
+            divs="".join(f"<div>{text}</div>" for text in paragraphs),
+            lines="<br><br>".join(paragraphs),
+            links=" | ".join(f"<a href=/>{prose(rng, 3)}</a>" for _ in range(rng.randint(3, 9))),
+            boxes="".join(f"<div class=u><div>{name}</div><p>{text}</div>" for name, text in remarks),
+            items="".join(f"<li><b>{name}</b><p>{text}" for name, text in remarks),
+            teaser=prose(rng, 25),
+            fixed=prose(random.Random(0), 120),
+        )
+        pages.append((html, " ".join([title, *paragraphs])))
+    site = wrapper_of(html for html, _ in pages)
+    assert [Page(html).main_text(site) for html, _ in pages] == [article for _, article in pages]
+
+
 def test_copies_of_an_article_are_not_taken_for_the_template():
     pages = [f"<div class=ad>{at}</div><div><p>the same story</div>" for at in range(9)]
     assert Page(pages[0]).main_text(wrapper_of(pages)) == "the same story"

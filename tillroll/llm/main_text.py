@@ -1,15 +1,15 @@
 """Choosing the article among the slots of a page that has been aligned with its site's wrapper.
 
-The wrapper tells which texts belong to the template and how much text of its own each slot usually holds. The
-article is the innermost element that has most of that text. What the markup itself declares to be navigation,
-advertising or comments is left out first, and is all there is to go by on a site of a single page.
+The wrapper tells which texts belong to the template, which slots hold links, and how much text of its own each
+slot usually holds. The article is the innermost element that has most of that text. What the markup itself declares
+to be navigation, advertising or comments is left out first, which matters most on a site of a single page.
 """
 
 from collections import Counter
 from collections.abc import Iterator
 
 from tillroll.llm.markup import TEXT, tokenize
-from tillroll.llm.wrappers import PROSE, WITNESSES, Node, align, page_wrapper, text_hash
+from tillroll.llm.wrappers import MOST_WITNESSES, PROSE, Node, align, page_wrapper, text_hash
 
 # Tags, and words in class, id and role attributes, that mark the furniture around an article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select".split())
@@ -18,12 +18,18 @@ _FURNITURE_WORDS = frozenset(
     "contentinfo cookie cookies footer form header hidden masthead menu modal nav navbar navigation newsletter notice "
     "pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
-_TEXT_BLOCKS = PROSE - {"tr"} | {"ul", "ol", "dl"}
+_ARTICLE_TAGS = ("article", "main")
 _HEADLINES = ("h1", "h2")
+_TEXT_BLOCKS = PROSE | {"ul", "ol", "dl"}
+
 _DOMINANT_SHARE = 0.6
+_LINK_SHARE = 0.7
 # A list of like containers is more often comments or teasers than the article, even where it has more text.
 _LIST_WEIGHT = 0.1
 _DECLARED_WEIGHT = 10
+# How many different pages must show a text before it weighs nothing, and before it is dropped from the article.
+_WITNESSES_TO_DISCOUNT = 2
+_WITNESSES_TO_DROP = 3
 
 
 class Page:
@@ -37,38 +43,77 @@ class Page:
     def as_evidence(self) -> Node:
         """The page's wrapper, signed so that copies of one article do not pass for a template."""
         witness = [text_hash(" ".join(text for text, _ in self._blocks))]
-        for node in self.wrapper.walk():
-            if node.label == TEXT:
-                node.witnesses = witness
+        for _, slot in self._blocks:
+            slot.witnesses = witness
         return self.wrapper
 
     def main_text(self, site: Node | None) -> str:
         """The blocks of the article in page order, joined by spaces."""
-        known = dict(_counterparts(self.wrapper, site))
-        weights: dict[Node, float] = {}
-        self._weigh(self.wrapper, known, Counter(known.values()), weights)
-        region = set(_dominant(self.wrapper, weights).walk())
-        plain = set(_article_prose(self.wrapper))
-        return " ".join(
-            text
-            for text, slot in self._blocks
-            if slot in region and (slot in plain or text_hash(text) not in _template_texts(known[slot]))
-        )
-
-    def _weigh(self, node: Node, known: dict[Node, Node], rounds: Counter, weights: dict[Node, float]) -> float:
-        """Note how much text of its own each node usually holds. The rounds of a repeated group share theirs."""
-        if node not in self._content:
-            weight = 0.0
-        elif node.label == TEXT:
-            slot = known[node]
-            weight = max(0.0, slot.chars / slot.pages - sum(_template_texts(slot).values())) / rounds[slot]
+        known = dict(_counterparts(self.wrapper, site, self._content))
+        article, headline = _Weights(self.wrapper, known).article()
+        slots = {*article.walk(), *headline}
+        own_prose = {node for child in article.children if child.label in PROSE for node in child.walk()}
+
+        def belongs(text: str, slot: Node) -> bool:
+            usual = known[slot]
+            if usual.link_chars > _LINK_SHARE * (usual.chars + usual.link_chars):
+                return slot in own_prose or slot in headline
+            # A few articles may well share a paragraph, so a declared article gets the benefit of the doubt.
+            needed = MOST_WITNESSES if article.tag == "article" and slot in own_prose else _WITNESSES_TO_DROP
+            return len(usual.witnesses) < needed or not usual.literals or text_hash(text) not in usual.literals
+
+        return " ".join(text for text, slot in self._blocks if slot in slots and belongs(text, slot))
+
+
+class _Weights:
+    """How much text of its own each node of a page usually holds, going by its ``known`` counterpart."""
+
+    def __init__(self, page: Node, known: dict[Node, Node]):
+        self._page = page
+        self._known = known
+        self._repetitions = Counter(known.values())
+        self._weights: Counter[Node] = Counter()
+        self._headlines: list[Node] = []
+        self._weigh(page)
+
+    def article(self) -> tuple[Node, set[Node]]:
+        """The element that holds the article, and the nodes of its headline, which may stand outside it."""
+        node = self._page
+        while node.children and node.tag != "article":
+            heaviest = max(node.children, key=self._weights.__getitem__)
+            if not self._stands_out(heaviest, [child for child in node.children if self._weights[child]]):
+                break
+            node = heaviest
+        inside = set(node.walk())
+        headlines = [headline for headline in self._headlines if headline in inside] or self._headlines[-1:]
+        return node, {below for headline in headlines for below in headline.walk()}
+
+    def _stands_out(self, node: Node, siblings: list[Node]) -> bool:
+        """Whether a container has most of the weight and is not just one of the article's parts."""
+        others = [sibling for sibling in siblings if sibling is not node]
+        is_repeated = any(self._known[other] is self._known[node] for other in others)
+        is_part = is_repeated or node.label != node.tag and any(other.label == node.label for other in others)
+        leaves_headline = any(other.tag in _HEADLINES for other in others) and "h1" not in _tags_within(node)
+        is_heavy = self._weights[node] > _DOMINANT_SHARE * sum(self._weights[sibling] for sibling in siblings)
+        return is_heavy and not (is_part or leaves_headline or node.tag in _TEXT_BLOCKS)
+
+    def _weigh(self, node: Node) -> float:
+        if (usual := self._known.get(node)) is None:
+            return 0.0
+        if node.label == TEXT:
+            template = sum(usual.literals.values()) if len(usual.witnesses) >= _WITNESSES_TO_DISCOUNT else 0
+            weight = max(0.0, usual.chars / usual.pages - template) / self._repetitions[usual]
         else:
-            weight = sum(self._weigh(child, known, rounds, weights) for child in node.children)
-            if known[node].group and node.tag not in PROSE:
+            weight = sum(map(self._weigh, node.children))
+            is_paragraph = node.tag in PROSE or all(child.label == TEXT for child in node.children)
+            if usual.group and not is_paragraph:
                 weight *= _LIST_WEIGHT
-            if node.tag in ("article", "main"):
+            is_headed = any(child.tag == "h1" and 0 < self._weights[child] < weight / 2 for child in node.children)
+            if is_headed or node.tag in _ARTICLE_TAGS:
                 weight = (weight + _DECLARED_WEIGHT) * _DECLARED_WEIGHT
-        weights[node] = weight
+            if node.tag == "h1" and weight:
+                self._headlines.append(node)
+        self._weights[node] = weight
         return weight
 
 
@@ -76,48 +121,28 @@ def _without_furniture(node: Node, in_article: bool = False) -> Iterator[Node]:
     tag, *words = node.label.split(".")
     if tag in _FURNITURE_TAGS:
         return
+    children = node.children
     if marks := _FURNITURE_WORDS.intersection([tag, *words]):
-        below = {inner.tag for inner in node.walk()}
-        is_headline = marks == {"header"} and in_article and not below.isdisjoint(_HEADLINES)
+        below = _tags_within(node)
         # A name like "with-sidebar", or a form, may also be wrapped around the whole article.
         is_layout = "main" in below or {"h1", "p"} <= below and marks.isdisjoint(("header", "masthead", "banner"))
-        if not is_headline and not is_layout:
+        if marks == {"header"} and in_article:
+            children = [child for child in children if child.tag in _HEADLINES]
+        elif not is_layout:
             return
     yield node
-    for child in node.children:
-        yield from _without_furniture(child, in_article or tag in ("article", "main"))
+    for child in children:
+        yield from _without_furniture(child, in_article or tag in _ARTICLE_TAGS)
+
+
+def _tags_within(node: Node) -> set[str]:
+    return {below.tag for below in node.walk()}
 
 
-def _counterparts(node: Node, known: Node | None) -> Iterator[tuple[Node, Node]]:
-    """Each node of the page with its node in the site's wrapper, or with itself if that has none."""
+def _counterparts(node: Node, known: Node | None, wanted: set[Node]) -> Iterator[tuple[Node, Node]]:
+    """Each wanted node of the page with its node in the site's wrapper, or with itself if that has none."""
     yield node, known or node
     targets = align(known.children, node.children) if known else [None] * len(node.children)
     for child, target in zip(node.children, targets):
-        yield from _counterparts(child, target)
-
-
-def _template_texts(slot: Node) -> dict[int, int]:
-    return slot.literals if len(slot.witnesses) >= WITNESSES else {}
-
-
-def _dominant(node: Node, weights: dict[Node, float]) -> Node:
-    """Descend while one container holds most of the weight and no headline would be left behind."""
-    while node.children and node.tag != "article":
-        heaviest = max(node.children, key=weights.get)
-        total = sum(map(weights.get, node.children))
-        if not total or weights[heaviest] < _DOMINANT_SHARE * total or heaviest.tag in _TEXT_BLOCKS:
-            break
-        has_headline = any(child.tag in _HEADLINES and weights[child] for child in node.children)
-        if has_headline and not any(inner.tag == "h1" for inner in heaviest.walk()):
-            break
-        node = heaviest
-    return node
-
-
-def _article_prose(page: Node) -> Iterator[Node]:
-    """The texts of an ``<article>``'s own unnamed paragraphs, which stay even if other articles repeat them."""
-    for article in page.walk():
-        if article.tag == "article":
-            for child in article.children:
-                if child.label in PROSE:
-                    yield from child.walk()
+        if child in wanted:
+            yield from _counterparts(child, target, wanted)

@@ -58,7 +58,7 @@ def tokenize(html: str) -> Iterator[Token]:
     """The tokens of a page. A label is the tag name and the words of its class, id and role, joined by dots."""
     open_tags: list[str] = []
     for text, tag, attributes in _blocks(html):
-        if text.value:
+        if text:
             yield text
         if tag in _EMPTY:
             continue
@@ -68,16 +68,16 @@ def tokenize(html: str) -> Iterator[Token]:
         else:
             while depth and open_tags[depth - 1] in ("p", *_ENDED_BY.get(tag, ())):
                 depth -= 1
-        yield from [Token(CLOSE)] * (len(open_tags) - depth)
-        del open_tags[depth:]
+        while len(open_tags) > depth:
+            yield Token(CLOSE, open_tags.pop())
         if attributes is not None and depth < _DEEPEST and not attributes.endswith("/"):
             open_tags.append(tag)
-            yield Token(OPEN, _label(tag, attributes))
-    yield from [Token(CLOSE)] * len(open_tags)
+            yield Token(OPEN, _label(tag, attributes) if attributes else tag)
+    yield from (Token(CLOSE, tag) for tag in reversed(open_tags))
 
 
-def _blocks(html: str) -> Iterator[tuple[Token, str, str | None]]:
-    """Each block tag's name and attributes, which an end tag lacks, after the text that precedes it."""
+def _blocks(html: str) -> Iterator[tuple[Token | None, str, str | None]]:
+    """Each block tag's name and attributes, which an end tag lacks, after any text that precedes it."""
     parts, link_chars, in_link, position = [], 0, False, 0
     for found in chain(_MARKUP.finditer(html), [None]):
         if text := html[position : found.start() if found else None]:
@@ -88,13 +88,18 @@ def _blocks(html: str) -> Iterator[tuple[Token, str, str | None]]:
         if tag == "a":
             in_link = not found["end"]
         if tag and tag not in _INLINE:
-            block = " ".join("".join(parts).split())
+            block = _single_spaced("".join(parts)) if parts else ""
             attributes = found["attributes"] if found and not found["end"] else None
-            yield Token(TEXT, block, min(link_chars, len(block))), tag, attributes
+            yield Token(TEXT, block, min(link_chars, len(block))) if block else None, tag, attributes
             parts, link_chars = [], 0
             in_link = in_link and attributes is not None
 
 
+def _single_spaced(text: str) -> str:
+    # The space is the only printable white space, so most blocks need no splitting.
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
 def _label(tag: str, attributes: str) -> str:
     """Digits are left out of the words, as they number the instances of what is one element of the template."""
     words = set()

@@ -11,7 +11,7 @@ mismatch generalises it (Crescenzi, Mecca and Merialdo, "RoadRunner", 2001):
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 
 from xxhash import xxh32_intdigest
@@ -19,10 +19,9 @@ from xxhash import xxh32_intdigest
 from tillroll.llm.markup import CLOSE, OPEN, TEXT, Token
 
 ROOT = "#page"
-# A text counts as the template's once so many different pages have shown it, and none has lacked it.
-WITNESSES = 3
+MOST_WITNESSES = 16
 # The elements that running text is made of. A page has any number of them, so they are a group from the start.
-PROSE = frozenset((TEXT, *"p h1 h2 h3 h4 h5 h6 li dt dd tr blockquote pre figure".split()))
+PROSE = frozenset((TEXT, *"p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre figure".split()))
 
 _LONGEST_SQUARE = 4
 _MOST_UNFOLDED = 24
@@ -39,6 +38,7 @@ class Node:
         group: 0 outside a repeated group, 1 for the first member of one, and 2 for each following member.
         pages: How many pages had the node.
         chars: The characters outside links that those pages had in a text.
+        link_chars: Those inside links.
         literals: The lengths, by hash, of the blocks that all those pages had in a text. A pure slot has none.
         witnesses: The hashes of a few different pages among them.
     """
@@ -49,6 +49,7 @@ class Node:
     group: int = 0
     pages: int = 1
     chars: int = 0
+    link_chars: int = 0
     literals: dict[int, int] = field(default_factory=dict)
     witnesses: list[int] = field(default_factory=list)
 
@@ -77,7 +78,7 @@ class Node:
         """The form in which wrappers are shuffled and stored."""
 
         def plain(node: Node) -> list:
-            counts = node.pages, node.chars, list(node.literals.items()), node.witnesses
+            counts = node.pages, node.chars, node.link_chars, list(node.literals.items()), node.witnesses
             return [node.label, list(map(plain, node.children)), node.optional, node.group, *counts]
 
         return json.dumps(plain(self), separators=(",", ":"))
@@ -86,9 +87,9 @@ class Node:
     def from_json(text: str) -> Node:
         """The inverse of ``to_json``."""
 
-        def node(label, children, optional, group, pages, chars, literals, witnesses) -> Node:
+        def node(label, children, optional, group, pages, chars, link_chars, literals, witnesses) -> Node:
             below = [node(*child) for child in children]
-            return Node(label, below, optional, group, pages, chars, dict(literals), witnesses)
+            return Node(label, below, optional, group, pages, chars, link_chars, dict(literals), witnesses)
 
         return node(*json.loads(text))
 
@@ -110,8 +111,9 @@ def page_wrapper(tokens: Iterable[Token]) -> tuple[Node, list[tuple[str, Node]]]
                 path[-1].children.append(element)
         else:
             chars = len(token.value) - token.link_chars
-            path[-1].children.append(Node(TEXT, chars=chars, literals={text_hash(token.value): chars}))
-            blocks.append((token.value, path[-1].children[-1]))
+            slot = Node(TEXT, chars=chars, link_chars=token.link_chars, literals={text_hash(token.value): chars})
+            path[-1].children.append(slot)
+            blocks.append((token.value, slot))
     _fold(path[0], moved)
 
     def home(node: Node) -> Node:
@@ -125,13 +127,15 @@ def page_wrapper(tokens: Iterable[Token]) -> tuple[Node, list[tuple[str, Node]]]
 def generalise(wrapper: Node, other: Node, same_pages: bool = False, moved: dict[Node, Node] | None = None) -> Node:
     """Widen ``wrapper`` until it also describes ``other``, whose nodes it takes over or lists in ``moved``.
 
-    With ``same_pages``, the two are rounds of one repeated group rather than accounts of different pages.
+    With ``same_pages``, the two are repetitions of one group rather than accounts of different pages.
     """
     if moved is not None:
         moved[other] = wrapper
     wrapper.optional |= other.optional
     wrapper.chars += other.chars
-    wrapper.witnesses = sorted({*wrapper.witnesses, *other.witnesses})[:WITNESSES]
+    wrapper.link_chars += other.link_chars
+    if other.witnesses:
+        wrapper.witnesses = sorted({*wrapper.witnesses, *other.witnesses})[:MOST_WITNESSES]
     if same_pages:
         wrapper.pages = max(wrapper.pages, other.pages)
         wrapper.literals |= other.literals
@@ -143,30 +147,40 @@ def generalise(wrapper: Node, other: Node, same_pages: bool = False, moved: dict
         wrapper.literals = {key: size for key, size in wrapper.literals.items() if key in other.literals}
 
     ours, theirs = wrapper.children, other.children
+    if [(node.label, node.group) for node in ours] == [(node.label, node.group) for node in theirs]:
+        for node, match in zip(ours, theirs):
+            generalise(node, match, same_pages, moved)
+    else:
+        wrapper.children = _resolve_mismatches(ours, theirs, same_pages, moved)
+    return wrapper
+
+
+def _resolve_mismatches(
+    ours: list[Node], theirs: list[Node], same_pages: bool, moved: dict[Node, Node] | None
+) -> list[Node]:
     if len(ours) > len(theirs):
-        ours = _without_extra_rounds(ours, theirs, moved)
+        ours = _without_extra_repetitions(ours, theirs, moved)
     targets = align(ours, theirs)
-    rounds: dict[Node, Node] = {}
+    repetitions: dict[Node, Node] = {}
     inserted: dict[Node | None, list[Node]] = {}
     previous = None
     for node, target in zip(theirs, targets):
         if target is None:
             node.optional = True
             inserted.setdefault(previous, []).append(node)
-        elif target in rounds:
-            generalise(rounds[target], node, True, moved)
+        elif target in repetitions:
+            generalise(repetitions[target], node, True, moved)
         else:
-            rounds[previous := target] = node
+            repetitions[previous := target] = node
     merged = inserted.get(None, [])
     for node in ours:
-        if node in rounds:
-            generalise(node, rounds[node], same_pages, moved)
+        if node in repetitions:
+            generalise(node, repetitions[node], same_pages, moved)
         else:
             node.optional = True
         merged += [node, *inserted.get(node, [])]
     homes = [target or node for node, target in zip(theirs, targets)]
-    wrapper.children = _regrouped(merged, (ours, ours), (theirs, homes))
-    return wrapper
+    return _regrouped(merged, (ours, ours), (theirs, homes))
 
 
 def align(ours: list[Node], theirs: list[Node]) -> list[Node | None]:
@@ -214,11 +228,12 @@ def _fold(element: Node, moved: dict[Node, Node]) -> None:
         firsts: dict[str, Node] = {}
         is_long = len(children) > _MOST_UNFOLDED
         homes = [firsts.setdefault(node.label, node) if is_long or node.tag in PROSE else node for node in children]
-        element.children = _moved_home(children, homes, moved)
+        if homes != children:
+            element.children = _moved_home(children, homes, moved)
 
 
-def _without_extra_rounds(ours: list[Node], theirs: list[Node], moved: dict[Node, Node] | None) -> list[Node]:
-    """Fold the siblings that turn out to be rounds of a repeated group, since the other side has fewer of them."""
+def _without_extra_repetitions(ours: list[Node], theirs: list[Node], moved: dict[Node, Node] | None) -> list[Node]:
+    """Fold the siblings that turn out to be repetitions of a group, since the other side has fewer of them."""
     firsts: dict[Node, Node] = {}
     homes = [firsts.setdefault(target, node) if target else node for node, target in zip(ours, align(theirs, ours))]
     return _moved_home(ours, homes, moved)
@@ -271,12 +286,12 @@ def _traits(node: Node) -> set:
 
 
 def _same_build(a: Node, b: Node) -> bool:
-    """Whether two elements can be rounds of one list: they hold the same kinds of elements, with or without links."""
+    """Whether two elements can be repetitions of one list: they hold the same kinds of elements, with or without links."""
     first, second = ({(below.label, below.chars > 0) for below in node.walk() if below is not node} for node in (a, b))
     return len(first & second) > _ALIKE * len(first | second) or a.label == TEXT
 
 
-def _best_matches(ours: list[Node], theirs: list[Node], likeness) -> dict[int, int]:
+def _best_matches(ours: list[Node], theirs: list[Node], likeness: Callable[[Node, Node], float]) -> dict[int, int]:
     """The order-keeping pairs of equal labels with the greatest total likeness, from their place to ours."""
     best = [[0.0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
     for i in reversed(range(len(ours))):
