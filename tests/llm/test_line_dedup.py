@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words_of
-from tillroll.llm.line_dedup import remove_repeated_lines, winnow, without_repeated_lines
+from tillroll.llm.line_dedup import hash_lines, remove_repeated_lines, winnow, without_repeated_lines
 
 
 def plain_remaining(rows, min_lines, min_chars):
@@ -53,7 +53,7 @@ def test_worked_cases(spark):
 
 def test_winnowing_keeps_a_fraction_of_short_lines(spark):
     docs = documents(spark, [(1, "\n".join(map(str, range(3000))))])
-    assert winnow(docs, min_lines=9, min_chars=1000).count() == pytest.approx(3000 * 2 / 10, rel=0.1)
+    assert winnow(hash_lines(docs), min_lines=9, min_chars=1000).count() == pytest.approx(3000 * 2 / 10, rel=0.1)
 
 
 def test_odd_rows(spark):

@@ -2,13 +2,15 @@
 
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) keeps the smallest hash of every window as a fingerprint. Here a
 window is a shortest run that is worth removing, so the copies of any such run are sure to share a fingerprint.
-Positions whose fingerprint occurs elsewhere are extended to both sides, as far as the windows that chose them
-reach. Each extension is matched with its own earliest occurrence, which no pairing of positions is needed for,
-and matches that overlap add up to the whole repeated run.
+The positions of shared fingerprints are joined back to their documents and extended to the left and to the right,
+by up to a window. Each extension is compared with its own earliest occurrence, rather than with every position of
+the fingerprint, and matches that overlap add up to the whole repeated run.
 
 The search shuffles hashes only. The texts move once, to meet their deletions.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,19 +47,8 @@ def without_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int =
     return _with_remaining_text(docs, min_lines, min_chars).select(rewritten.alias("row")).select("row.*")
 
 
-def winnow(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """The lines that are the minimum of a window: ``key``, ``fingerprint`` and ``extensions``.
-
-    An extension is a window around the line that chose it, as its ``first`` and ``last`` line and its ``run_hash``.
-    """
-    if min_lines < 1:
-        raise ValueError("a run needs at least one line")
-    windows = let(_worded_lines(), lambda lines: _windows(lines, min_lines, min_chars))
-    selected = docs.select(document_key().alias("key"), F.inline(let(windows, _grouped_by_minimum)))
-    return selected.select("key", "fingerprint", "extensions")
-
-
-def _worded_lines() -> Column:
+def hash_lines(docs: DataFrame) -> DataFrame:
+    """Each document's ``key`` and its ``lines`` that hold a word, as ``hash``, ``number`` and ``chars``."""
     lines = F.transform(
         F.split(whole_text(), "\n"),
         lambda line, number: F.when(
@@ -65,68 +56,85 @@ def _worded_lines() -> Column:
             F.struct(F.xxhash64(line).alias("hash"), number.alias("number"), (F.length(line) + 1).alias("chars")),
         ),
     )
-    return F.array_compact(lines)
+    return docs.select(document_key().alias("key"), F.array_compact(lines).alias("lines"))
+
+
+def winnow(hashed: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+    """The minimum of every window of ``hash_lines``, once each: ``key``, ``position`` and ``fingerprint``."""
+    lines = F.col("lines")
+
+    def position_of_minimum(window: Column) -> Column:
+        hashes = F.slice(lines, window["start"] + 1, window["size"])["hash"]
+        return window["start"] + let(hashes, lambda found: F.array_position(found, F.array_min(found))).cast("int") - 1
+
+    minima = F.transform(_windows(indices(lines), indices(lines), min_lines, min_chars), position_of_minimum)
+    selected = F.transform(
+        F.array_distinct(minima), lambda at: F.struct(at.alias("position"), lines[at]["hash"].alias("fingerprint"))
+    )
+    return hashed.select("key", F.inline(selected))
 
 
-def _windows(lines: Column, min_lines: int, min_chars: int) -> Column:
-    """The shortest long enough run from each line on and up to each line, sorted by their minima.
+def _windows(starts: Column, ends: Column, min_lines: int, min_chars: int) -> Column:
+    """The ``start`` and ``size`` of the shortest long enough run from each of ``starts`` and up to each of ``ends``.
 
     Between them, the two kinds cover every line of every long enough run.
     """
+    lines = F.col("lines")
 
-    def shortest(line: Column, forwards: bool) -> Column:
-        room = F.size(lines) - line if forwards else line + 1
-        runs = F.transform(
-            F.sequence(F.lit(1), F.least(room, F.lit(min_lines))),
-            lambda size: F.slice(lines, line + 1 if forwards else line - size + 2, size),
-        )
-        return F.get(F.filter(runs, long_enough), 0)
+    def shortest(room: Column, start_for: Callable[[Column], Column]) -> Column:
+        def long_enough(size: Column) -> Column:
+            chars = F.slice(lines, start_for(size) + 1, size)["chars"]
+            return (size == min_lines) | (F.aggregate(chars, F.lit(0), lambda total, more: total + more) >= min_chars)
 
-    def long_enough(run: Column) -> Column:
-        chars = F.aggregate(run, F.lit(0), lambda total, line: total + line["chars"])
-        return (F.size(run) >= min_lines) | (chars >= min_chars)
+        sizes = F.filter(F.sequence(F.lit(1), F.least(room, F.lit(min_lines))), long_enough)
+        # As one number, a window that is of both kinds is cheap to recognise.
+        return let(F.get(sizes, 0), lambda size: start_for(size).cast("long") * min_lines + size - 1)
 
-    def describe(run: Column) -> Column:
-        extension = F.struct(
-            run[0]["number"].alias("first"),
-            F.element_at(run, -1)["number"].alias("last"),
-            F.xxhash64(run["hash"]).alias("run_hash"),
-        )
-        return F.struct(F.array_min(run).alias("minimum"), extension.alias("extension"))
-
-    runs = F.flatten(F.transform(indices(lines), lambda line: F.array(shortest(line, True), shortest(line, False))))
-    return let(
-        F.sort_array(F.transform(F.array_compact(runs), describe)),
-        lambda ordered: F.filter(ordered, lambda window, at: ~window.eqNullSafe(F.get(ordered, at - 1))),
-    )
+    def unpack(code: Column) -> Column:
+        return F.struct((code / min_lines).cast("int").alias("start"), (code % min_lines + 1).cast("int").alias("size"))
 
+    forwards = F.transform(starts, lambda start: shortest(F.size(lines) - start, lambda _: start))
+    backwards = F.transform(ends, lambda end: shortest(end + 1, lambda size: end + 1 - size))
+    return F.transform(F.array_compact(F.array_union(forwards, backwards)), unpack)
 
-def _grouped_by_minimum(windows: Column) -> Column:
-    def group(start: Column, next_start: Column) -> Column:
-        members = F.slice(windows, start + 1, F.coalesce(next_start, F.size(windows)) - start)
-        return F.struct(
-            windows[start]["minimum"]["hash"].alias("fingerprint"), members["extension"].alias("extensions")
-        )
 
-    return let(
-        F.filter(indices(windows), lambda at: ~windows[at]["minimum"].eqNullSafe(F.get(windows, at - 1)["minimum"])),
-        lambda starts: F.transform(starts, lambda start, at: group(start, F.get(starts, at + 1))),
-    )
+def _extend(matched: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+    """The windows on both sides of each document's ``positions``: ``key``, ``first``, ``last`` and ``run_hash``."""
+    lines = F.col("lines")
+
+    def reached(farthest: Callable[[Column], Column]) -> Column:
+        return F.array_distinct(F.flatten(F.transform("positions", lambda at: F.sequence(at, farthest(at)))))
 
+    def describe(run: Column) -> Column:
+        first, last = run[0]["number"].alias("first"), F.element_at(run, -1)["number"].alias("last")
+        return F.struct(first, last, F.xxhash64(run["hash"]).alias("run_hash"))
 
-def _later_runs(fingerprints: DataFrame) -> DataFrame:
+    leftwards = reached(lambda at: F.greatest(at - (min_lines - 1), F.lit(0)))
+    rightwards = reached(lambda at: F.least(at + (min_lines - 1), F.size(lines) - 1))
+    windows = _windows(leftwards, rightwards, min_lines, min_chars)
+    runs = F.transform(windows, lambda window: F.slice(lines, window["start"] + 1, window["size"]))
+    return matched.select("key", F.inline(F.transform(runs, describe)))
+
+
+def _later_runs(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """The extensions that occur earlier too, as ``key``, ``first`` and ``last``."""
+    if min_lines < 1:
+        raise ValueError("a run needs at least one line")
+    hashed = materialize(hash_lines(docs))
+    fingerprints = materialize(winnow(hashed, min_lines, min_chars))
     shared = materialize(fingerprints.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
-    matched = join_lookup(fingerprints, shared, "fingerprint", "left_semi")
-    extended = materialize(matched.select("key", F.inline("extensions")))
-    position = F.struct("key", "first")
-    origins = extended.groupBy("run_hash").agg(F.min(position).alias("origin"), F.count("*").alias("count"))
+    matches = join_lookup(fingerprints, shared, "fingerprint", "left_semi")
+    positions = matches.groupBy("key").agg(F.collect_set("position").alias("positions"))
+    extended = materialize(_extend(hashed.join(positions, "key"), min_lines, min_chars))
+
+    place = F.struct("key", "first")
+    origins = extended.groupBy("run_hash").agg(F.min(place).alias("origin"), F.count("*").alias("count"))
     repeated = materialize(origins.where("count > 1").drop("count"))
-    return join_lookup(extended, repeated, "run_hash").where(position > F.col("origin"))
+    return join_lookup(extended, repeated, "run_hash").where(place > F.col("origin"))
 
 
 def _with_remaining_text(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    runs = _later_runs(materialize(winnow(docs, min_lines, min_chars)))
+    runs = _later_runs(docs, min_lines, min_chars)
     numbers = runs.select("key", F.explode(F.sequence("first", "last")).alias("number"))
     deletions = numbers.groupBy("key").agg(F.sort_array(F.collect_set("number")).alias("removed_lines"))
     removed = F.col("removed_lines")
