@@ -41,7 +41,7 @@ def odd_rows() -> list[tuple]:
         (9001, "", None, "web"),
         (9002, " \t\r\n\x0b\x0c", "en", None),
         (9003, "One", None, None),
-        (9004, "ÉCOLE İi ΟΔΟΣ no break wide \x1c\x85 😀 é ́ nul\x00 <|endoftext|>", "fr", "web"),
+        (9004, "ÉCOLE İi ΟΔΟΣ a\u00a0b\u2003c \x1c\x85 😀 e\u0301 \u0301 d\x00 <|endoftext|>", "fr", "web"),
         (9005, "\n".join(prose(rng, 40) for _ in range(1500)), "en", "web"),
         (9006, "x" * 30_000, "en", "web"),
         (9007, twice, "en", "web"),

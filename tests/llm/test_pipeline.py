@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES, run
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
@@ -47,6 +48,18 @@ def test_the_decisions_of_each_stage_take_effect(spark, folder):
     assert Counter(run(spark, folder).collect()) == Counter(packed)
 
 
+def test_lost_tasks_change_no_draw_and_no_place(spark, folder):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made-up loss of a task")
+
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for _, stage in STAGES[-2:]:
+        retried = stage(spark, docs.mapInArrow(fail_once, docs.schema), folder)
+        assert Counter(retried.collect()) == Counter(stage(spark, docs, folder).collect())
+
+
 @pytest.mark.parametrize("name, stage", STAGES)
 def test_each_stage_takes_odd_rows_and_no_rows(spark, folder, name, stage):
     result = stage(spark, with_clashing_columns(documents(spark, odd_rows())), folder)

@@ -50,7 +50,8 @@ def test_thresholds_follow_the_group_and_small_groups_borrow_them(spark, as_if_l
     rows += [(200 + at, marked(), None, None) for at in range(40)]
     rows += [(300, marked(), "en", "news"), (301, marked(), "en", "tiny"), (302, marked(), "xx", "tiny")]
     rows += [(303, marked(), None, "tiny"), (304, " ".join(map(chr, range(0x400, 0x464))), "en", "news")]
-    dropped = {row.doc_id: row.failed_rules for row in apply_quality_rules(documents(spark, rows)).collect() if not row.kept}
+    judged = apply_quality_rules(documents(spark, rows)).collect()
+    dropped = {row.doc_id: row.failed_rules for row in judged if not row.kept}
     assert dropped == {**dict.fromkeys((300, 301, 302), ["symbols_per_word"]), 304: ["word_length"]}
 
 

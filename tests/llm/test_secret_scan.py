@@ -35,7 +35,8 @@ def plain_spans(text):
 
 def test_known_shapes_equal_a_plain_search(spark, tmp_path):
     rng = random.Random(16)
-    parts = ["token", "Api_Key", "PASSWD", "ſecret", "=", ": ", "'", " ", "\n", "😀é", "AKIA", "ABCDEF0", "0123abcd", "9"]
+    parts = ["token", "Api_Key", "PASSWD", "ſecret", "=", ": ", "'", " ", "\n", "😀é"]
+    parts += ["AKIA", "ABCDEF0", "0123abcd", "9"]
     rows = [(at, "".join(rng.choices(parts, k=rng.randint(0, 300)))) for at in range(300)]
     rows += [rows[1], (None, rows[2][1]), (400, "0123456789abcdef " * 20_000), *odd_rows()]
     with_clashing_columns(documents(spark, rows)).write.parquet(f"{tmp_path}/documents.parquet")

@@ -36,8 +36,10 @@ def with_randomness(tokens: DataFrame) -> DataFrame:
     token, alphabet, values = F.col("token"), F.col("alphabet"), F.col("values")
     fits = [F.when(token.rlike(rf"\A[{re.escape(symbols)}]{{2,}}+\z"), name) for name, symbols in ALPHABETS.items()]
     alphabets = F.map_from_arrays(F.lit(list(ALPHABETS)), F.lit(list(ALPHABETS.values())))
-    centred = F.transform(F.split(token, ""), lambda symbol: F.position(symbol, alphabet) - (F.length(alphabet) + 1) / 2)
-    scores = F.array(_symbol_uniformity(), _class_uniformity(), F.abs(_runs(values)), F.abs(_serial_correlation(values)))
+    middle = (F.length(alphabet) + 1) / 2
+    centred = F.transform(F.split(token, ""), lambda symbol: F.position(symbol, alphabet) - middle)
+    two_sided = F.abs(_runs(values)), F.abs(_serial_correlation(values))
+    scores = F.array(_symbol_uniformity(), _class_uniformity(), *two_sided)
     tails = F.zip_with(scores, F.lit([1, 1, 2, 2]), lambda score, sides: F.struct(score.alias("z"), sides.alias("n")))
     surprise = F.aggregate(tails, F.lit(0.0), lambda total, tail: total - _log_tail(tail["z"]) - F.log(tail["n"]))
     return (
