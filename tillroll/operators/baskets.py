@@ -35,10 +35,11 @@ def frequent_pairs(baskets: DataFrame, products: DataFrame, min_baskets: int) ->
 
     ``products`` is the ``product_counts`` of ``baskets``. Both are read several times, so materialize them.
 
-    A long basket is never expanded whole. Call a product *regular* if it is in ``min_baskets`` long
-    baskets. A pair with any other product can only qualify with the help of a short basket, so short
-    baskets propose such pairs and the long ones are merely probed for them. Pairs of regular products are
-    counted in the distinct long baskets, tile by tile on many tasks.
+    Call a product *regular* if it is in ``min_baskets`` long baskets. A pair with any other product can only
+    qualify with the help of a short basket, so short baskets propose such pairs and the long ones are merely probed
+    for them. Pairs of regular products are counted in the distinct long baskets, tile by tile on many tasks. That
+    work is quadratic in a basket's regular products, and more of them are regular in a longer history, so raise
+    ``min_baskets`` along with the data.
     """
     long_lines = materialize(_long_lines(baskets, products, min_baskets))
     seen = _pairs_in_short_baskets(baskets).unionByName(_pairs_by_tile(long_lines.where("regular")))
@@ -69,10 +70,12 @@ def _pairs_by_tile(lines: DataFrame) -> DataFrame:
     """Cut baskets into short runs and pair up the runs, so that every unit of work has a fixed size."""
     run = F.floor(F.col("position") / SHORT_BASKET).alias("run")
     runs = lines.groupBy("basket", "copies", run).agg(F.collect_list("sku").alias("skus"))
-    later_runs = runs.withColumnsRenamed({"run": "later_run", "skus": "later_skus"})
-    tiles = runs.join(later_runs, ["basket", "copies"]).where("run <= later_run")
+    # Each run names its own partners, so not even the list of a basket's tiles is made in one task.
+    partners = F.explode(F.sequence(F.lit(0), "run")).alias("run")
+    later_runs = runs.select("basket", F.col("skus").alias("later_skus"), partners)
     return (
-        tiles.repartition(shuffle_partitions(lines.sparkSession), "basket", "run", "later_run")
+        later_runs.repartition(shuffle_partitions(lines.sparkSession), "basket", "run")
+        .join(runs, ["basket", "run"])
         .select(F.explode("skus").alias("sku_a"), "later_skus", "copies")
         .select("sku_a", F.explode("later_skus").alias("sku_b"), "copies")
         .where("sku_a < sku_b")
