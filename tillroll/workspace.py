@@ -7,6 +7,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,8 +25,13 @@ def shared_folder(spark: SparkSession) -> str:
         return location
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
-    return context.getCheckpointDir()
+    return Path(_temporary_folder().name).as_uri()
+
+
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="tillroll-", ignore_cleanup_errors=True)
 
 
 def new_output_dir(spark: SparkSession, job: str) -> str:
