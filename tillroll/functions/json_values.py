@@ -9,7 +9,17 @@ from functools import reduce
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from tillroll.functions.json_limits import DEEPEST, within_limits
 
@@ -86,8 +96,12 @@ def is_object(value: Column) -> Column:
 def conforms(value: Column, data_type: DataType) -> Column:
     """Whether a variant has the declared type at every depth. Null, absent and unknown fields pass."""
     if isinstance(data_type, StructType):
-        checks = [conforms(F.try_variant_get(value, f"$['{f.name}']", "variant"), f.dataType) for f in data_type]
-        fits = reduce(operator.and_, checks, is_object(value))
+
+        def fields_fit(fields: Column) -> Column:
+            return reduce(operator.and_, (conforms(fields[f.name], f.dataType) for f in data_type), fields.isNotNull())
+
+        untyped = StructType([StructField(field.name, VariantType()) for field in data_type])
+        fits = F.transform(F.array(value.try_cast(untyped)), fields_fit)[0]
     elif isinstance(data_type, ArrayType):
         members_fit = F.forall(value.try_cast("array<variant>"), lambda member: conforms(member, data_type.elementType))
         fits = F.coalesce(members_fit, F.lit(False))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.errors import MissingInputError
 from tillroll.filesystem import Folder
-from tillroll.functions.csv_text import drop_byte_order_mark, split_cells, split_records
+from tillroll.functions.csv_text import split_cells, split_records
 from tillroll.functions.encodings import decoded
 from tillroll.functions.text import file_name
 from tillroll.operators.balance import estimated_bytes, join_lookup, split_bytes, spread
@@ -167,8 +167,7 @@ def _rows_of_texts(texts: DataFrame, csv: CsvFormat) -> DataFrame:
 
 
 def _rows_of_records(records: DataFrame, csv: CsvFormat) -> DataFrame:
-    text = F.when(F.col("number") == 1, drop_byte_order_mark(F.col("record"))).otherwise(F.col("record"))
-    trimmed = records.select("path", "number", F.regexp_replace(text, r"\r\z", "").alias("record"))
+    trimmed = records.select("path", "number", F.regexp_replace("record", r"\r\z", "").alias("record"))
     filled = materialize(trimmed.where("record != ''"))
     header = split_cells(F.min_by("record", "number"), csv.separator).alias("header")
     headers = materialize(filled.groupBy("path").agg(header, F.min("number").alias("first")))

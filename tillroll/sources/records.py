@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillroll.functions.csv_text import drop_byte_order_mark, leaves_quote_open
+from tillroll.functions.csv_text import leaves_quote_open
 from tillroll.functions.encodings import decoded
 from tillroll.functions.money import or_zero
 from tillroll.settings import CsvFormat
@@ -14,40 +14,37 @@ from tillroll.settings import CsvFormat
 def read_records(spark: SparkSession, paths: Sequence[str], csv: CsvFormat) -> DataFrame:
     """Every ``record`` up to its closing LF, with its file's ``uri`` and its ``number`` there, from 1.
 
-    Whether a line starts inside quotes depends on all lines before it. So each split of a file follows its lines
-    from both beginnings, and then learns from one summary row per earlier split which of the two applies.
+    A UTF-8 byte-order mark is skipped. Whether a line starts inside quotes depends on all lines before it. So each
+    split of a file follows its lines from both beginnings, and then learns from the last row of each earlier split
+    which of the two applies.
     """
-    text = decoded(spark, F.col("value").cast("binary"), csv)
+    text = F.col("text")
+    ends = F.array(*(leaves_quote_open(F.concat(F.lit(quote), text), csv.separator) for quote in ("", '"')))
     lines = spark.read.text(list(paths), lineSep="\n").select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("order"),
-        text.alias("text"),
+        decoded(spark, F.col("value").cast("binary"), csv).alias("text"),
     )
+    stepped = lines.withColumn("ends", F.when(text.contains('"'), ends).otherwise(F.lit([False, True])))
     in_split, in_file = Window.partitionBy("uri", "split").orderBy("order"), Window.partitionBy("uri").orderBy("split")
-    is_first = (F.col("split") == 0) & (F.col("position") == 1)
-    line = F.when(is_first, drop_byte_order_mark(F.col("text"))).otherwise(F.col("text"))
-    stepped = lines.withColumn("position", F.row_number().over(in_split)).withColumn(
-        "ends", F.array(*(leaves_quote_open(F.concat(F.lit(quote), line), csv.separator) for quote in ("", '"')))
-    )
-    followed = _with_starts(stepped, in_split).withColumn(
-        "records", F.array(*(F.count_if(F.col("starts")[beginning] == 0).over(in_split) for beginning in (0, 1)))
-    )
+    so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = F.array(*(F.count_if(F.col("starts")[beginning] == 0).over(so_far) for beginning in (0, 1)))
+    followed = _with_starts(stepped, in_split).withColumns({"records": counts, "next": F.lead("order").over(in_split)})
 
-    split_ends = F.transform("starts", lambda inside: F.col("ends")[inside])
-    started = F.col("records")[F.col("beginning")]
-    summaries = followed.groupBy("uri", "split").agg(
-        F.max_by(split_ends, "position").alias("ends"), F.max_by("records", "position").alias("records")
-    )
+    last_rows = followed.where("next IS NULL").withColumn("ends", F.expr("array(ends[starts[0]], ends[starts[1]])"))
+    started = F.expr("records[beginning]")
     splits = (
-        _with_starts(summaries, in_file)
+        _with_starts(last_rows, in_file)
         .withColumn("beginning", F.col("starts")[0])
         .select("uri", "split", "beginning", or_zero(F.sum(started).over(_earlier(in_file))).alias("before"))
     )
-    pieces = F.sort_array(F.collect_list(F.struct("split", "position", "text")))
+    pieces = F.sort_array(F.collect_list(F.struct("split", "order", "text")))
     return (
         followed.join(splits, ["uri", "split"])
-        .groupBy("uri", (F.col("before") + started).alias("number"))
+        .withColumn("number", F.col("before") + started)
+        .repartition("uri", "number")
+        .groupBy("uri", "number")
         .agg(F.array_join(pieces["text"], "\n").alias("record"))
     )
 
