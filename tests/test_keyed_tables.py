@@ -55,7 +55,8 @@ def test_updates_and_removals_survive_merging(spark, tmp_path):
     for batch in range(13):
         written = range(3000) if batch == 0 else rng.sample(range(12), 3)
         removed = rng.sample(range(12), 3)
-        expected |= dict.fromkeys(removed, []) | dict.fromkeys(written, [batch, batch]) | {None: expected[None] + [batch]}
+        expected |= dict.fromkeys(removed, []) | dict.fromkeys(written, [batch, batch])
+        expected[None].append(batch)
         rows = frame(spark, [(key, batch) for key in [*written, *written, None]], "key int, batch int")
         table.upsert(rows, frame(spark, [(key,) for key in removed], "key int"))
         store.append("log", spark.range(batch, batch + 1))
