@@ -158,7 +158,7 @@ class ContextMixingModel:
         return np.full(1 << _MEMO_BITS, -1), np.zeros(1 << _MEMO_BITS, np.float32)
 
 
-def fit_context_mixing(events: DataFrame, max_slots: int = 1 << 22) -> ContextMixingModel:
+def fit_context_mixing(events: DataFrame, max_slots: int) -> ContextMixingModel:
     """Learn from a stored table of distinct ``event`` values and their ``count``. Without any, a byte costs 8 bits.
 
     The hash table grows with the events, up to about ``max_slots`` slots of 12 bytes, since every task needs it.
@@ -180,17 +180,20 @@ def _count_bits(events: DataFrame, size: int) -> BitCounts:
         events.select(F.explode(F.array(*contexts)).alias("context"), F.expr("event & 255 | 256 AS marked"), "count")
         .groupBy("context", "marked")
         .agg(F.sum("count").alias("count"))
+        .repartition("context")
     )
     bits = followers.withColumn("unknown", F.explode(F.sequence(F.lit(1), F.lit(8)))).select(
-        F.expr("context * 256 + shiftright(marked, unknown) AS node"),
+        "context",
+        F.expr("shiftright(marked, unknown) AS prefix"),
         F.expr("(shiftright(marked, unknown - 1) & 1) * count AS ones"),
         "count",
     )
+    node = "(context * 256 + prefix)"
     nodes = (
-        bits.select(F.expr(f"int(node % {size}) AS slot"), F.expr(f"int(node DIV {size}) AS check"), "ones", "count")
-        .repartition("slot")
-        .groupBy("slot", "check")
+        bits.groupBy("context", "prefix")
         .agg(F.sum("ones").alias("ones"), F.sum("count").alias("count"))
+        .selectExpr(f"int({node} % {size}) AS slot", f"int({node} DIV {size}) AS check", "ones", "count")
+        .repartition("slot")
     )
     claim = F.expr("shiftleft(least(count, 4294967295), 31) + check")
     owners = nodes.groupBy("slot").agg(
@@ -208,10 +211,10 @@ def _count_bits(events: DataFrame, size: int) -> BitCounts:
 def _learn_mixer(events: DataFrame, counts: BitCounts, distinct: int, total: int) -> Mixer:
     # A frequent event is cut into portions of the mean count, so that every shard sees a fair share of it.
     mass = F.col("count") * (distinct / total)
-    portions = events.select(
-        "event", (mass / F.ceil(mass)).alias("importance"), F.explode(F.sequence(F.lit(1), F.ceil(mass))).alias("part")
-    ).select("event", "importance", F.xxhash64("event", "part").alias("turn"))
-    shards = portions.repartition(math.ceil(distinct / _EVENTS_PER_SHARD), "turn").sortWithinPartitions("turn")
+    portions = events.select("event", "count", F.explode(F.sequence(F.lit(1), F.ceil(mass))).alias("part"))
+    turn = F.xxhash64("event", "part")
+    shuffled = portions.repartition(math.ceil(distinct / _EVENTS_PER_SHARD), turn).sortWithinPartitions(turn)
+    shards = shuffled.select("event", (mass / F.ceil(mass)).alias("importance"))
     shared = events.sparkSession.sparkContext.broadcast(counts.slots)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,6 +24,7 @@ SMOOTHING = 0.1
 
 _LONGEST_BROADCAST_TOKEN = 32
 _BYTES_PER_TALLY = 32 << 20
+_BYTES_PER_LOOKUP = 2 << 20
 _ROWS_PER_BATCH = 1 << 16
 
 
@@ -37,10 +38,11 @@ class LanguageModel:
     byte_model: ContextMixingModel
 
 
-def fit_language_model(docs: DataFrame) -> LanguageModel:
+def fit_language_model(docs: DataFrame, max_slots: int = 1 << 22) -> LanguageModel:
     """Learn from every whole ``text``, repeated rows as often as they occur.
 
     A to Z are lower-cased. A text is its words and then an end token, which is all that a null or blank text has.
+    All counts are exact; ``max_slots`` bounds the hash table that ``fit_context_mixing`` makes of them.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,7 +62,8 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     counts = materialize(summed)
     tokens = counts.where("token IS NOT NULL").select("token", "count")
     total, distinct = tokens.agg(F.sum("count"), F.count("*")).first()
-    return LanguageModel(tokens, total or 0, distinct, fit_context_mixing(counts.where("event IS NOT NULL")))
+    byte_model = fit_context_mixing(counts.where("event IS NOT NULL"), max_slots)
+    return LanguageModel(tokens, total or 0, distinct, byte_model)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel, broadcast_tokens: int = 1 << 22) -> DataFrame:
@@ -81,7 +84,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, broadcast_tokens: int
     shared = share_with_tasks(docs.sparkSession, (frequent["token"].combine_chunks(), log_counts, model.byte_model))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, limit=_BYTES_PER_LOOKUP):
             yield pa.record_batch({"key": batch["key"], **_score_texts(batch["text"], *shared.value)})
 
     scored = materialize(
