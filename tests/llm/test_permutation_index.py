@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import with_clashing_columns
-from tillroll.llm.permutation_index import InvertedFiles, build_index, measure_recall, nearest_neighbours
+from tillroll.llm import permutation_index
+from tillroll.llm.permutation_index import InvertedFiles, Search, build_index, measure_recall, nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>"
 
@@ -19,13 +20,15 @@ def test_the_inverted_files_give_the_footrule_of_whole_rankings():
     assert InvertedFiles(posted).footrule(query).tolist() == [abs(ranks(row) - ranks(query)).sum() for row in posted]
 
 
-def test_recall_against_brute_force_on_vectors_without_structure(spark):
+@pytest.mark.parametrize("shard_rows", [50, 2000])
+def test_recall_against_brute_force_on_vectors_without_structure(spark, shard_rows):
     vectors = np.random.default_rng(1).normal(size=(6000, 32)).astype(np.float32)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     vectors[::3] = vectors[0]
     table = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
     index, queries = build_index(table), table.where("vec_id % 50 = 0")
-    found = sorted(nearest_neighbours(index, queries, block_rows=2000).collect())
+    search = Search(shard_rows=shard_rows, min_reranked=20)
+    found = sorted(nearest_neighbours(index, queries, search).collect())
     assert [row[:2] for row in found] == [(query, rank) for query in range(0, 6000, 50) for rank in range(1, 11)]
     hits = 0
     for start in range(0, len(found), 10):
@@ -35,16 +38,31 @@ def test_recall_against_brute_force_on_vectors_without_structure(spark):
         assert [row.score for row in found[start : start + 10]] == pytest.approx(sorted(distances[ids]), abs=1e-12)
         assert query % 3 or ids == nearest
         hits += len(set(ids) & set(nearest))
-    assert measure_recall(index, queries, block_rows=2000) == hits / len(found) >= 0.95
+    assert measure_recall(index, queries, search) == hits / len(found) >= 0.95
 
 
-@pytest.mark.parametrize("block_rows", [2, 100])
-def test_odd_vectors(spark, block_rows):
+def test_queries_on_clustered_vectors_visit_a_small_part_of_the_index(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    visits, search_shard = spark.sparkContext.accumulator(0), permutation_index._search_shard
+    vectors = np.repeat(rng.normal(0, 5, (50, 16)), 100, axis=0) + rng.normal(size=(5000, 16))
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
+
+    def counting(shard, files, queries, search):
+        visits.add(len(queries) * (search.coverage < 1))
+        return search_shard(shard, files, queries, search)
+
+    monkeypatch.setattr(permutation_index, "_search_shard", counting)
+    assert measure_recall(build_index(table, pivots=256), table.where("vec_id % 50 = 0"), Search(shard_rows=20)) >= 0.95
+    assert 0 < visits.value < 0.15 * 100 * 250
+
+
+@pytest.mark.parametrize("shard_rows", [2, 100])
+def test_odd_vectors(spark, shard_rows):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [9.0, 9.0]), (2, [1.0]), (3, [1.0, 0.0, 2.0]), (4, [1.0, -2.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [*usable, (None, [1.0, 0.0]), *enumerate(unusable, 10)]
     table = with_clashing_columns(spark.createDataFrame(rows, SCHEMA))
-    found = sorted(nearest_neighbours(build_index(table), table, block_rows=block_rows).collect())
+    found = sorted(nearest_neighbours(build_index(table), table, Search(shard_rows=shard_rows)).collect())
     assert found[:3] == [(1, 1, 2, 0.0), (1, 2, 3, 2.0), (1, 3, 4, 2.0)]
     assert [row.query_id for row in found] == sorted([1, 2, 3, 4] * 3)
 

@@ -4,89 +4,97 @@ Vectors that are close see a set of pivots in a similar order. So each vector is
 in order, and posted with their ranks in those pivots' inverted files. A query reads the files of its own nearest
 pivots, ranks the vectors by the Spearman footrule between the two orders, and measures the best of them exactly.
 
-The index is cut into shards by id, each with its own inverted files, and queries visit the shards in blocks.
-Tasks are therefore even however the vectors cluster, and footrule sums never cross the network.
+The index is cut into even shards along each vector's first pivot, and each shard has its own inverted files, so
+footrule sums never cross the network. A query visits only the shards of its nearer pivots. How many that must be
+is measured against brute force: a few where vectors cluster, about half where they have no structure at all.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import enumerate_segments
+from tillroll.llm.batches import enumerate_segments, starts_of
+from tillroll.operators.dedup import top_rows
 from tillroll.workspace import materialize
 
 _VECTORS_AT_ONCE = 1024
-_NEIGHBOURS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_CALIBRATION_QUERIES = 256
 
 
 @dataclass
 class PermutationIndex:
-    """The ``pivots``, and stored ``entries``: each ``vec_id`` and ``embedding`` with its ``nearest_pivots``."""
+    """The ``pivots``, and stored ``entries``: each ``vec_id`` and ``embedding`` with its ``nearest_pivots``.
+
+    ``cell_sizes`` says for each pivot how many vectors have it first.
+    """
 
     pivots: np.ndarray
     depth: int
     entries: DataFrame
+    cell_sizes: np.ndarray
+
 
+@dataclass(frozen=True)
+class Search:
+    """How hard to look.
+
+    Attributes:
+        count: The neighbours to return for each query.
+        coverage: The share of the true neighbours, on a sample of 256 queries, that the visited shards must hold.
+        rerank_share: The part of a shard, best by footrule, that is measured exactly, with all that tie with it.
+        min_reranked: The least number of vectors in that part.
+        shard_rows: About how many vectors a shard may hold.
+    """
 
-def build_index(table: DataFrame, pivots: int = 1024, depth: int = 64, seed: int = 0) -> PermutationIndex:
+    count: int = 10
+    coverage: float = 0.99
+    rerank_share: float = 0.125
+    min_reranked: int = 200
+    shard_rows: int = 4096
+
+    def exact(self) -> "Search":
+        """The same search by brute force."""
+        return replace(self, coverage=1.0, rerank_share=1.0)
+
+
+def build_index(table: DataFrame, pivots: int = 1024, depth: int = 64) -> PermutationIndex:
     """Represent every ``embedding`` by its ``depth`` nearest pivots, a sample of at most ``pivots`` vectors.
 
     Rows take no part if their ``vec_id`` is null, or their vector is null, zero or has a component that is null or
     not finite. Vectors of unequal length compare as if filled up with zeros. Other columns are ignored.
     """
     vectors = _usable(table)
-    sample = vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "embedding").limit(pivots).toArrow()
-    points = np.unique(_matrix(sample["embedding"].combine_chunks()), axis=0)
+    points = np.unique(_matrix(_sample(vectors, pivots, seed=0).toArrow()["embedding"].combine_chunks()), axis=0)
     depth = min(depth, max(1, len(points) // 4))
-    return PermutationIndex(points, depth, materialize(_with_nearest_pivots(vectors, points, depth)))
-
+    entries = materialize(_with_nearest_pivots(vectors, points, depth))
+    sizes = dict(entries.groupBy(F.col("nearest_pivots")[0]).count().collect())
+    return PermutationIndex(points, depth, entries, np.array([sizes.get(at, 0) for at in range(len(points))], int))
 
-def nearest_neighbours(
-    index: PermutationIndex,
-    queries: DataFrame,
-    count: int = 10,
-    rerank_share: float = 0.125,
-    min_reranked: int = 200,
-    block_rows: int = 8192,
-) -> DataFrame:
-    """The ``count`` nearest vectors found for each usable row of ``queries``, other than that with its own id.
 
-    In each shard of about ``block_rows``, the best ``rerank_share`` by footrule is measured exactly, with all that
-    tie with it and ``min_reranked`` at least. A share of 1 makes the search exact.
+def nearest_neighbours(index: PermutationIndex, queries: DataFrame, search: Search = Search()) -> DataFrame:
+    """The nearest vectors found for each usable row of ``queries``, other than those with its own id.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the Euclidean distance in double precision. Ties
-    go to the smaller id. Of rows with one id, the smallest vector counts. Without candidates a query has no rows.
+    go to the smaller id. Of rows that share an id, the smallest vector is the query and the nearest the neighbour.
+    Without candidates a query has no rows.
     """
-    probes = materialize(_with_nearest_pivots(_usable(queries), index.pivots, 2 * index.depth))
-    shards, blocks = (max(1, math.ceil(side.count() / block_rows)) for side in (index.entries, probes))
+    distinct = materialize(_usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
+    reach = _reach(index, distinct, search) if search.coverage < 1 else len(index.pivots)
+    return _nearest(index, distinct, search, reach).select("query_id", "rank", "vec_id", "score")
 
-    def dealt(side: DataFrame, own: str, parts: int, other: str, other_parts: int):
-        side = side.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(parts)))
-        return side.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1)))).groupBy("shard", "block")
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(shard) or not len(block):
-            return _NEIGHBOURS.empty_table()
-        reranked = max(math.ceil(rerank_share * len(shard)), min_reranked, count + 1)
-        return pa.Table.from_batches(_search_shard(shard, block, count, reranked), _NEIGHBOURS).combine_chunks()
-
-    paired = dealt(index.entries, "shard", shards, "block", blocks).cogroup(
-        dealt(probes, "block", blocks, "shard", shards)
-    )
-    found = paired.applyInArrow(search, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
-
-
-def measure_recall(index: PermutationIndex, queries: DataFrame, **options) -> float:
-    """The share of the true neighbours, by brute force, that a search with these options finds. 1 if there are none."""
-    exact = nearest_neighbours(index, queries, **{**options, "rerank_share": 1.0})
-    found = nearest_neighbours(index, queries, **options).select("query_id", "vec_id", F.lit(1).alias("hit"))
+def measure_recall(index: PermutationIndex, queries: DataFrame, search: Search = Search()) -> float:
+    """The share of the true neighbours, by brute force, that the search finds. 1 if there are none."""
+    exact = nearest_neighbours(index, queries, search.exact())
+    found = nearest_neighbours(index, queries, search).select("query_id", "vec_id", F.lit(1).alias("hit"))
     hits, total = exact.join(found, ["query_id", "vec_id"], "left").agg(F.count("hit"), F.count("*")).first()
     return hits / total if total else 1.0
 
@@ -120,6 +128,55 @@ def _usable(table: DataFrame) -> DataFrame:
     return vectors.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
 
 
+def _sample(vectors: DataFrame, size: int, seed: int) -> DataFrame:
+    """Up to ``size`` rows by a hash of their ids. They are thinned first, so that few reach the final task."""
+    draw = F.xxhash64(F.lit(seed), "vec_id")
+    thinned = vectors.where(draw % max(1, vectors.count() // (4 * size)) == 0)
+    return (vectors if thinned.isEmpty() else thinned).orderBy(draw, "embedding").limit(size)
+
+
+def _reach(index: PermutationIndex, queries: DataFrame, search: Search) -> int:
+    """How many of a query's nearest pivots it takes to include the first pivots of enough true neighbours."""
+    sample = materialize(_sample(queries, _CALIBRATION_QUERIES, seed=1))
+    orders = _with_nearest_pivots(sample, index.pivots, len(index.pivots)).withColumnRenamed("vec_id", "query_id")
+    neighbours = _nearest(index, sample, search.exact(), len(index.pivots)).join(orders, "query_id")
+    needed = F.percentile(F.array_position("nearest_pivots", F.col("cell")), search.coverage)
+    return math.ceil(neighbours.agg(needed).first()[0] or len(index.pivots))
+
+
+def _nearest(index: PermutationIndex, queries: DataFrame, search: Search, reach: int) -> DataFrame:
+    """Send the queries to the shards of their first ``reach`` pivots, and merge what these find."""
+    total = max(1, int(index.cell_sizes.sum()))
+    even_rows = total / math.ceil(total / search.shard_rows)
+    layout = starts_of(index.cell_sizes), index.cell_sizes
+    starts, sizes = (F.expr(f"CAST(array({','.join(map(str, values))}) AS array<long>)") for values in layout)
+
+    def shard_at(cell: Column, position: Column) -> Column:
+        return F.floor((starts[cell] + position) / even_rows)
+
+    # The cells lie end to end. Small ones share a shard, and a large one is dealt over many by id.
+    cell, order = F.col("nearest_pivots")[0], F.col("nearest_pivots")
+    members = index.entries.withColumn("shard", shard_at(cell, F.pmod(F.xxhash64("vec_id"), sizes[cell])))
+    cells = F.slice(F.filter(order, lambda pivot: sizes[pivot] > 0), 1, max(reach, search.count + 1))
+    shards = F.transform(cells, lambda near: F.sequence(shard_at(near, F.lit(0)), shard_at(near, sizes[near] - 1)))
+    visits = _with_nearest_pivots(queries, index.pivots, len(index.pivots)).select(
+        "vec_id",
+        "embedding",
+        F.slice(order, 1, 2 * index.depth).alias("nearest_pivots"),
+        F.explode_outer(F.array_distinct(F.flatten(shards))).alias("shard"),
+    )
+    rows = members.selectExpr("*", "0 AS is_query").union(visits.dropna(subset="shard").selectExpr("*", "1"))
+    found = (
+        rows.repartition("shard")
+        .sortWithinPartitions("shard", "is_query", "vec_id")
+        .mapInArrow(partial(_search_shards, search), "query_id long, vec_id long, score double, cell int")
+    )
+    nearest = found.repartition("query_id").groupBy("query_id", "vec_id").agg(
+        F.min("score").alias("score"), F.min("cell").alias("cell")
+    )
+    return top_rows(nearest, ["query_id"], ["score", "vec_id"], search.count, "rank")
+
+
 def _with_nearest_pivots(vectors: DataFrame, pivots: np.ndarray, depth: int) -> DataFrame:
     @F.arrow_udf("array<int>")
     def nearest_pivots(embeddings: pa.Array) -> pa.Array:
@@ -142,24 +199,43 @@ def _matrix(lists: pa.Array, min_width: int = 1) -> np.ndarray:
     return matrix
 
 
-def _unpacked(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct ids in order, with the smallest vector of each and its nearest pivots."""
-    ids, vectors = table["vec_id"].to_numpy(), _matrix(table["embedding"].combine_chunks(), width)
-    distinct, rows = np.unique(ids, return_index=True)
-    if len(distinct) < len(ids):
-        order = np.lexsort([*vectors.T[::-1], ids])
-        rows = order[np.searchsorted(ids[order], distinct)]
-    return distinct, vectors[rows], _matrix(table["nearest_pivots"].combine_chunks())[rows]
-
-
-def _search_shard(shard: pa.Table, block: pa.Table, count: int, reranked: int) -> Iterator[pa.RecordBatch]:
-    width = max(side["embedding"].combine_chunks().value_lengths().to_numpy().max() for side in (shard, block))
-    ids, vectors, nearest_pivots = _unpacked(shard, width)
-    files = InvertedFiles(nearest_pivots)
-    last = min(reranked, len(ids)) - 1
-    for query_id, query, query_pivots in zip(*_unpacked(block, width)):
-        footrule = files.footrule(query_pivots)
-        candidates = np.flatnonzero((footrule <= np.partition(footrule, last)[last]) & (ids != query_id))
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Cut sorted batches where the shard changes or its queries start. A run's number is odd for queries."""
+    for batch in batches:
+        numbers = 2 * batch["shard"].to_numpy() + batch["is_query"].to_numpy()
+        for number, start, length in zip(*np.unique(numbers, return_index=True, return_counts=True)):
+            yield number, batch.slice(start, length)
+
+
+def _search_shards(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hold one shard at a time, and let any number of queries stream past it."""
+    shard, loaded = None, None
+    for number, runs in groupby(_runs(batches), lambda run: run[0]):
+        if number % 2 == 0:
+            shard, loaded = pa.concat_batches([rows for _, rows in runs]), number
+        elif loaded == number - 1:
+            files = InvertedFiles(_matrix(shard["nearest_pivots"]))
+            yield from (_search_shard(shard, files, queries, search) for _, queries in runs)
+
+
+def _search_shard(
+    shard: pa.RecordBatch, files: InvertedFiles, queries: pa.RecordBatch, search: Search
+) -> pa.RecordBatch:
+    width = max(side["embedding"].value_lengths().to_numpy().max() for side in (shard, queries))
+    ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"], width)
+    reranked = max(math.ceil(search.rerank_share * len(ids)), search.min_reranked, search.count)
+    found = []
+    probes = queries["vec_id"].to_numpy(), _matrix(queries["embedding"], width), _matrix(queries["nearest_pivots"])
+    for query_id, query, query_pivots in zip(*probes):
+        candidates = np.flatnonzero(ids != query_id)
+        if len(candidates) > reranked:
+            footrule = files.footrule(query_pivots)[candidates]
+            candidates = candidates[footrule <= np.partition(footrule, reranked - 1)[reranked - 1]]
         distances = np.sqrt(((vectors[candidates] - query) ** 2).sum(axis=1))
-        best = np.argsort(distances, kind="stable")[:count]
-        yield pa.record_batch([np.full(len(best), query_id), ids[candidates[best]], distances[best]], _NEIGHBOURS)
+        by_distance = np.argsort(distances, kind="stable")
+        _, first_of_id = np.unique(ids[candidates[by_distance]], return_index=True)
+        best = by_distance[np.sort(first_of_id)[: search.count]]
+        found.append((np.full(len(best), query_id), candidates[best], distances[best]))
+    query_ids, rows, scores = map(np.concatenate, zip(*found))
+    cells = pc.list_element(shard["nearest_pivots"], 0).take(rows)
+    return pa.record_batch({"query_id": query_ids, "vec_id": ids[rows], "score": scores, "cell": cells})

@@ -12,7 +12,7 @@ from tillroll.llm.line_dedup import remove_repeated_lines
 from tillroll.llm.lm_scoring import fit_language_model, score_documents
 from tillroll.llm.mixing import Mixture, cyclic_weights, draw_copies
 from tillroll.llm.packing import pack_pieces
-from tillroll.llm.permutation_index import build_index, nearest_neighbours
+from tillroll.llm.permutation_index import Search, build_index, nearest_neighbours
 from tillroll.llm.quality_classifier import THRESHOLD, fit_quality_classifier, quality_score
 from tillroll.llm.quality_rules import apply_quality_rules
 from tillroll.llm.secret_scan import PATTERNS, find_secrets
@@ -102,7 +102,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest of all embeddings to each whose id is divisible by 100."""
     vectors = read_table(spark, data_dir, "embeddings", as_stored=True)
-    return nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") % 100 == 0), count=10)
+    return nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") % 100 == 0), Search(count=10))
 
 
 def fit_on_quality_labels(docs: DataFrame, data_dir: str) -> ByteNetwork:
