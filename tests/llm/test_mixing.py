@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns, words_of
-from tests.support.checks import session_options
+from tests.support.checks import physical_plan, session_options
 from tillroll.llm.mixing import Mixture, cyclic_weights, draw_copies, mix_sources, named_weights
 
 MIXTURE = Mixture(cyclic_weights((5, 2, 1)), scale=1.5, max_epochs=2)
@@ -53,7 +53,7 @@ def test_the_mix_holds_the_drawn_copies_under_any_partitioning(spark, as_if_larg
     drawn = Counter(row.doc_id for row in draw_copies(docs, MIXTURE).collect() for _ in range(row.copies))
     with session_options(spark, {"spark.sql.shuffle.partitions": "3"}):
         mixed = mix_sources(docs.repartition(5), MIXTURE)
-        assert mixed.columns == docs.columns
+        assert mixed.columns == docs.columns and "Exchange" not in physical_plan(mixed).partition("Join")[0]
         assert Counter(row.doc_id for row in mixed.collect()) == drawn
 
 

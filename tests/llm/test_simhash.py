@@ -6,6 +6,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import ascii_lower, documents, odd_rows, prose, with_clashing_columns, words_of
+from tests.support.checks import physical_plan
 from tillroll.llm.simhash import block_masks, blocks_for, drop_near_duplicates, near_duplicate_groups, spanning_links
 
 UNSIGNED = (1 << 64) - 1
@@ -62,7 +63,7 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, rows, expected):
 def test_one_row_of_each_group_stays_with_all_its_columns(spark, as_if_large, rows, expected):
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and "Exchange" not in physical_plan(kept).partition("Join")[0]
     heads = [doc_id for doc_id, _, head in set(expected) if doc_id == head]
     assert Counter(row.doc_id for row in kept.collect()) == Counter(heads)
 

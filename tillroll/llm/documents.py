@@ -36,9 +36,10 @@ def join_decisions(docs: DataFrame, key: Column, decisions: DataFrame, how: str
     """Bring narrow ``decisions``, one per ``key``, back to the wide rows that they were made for.
 
     Each row of ``docs`` arrives as the struct ``row``, so that none of its columns can clash with another.
-    The texts are shuffled once and not sorted.
+    The texts are shuffled once.
     """
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    # Unless both keys agree even in nullability, Spark joins on a cast and forgets that the rows are partitioned.
+    rows = docs.select(key.cast(decisions.schema["key"].dataType).alias("key"), F.struct("*").alias("row"))
     return rows.join(decisions.hint("shuffle_hash"), "key", how)
 
 
