@@ -41,6 +41,14 @@ def test_recall_against_brute_force_on_vectors_without_structure(spark, shard_ro
     assert measure_recall(index, queries, search) == hits / len(found) >= 0.95
 
 
+def test_recall_inside_a_large_cluster_that_is_too_tight_for_the_pivots(spark):
+    vectors = np.random.default_rng(3).normal(size=(3000, 32))
+    vectors[::3] = vectors[1] + 1e-3 * vectors[::3]
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
+    index = build_index(table, pivots=64)
+    assert measure_recall(index, table.where("vec_id % 30 = 0"), Search(rerank_share=0.02, min_reranked=50)) >= 0.95
+
+
 def test_queries_on_clustered_vectors_visit_a_small_part_of_the_index(spark, monkeypatch):
     rng = np.random.default_rng(2)
     visits, search_shard = spark.sparkContext.accumulator(0), permutation_index._search_shard

@@ -49,7 +49,8 @@ class Search:
     Attributes:
         count: The neighbours to return for each query.
         coverage: The share of the true neighbours, on a sample of 256 queries, that the visited shards must hold.
-        rerank_share: The part of a shard, best by footrule, that is measured exactly, with all that tie with it.
+        rerank_share: The part of a shard, best by footrule, that is measured exactly at first, with all that tie
+            with it. The part doubles for as long as its worse half holds one of the nearest.
         min_reranked: The least number of vectors in that part.
         shard_rows: About how many vectors a shard may hold.
     """
@@ -223,19 +224,35 @@ def _search_shard(
 ) -> pa.RecordBatch:
     width = max(side["embedding"].value_lengths().to_numpy().max() for side in (shard, queries))
     ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"], width)
-    reranked = max(math.ceil(search.rerank_share * len(ids)), search.min_reranked, search.count)
-    found = []
+    first_size, found = max(math.ceil(search.rerank_share * len(ids)), search.min_reranked, search.count), []
     probes = queries["vec_id"].to_numpy(), _matrix(queries["embedding"], width), _matrix(queries["nearest_pivots"])
     for query_id, query, query_pivots in zip(*probes):
-        candidates = np.flatnonzero(ids != query_id)
-        if len(candidates) > reranked:
-            footrule = files.footrule(query_pivots)[candidates]
-            candidates = candidates[footrule <= np.partition(footrule, reranked - 1)[reranked - 1]]
-        distances = np.sqrt(((vectors[candidates] - query) ** 2).sum(axis=1))
-        by_distance = np.argsort(distances, kind="stable")
-        _, first_of_id = np.unique(ids[candidates[by_distance]], return_index=True)
-        best = by_distance[np.sort(first_of_id)[: search.count]]
-        found.append((np.full(len(best), query_id), candidates[best], distances[best]))
+        ranking, size = np.flatnonzero(ids != query_id), first_size
+        if size < len(ranking):
+            footrule = files.footrule(query_pivots)
+            ranking = ranking[np.argsort(footrule[ranking])]
+        # Inside a tight cluster the pivots' order says little, which shows in near vectors that rank late.
+        while True:
+            if size < len(ranking):
+                size = np.searchsorted(footrule[ranking], footrule[ranking[size - 1]], side="right")
+            best, distances = _rerank(ids[ranking[:size]], vectors[ranking[:size]], query, search.count)
+            if size >= len(ranking) or len(best) == search.count and best.max() < size / 2:
+                break
+            size *= 2
+        found.append((np.full(len(best), query_id), ranking[best], distances))
     query_ids, rows, scores = map(np.concatenate, zip(*found))
     cells = pc.list_element(shard["nearest_pivots"], 0).take(rows)
     return pa.record_batch({"query_id": query_ids, "vec_id": ids[rows], "score": scores, "cell": cells})
+
+
+def _rerank(ids: np.ndarray, vectors: np.ndarray, query: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions and exact distances of the nearest distinct ids."""
+    differences = vectors - query
+    distances = np.sqrt(np.einsum("vd,vd->v", differences, differences))
+    # Rows that repeat an id can take up no more places than there are of them.
+    places = min(count + len(ids) - np.count_nonzero(np.diff(np.sort(ids))), len(ids))
+    near = np.flatnonzero(distances <= np.sort(distances)[:places].max(initial=0))
+    near = near[np.lexsort((ids[near], distances[near]))]
+    _, first_of_id = np.unique(ids[near], return_index=True)
+    best = near[np.sort(first_of_id)[:count]]
+    return best, distances[best]
