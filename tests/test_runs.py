@@ -16,7 +16,7 @@ from tillroll.functions.money import money_as_double
 from tillroll.jobs import JOBS
 from tillroll.plans.sales import refresh
 from tillroll.plans.sales.monthly import monthly_orders_run, monthly_sales_run, run_orders, run_sales
-from tillroll.plans.sales.per_shop import shop_daily_sales
+from tillroll.plans.sales.per_shop import franchise_daily_sales, shop_daily_sales
 from tillroll.schemas import CUSTOMER, REFUND
 from tillroll.settings import Settings
 from tillroll.sinks.store import Store
@@ -89,13 +89,18 @@ def test_orders_run_against_brute_force(spark, data_dir, tmp_path):
     assert_rows(monthly_orders_run(spark, data_dir), expected)
 
 
-def test_shops_in_one_job_equal_one_run_each(spark, awkward_dir, tmp_path):
-    files, expected = read_rows(awkward_dir, "landing_files"), []
+@pytest.mark.parametrize(
+    "job, table, data",
+    [(shop_daily_sales, "landing_files", "awkward_dir"), (franchise_daily_sales, "franchise_files", "small_dir")],
+)
+def test_shops_in_one_job_equal_one_run_each(spark, request, tmp_path, job, table, data):
+    data_dir = request.getfixturevalue(data)
+    files, expected = read_rows(data_dir, table), []
     for shop in {file["path"].rpartition("/")[0] for file in files}:
         tables = march_as_tables([file for file in files if file["path"].rpartition("/")[0] == shop], tmp_path / shop)
         expected += [(shop, *row.values()) for row in sql_rows(tables, "daily_city_sales")]
     assert len({row[0] for row in expected}) > 1
-    assert_rows(shop_daily_sales(spark, awkward_dir), expected)
+    assert_rows(job(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize("run", [run_sales, run_orders])
