@@ -4,10 +4,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ascii_lower, documents, odd_rows, prose, with_clashing_columns, words_of
-from tillroll.llm.context_mixing import REACH, ContextMixingModel, Mixer, events_of
+from tillroll.llm.context_counts import ORDERS, REACH, ContextCounts, events_of
+from tillroll.llm.context_mixing import UNITS_PER_BIT, ContextMixingModel, Mixer
 from tillroll.llm.lm_scoring import fit_language_model, score_documents
 from tillroll.llm.queries import language_model_scores
 
@@ -26,6 +28,36 @@ def events(text):
     return events_of(np.frombuffer(b"\n" * REACH + text, np.uint8))
 
 
+def spelled(text):
+    return ("".join(f"{word} " for word in tokens_of(text)[:-1]) + "\n").encode()
+
+
+def costs(spark, byte_model, *streams):
+    """The bits of each event of each stream."""
+    asked = spark.createDataFrame(pa.table({"event": np.unique(np.concatenate(streams))}))
+    found = dict(byte_model.costs(asked).collect())
+    return [np.array([found[event] for event in stream.tolist()]) / UNITS_PER_BIT for stream in streams]
+
+
+def plain_even_mix(seen, asked):
+    """The bits of each asked event under equal weights, by counting every bit in every context."""
+
+    def nodes(event):
+        for place in range(8):
+            yield event >> place & 1, [(order, place, event % 256 ** (order + 1) >> place + 1) for order in ORDERS]
+
+    counts = Counter()
+    for event, count in seen.items():
+        for bit, contexts in nodes(event):
+            counts.update({(context, bit): count for context in contexts})
+
+    def bits(bit, contexts):
+        against = np.mean([math.log((counts[at, 1 - bit] + 0.2) / (counts[at, bit] + 0.2)) for at in contexts])
+        return math.log2(1 + math.exp(against))
+
+    return [sum(bits(*node) for node in nodes(event)) for event in asked.tolist()]
+
+
 @pytest.fixture(scope="module")
 def training():
     rng = random.Random(9)
@@ -37,43 +69,58 @@ def model(spark, training):
     return fit_language_model(with_clashing_columns(documents(spark, training)))
 
 
-@pytest.mark.parametrize("broadcast_tokens", [1, 2000, 1 << 22])
-def test_scores_equal_plain_counting_wherever_tokens_are_looked_up(spark, training, model, broadcast_tokens):
+@pytest.mark.parametrize("broadcast_rows", [1, 2000, 1 << 22])
+def test_scores_equal_plain_counting_wherever_tokens_are_looked_up(spark, training, model, broadcast_rows):
     rows = [*training[-30:], (500, "never Seen before " + "x" * 30_000), (500, "never never")]
     counts = Counter(token for _, text in training for token in tokens_of(text))
     total = counts.total() + 0.1 * (len(counts) + 1)
     expected = Counter()
-    for doc_id, text in rows:
+    streams = costs(spark, model.byte_model, *(events(spelled(text)) for _, text in rows))
+    for (doc_id, text), bits in zip(rows, streams):
         tokens = tokens_of(text)
         base = sum(math.log10((counts[token] + 0.1) / total) for token in tokens)
-        spelled = ("".join(f"{word} " for word in tokens[:-1]) + "\n").encode()
-        bits = model.byte_model.cost(events(spelled)).sum(dtype=float)
-        scores = base, -bits * math.log10(2), bits / len(spelled)
+        scores = base, -bits.sum() * math.log10(2), bits.mean()
         expected[(doc_id, len(tokens), sum(token in counts for token in tokens), *(round(x, 4) for x in scores))] += 1
-    found = score_documents(with_clashing_columns(documents(spark, rows)), model, broadcast_tokens).collect()
+    found = score_documents(with_clashing_columns(documents(spark, rows)), model, broadcast_rows).collect()
     assert Counter((*row[:3], *(round(x, 4) for x in row[3:])) for row in found) == expected
     assert (model.total_tokens, model.distinct_tokens) == (counts.total(), len(counts))
 
 
+@pytest.mark.parametrize("shard_events", [100, 200_000])
+def test_every_context_counts_however_the_events_are_sharded(spark, shard_events):
+    rng = random.Random(13)
+
+    def crowding_one_stem(words):
+        return " ".join("{}{}{}ing{}".format(*rng.choices("abcdefghijklmnopé", k=4)) for _ in range(words)).encode()
+
+    seen, asked = Counter(events(crowding_one_stem(800)).tolist()), events(crowding_one_stem(60) + b"\0\xff new")
+    counts = ContextCounts(spark.createDataFrame(list(seen.items()), "event long, count long"), shard_events)
+    (found,) = costs(spark, ContextMixingModel(counts, Mixer()), asked)
+    assert found == pytest.approx(plain_even_mix(seen, asked), abs=1e-4)
+    sizes = [row.n for row in counts.per_shard(lambda shard: pa.table({"n": [len(shard.events)]}), "n long").collect()]
+    assert sum(sizes) == len(seen) and max(sizes) < 4 * shard_events
+
+
 @pytest.mark.parametrize("before", [b"", PHRASES[0].encode()[:9], b"\xf0unheard-of"])
-def test_the_next_byte_has_a_proper_distribution(model, before):
+def test_the_next_byte_has_a_proper_distribution(spark, model, before):
     alternatives = np.array([events(before + bytes([byte]))[-1] for byte in range(256)])
-    assert (0.5 ** model.byte_model.cost(alternatives)).sum() == pytest.approx(1, abs=1e-5)
+    assert (0.5 ** costs(spark, model.byte_model, alternatives)[0]).sum() == pytest.approx(1, abs=1e-5)
 
 
-def test_learned_weights_beat_an_even_mix_on_new_text(model):
+def test_learned_weights_beat_an_even_mix_on_new_text(spark, model):
     new = events(sentences(random.Random(10), 500).encode())
     even = ContextMixingModel(model.byte_model.counts, Mixer())
-    assert model.byte_model.cost(new).mean() < 0.8 * even.cost(new).mean()
+    assert np.mean(costs(spark, model.byte_model, new)) < 0.8 * np.mean(costs(spark, even, new))
 
 
-def test_word_order_and_spelling_both_matter(model):
+def test_word_order_and_spelling_both_matter(spark, model):
     rng = random.Random(11)
     text = sentences(rng, 200)
     # The text is deliberately corrupted in two ways.
     by_word = " ".join(rng.sample(text.split(), len(text.split())))
     by_letter = "".join(rng.sample(text, len(text)))
-    fluent, shuffled, garbled = (model.byte_model.cost(events(t.encode())).mean() for t in (text, by_word, by_letter))
+    streams = (events(version.encode()) for version in (text, by_word, by_letter))
+    fluent, shuffled, garbled = map(np.mean, costs(spark, model.byte_model, *streams))
     assert 1.1 * fluent < shuffled < garbled / 2
 
 

@@ -1,95 +1,48 @@
 """A byte-level language model by logistic context mixing (Mahoney, "Adaptive weighing of context models", 2005).
 
-A byte is predicted bit by bit. Six predictors look up how often a 0 and a 1 followed their context: the last 0 to 4
-bytes, and the word so far. A mixer adds their log-odds under one of many weight sets, which a gate picks by the
+A byte is predicted bit by bit. Six predictors look up how often a 0 and a 1 followed their hashed context: the last 0
+to 4 bytes, and the word so far. A mixer adds their log-odds under one of many weight sets, which a gate picks by the
 position of the bit and by how much the longest contexts know. An adaptive map then refines the sum.
 
-Spark sums the counts over the whole corpus. The mixer and the map learn online, predicting and then correcting
-themselves, on shards of that corpus whose weights are averaged. Scoring changes neither, so a text's score does
-not depend on the texts around it.
-
-An *event* is a byte with all the context that any predictor reads, packed into a long. Equal events cost the same
-number of bits, which lets both learning and scoring work on distinct events rather than on every byte.
+Spark sums the counts over the whole corpus, and none is left out. The mixer and the map learn online, predicting and
+then correcting themselves, on the shards of ``context_counts``, whose weights are averaged. Scoring changes neither,
+so a text's score does not depend on the texts around it. Equal events cost the same number of bits, which lets both
+learning and scoring work on distinct events rather than on every byte.
 """
 
-from __future__ import annotations
-
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import count
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-REACH = 6
-WORD_END, TEXT_END = " ", "\n"
+from tillroll.llm.context_counts import ORDERS, BitCounts, ContextCounts, Shard, scrambled
 
-_ORDERS = (0, 1, 2, 3, 4, REACH)
-_ACROSS_WORDS = 4
-_CONTEXT_PRIME = (1 << 40) - 87
-_MIN_SLOTS = 1 << 20
-_SLOTS_PER_EVENT = 8
-_PRIOR_COUNT = np.float32(0.2)
+# Costs are whole numbers of this many to a bit, so that they add up alike in any order.
+UNITS_PER_BIT = 1 << 18
+UNLISTED = -1
 
+_PRIOR_COUNT = np.float32(0.2)
 _CONFIDENCE_LEVELS = np.array([0.5, 4, 32, 512], np.float32)
 _GATES = 8 * (len(_CONFIDENCE_LEVELS) + 1) ** 2
 _MAP_LIMIT = 12
 _MAP_POINTS = 2 * _MAP_LIMIT + 2
-_MIXER_WEIGHTS = _GATES * len(_ORDERS)
+_MIXER_WEIGHTS = _GATES * len(ORDERS)
 
 _LEARNING_RATE = 0.05
 _EVENTS_PER_UPDATE = 256
-_EVENTS_PER_SHARD = 200_000
-_BYTES_AT_ONCE = 1 << 16
-_EVENTS_AT_ONCE = 2048
+_EVENTS_AT_ONCE = 4096
+_LEVELS_PER_DOUBLING = 8
 _MEMO_BITS = 21
-_MEMO_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
-
-def events_of(stream: np.ndarray) -> np.ndarray:
-    """The event of each byte after the first ``REACH``: the byte, the 4 before it, and more of its own word."""
-    masks = np.array([(1 << 8 * (max(known, _ACROSS_WORDS) + 1)) - 1 for known in range(1, REACH + 1)])
-    events = np.empty(len(stream) - REACH, np.int64)
-    for start in range(0, len(events), _BYTES_AT_ONCE):
-        part = stream[start : start + _BYTES_AT_ONCE + REACH]
-        positions = np.arange(len(part), dtype=np.int32)
-        last_break = np.maximum.accumulate(positions * ((part == ord(WORD_END)) | (part == ord(TEXT_END))))
-        in_word = (positions - last_break)[REACH - 1 : -1]
-        windows = np.ndarray(len(in_word), ">i8", bytes(7 - REACH) + part.tobytes(), strides=1)
-        np.bitwise_and(windows, masks.take(in_word, mode="clip"), out=events[start : start + len(in_word)])
-    return events
-
-
-@dataclass
-class BitCounts:
-    """A hash table of the zeros and ones seen after each context. A slot is a row of check, zeros and ones."""
-
-    slots: np.ndarray
-
-    def predictions(self, events: np.ndarray, leave_out: bool = False) -> Predictions:
-        """What the predictors say about each bit. ``leave_out`` hides the event's own share of the counts."""
-        marked = (events & 0xFF | 0x100)[:, None]
-        prefixes, bits = marked >> np.arange(8, 0, -1), (marked >> np.arange(7, -1, -1) & 1).astype(np.float32)
-        contexts = np.column_stack([_context_id(events >> 8, predictor) for predictor in range(len(_ORDERS))])
-        nodes = (contexts[:, None, :] * 256 + prefixes[:, :, None]).reshape(-1, len(_ORDERS))
-        checks = nodes // len(self.slots)
-        found = self.slots.take(nodes - checks * len(self.slots))
-        hit, bits = found["check"] == checks, bits.reshape(-1, 1)
-        zeros, ones = found["zeros"] * hit, found["ones"] * hit
-        if leave_out:
-            zeros, ones = np.maximum(zeros - (1 - bits), 0), np.maximum(ones - bits, 0)
-        levels = np.searchsorted(_CONFIDENCE_LEVELS, zeros[:, -2:] + ones[:, -2:])
-        gates = (levels[:, 0] * (len(_CONFIDENCE_LEVELS) + 1) + levels[:, 1]) * 8 + np.arange(len(bits)) % 8
-        return Predictions(np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)), gates, prefixes.ravel(), bits[:, 0])
 
 
-@dataclass
-class Predictions:
-    """Per bit: the predictors' log-odds of a 1, the weight set to use, the byte's bits so far, and the bit itself."""
+class Predictions(NamedTuple):
+    """Per event and bit: the predictors' log-odds of a 1, the weight set to use, the bits so far, and the bit."""
 
     log_odds: np.ndarray
     gates: np.ndarray
@@ -101,23 +54,23 @@ class Mixer:
     """The gated weights and, after them in the same array, the corrections of the adaptive map."""
 
     def __init__(self, weights: np.ndarray | None = None):
-        start = np.concatenate([np.full(_MIXER_WEIGHTS, 1 / len(_ORDERS)), np.zeros(256 * _MAP_POINTS)])
+        start = np.concatenate([np.full(_MIXER_WEIGHTS, 1 / len(ORDERS)), np.zeros(256 * _MAP_POINTS)])
         self.weights = start if weights is None else weights
         self.evidence = np.full(len(start), 0.01)
 
     def cost(self, predictions: Predictions) -> np.ndarray:
-        """The code length of each bit, in bits."""
+        """The code length of each event's byte, in bits."""
         log_odds, _, _ = self._predict(predictions)
-        return np.log2(1 + np.exp(log_odds * (1 - 2 * predictions.bits)))
+        return np.log2(1 + np.exp(log_odds * (1 - 2 * predictions.bits))).sum(axis=1)
 
     def learn(self, predictions: Predictions, importance: np.ndarray) -> None:
         """Predict the bits, then move the weights that were used against the error (AdaGrad)."""
         log_odds, point, share = self._predict(predictions)
-        error = (1 / (1 + np.exp(-log_odds)) - predictions.bits) * importance
-        used = predictions.gates[:, None] * len(_ORDERS) + np.arange(len(_ORDERS))
+        error = (1 / (1 + np.exp(-log_odds)) - predictions.bits) * importance[:, None]
+        used = predictions.gates[..., None] * len(ORDERS) + np.arange(len(ORDERS))
         slope = np.bincount(
-            np.concatenate([used.ravel(), point, point + 1]),
-            np.concatenate([(error[:, None] * predictions.log_odds).ravel(), error * (1 - share), error * share]),
+            np.concatenate([used, point, point + 1], axis=None),
+            np.concatenate([error[..., None] * predictions.log_odds, error * (1 - share), error * share], axis=None),
             len(self.weights),
         )
         self.evidence += slope**2
@@ -126,116 +79,99 @@ class Mixer:
     def _predict(self, predictions: Predictions) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The refined log-odds, with the lower of the two map points that they use and the share of the upper."""
         weight_sets = self.weights[:_MIXER_WEIGHTS].reshape(_GATES, -1)
-        mixed = np.einsum("bp,bp->b", weight_sets.take(predictions.gates, axis=0), predictions.log_odds)
+        mixed = np.einsum("ebp,ebp->eb", weight_sets.take(predictions.gates, axis=0), predictions.log_odds)
         share, step = np.modf(np.clip(mixed, -_MAP_LIMIT, _MAP_LIMIT) + _MAP_LIMIT)
         point = _MIXER_WEIGHTS + predictions.prefixes * _MAP_POINTS + step.astype(np.int64)
         return mixed + self.weights[point] * (1 - share) + self.weights[point + 1] * share, point, share
 
 
-@dataclass
-class ContextMixingModel:
-    """The trained model. Over the 256 values of an event's last byte, its probabilities add up to one."""
+class CostList:
+    """The ``cost`` of some ``event`` values, for tasks to look up."""
 
-    counts: BitCounts
-    mixer: Mixer
+    def __init__(self, costs: pa.Table):
+        ordered = costs.sort_by("event")
+        # A last entry above all events ends every search.
+        self._events = np.append(ordered["event"].to_numpy(), np.iinfo(np.int64).max)
+        self._costs = np.append(ordered["cost"].to_numpy(), np.int32(UNLISTED))
 
-    def cost(self, events: np.ndarray) -> np.ndarray:
-        """The code length of each event's byte, in bits. Recent results are remembered in a table of fixed size."""
+    def look_up(self, events: np.ndarray) -> np.ndarray:
+        """Each event's cost, or ``UNLISTED``. Recent answers are remembered in a table of fixed size."""
         known_events, known_costs = self._memo
         costs = known_costs.take(places := _memo_places(events))
         missed = np.flatnonzero(known_events.take(places) != events)
         new, which = np.unique(events[missed], return_inverse=True)
-        new_costs = np.empty(len(new), np.float32)
-        for start in range(0, len(new), _EVENTS_AT_ONCE):
-            part = slice(start, start + _EVENTS_AT_ONCE)
-            new_costs[part] = self.mixer.cost(self.counts.predictions(new[part])).reshape(-1, 8).sum(axis=1)
+        found = np.searchsorted(self._events, new)
+        new_costs = np.where(self._events[found] == new, self._costs[found], UNLISTED)
         known_events[_memo_places(new)], known_costs[_memo_places(new)] = new, new_costs
         costs[missed] = new_costs[which]
         return costs
 
     @cached_property
     def _memo(self) -> tuple[np.ndarray, np.ndarray]:
-        return np.full(1 << _MEMO_BITS, -1), np.zeros(1 << _MEMO_BITS, np.float32)
-
-
-def fit_context_mixing(events: DataFrame, max_slots: int) -> ContextMixingModel:
-    """Learn from a stored table of distinct ``event`` values and their ``count``. Without any, a byte costs 8 bits.
-
-    The hash table grows with the events, up to about ``max_slots`` slots of 12 bytes, since every task needs it.
-    Where contexts collide, the more frequent one keeps the slot.
-    """
-    distinct, total = events.agg(F.count("*"), F.sum("count")).first()
-    counts = _count_bits(events, _next_prime(max(_MIN_SLOTS, min(distinct * _SLOTS_PER_EVENT, max_slots))))
-    return ContextMixingModel(counts, _learn_mixer(events, counts, distinct, total) if distinct else Mixer())
-
-
-def _context_id(history, predictor: int):
-    """A 43-bit hash of one predictor's part of the bytes before an event, given as an array or as a column."""
-    return history % (1 << 8 * _ORDERS[predictor]) % _CONTEXT_PRIME * 8 + predictor
-
-
-def _count_bits(events: DataFrame, size: int) -> BitCounts:
-    contexts = [_context_id(F.shiftright("event", 8), predictor) for predictor in range(len(_ORDERS))]
-    followers = (
-        events.select(F.explode(F.array(*contexts)).alias("context"), F.expr("event & 255 | 256 AS marked"), "count")
-        .groupBy("context", "marked")
-        .agg(F.sum("count").alias("count"))
-        .repartition("context")
-    )
-    bits = followers.withColumn("unknown", F.explode(F.sequence(F.lit(1), F.lit(8)))).select(
-        "context",
-        F.expr("shiftright(marked, unknown) AS prefix"),
-        F.expr("(shiftright(marked, unknown - 1) & 1) * count AS ones"),
-        "count",
-    )
-    node = "(context * 256 + prefix)"
-    nodes = (
-        bits.groupBy("context", "prefix")
-        .agg(F.sum("ones").alias("ones"), F.sum("count").alias("count"))
-        .selectExpr(f"int({node} % {size}) AS slot", f"int({node} DIV {size}) AS check", "ones", "count")
-        .repartition("slot")
-    )
-    claim = F.expr("shiftleft(least(count, 4294967295), 31) + check")
-    owners = nodes.groupBy("slot").agg(
-        F.max_by("check", claim).alias("check"),
-        F.max_by(F.expr("float(count - ones)"), claim).alias("zeros"),
-        F.max_by(F.expr("float(ones)"), claim).alias("ones"),
-    )
-    slots = np.zeros(size, [("check", np.int32), ("zeros", np.float32), ("ones", np.float32)])
-    for batch in owners.toArrow().to_batches():
-        for field in slots.dtype.names:
-            slots[field][batch["slot"].to_numpy()] = batch[field].to_numpy()
-    return BitCounts(slots)
-
-
-def _learn_mixer(events: DataFrame, counts: BitCounts, distinct: int, total: int) -> Mixer:
-    # A frequent event is cut into portions of the mean count, so that every shard sees a fair share of it.
-    mass = F.col("count") * (distinct / total)
-    portions = events.select("event", "count", F.explode(F.sequence(F.lit(1), F.ceil(mass))).alias("part"))
-    turn = F.xxhash64("event", "part")
-    shuffled = portions.repartition(math.ceil(distinct / _EVENTS_PER_SHARD), turn).sortWithinPartitions(turn)
-    shards = shuffled.select("event", (mass / F.ceil(mass)).alias("importance"))
-    shared = events.sparkSession.sparkContext.broadcast(counts.slots)
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer = Mixer()
-        for batch in batches:
-            stream, importance = batch["event"].to_numpy(), batch["importance"].to_numpy()
-            for start in range(0, len(stream), _EVENTS_PER_UPDATE):
-                part = slice(start, start + _EVENTS_PER_UPDATE)
-                predictions = BitCounts(shared.value).predictions(stream[part], leave_out=True)
-                mixer.learn(predictions, np.repeat(importance[part], 8))
-        yield pa.record_batch({"at": np.arange(len(mixer.weights)), "weight": mixer.weights, "say": mixer.evidence})
-
-    learned = shards.mapInArrow(learn, "at long, weight double, say double")
+        return np.full(1 << _MEMO_BITS, -1), np.zeros(1 << _MEMO_BITS, np.int32)
+
+
+@dataclass
+class ContextMixingModel:
+    """The trained model. Over the 256 values of an event's last byte, its probabilities add up to one."""
+
+    counts: ContextCounts
+    mixer: Mixer
+
+    def costs(self, events: DataFrame) -> DataFrame:
+        """Each distinct ``event`` of a stored table, seen before or not, with the ``cost`` of its byte."""
+        mixer = self.mixer
+
+        def price(shard: Shard) -> pa.Table:
+            bits = np.concatenate([[], *map(mixer.cost, _predictions(shard.tables, shard.asked))])
+            return pa.table({"event": shard.asked, "cost": np.rint(bits * UNITS_PER_BIT).astype(np.int32)})
+
+        return self.counts.per_shard(price, "event long, cost int", events)
+
+    def frequent_costs(self, limit: int) -> CostList:
+        """The costs of the corpus's most frequent events, ``limit`` at most."""
+        events, level = self.counts.events, F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
+        sizes = dict(sorted(events.groupBy(level).count().collect(), reverse=True))
+        fitting = [number for number, total in zip(sizes, accumulate(sizes.values())) if total <= limit]
+        return CostList(self.costs(events.where(level.isin(fitting))).toArrow())
+
+
+def fit_context_mixing(events: DataFrame) -> ContextMixingModel:
+    """Learn from a stored table of distinct ``event`` values and their ``count``. Without any, a byte costs 8 bits."""
+    counts = ContextCounts(events)
+    learned = counts.per_shard(_learn, "at long, weight double, say double")
     averaged = sorted(learned.groupBy("at").agg(F.expr("round(sum(weight * say) / sum(say), 6)")).collect())
-    shared.destroy()
-    return Mixer(np.array([weight for _, weight in averaged]))
+    return ContextMixingModel(counts, Mixer(np.array([weight for _, weight in averaged]) if averaged else None))
 
 
-def _memo_places(events: np.ndarray) -> np.ndarray:
-    return (events.view(np.uint64) * _MEMO_MULTIPLIER >> np.uint64(64 - _MEMO_BITS)).view(np.int64)
+def _predictions(tables: list[BitCounts], events: np.ndarray, leave_out: bool = False) -> Iterator[Predictions]:
+    """What the predictors say, block by block. ``leave_out`` hides each event's own share of the counts."""
+    for start in range(0, len(events), _EVENTS_AT_ONCE):
+        block = events[start : start + _EVENTS_AT_ONCE]
+        marked = (block & 0xFF | 0x100)[:, None]
+        prefixes, bits = marked >> np.arange(8, 0, -1), (marked >> np.arange(7, -1, -1) & 1).astype(np.int8)
+        zeros, ones = np.stack([table.zeros_and_ones(block) for table in tables], axis=1)
+        if leave_out:
+            zeros, ones = zeros - (1 - bits), ones - bits
+        shorter, longest = np.searchsorted(_CONFIDENCE_LEVELS, zeros[-2:] + ones[-2:])
+        gates = (shorter * (len(_CONFIDENCE_LEVELS) + 1) + longest) * 8 + np.arange(8)
+        log_odds = np.stack(np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)), axis=-1)
+        yield Predictions(log_odds, gates.astype(np.int16), prefixes.astype(np.int16), bits)
+
+
+def _learn(shard: Shard) -> pa.Table:
+    mixer = Mixer()
+    if len(shard.events):
+        fields = [np.concatenate(blocks) for blocks in zip(*_predictions(shard.tables, shard.events, leave_out=True))]
+        # A frequent event is cut into portions of the mean count, which come up throughout the stream.
+        mass = shard.counts / shard.counts.mean()
+        portions = np.ceil(mass).astype(np.int64)
+        stream = np.random.default_rng(0).permutation(np.repeat(np.arange(len(mass)), portions))
+        for start in range(0, len(stream), _EVENTS_PER_UPDATE):
+            rows = stream[start : start + _EVENTS_PER_UPDATE]
+            mixer.learn(Predictions(*(field.take(rows, axis=0) for field in fields)), mass[rows] / portions[rows])
+    return pa.table({"at": np.arange(len(mixer.weights)), "weight": mixer.weights, "say": mixer.evidence})
 
 
-def _next_prime(least: int) -> int:
-    return next(n for n in count(least) if all(n % factor for factor in range(2, math.isqrt(n) + 1)))
+def _memo_places(events: np.ndarray) -> np.ndarray:
+    return (scrambled(events) >> 64 - _MEMO_BITS).view(np.int64)

@@ -1,7 +1,7 @@
 """Scoring documents by how well language models of the corpus itself predict them.
 
 Two passes read the texts and neither shuffles them. The first counts tokens and byte contexts, the second scores.
-Frequent tokens are looked up inside the task, and the others through a join that has no hot keys left.
+Frequent tokens and contexts are looked up inside the task, and all others through joins, with the same result.
 """
 
 import math
@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import share_with_tasks, small_batches, starts_of
-from tillroll.llm.context_mixing import REACH, TEXT_END, WORD_END, ContextMixingModel, events_of, fit_context_mixing
+from tillroll.llm.context_counts import REACH, TEXT_END, WORD_END, events_of
+from tillroll.llm.context_mixing import UNITS_PER_BIT, UNLISTED, ContextMixingModel, CostList, fit_context_mixing
 from tillroll.llm.documents import document_key, whole_text
 from tillroll.operators.balance import join_lookup
 from tillroll.workspace import materialize
@@ -38,11 +39,11 @@ class LanguageModel:
     byte_model: ContextMixingModel
 
 
-def fit_language_model(docs: DataFrame, max_slots: int = 1 << 22) -> LanguageModel:
+def fit_language_model(docs: DataFrame) -> LanguageModel:
     """Learn from every whole ``text``, repeated rows as often as they occur.
 
     A to Z are lower-cased. A text is its words and then an end token, which is all that a null or blank text has.
-    All counts are exact; ``max_slots`` bounds the hash table that ``fit_context_mixing`` makes of them.
+    All counts are exact and stay in stored tables, which grow with the corpus.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,26 +63,27 @@ def fit_language_model(docs: DataFrame, max_slots: int = 1 << 22) -> LanguageMod
     counts = materialize(summed)
     tokens = counts.where("token IS NOT NULL").select("token", "count")
     total, distinct = tokens.agg(F.sum("count"), F.count("*")).first()
-    byte_model = fit_context_mixing(counts.where("event IS NOT NULL"), max_slots)
+    byte_model = fit_context_mixing(counts.where("event IS NOT NULL"))
     return LanguageModel(tokens, total or 0, distinct, byte_model)
 
 
-def score_documents(docs: DataFrame, model: LanguageModel, broadcast_tokens: int = 1 << 22) -> DataFrame:
+def score_documents(docs: DataFrame, model: LanguageModel, broadcast_rows: int = 1 << 22) -> DataFrame:
     """Score every whole text. Returns a row per input row, whatever its id; other columns are ignored.
 
     - ``n_tokens``, and ``n_known`` for those that the model has seen;
     - ``base_score``: the log10 probability of the tokens by their counts, each raised by ``SMOOTHING``;
     - ``score``: their log10 probability by context mixing, and the same as ``bits_per_byte``.
 
-    Tokens of up to 32 bytes that make up a share of 1 / ``broadcast_tokens`` are sent to every task, which bounds
-    their number. The setting does not change the result.
+    Every task gets at most ``broadcast_rows`` frequent tokens, of up to 32 bytes, and as many costs of frequent bytes
+    in their contexts. The setting does not change the result.
     """
     frequent = model.tokens.where(
-        (F.col("count") >= model.total_tokens / broadcast_tokens)
+        (F.col("count") >= model.total_tokens / broadcast_rows)
         & (F.octet_length("token") <= _LONGEST_BROADCAST_TOKEN)
     ).toArrow()
     log_counts = np.log10(frequent["count"].to_numpy() + SMOOTHING)
-    shared = share_with_tasks(docs.sparkSession, (frequent["token"].combine_chunks(), log_counts, model.byte_model))
+    costs = model.byte_model.frequent_costs(broadcast_rows)
+    shared = share_with_tasks(docs.sparkSession, (frequent["token"].combine_chunks(), log_counts, costs))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, limit=_BYTES_PER_LOOKUP):
@@ -91,10 +93,10 @@ def score_documents(docs: DataFrame, model: LanguageModel, broadcast_tokens: int
         docs.select(document_key().alias("key"), whole_text().alias("text")).mapInArrow(
             score,
             "key struct<no_id: boolean, doc_id: long, text_hash: long>, n_tokens long, frequent_sum double, "
-            "rare array<string>, n_bytes long, bits double",
+            "rare array<string>, n_bytes long, frequent_cost long, rare_events array<long>",
         )
     )
-    joined = scored.withColumn("rare", F.size("rare")).join(_rare_token_sums(scored, model.tokens), "key", "left")
+    joined = scored.withColumn("rare", F.size("rare")).join(_rare_sums(scored, model), "key", "left")
     unknown = F.col("rare") - F.coalesce("rare_known", F.lit(0))
     base_score = (
         F.col("frequent_sum")
@@ -102,25 +104,32 @@ def score_documents(docs: DataFrame, model: LanguageModel, broadcast_tokens: int
         + unknown * math.log10(SMOOTHING)
         - F.col("n_tokens") * math.log10(model.total_tokens + SMOOTHING * (model.distinct_tokens + 1))
     )
+    bits = (F.col("frequent_cost") + F.coalesce("rare_cost", F.lit(0))) / UNITS_PER_BIT
     return joined.select(
         "key.doc_id",
         "n_tokens",
         (F.col("n_tokens") - unknown).alias("n_known"),
         base_score.alias("base_score"),
-        (F.col("bits") * -math.log10(2)).alias("score"),
-        (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
+        (bits * -math.log10(2)).alias("score"),
+        (bits / F.col("n_bytes")).alias("bits_per_byte"),
     )
 
 
-def _rare_token_sums(scored: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Per ``key``: how many of its ``rare`` tokens are known, and the sum of their log counts."""
-    occurrences = scored.select("key", F.explode("rare").alias("token"))
+def _rare_sums(scored: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per ``key``: how many of its ``rare`` tokens are known, their log counts, and the cost of its ``rare_events``."""
+    tokens = scored.select("key", F.explode("rare").alias("token"))
     # Decimals add up alike in any order, so equal texts get equal scores.
     log_count = F.log10(F.col("count") + SMOOTHING).cast("decimal(16,14)")
-    known = join_lookup(occurrences, tokens.select("token", log_count.alias("log_count")), "token")
-    sums = known.groupBy("key").agg(F.count("*").alias("known"), F.sum("log_count").alias("total"))
-    return sums.join(scored.groupBy("key").count(), "key").select(
-        "key", F.expr("known DIV count AS rare_known"), F.expr("double(total) / count AS rare_sum")
+    known = join_lookup(tokens, model.tokens.select("token", log_count.alias("log_count")), "token")
+    token_sums = known.groupBy("key").agg(F.count("*").alias("known"), F.sum("log_count").alias("total"))
+
+    events = scored.select("key", F.explode("rare_events").alias("event"))
+    costs = materialize(model.byte_model.costs(materialize(events.select("event").distinct())))
+    event_sums = join_lookup(events, costs, "event").groupBy("key").agg(F.sum("cost").alias("cost"))
+
+    sums = scored.groupBy("key").count().join(token_sums, "key", "left").join(event_sums, "key", "left")
+    return sums.selectExpr(
+        "key", "known DIV count AS rare_known", "double(total) / count AS rare_sum", "cost DIV count AS rare_cost"
     )
 
 
@@ -156,17 +165,21 @@ def _summed(token_counts: tuple, events: tuple, event_counts: tuple) -> Iterator
     yield from pa.table(columns).to_batches(_ROWS_PER_BATCH)
 
 
-def _score_texts(texts: pa.Array, frequent: pa.Array, log_counts: np.ndarray, model: ContextMixingModel) -> dict:
+def _score_texts(texts: pa.Array, frequent: pa.Array, log_counts: np.ndarray, listed: CostList) -> dict:
     tokens = _tokens(texts)
     n_tokens = tokens.value_lengths().to_numpy().astype(np.int64)
     places = pc.index_in(tokens.flatten(), frequent)
     is_rare = places.is_null()
     rare_before = np.concatenate([[0], np.cumsum(is_rare.to_numpy(zero_copy_only=False))])
     events, n_bytes = _events(tokens)
+    costs = listed.look_up(events)
+    unlisted = np.flatnonzero(costs == UNLISTED)
+    costs[unlisted] = 0
     return {
         "n_tokens": n_tokens,
         "frequent_sum": np.add.reduceat(pc.take(log_counts, places).fill_null(0).to_numpy(), starts_of(n_tokens)),
         "rare": pa.ListArray.from_arrays(rare_before[tokens.offsets.to_numpy()], tokens.flatten().filter(is_rare)),
         "n_bytes": n_bytes,
-        "bits": np.add.reduceat(model.cost(events).astype(np.float64), starts_of(n_bytes)),
+        "frequent_cost": np.add.reduceat(costs, starts_of(n_bytes), dtype=np.int64),
+        "rare_events": pa.ListArray.from_arrays(np.searchsorted(unlisted, [0, *np.cumsum(n_bytes)]), events[unlisted]),
     }
