@@ -12,6 +12,7 @@ from tests.support.tables import frame
 from tillroll.errors import LayoutMismatchError
 from tillroll.filesystem import Folder
 from tillroll.schemas import REJECT
+from tillroll.session import side_by_side
 from tillroll.settings import CsvFormat
 from tillroll.sinks.addresses import SUMMARY_FILES, export_current
 from tillroll.sinks.csv_exports import (
@@ -190,6 +191,14 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared in local_path(uri).parents for uri in materialize(spark.range(3)).inputFiles())
 
 
+def test_short_lived_results_include_those_of_parallel_steps(spark):
+    with short_lived_results(spark):
+        results = side_by_side(spark, lambda: materialize(spark.range(1)), lambda: materialize(spark.range(2)))
+        paths = [local_path(path) for result in results for path in result.inputFiles()]
+        assert paths and all(path.exists() for path in paths)
+    assert not any(path.exists() for path in paths)
+
+
 def test_short_lived_results_end_with_their_block(spark):
     lasting = materialize(spark.range(3))
     with short_lived_results(spark):

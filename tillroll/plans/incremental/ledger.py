@@ -3,10 +3,10 @@
 Three keyed tables feed one another. ``order_balances`` holds each order's earliest copy and its refunds so far.
 ``customer_days`` sums those per customer, date and channel, which is what keeps distinct customers exact.
 ``summary_totals`` sums these per date, city and channel, unrounded. At each level, the changed rows take back what
-they contributed before and add what they contribute now.
+they contributed before and add what they contribute now. A level is stored while the next one is worked out.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from tillroll.plans.steps.orders import copy_order, totalled_copies, with_order_
 from tillroll.plans.steps.refunds import clean_refunds
 from tillroll.plans.steps.sales import AMOUNTS, CUSTOMER_DAY, has_summary_keys, place_in_cities, sums
 from tillroll.schemas import SUMMARY_COUNTS, SUMMARY_KEYS
+from tillroll.session import side_by_side
 from tillroll.sinks.keyed import KeyedTable
 from tillroll.sinks.store import Store
 from tillroll.workspace import materialize
@@ -77,9 +78,8 @@ class SalesLedger:
         news = materialize(balances(events))
         before = self._orders.find(news)
         after = materialize(balances(before.unionByName(news))) if self._orders.exists else news
-        self._orders.upsert(after)
-        days = _add(self._days, _difference(sales_of(before), sales_of(after), _DAY_MEASURES), _DAY_MEASURES)
-        return self._add_to_totals(self._in_cities(_difference(*map(_counting_customers, days), _GROUP_MEASURES)))
+        moves = _difference(sales_of(before), sales_of(after), _DAY_MEASURES)
+        return side_by_side(self._store.spark, lambda: self._add_to_days(moves), lambda: self._orders.upsert(after))[0]
 
     def has_customers(self, customers: DataFrame) -> bool:
         """Whether a customer list gives the same sales as the current one."""
@@ -95,11 +95,21 @@ class SalesLedger:
     def _in_cities(self, days: DataFrame) -> DataFrame:
         return place_in_cities(days, self._store.read(CUSTOMER_CITIES)).drop("listed")
 
+    def _add_to_days(self, moves: DataFrame) -> DataFrame:
+        def pass_on(before: DataFrame, after: DataFrame) -> DataFrame:
+            changes = _difference(_counting_customers(before), _counting_customers(after), _GROUP_MEASURES)
+            return self._add_to_totals(self._in_cities(changes))
+
+        return _add(self._days, moves, _DAY_MEASURES, pass_on)
+
     def _add_to_totals(self, moves: DataFrame) -> DataFrame:
-        before, after = _add(self._totals, moves, _GROUP_MEASURES)
-        keys, measures = list(SUMMARY_KEYS), F.struct(*SUMMARY_COUNTS, *revenue_columns("gross", "refunds"))
-        old, new = before.select(*keys, measures.alias("old")), after.select(*keys, measures.alias("new"))
-        return old.join(new, keys, "full").where("old IS DISTINCT FROM new")
+        return _add(self._totals, moves, _GROUP_MEASURES, _changed_totals)
+
+
+def _changed_totals(before: DataFrame, after: DataFrame) -> DataFrame:
+    keys, measures = list(SUMMARY_KEYS), F.struct(*SUMMARY_COUNTS, *revenue_columns("gross", "refunds"))
+    old, new = before.select(*keys, measures.alias("old")), after.select(*keys, measures.alias("new"))
+    return old.join(new, keys, "full").where("old IS DISTINCT FROM new")
 
 
 def _counting_customers(days: DataFrame) -> DataFrame:
@@ -110,11 +120,13 @@ def _difference(before: DataFrame, after: DataFrame, measures: Sequence[str]) ->
     return after.unionByName(before.withColumns({name: -F.col(name) for name in measures}))
 
 
-def _add(table: KeyedTable, moves: DataFrame, measures: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Add signed amounts to a table of sums. Returns the rows that changed, as they were and as they are."""
+def _add(
+    table: KeyedTable, moves: DataFrame, measures: Sequence[str], pass_on: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Add signed amounts to a table of sums, and ``pass_on`` the rows that changed, as they were and as they are."""
     changed = F.greatest(*(F.col(name) != 0 for name in measures))
     net = materialize(moves.groupBy(*table.keys).agg(*sums(*measures)).where(changed))
     before = table.find(net)
     after = materialize(before.unionByName(net).groupBy(*table.keys).agg(*sums(*measures))) if table.exists else net
-    table.upsert(after.where("orders_count > 0"), removed=after.where("orders_count = 0"))
-    return before, after.where("orders_count > 0")
+    current, emptied = after.where("orders_count > 0"), after.where("orders_count = 0")
+    return side_by_side(net.sparkSession, lambda: pass_on(before, current), lambda: table.upsert(current, emptied))[0]

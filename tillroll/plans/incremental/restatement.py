@@ -74,9 +74,13 @@ class RestatableSummary:
         """Count a delivery of further refunds on their orders' dates, once under its name."""
         label = f"refunds {delivery}"
         if label not in self._store.marks:
+            events = sales_events(self._no_rows(ORDER_RECORD), refunds)
             with self._store.release():
-                self._store.append(BOOKED_REFUNDS, refunds.select(*REFUND.names))
-                self._restate(label, self._ledger.book(sales_events(self._no_rows(ORDER_RECORD), refunds)))
+                side_by_side(
+                    self._store.spark,
+                    lambda: self._restate(label, self._ledger.book(events)),
+                    lambda: self._store.append(BOOKED_REFUNDS, refunds.select(*REFUND.names)),
+                )
         return self._store.read(CHANGES, [label])
 
     def catch_up_refunds(self, refunds: DataFrame) -> DataFrame:

@@ -44,7 +44,9 @@ class KeyedTable:
         first, last = wanted.agg(F.min(on[0]), F.max(on[0])).first()
         in_range = self._store.segments(self._name, self.keys).where(F.col(on[0]).between(first, last))
         versions = materialize(join_on(in_range, wanted.select(*on).distinct(), on, "left_semi"))
-        return visible(latest_versions(versions, versions, self.keys)).select(*like.columns)
+        if len(self._store.paths(self._name)) > 1:
+            versions = latest_versions(versions, versions, self.keys)
+        return visible(versions).select(*like.columns)
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Make ``rows`` all that their keys have, and drop any other keys of ``removed``. Null keys only add rows."""

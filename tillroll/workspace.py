@@ -52,7 +52,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def short_lived_results(spark: SparkSession) -> Iterator[None]:
-    """Remove what this thread materializes in the block as soon as it ends, so that a stream piles nothing up."""
+    """Remove what the block materializes as soon as it ends, so that a stream piles nothing up."""
     folder = Folder(spark, _scratch_folder(spark))
     with folder.staging() as name:
         token = _block_folder.set(folder.path(name))
