@@ -79,6 +79,18 @@ def test_blocks_and_tiles_lose_no_link_in_a_dense_cloud(spark, blocks, tile_rows
     assert groups_of(values, links) == groups_of(values, close_pairs(values))
 
 
+def test_a_large_group_of_near_copies_takes_linear_work_and_keeps_its_fringe(spark):
+    # The fringe is close to a single member, from which it lies far in sorted order.
+    group, fringe, stranger = range(4096), 0b1111 << 20, 0b11111 << 40
+    table = spark.createDataFrame([(value,) for value in (*group, fringe, stranger)], "fingerprint long")
+    links = spanning_links(table, 4, blocks=5, tile_rows=32).collect()
+    assert len(links) < 3 * 5 * len(group)
+    assert set(groups_of([*group, fringe, stranger], links).values()) == {
+        frozenset([*group, fringe]),
+        frozenset([stranger]),
+    }
+
+
 def test_four_bits_link_and_five_do_not(spark):
     four, five = (sum(1 << 13 * block for block in range(bits)) for bits in (4, 5))
     table = spark.createDataFrame([(0,), (four,), (-1,), (~five,)], "fingerprint long")

@@ -4,8 +4,9 @@ Two fingerprints that differ in at most ``d`` bits agree in all but ``d`` of the
 (Manku, Jain and Das Sarma, "Detecting near-duplicates for web crawling", 2007). So only fingerprints that agree
 in such a choice of blocks are brought together and have their Hamming distance verified. No link is lost.
 
-Copies collapse into one fingerprint first, crowded buckets are tiled over many tasks, and a task emits a
-spanning forest of its links rather than the pairs.
+Copies collapse into one fingerprint first, and a task emits a spanning forest of its links rather than the pairs.
+A crowded bucket is tiled over many tasks in two passes. The first puts each member into two tiles, which connects most
+of a large group of near copies. The second compares the members outside that core with all others.
 """
 
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ from tillroll.llm.batches import bounded_ranges, enumerate_segments
 from tillroll.llm.documents import document_key, join_decisions, one_row_per_key, text_bytes
 from tillroll.operators.balance import join_lookup
 from tillroll.operators.components import connected_components
+from tillroll.operators.ordered import running_totals
 from tillroll.workspace import materialize
 
 _BITS = 64
@@ -72,26 +74,19 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, blocks: int, tile
         for table, mask in enumerate(block_masks(blocks, max_distance))
     ]
     posted = fingerprints.select("fingerprint", F.explode(F.array(*keys)).alias("bucket"))
-    sizes = posted.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("slices"))
-    sliced = join_lookup(posted, materialize(sizes.where("slices > 1")), "bucket", "left").withColumn(
-        "own", F.coalesce(F.pmod(F.hash("fingerprint"), "slices"), F.lit(0))
-    )
-    other_slices = F.array_remove(F.sequence(F.lit(0), F.col("slices") - 1), F.col("own"))
-    tiled = sliced.withColumn("other", F.explode_outer(other_slices)).select(
-        "fingerprint", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("tile")
-    )
-    tiles = tiled.repartition("tile").groupBy("tile").agg(F.collect_list("fingerprint").alias("members"))
+    sizes = posted.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("slices"))
+    crowded = materialize(sizes.where("slices > 1"))
+    whole = join_lookup(posted, crowded, "bucket", "left_anti").withColumnRenamed("bucket", "tile")
+    links = _verified(whole, max_distance)
+    if crowded.isEmpty():
+        return links
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = batch["members"].value_lengths().to_numpy()
-            for rows in bounded_ranges(counts, _MEMBERS_AT_ONCE):
-                members = batch["members"][rows].flatten().to_numpy()
-                roots = members[_link_within_tiles(members, counts[rows], max_distance)]
-                yield pa.record_batch({"a": members[members != roots], "b": roots[members != roots]})
-
-    shared = tiles.where(F.size("members") > 1).select(F.sort_array("members").alias("members"))
-    return shared.mapInArrow(verify, "a long, b long")
+    # Neighbours in sorted order are often close, and slices by hash build the bridges between their stretches.
+    ranked, _ = running_totals(join_lookup(posted, crowded, "bucket"), ["bucket", "fingerprint"], {"rank": F.lit(1)})
+    stretch = F.floor(F.col("rank") / tile_rows)
+    hashed = F.xxhash64("bucket", F.pmod(F.xxhash64("bucket", "fingerprint"), "slices"))
+    nearby = materialize(_verified(ranked.withColumn("tile", F.explode(F.array(stretch, hashed))), max_distance))
+    return links.union(nearby).union(_verified(_tiles_beyond_cores(ranked, nearby, tile_rows), max_distance))
 
 
 def block_masks(blocks: int, max_distance: int) -> list[int]:
@@ -113,6 +108,44 @@ def blocks_for(fingerprints: int, max_distance: int) -> int:
     return _BITS
 
 
+def _tiles_beyond_cores(members: DataFrame, links: DataFrame, tile_rows: int) -> DataFrame:
+    """Tiles in which any two members of a ``bucket`` meet, unless both are in the largest group that ``links`` join."""
+    components = connected_components(links).withColumnRenamed("node", "fingerprint")
+    component = F.coalesce("component", "fingerprint").alias("component")
+    labelled = materialize(members.join(components, "fingerprint", "left").select("bucket", "fingerprint", component))
+    cores = labelled.groupBy("bucket", "component").count().groupBy("bucket").agg(
+        F.max_by("component", "count").alias("core"),
+        F.ceil(F.max("count") / tile_rows).alias("inner"),
+        F.ceil((F.sum("count") - F.max("count")) / tile_rows).alias("outer"),
+    )
+    unsettled = join_lookup(labelled, materialize(cores.where(F.col("outer") > 0)), "bucket")
+
+    # The outer slices are numbered first and meet all slices. The inner ones, of the core, meet only those.
+    in_core, draw = F.col("component") == F.col("core"), F.xxhash64("fingerprint")
+    inner, outer = F.col("inner"), F.col("outer")
+    own = F.when(in_core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    others = F.array_remove(F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1), own)
+    return unsettled.select("bucket", "fingerprint", own.alias("own"), F.explode(others).alias("other")).select(
+        "fingerprint", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("tile")
+    )
+
+
+def _verified(tiled: DataFrame, max_distance: int) -> DataFrame:
+    """A spanning forest of the close pairs of ``fingerprint`` in each ``tile``."""
+    tiles = tiled.repartition("tile").groupBy("tile").agg(F.collect_list("fingerprint").alias("members"))
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = batch["members"].value_lengths().to_numpy()
+            for rows in bounded_ranges(counts, _MEMBERS_AT_ONCE):
+                members = batch["members"][rows].flatten().to_numpy()
+                roots = members[_link_within_tiles(members, counts[rows], max_distance)]
+                yield pa.record_batch({"a": members[members != roots], "b": roots[members != roots]})
+
+    shared = tiles.where(F.size("members") > 1).select(F.sort_array("members").alias("members"))
+    return shared.mapInArrow(verify, "a long, b long")
+
+
 def _with_group_heads(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's ``key`` and ``fingerprint``, and as ``head`` the smallest key of its group."""
     members = materialize(
