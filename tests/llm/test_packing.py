@@ -48,6 +48,19 @@ def test_the_plan_equals_placing_piece_after_piece(histogram):
     assert sorted(planned.values()) == sorted(one_by_one)
 
 
+def test_a_pattern_gets_one_placement_however_many_short_pieces_it_takes():
+    long_pieces = dict.fromkeys(range(129, 256), 1)
+    placements = plan_packs({**long_pieces, 1: 1_000_000}, 256)
+    assert len(placements) <= 2 * len(long_pieces) + 2
+
+
+def test_a_very_common_length_fills_patterns_of_uneven_size(spark):
+    lengths = [1] * 9000 + [3] * 701 + [length for length in range(33, 64) for _ in range(length % 7 * 30 + 1)]
+    pieces = pack_pieces(spark.createDataFrame(list(enumerate(lengths)), "doc_id long, length long"), 64).collect()
+    assert sorted(piece.doc_id for piece in pieces) == list(range(len(lengths)))
+    assert max(sequence_lengths(pieces)) <= 64
+
+
 def test_a_piece_beyond_the_capacity_is_refused():
     with pytest.raises(ValueError):
         plan_packs({33: 1}, 32)

@@ -6,19 +6,20 @@ their places by their rank among the pieces of equal length.
 """
 
 import heapq
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.tokenizing import ID_TYPE
 from tillroll.operators.balance import shuffle_partitions
 from tillroll.workspace import materialize
 
-_BROADCAST_PLACEMENTS = 500_000
+_BROADCAST_ROWS = 500_000
 
 
 class Placement(NamedTuple):
@@ -40,8 +41,9 @@ def plan_packs(histogram: Mapping[int, int], capacity: int) -> list[Placement]:
     patterns: list[tuple[int, int, int]] = []
     placements, sequences = [], 0
     for length, count in sorted(histogram.items(), reverse=True):
-        rank = 0
-        while left := count - rank:
+        # A pattern may be the emptiest many times in turn, and all that it takes of one length is one placement.
+        left, offsets, taken = count, {}, Counter()
+        while left:
             if patterns and patterns[0][0] + length <= capacity:
                 used, first, available = heapq.heappop(patterns)
                 packs, per_pack = min(left, available), 1
@@ -52,8 +54,13 @@ def plan_packs(histogram: Mapping[int, int], capacity: int) -> list[Placement]:
                 per_pack = min(left, capacity // length)
                 used, first, packs = 0, sequences, left // per_pack
                 sequences += packs
-            placements.append(Placement(length, rank, first, packs, per_pack, used))
+            offsets.setdefault((first, packs), used)
+            taken[first, packs] += per_pack
             heapq.heappush(patterns, (used + length * per_pack, first, packs))
+            left -= packs * per_pack
+        rank = 0
+        for (first, packs), per_pack in taken.items():
+            placements.append(Placement(length, rank, first, packs, per_pack, offsets[first, packs]))
             rank += packs * per_pack
     return placements
 
@@ -66,13 +73,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     packed. No pieces give no rows.
     """
     stored = materialize(pieces.drop("sequence_id", "offset"))
-    placements = plan_packs(dict(stored.groupBy("length").count().collect()), capacity)
-    columns = np.array(placements, np.int64).reshape(-1, len(Placement._fields)).T
-    plan = pieces.sparkSession.createDataFrame(pa.table(dict(zip(Placement._fields, columns))))
-    if len(placements) <= _BROADCAST_PLACEMENTS:
-        plan = F.broadcast(plan)
-    placed = _ranked_within_length(stored).join(plan, "length").withColumn("place", F.col("rank") - F.col("first_rank"))
-    return placed.where("place >= 0 AND place < packs * per_pack").select(
+    histogram = dict(stored.groupBy("length").count().collect())
+    return _join_placements(_ranked_within_length(stored), plan_packs(histogram, capacity), histogram).select(
         "piece.*",
         F.expr("first_sequence + place % packs").alias("sequence_id"),
         F.expr("offset + (place DIV packs) * length").alias("offset"),
@@ -98,6 +100,35 @@ def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int = 0) -> Dat
     )
 
 
+def _join_placements(ranked: DataFrame, placements: Sequence[Placement], histogram: Mapping[int, int]) -> DataFrame:
+    """Each piece with the placement that holds its rank, and its ``place`` from 0 there.
+
+    The ranks of a length are cut into as many even blocks as it has placements, and the block is part of the join key.
+    So a piece meets about two placements on average, even if its length is spread over thousands of patterns.
+    """
+    spark, per_length = ranked.sparkSession, Counter(placement.length for placement in placements)
+    widths = {length: histogram[length] // count for length, count in per_length.items()}
+
+    def blocks(placement: Placement) -> range:
+        width, last_rank = widths[placement.length], placement.first_rank + placement.packs * placement.per_pack - 1
+        return range(placement.first_rank // width, last_rank // width + 1)
+
+    listed = [(*placement, block) for placement in placements for block in blocks(placement)]
+    return (
+        ranked.join(_lookup_table(spark, list(widths.items()), ("length", "width")), "length")
+        .withColumn("block", F.expr("rank DIV width"))
+        .join(_lookup_table(spark, listed, (*Placement._fields, "block")), ["length", "block"])
+        .withColumn("place", F.col("rank") - F.col("first_rank"))
+        .where("place >= 0 AND place < packs * per_pack")
+    )
+
+
+def _lookup_table(spark: SparkSession, rows: Sequence[tuple[int, ...]], names: Sequence[str]) -> DataFrame:
+    columns = np.array(rows, np.int64).reshape(-1, len(names)).T
+    table = spark.createDataFrame(pa.table(dict(zip(names, columns))))
+    return F.broadcast(table) if len(rows) <= _BROADCAST_ROWS else table
+
+
 def _ranked_within_length(pieces: DataFrame) -> DataFrame:
     """Each row as ``piece``, with its ``length`` and its ``rank`` from 0 in the order of the rows' hashes.
 
