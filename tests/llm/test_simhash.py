@@ -91,6 +91,14 @@ def test_a_large_group_of_near_copies_takes_linear_work_and_keeps_its_fringe(spa
     }
 
 
+def test_large_groups_that_share_a_block_by_chance_take_linear_work(spark):
+    one, other = range(2048), range(-1 << 25, (-1 << 25) + 2048)
+    table = spark.createDataFrame([(value,) for value in (*one, *other)], "fingerprint long")
+    links = spanning_links(table, 4, blocks=5, tile_rows=32).collect()
+    assert len(links) < 3 * 5 * (len(one) + len(other))
+    assert set(groups_of([*one, *other], links).values()) == {frozenset(one), frozenset(other)}
+
+
 def test_four_bits_link_and_five_do_not(spark):
     four, five = (sum(1 << 13 * block for block in range(bits)) for bits in (4, 5))
     table = spark.createDataFrame([(0,), (four,), (-1,), (~five,)], "fingerprint long")

@@ -6,7 +6,8 @@ in such a choice of blocks are brought together and have their Hamming distance
 
 Copies collapse into one fingerprint first, and a task emits a spanning forest of its links rather than the pairs.
 A crowded bucket is tiled over many tasks in two passes. The first puts each member into two tiles, which connects most
-of a large group of near copies. The second compares the members outside that core with all others.
+of a large group of near copies. The second cuts the bucket again by other blocks, which parts the groups that met by
+chance, and compares the members outside each part's largest group with all others.
 """
 
 from collections.abc import Iterator
@@ -69,11 +70,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, blocks: int, tile
 
     ``blocks`` and ``tile_rows`` only divide the work. A task compares about twice ``tile_rows`` values at a time.
     """
-    keys = [
-        F.xxhash64(F.lit(table), F.col("fingerprint").bitwiseAND(F.lit(mask)))
-        for table, mask in enumerate(block_masks(blocks, max_distance))
-    ]
-    posted = fingerprints.select("fingerprint", F.explode(F.array(*keys)).alias("bucket"))
+    posted = fingerprints.select("fingerprint", _buckets(block_masks(blocks, max_distance)).alias("bucket"))
     sizes = posted.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("slices"))
     crowded = materialize(sizes.where("slices > 1"))
     whole = join_lookup(posted, crowded, "bucket", "left_anti").withColumnRenamed("bucket", "tile")
@@ -86,7 +83,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, blocks: int, tile
     stretch = F.floor(F.col("rank") / tile_rows)
     hashed = F.xxhash64("bucket", F.pmod(F.xxhash64("bucket", "fingerprint"), "slices"))
     nearby = materialize(_verified(ranked.withColumn("tile", F.explode(F.array(stretch, hashed))), max_distance))
-    return links.union(nearby).union(_verified(_tiles_beyond_cores(ranked, nearby, tile_rows), max_distance))
+    remaining = _tiles_beyond_cores(ranked, nearby, max_distance, tile_rows)
+    return links.union(nearby).union(_verified(remaining, max_distance))
 
 
 def block_masks(blocks: int, max_distance: int) -> list[int]:
@@ -95,8 +93,7 @@ def block_masks(blocks: int, max_distance: int) -> list[int]:
         raise ValueError("there must be more blocks than differing bits, and at most 64")
     cuts = [_BITS * block // blocks for block in range(blocks + 1)]
     masks = [(1 << high) - (1 << low) for low, high in zip(cuts, cuts[1:])]
-    unsigned = [sum(kept) for kept in combinations(masks, blocks - max_distance)]
-    return np.array(unsigned, np.uint64).view(np.int64).tolist()
+    return _signed([sum(kept) for kept in combinations(masks, blocks - max_distance)])
 
 
 def blocks_for(fingerprints: int, max_distance: int) -> int:
@@ -108,17 +105,33 @@ def blocks_for(fingerprints: int, max_distance: int) -> int:
     return _BITS
 
 
-def _tiles_beyond_cores(members: DataFrame, links: DataFrame, tile_rows: int) -> DataFrame:
-    """Tiles in which any two members of a ``bucket`` meet, unless both are in the largest group that ``links`` join."""
+def _interleaved_masks(blocks: int) -> list[int]:
+    """Blocks that take the bits in turn, so that each has a share of those that a bucket leaves open."""
+    return _signed([sum(1 << bit for bit in range(block, _BITS, blocks)) for block in range(blocks)])
+
+
+def _signed(masks: list[int]) -> list[int]:
+    return np.array(masks, np.uint64).view(np.int64).tolist()
+
+
+def _buckets(masks: list[int], *within: str) -> Column:
+    """A row for each mask, keyed by the fingerprint's bits under it and by the columns ``within``."""
+    bits = [F.col("fingerprint").bitwiseAND(F.lit(mask)) for mask in masks]
+    return F.explode(F.array(*(F.xxhash64(*within, F.lit(table), kept) for table, kept in enumerate(bits))))
+
+
+def _tiles_beyond_cores(members: DataFrame, links: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
+    """Tiles in which any two close members of a ``bucket`` meet, unless ``links`` join them already."""
     components = connected_components(links).withColumnRenamed("node", "fingerprint")
     component = F.coalesce("component", "fingerprint").alias("component")
     labelled = materialize(members.join(components, "fingerprint", "left").select("bucket", "fingerprint", component))
-    cores = labelled.groupBy("bucket", "component").count().groupBy("bucket").agg(
+    parts = labelled.withColumn("bucket", _buckets(_interleaved_masks(max_distance + 1), "bucket"))
+    cores = parts.groupBy("bucket", "component").count().groupBy("bucket").agg(
         F.max_by("component", "count").alias("core"),
         F.ceil(F.max("count") / tile_rows).alias("inner"),
         F.ceil((F.sum("count") - F.max("count")) / tile_rows).alias("outer"),
     )
-    unsettled = join_lookup(labelled, materialize(cores.where(F.col("outer") > 0)), "bucket")
+    unsettled = join_lookup(parts, materialize(cores.where(F.col("outer") > 0)), "bucket")
 
     # The outer slices are numbered first and meet all slices. The inner ones, of the core, meet only those.
     in_core, draw = F.col("component") == F.col("core"), F.xxhash64("fingerprint")
