@@ -68,6 +68,18 @@ def test_updates_and_removals_survive_merging(spark, tmp_path):
         assert sum(len(list(local_path(path).glob("*.parquet"))) for path in store.paths(name)) <= 7
 
 
+def test_files_and_manifest_stay_small_over_a_hundred_batches(spark, tmp_path):
+    store, expected = Store(spark, str(tmp_path)), {}
+    table = KeyedTable(store, "values", ["id"])
+    for batch in range(100):
+        keys = range(10 * batch, 10 * batch + 15)
+        expected |= dict.fromkeys(keys, batch)
+        table.upsert(spark.range(keys.start, keys.stop, numPartitions=1).selectExpr("id", f"{batch} AS batch"))
+        assert sum(len(list(local_path(path).glob("*.parquet"))) for path in store.paths("values")) <= 15
+    assert max(manifest.stat().st_size for manifest in tmp_path.glob("_releases/*.json")) < 2000
+    assert_rows(Store(spark, str(tmp_path)).read("values"), list(expected.items()))
+
+
 @pytest.mark.parametrize("size_of", [lambda rng: 100, lambda rng: int(rng.lognormvariate(5, 2))])
 def test_segments_and_rewrites_stay_logarithmic(size_of):
     rng, sizes, written, most = random.Random(0), [], 0, 0
