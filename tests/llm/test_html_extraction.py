@@ -149,3 +149,39 @@ def test_odd_rows(spark):
     found = extract_main_text(with_clashing_columns(spark.createDataFrame(rows, SCHEMA))).collect()
     assert Counter(found) == Counter((at, url, (html or "").removeprefix("<p>")) for at, url, html in rows)
     assert extract_main_text(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def paragraphs_of(rng, count, words=20):
+    return [prose(rng, words) for _ in range(count)]
+
+
+def wrong_texts(pages):
+    site = wrapper_of(html for html, _ in pages)
+    return sum(Page(html).main_text(site) != article for html, article in pages)
+
+
+@pytest.mark.parametrize(
+    "fixed",
+    [
+        "<p>The story goes on below</p>",
+        "".join(f"<p>House rule number {at}</p>" for at in range(12)),
+        "<ul>" + "".join(f"<li>House rule number {at}" for at in range(12)) + "</ul>",
+    ],
+    ids=["notice", "paragraphs", "list"],
+)
+def test_template_text_in_the_middle_of_an_article_is_dropped(fixed):
+    rng, pages = random.Random(24), []
+    for count in (1, 2, 4, 9, 300):
+        title, before, after = prose(rng, 5), paragraphs_of(rng, count), paragraphs_of(rng, count)
+        html = f"<div><h1>{title}</h1><p>{'<p>'.join(before)}{fixed}<p>{'<p>'.join(after)}</div>"
+        pages.append((html, " ".join([title, *before, *after])))
+    assert wrong_texts(pages) == 0
+
+
+def test_a_long_article_is_aligned_like_a_short_one():
+    rng, pages = random.Random(25), []
+    for count, teaser in [*[(3, "")] * 4, (200, f"<div><h3>{prose(rng, 3)}</h3><p>{prose(rng, 9)}</div>")]:
+        title, body = prose(rng, 5), paragraphs_of(rng, count)
+        html = f"{teaser}<div><h1>{title}</h1><p>{'<p>'.join(body)}<p>Tell your friends</div>"
+        pages.append((html, " ".join([title, *body])))
+    assert wrong_texts(pages) == 0

@@ -25,7 +25,6 @@ PROSE = frozenset((TEXT, *"p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre figure".s
 
 _LONGEST_SQUARE = 4
 _MOST_UNFOLDED = 24
-_MOST_LITERALS = 8
 _MOST_COMPARISONS = 10_000
 _ALIKE = 0.5
 
@@ -139,9 +138,6 @@ def generalise(wrapper: Node, other: Node, same_pages: bool = False, moved: dict
     if same_pages:
         wrapper.pages = max(wrapper.pages, other.pages)
         wrapper.literals |= other.literals
-        # What a template puts among the paragraphs stands first or last.
-        for middle in list(wrapper.literals)[_MOST_LITERALS // 2 : -_MOST_LITERALS // 2]:
-            del wrapper.literals[middle]
     else:
         wrapper.pages += other.pages
         wrapper.literals = {key: size for key, size in wrapper.literals.items() if key in other.literals}
@@ -190,7 +186,7 @@ def align(ours: list[Node], theirs: list[Node]) -> list[Node | None]:
     traits = {node: _traits(node) for node in (*ours, *theirs)}
 
     def likeness(a: Node, b: Node) -> float:
-        return len(traits[a] & traits[b]) / len(traits[a] | traits[b]) if a.label == b.label else 0.0
+        return _likeness(traits[a], traits[b]) if a.label == b.label else 0.0
 
     if len(ours) * len(theirs) > _MOST_COMPARISONS:
         by_label = {node.label: node for node in reversed(ours)}
@@ -281,8 +277,19 @@ def _is_square(siblings: list[Node], at: int, size: int) -> bool:
     return any(labels[start : start + size] == labels[start - size : start] for start in starts)
 
 
-def _traits(node: Node) -> set:
-    return {trait for below in node.walk() for trait in (below.label, (below.label, below.chars > 0), *below.literals)}
+def _traits(node: Node) -> tuple[set, set[int]]:
+    """The kinds of elements within a node, and its literals."""
+    build, literals = set(), set()
+    for below in node.walk():
+        build.update((below.label, (below.label, below.chars > 0)))
+        literals.update(below.literals)
+    return build, literals
+
+
+def _likeness(a: tuple[set, set[int]], b: tuple[set, set[int]]) -> float:
+    """From 0 to 1. Literals count by the side with fewer, so that its own text does not make a long article unlike."""
+    kinds, literals = len(a[0] & b[0]), len(a[1] & b[1])
+    return (kinds / (len(a[0]) + len(b[0]) - kinds) + literals / (min(len(a[1]), len(b[1])) or 1)) / 2
 
 
 def _same_build(a: Node, b: Node) -> bool:
