@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import prose, with_clashing_columns
 from tillroll.llm.html_extraction import extract_main_text, infer_wrappers
 from tillroll.llm.main_text import Page
-from tillroll.llm.wrappers import Node, generalise, prune
+from tillroll.llm.wrappers import Node, generalise
 
 SCHEMA = "page_id long, url string, html string"
 LAYOUTS = {
@@ -30,6 +30,14 @@ def wrapper_of(pages):
     return Node.from_json(reduce(generalise, (Page(html).as_evidence() for html in pages)).to_json())
 
 
+def prune(wrapper, max_nodes):
+    """Leave out the rarest branches, as a wrapper from an earlier crawl may lack them."""
+    pages = sorted((node.pages for node in wrapper.walk()), reverse=True)
+    if len(pages) > max_nodes:
+        for node in wrapper.walk():
+            node.children = [child for child in node.children if child.pages > pages[max_nodes]]
+
+
 def unmarked_page(rng):
     """A made-up page and its article. No tag or name says what its parts are; only comparing pages can."""
     title, paragraphs = prose(rng, 5), [prose(rng, 30) for _ in range(rng.randint(1, 5))]
@@ -185,3 +193,28 @@ def test_a_long_article_is_aligned_like_a_short_one():
         html = f"{teaser}<div><h1>{title}</h1><p>{'<p>'.join(body)}<p>Tell your friends</div>"
         pages.append((html, " ".join([title, *body])))
     assert wrong_texts(pages) == 0
+
+
+def class_word(number):
+    """Labels ignore digits, so the number is spelled in letters."""
+    return "x" + str(number).translate(str.maketrans("0123456789", "abcdefghij"))
+
+
+@pytest.mark.parametrize("templates, boxes", [(150, 3), (1, 1_100)], ids=["many templates", "one large template"])
+def test_a_host_keeps_all_its_templates_however_large(spark, as_if_large, templates, boxes):
+    rng, pages = random.Random(26), []
+    extras = "".join(f"<div class={class_word(at)}>box</div>" for at in range(boxes))
+    for template in range(templates):
+        for _ in range(4 + template % 3):
+            html, article = unmarked_page(rng)
+            pages.append(("//large.example", f"<div class={class_word(template)}>{html}<hr></div>{extras}", article))
+    pages += [("//small.example", *unmarked_page(rng)) for _ in range(9)]
+    pages += [("//large.example", None, ""), (None, "<p>a", "a")]
+    rows = [(at or None, *page) for at, page in enumerate(pages)]
+    rows.append(rows[1])
+    table = spark.createDataFrame([row[:3] for row in rows], SCHEMA)
+    wrappers = infer_wrappers(table)
+    found = Counter(extract_main_text(with_clashing_columns(table), wrappers).collect())
+    wrong = Counter((at, url, article) for at, url, _, article in rows) - found
+    assert (wrong.total(), found.total()) == (0, len(rows))
+    assert max(len(list(Node.from_json(row.wrapper).walk())) for row in wrappers.collect()) > 2_000

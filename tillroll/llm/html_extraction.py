@@ -2,6 +2,8 @@
 
 Tasks first sum up the pages that have the same shape. The shapes of a host are then aligned in a fixed order, in
 several groups and once more across them, so a huge host is spread out and the partitioning does not matter.
+
+A small wrapper is joined to each of its pages. A large one is sent once to each share of its host's pages instead.
 """
 
 from collections.abc import Iterator
@@ -15,15 +17,16 @@ from xxhash import xxh64_intdigest
 
 from tillroll.llm.batches import small_batches
 from tillroll.llm.main_text import Page
-from tillroll.llm.wrappers import Node, generalise, prune
-from tillroll.operators.balance import join_lookup
+from tillroll.llm.wrappers import Node, generalise
+from tillroll.operators.balance import join_lookup, shuffle_partitions
 from tillroll.workspace import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _SHAPE_GROUPS = 64
 _SHAPES_IN_MEMORY = 2_000
 _WRAPPERS_IN_MEMORY = 256
-_WRAPPER_NODES = 2_000
+_JOINED_WRAPPER_BYTES = 16 << 10
+_PAGES_PER_SHARE = 100
 _PARTIAL = pa.schema({"host": pa.string(), "shape": pa.int64(), "wrapper": pa.string()})
 _PARTIAL_DDL = "host string, shape long, wrapper string"
 
@@ -31,8 +34,7 @@ _PARTIAL_DDL = "host string, shape long, wrapper string"
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """A row for each ``host`` of ``url`` with its ``wrapper``, which ``Node.from_json`` reads.
 
-    A wrapper keeps its 2,000 most common nodes. That bounds its size and drops no text: what a page has beyond
-    them is judged by the page alone.
+    A wrapper keeps every node of every template of its host, however rare, and must fit in the memory of a task.
     """
     shapes = pages.select(_host().alias("host"), _html_bytes().alias("html")).where("host != ''")
     partial = shapes.mapInArrow(_sum_shapes, _PARTIAL_DDL)
@@ -51,8 +53,20 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     passed through, and other columns are ignored.
     """
     hosted = pages.select("page_id", "url", _host().alias("host"), _html_bytes().alias("html"))
-    wrapped = join_lookup(hosted, infer_wrappers(pages) if wrappers is None else wrappers, "host", "left")
+    wrappers = infer_wrappers(pages) if wrappers is None else wrappers
+    is_large = F.octet_length("wrapper") > _JOINED_WRAPPER_BYTES
+    if wrappers.where(is_large).isEmpty():
+        return _extract_joined(join_lookup(hosted, wrappers, "host", "left"))
+
+    shares = F.least(F.ceil(F.count("*") / _PAGES_PER_SHARE), F.lit(shuffle_partitions(pages.sparkSession)))
+    large = materialize(wrappers.where(is_large).join(hosted.groupBy("host").agg(shares.alias("shares")), "host"))
+    routes = wrappers.where(~is_large).unionByName(large.drop("wrapper"), allowMissingColumns=True)
+    routed = join_lookup(hosted, materialize(routes), "host", "left")
+    in_shares = _extract_in_shares(routed.where("shares IS NOT NULL"), large)
+    return _extract_joined(routed.where("shares IS NULL")).unionByName(in_shares)
+
 
+def _extract_joined(wrapped: DataFrame) -> DataFrame:
     @F.arrow_udf("string")
     def main_text(html: pa.Array, wrapper: pa.Array) -> pa.Array:
         parsed = lru_cache(_WRAPPERS_IN_MEMORY)(lambda text: text and Node.from_json(text))
@@ -62,6 +76,33 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     return wrapped.select("page_id", "url", main_text("html", "wrapper").alias("text"))
 
 
+def _extract_in_shares(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Deal each host's pages into its number of ``shares``, each led by a row with the wrapper and no ``html``."""
+    share = F.pmod(F.xxhash64("page_id", "url"), F.col("shares"))
+    every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
+    leaders = wrappers.select("host", every_share.alias("share"), "wrapper")
+    return (
+        pages.select("host", share.alias("share"), "page_id", "url", "html")
+        .unionByName(leaders, allowMissingColumns=True)
+        .repartition(shuffle_partitions(pages.sparkSession), "host", "share")
+        .sortWithinPartitions("host", "share", F.col("html").isNotNull())
+        .mapInArrow(_texts_of_shares, pages.select("page_id", "url", F.lit("").alias("text")).schema.toNullable())
+    )
+
+
+def _texts_of_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    site = None
+    for batch in batches:
+        texts = []
+        for html, wrapper in zip(batch["html"], batch["wrapper"]):
+            if html.is_valid:
+                texts.append(_page(html).main_text(site))
+            else:
+                site = Node.from_json(wrapper.as_py())
+        pages = batch.select(["page_id", "url"]).filter(batch["html"].is_valid())
+        yield pages.append_column("text", pa.array(texts, pa.string()))
+
+
 def _host() -> Column:
     return F.lower(F.regexp_extract(F.make_valid_utf8(F.coalesce("url", F.lit(""))), _HOST, 1))
 
@@ -94,7 +135,6 @@ def _align_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for _, same_shape in groupby(members, lambda row: row["shape"]):
             wrapper = reduce(generalise, (Node.from_json(row["wrapper"]) for row in same_shape))
             folded[key] = generalise(folded[key], wrapper) if key in folded else wrapper
-            prune(folded[key], _WRAPPER_NODES)
         if len(folded) > _WRAPPERS_IN_MEMORY:
             yield _drained(folded)
     yield _drained(folded)

@@ -9,7 +9,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 from tillroll.llm.markup import TEXT, tokenize
-from tillroll.llm.wrappers import MOST_WITNESSES, PROSE, Node, align, page_wrapper, text_hash
+from tillroll.llm.wrappers import MOST_WITNESSES, PROSE, Node, align, out_of_order, page_wrapper, text_hash
 
 # Tags, and words in class, id and role attributes, that mark the furniture around an article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select".split())
@@ -143,6 +143,7 @@ def _counterparts(node: Node, known: Node | None, wanted: set[Node]) -> Iterator
     """Each wanted node of the page with its node in the site's wrapper, or with itself if that has none."""
     yield node, known or node
     targets = align(known.children, node.children) if known else [None] * len(node.children)
+    displaced = out_of_order(known.children, node.children, targets) if known else {}
     for child, target in zip(node.children, targets):
         if child in wanted:
-            yield from _counterparts(child, target, wanted)
+            yield from _counterparts(child, target or displaced.get(child), wanted)

@@ -157,6 +157,12 @@ def _resolve_mismatches(
     if len(ours) > len(theirs):
         ours = _without_extra_repetitions(ours, theirs, moved)
     targets = align(ours, theirs)
+    displaced = out_of_order(ours, theirs, targets)
+    targets = [target for node, target in zip(theirs, targets) if node not in displaced]
+    theirs = [node for node in theirs if node not in displaced]
+    for node, target in displaced.items():
+        generalise(target, node, same_pages, moved)
+        target.group = target.group or min(node.group, 1)
     repetitions: dict[Node, Node] = {}
     inserted: dict[Node | None, list[Node]] = {}
     previous = None
@@ -210,12 +216,21 @@ def align(ours: list[Node], theirs: list[Node]) -> list[Node | None]:
     return targets
 
 
-def prune(wrapper: Node, max_nodes: int) -> None:
-    """Forget the rarest branches of a wrapper that has too many nodes. Pages that have them still align."""
-    pages = sorted((node.pages for node in wrapper.walk()), reverse=True)
-    if len(pages) > max_nodes:
-        for node in wrapper.walk():
-            node.children = [child for child in node.children if child.pages > pages[max_nodes]]
+def out_of_order(ours: list[Node], theirs: list[Node], targets: list[Node | None]) -> dict[Node, Node]:
+    """The elements with class or id words that ``align`` left over on both sides, from theirs to ours.
+
+    Templates that never meet on a page stand in any order in a wrapper. Kept twice, each would see only some pages.
+    """
+    unmatched = [node for node, target in zip(theirs, targets) if target is None and node.label != node.tag]
+    if not unmatched:
+        return {}
+    taken, found = set(targets), {}
+    for node in unmatched:
+        if free := [other for other in ours if other.label == node.label and other not in taken]:
+            traits = _traits(node)
+            found[node] = max(free, key=lambda other: _likeness(_traits(other), traits))
+            taken.add(found[node])
+    return found
 
 
 def _fold(element: Node, moved: dict[Node, Node]) -> None:
