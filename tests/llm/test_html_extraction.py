@@ -218,3 +218,15 @@ def test_a_host_keeps_all_its_templates_however_large(spark, as_if_large, templa
     wrong = Counter((at, url, article) for at, url, _, article in rows) - found
     assert (wrong.total(), found.total()) == (0, len(rows))
     assert max(len(list(Node.from_json(row.wrapper).walk())) for row in wrappers.collect()) > 2_000
+
+
+@pytest.mark.parametrize("boxes", [10, 600])
+def test_siblings_of_one_label_keep_their_order_among_many_others(boxes):
+    rng, pages = random.Random(27), []
+    for number in range(boxes // 10 + 3):
+        title, body = prose(rng, 5), paragraphs_of(rng, 3)
+        own = "".join(f"<aside id={class_word(number * 20 + at)}>box</aside>" for at in range(20))
+        menu = f"<div><div><a href=/>{prose(rng, 400)}</a></div></div>"
+        article = f"<div><h1>{title}</h1><div>{'<br>'.join(body)}</div></div>"
+        pages.append((menu + article + own, " ".join([title, *body])))
+    assert wrong_texts(pages) == 0

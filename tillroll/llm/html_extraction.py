@@ -69,8 +69,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 def _extract_joined(wrapped: DataFrame) -> DataFrame:
     @F.arrow_udf("string")
     def main_text(html: pa.Array, wrapper: pa.Array) -> pa.Array:
-        parsed = lru_cache(_WRAPPERS_IN_MEMORY)(lambda text: text and Node.from_json(text))
-        texts = [_page(page).main_text(parsed(site.as_py())) for page, site in zip(html, wrapper)]
+        parsed = lru_cache(_WRAPPERS_IN_MEMORY)(lambda text: (text and Node.from_json(text), {}))
+        texts = [_page(page).main_text(*parsed(site.as_py())) for page, site in zip(html, wrapper)]
         return pa.array(texts, pa.string())
 
     return wrapped.select("page_id", "url", main_text("html", "wrapper").alias("text"))
@@ -91,14 +91,14 @@ def _extract_in_shares(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
 
 
 def _texts_of_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    site = None
+    site, indexes = None, {}
     for batch in batches:
         texts = []
         for html, wrapper in zip(batch["html"], batch["wrapper"]):
             if html.is_valid:
-                texts.append(_page(html).main_text(site))
+                texts.append(_page(html).main_text(site, indexes))
             else:
-                site = Node.from_json(wrapper.as_py())
+                site, indexes = Node.from_json(wrapper.as_py()), {}
         pages = batch.select(["page_id", "url"]).filter(batch["html"].is_valid())
         yield pages.append_column("text", pa.array(texts, pa.string()))
 

@@ -9,7 +9,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 from tillroll.llm.markup import TEXT, tokenize
-from tillroll.llm.wrappers import MOST_WITNESSES, PROSE, Node, align, out_of_order, page_wrapper, text_hash
+from tillroll.llm.wrappers import MOST_WITNESSES, PROSE, Index, Node, align, out_of_order, page_wrapper, text_hash
 
 # Tags, and words in class, id and role attributes, that mark the furniture around an article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select".split())
@@ -47,9 +47,12 @@ class Page:
             slot.witnesses = witness
         return self.wrapper
 
-    def main_text(self, site: Node | None) -> str:
-        """The blocks of the article in page order, joined by spaces."""
-        known = dict(_counterparts(self.wrapper, site, self._content))
+    def main_text(self, site: Node | None, indexes: dict[Node, Index] | None = None) -> str:
+        """The blocks of the article in page order, joined by spaces.
+
+        Pages of one ``site`` can share ``indexes``, which starts empty, so that not each of them walks the wrapper.
+        """
+        known = dict(_counterparts(self.wrapper, site, self._content, {} if indexes is None else indexes))
         article, headline = _Weights(self.wrapper, known).article()
         slots = {*article.walk(), *headline}
         own_prose = {node for child in article.children if child.label in PROSE for node in child.walk()}
@@ -139,11 +142,17 @@ def _tags_within(node: Node) -> set[str]:
     return {below.tag for below in node.walk()}
 
 
-def _counterparts(node: Node, known: Node | None, wanted: set[Node]) -> Iterator[tuple[Node, Node]]:
+def _counterparts(
+    node: Node, known: Node | None, wanted: set[Node], indexes: dict[Node, Index]
+) -> Iterator[tuple[Node, Node]]:
     """Each wanted node of the page with its node in the site's wrapper, or with itself if that has none."""
     yield node, known or node
-    targets = align(known.children, node.children) if known else [None] * len(node.children)
-    displaced = out_of_order(known.children, node.children, targets) if known else {}
+    if not node.children:
+        return
+    if known and known not in indexes:
+        indexes[known] = Index(known.children)
+    targets = align(known.children, node.children, indexes[known]) if known else [None] * len(node.children)
+    displaced = out_of_order(known.children, node.children, targets, indexes[known]) if known else {}
     for child, target in zip(node.children, targets):
         if child in wanted:
-            yield from _counterparts(child, target or displaced.get(child), wanted)
+            yield from _counterparts(child, target or displaced.get(child), wanted, indexes)

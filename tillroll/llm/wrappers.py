@@ -25,7 +25,6 @@ PROSE = frozenset((TEXT, *"p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre figure".s
 
 _LONGEST_SQUARE = 4
 _MOST_UNFOLDED = 24
-_MOST_COMPARISONS = 10_000
 _ALIKE = 0.5
 
 
@@ -93,6 +92,32 @@ class Node:
         return node(*json.loads(text))
 
 
+class Index:
+    """What alignment looks up in a list of siblings. It holds only while they do not change.
+
+    Attributes:
+        places: The places of the siblings that have a label.
+        groups: The places of the repeated group that a place lies in.
+    """
+
+    def __init__(self, siblings: list[Node]):
+        self._siblings = siblings
+        self._traits: dict[int, tuple[set, set[int]]] = {}
+        self.places: dict[str, list[int]] = {}
+        self.groups: dict[int, range] = {}
+        for at, node in enumerate(siblings):
+            self.places.setdefault(node.label, []).append(at)
+            if node.group and at not in self.groups:
+                group = _group_around(siblings, at)
+                self.groups.update(dict.fromkeys(group, group))
+
+    def traits(self, at: int) -> tuple[set, set[int]]:
+        """The kinds of elements within a sibling, and its literals."""
+        if at not in self._traits:
+            self._traits[at] = _traits(self._siblings[at])
+        return self._traits[at]
+
+
 def text_hash(text: str) -> int:
     """What a wrapper remembers of a block of text."""
     return xxh32_intdigest(text.encode())
@@ -185,38 +210,44 @@ def _resolve_mismatches(
     return _regrouped(merged, (ours, ours), (theirs, homes))
 
 
-def align(ours: list[Node], theirs: list[Node]) -> list[Node | None]:
-    """For each of ``theirs``, the sibling of ``ours`` that it matches or repeats, or None if it is new."""
-    if [node.label for node in ours] == [node.label for node in theirs]:
+def align(ours: list[Node], theirs: list[Node], index: Index | None = None) -> list[Node | None]:
+    """For each of ``theirs``, the sibling of ``ours`` that it matches or repeats, or None if it is new.
+
+    With a kept ``index`` of ``ours``, the siblings whose labels ``theirs`` lacks take no time.
+    """
+    if len(ours) == len(theirs) and [node.label for node in ours] == [node.label for node in theirs]:
         return list(ours)
-    traits = {node: _traits(node) for node in (*ours, *theirs)}
+    index, their_index = index or Index(ours), Index(theirs)
 
-    def likeness(a: Node, b: Node) -> float:
-        return _likeness(traits[a], traits[b]) if a.label == b.label else 0.0
+    def likeness(place: int, at: int) -> float:
+        return _likeness(index.traits(place), their_index.traits(at))
 
-    if len(ours) * len(theirs) > _MOST_COMPARISONS:
-        by_label = {node.label: node for node in reversed(ours)}
-        return [by_label.get(node.label) for node in theirs]
-    matches = _best_matches(ours, theirs, likeness)
+    candidates = [index.places.get(node.label, []) for node in theirs]
+    matches = _best_matches(candidates, len(ours), likeness)
     targets, position = [], -1
     for at, node in enumerate(theirs):
         if at in matches:
             targets.append(ours[position := matches[at]])
             continue
+        if not candidates[at]:
+            targets.append(None)
+            continue
         # A mismatch repeats a member of a group beside it, or starts a square with the siblings just before it.
-        beside = [place for near in (position, position + 1) for place in _group_around(ours, near)]
+        beside = [index.groups.get(near, ()) for near in (position, position + 1)]
         for size in range(1, min(_LONGEST_SQUARE, position + 1) + 1):
             if _is_square(theirs, at, size):
-                beside += range(position - size + 1, position + 1)
+                beside.append(range(position - size + 1, position + 1))
         if _is_square(theirs, at + 1, 1) and at + 1 in matches:
-            beside.append(matches[at + 1])
-        best = max((ours[place] for place in beside), key=lambda target: likeness(target, node), default=None)
-        repeats = best is not None and best.label == node.label and (best.group or _same_build(best, node))
-        targets.append(best if repeats else None)
+            beside.append([matches[at + 1]])
+        places = [place for run in beside for place in candidates[at] if place in run]
+        best = ours[max(places, key=lambda place: likeness(place, at))] if places else None
+        targets.append(best if best and (best.group or _same_build(best, node)) else None)
     return targets
 
 
-def out_of_order(ours: list[Node], theirs: list[Node], targets: list[Node | None]) -> dict[Node, Node]:
+def out_of_order(
+    ours: list[Node], theirs: list[Node], targets: list[Node | None], index: Index | None = None
+) -> dict[Node, Node]:
     """The elements with class or id words that ``align`` left over on both sides, from theirs to ours.
 
     Templates that never meet on a page stand in any order in a wrapper. Kept twice, each would see only some pages.
@@ -224,11 +255,11 @@ def out_of_order(ours: list[Node], theirs: list[Node], targets: list[Node | None
     unmatched = [node for node, target in zip(theirs, targets) if target is None and node.label != node.tag]
     if not unmatched:
         return {}
-    taken, found = set(targets), {}
+    index, taken, found = index or Index(ours), set(targets), {}
     for node in unmatched:
-        if free := [other for other in ours if other.label == node.label and other not in taken]:
+        if free := [place for place in index.places.get(node.label, ()) if ours[place] not in taken]:
             traits = _traits(node)
-            found[node] = max(free, key=lambda other: _likeness(_traits(other), traits))
+            found[node] = ours[max(free, key=lambda place: _likeness(index.traits(place), traits))]
             taken.add(found[node])
     return found
 
@@ -287,13 +318,13 @@ def _group_around(siblings: list[Node], at: int) -> range:
 
 def _is_square(siblings: list[Node], at: int, size: int) -> bool:
     """Whether the sibling lies in a run of ``size`` that has the labels of the run just before it."""
-    labels = [node.label for node in siblings]
-    starts = range(max(size, at - size + 1), at + 1)
+    first = max(0, at - 2 * size + 1)
+    labels = [node.label for node in siblings[first : at + size]]
+    starts = range(size, at - first + 1)
     return any(labels[start : start + size] == labels[start - size : start] for start in starts)
 
 
 def _traits(node: Node) -> tuple[set, set[int]]:
-    """The kinds of elements within a node, and its literals."""
     build, literals = set(), set()
     for below in node.walk():
         build.update((below.label, (below.label, below.chars > 0)))
@@ -313,20 +344,35 @@ def _same_build(a: Node, b: Node) -> bool:
     return len(first & second) > _ALIKE * len(first | second) or a.label == TEXT
 
 
-def _best_matches(ours: list[Node], theirs: list[Node], likeness: Callable[[Node, Node], float]) -> dict[int, int]:
-    """The order-keeping pairs of equal labels with the greatest total likeness, from their place to ours."""
-    best = [[0.0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
-    for i in reversed(range(len(ours))):
-        for j in reversed(range(len(theirs))):
-            paired = 1 + likeness(ours[i], theirs[j]) + best[i + 1][j + 1] if ours[i].label == theirs[j].label else 0
-            best[i][j] = max(paired, best[i + 1][j], best[i][j + 1])
-    matches, i, j = {}, 0, 0
-    while best[i][j]:
-        if ours[i].label == theirs[j].label and best[i][j] == 1 + likeness(ours[i], theirs[j]) + best[i + 1][j + 1]:
-            matches[j] = i
-            i, j = i + 1, j + 1
-        elif best[i][j] == best[i + 1][j]:
-            i += 1
-        else:
-            j += 1
+def _best_matches(candidates: list[list[int]], size: int, likeness: Callable[[int, int], float]) -> dict[int, int]:
+    """The order-keeping pairs of equal labels with the greatest total likeness, from their place to ours.
+
+    ``candidates`` has, for each of theirs, the rising places among our ``size`` siblings that have its label. Only
+    those pairs are visited (Jacobson and Vo, "Heaviest increasing/common subsequence problems", 1992).
+    """
+    pairs = [(at, place) for at, places in enumerate(candidates) for place in places]
+    if all(a[0] < b[0] and a[1] < b[1] for a, b in zip(pairs, pairs[1:])):
+        return dict(pairs)
+    # A chain is its negated weight, its first pair and the rest, so the least is the heaviest and then the earliest.
+    # The best ones so far are kept in a Fenwick tree over our places, counted from the end.
+    empty, tree = (0.0, -1, -1, None), {}
+
+    def best_after(place: int) -> tuple:
+        best, cell = empty, size - 1 - place
+        while cell:
+            best = min(best, tree.get(cell, empty))
+            cell &= cell - 1
+        return best
+
+    for at in reversed(range(len(candidates))):
+        for place in candidates[at]:
+            rest, cell = best_after(place), size - place
+            chain = rest[0] - 1 - likeness(place, at), at, place, rest
+            while cell <= size:
+                tree[cell] = min(tree.get(cell, empty), chain)
+                cell += cell & -cell
+    matches, chain = {}, best_after(-1)
+    while chain is not empty:
+        _, at, place, chain = chain
+        matches[at] = place
     return matches
