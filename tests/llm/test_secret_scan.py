@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from string import ascii_letters
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -60,6 +61,27 @@ def test_bare_random_keys_are_found_and_harmless_tokens_are_not(spark, as_if_lar
     assert [text for at, text in rows[len(keys) :] if found[at]] == []
 
 
+def test_keys_of_letters_only_and_keys_in_mixed_runs_are_found(spark):
+    rng = random.Random(28)
+
+    def made_up(symbols, length, joint=""):
+        return joint.join("".join(rng.choices(symbols, k=length)) for _ in range(2))
+
+    cases = [("see ", made_up(ascii_letters, rng.randint(10, 15)), "") for _ in range(100)]
+    cases += [("https://a.example/v1/", made_up(ALPHABETS["base64url"], 16, "-"), "/raw") for _ in range(100)]
+    cases += [("backup-", made_up(ALPHABETS["base64"], 16, "/"), "_old") for _ in range(100)]
+    last = "q7ZpK2mXv9LrT4bNw8HcJ5dY"
+    rows = [(at, f"{''.join(case)} {HARMLESS[0]} {last}") for at, case in enumerate(cases)]
+    found = {row.doc_id: row.spans for row in find_secrets(documents(spark, rows)).collect()}
+    hits = Counter()
+    for (at, text), (before, key, after) in zip(rows, cases):
+        *spans, final = found[at]
+        assert tuple(final) == ("random", len(text) - len(last), len(text))
+        assert len(spans) <= 1 and all(span.end <= len(before + key + after) for span in spans)
+        hits[before] += any(key in text[span.start : span.end] for span in spans)
+    assert min(hits.values()) >= 97, hits
+
+
 def test_a_random_value_inside_a_known_shape_is_not_reported_again(spark):
     (row,) = find_secrets(documents(spark, [(1, "secret: q7ZpK2mXv9LrT4bNw8HcJ5dY")])).collect()
     assert list(map(tuple, row.spans)) == [("assign", 0, 32)]

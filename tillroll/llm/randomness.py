@@ -21,17 +21,21 @@ ALPHABETS = {
     "base32": ascii_uppercase + "234567",
     "base36": digits + ascii_lowercase,
     "upper_base36": digits + ascii_uppercase,
+    "letters": ascii_uppercase + ascii_lowercase,
     "base62": digits + ascii_uppercase + ascii_lowercase,
     "base64": ascii_uppercase + ascii_lowercase + digits + "+/",
     "base64url": ascii_uppercase + ascii_lowercase + digits + "-_",
 }
 _SYMBOL_CLASSES = ("[0-9]", "[A-Z]", "[a-z]", "[^0-9A-Za-z]")
+# In so few letters, a lack of digits is weak evidence of a word. Keeping to one case is strong evidence.
+_FEW_LETTERS = r"\A[A-Za-z]{2,31}\z"
 
 
 def with_randomness(tokens: DataFrame) -> DataFrame:
     """Add the ``encoding`` of each ``token`` and the ``p_value`` of its being uniformly random in that alphabet.
 
-    Both are null for a token that is null, has fewer than two symbols or fits no alphabet.
+    Both are null for a token that is null, has fewer than two symbols or fits no alphabet. A token of under 32 letters
+    and nothing else is tested against the letters of both cases.
     """
     token, alphabet, values = F.col("token"), F.col("alphabet"), F.col("values")
     fits = [F.when(token.rlike(rf"\A[{re.escape(symbols)}]{{2,}}+\z"), name) for name, symbols in ALPHABETS.items()]
@@ -43,7 +47,7 @@ def with_randomness(tokens: DataFrame) -> DataFrame:
     tails = F.zip_with(scores, F.lit([1, 1, 2, 2]), lambda score, sides: F.struct(score.alias("z"), sides.alias("n")))
     surprise = F.aggregate(tails, F.lit(0.0), lambda total, tail: total - _log_tail(tail["z"]) - F.log(tail["n"]))
     return (
-        tokens.withColumn("encoding", F.coalesce(*fits))
+        tokens.withColumn("encoding", F.coalesce(F.when(token.rlike(_FEW_LETTERS), "letters"), *fits))
         .withColumn("alphabet", F.try_element_at(alphabets, F.col("encoding")))
         .withColumn("values", centred)
         .withColumn("surprise", F.when(alphabet.isNotNull(), F.greatest(surprise, F.lit(0.0))))

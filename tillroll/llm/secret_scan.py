@@ -25,7 +25,7 @@ RANDOM = "random"
 KINDS = (*PATTERNS, RANDOM)
 
 _TOKEN_SYMBOL = "[A-Za-z0-9+/_-]"
-_LONGEST_WORD = 31
+_ONLY_BASE64, _ONLY_BASE64URL = "[+/]", "[_-]"
 _BANDS_PER_DOUBLING = 2
 # P-values are counted on a logarithmic grid, which replaces sorting all tokens of a band in one task.
 _STEPS_PER_DECADE = 50
@@ -37,8 +37,9 @@ def find_secrets(docs: DataFrame, min_length: int = 20, false_discovery_rate: fl
 
     Positions count code points, and spans are ordered by start and then as in ``KINDS``. Matches of one kind do not
     overlap; those of different kinds may. A ``random`` span is a token of ``min_length`` or more that passes for
-    random and lies in no other span; a token of under 32 letters and nothing else is taken for a word. Of the tokens
-    dismissed as not random, a share of about ``false_discovery_rate`` at most is random after all.
+    random and lies in no other span. A run that mixes ``+/`` with ``-_`` is tested in parts, cut once at each pair of
+    symbols, and random parts that overlap form one span. Of the tokens dismissed as not random, a share of about
+    ``false_discovery_rate`` at most is random after all.
 
     A null or empty text has no spans. Rows equal in id and text get the same spans, a null id is allowed, and other
     columns are ignored.
@@ -49,15 +50,21 @@ def find_secrets(docs: DataFrame, min_length: int = 20, false_discovery_rate: fl
     judged = join_lookup(matches, cutoffs, "band", "left", keys_like=found).repartition("key")
 
     # A match starts after all earlier matches of its kind and the gaps between them.
-    end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("key", "kind").orderBy("number"))
+    end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("key", "kind").orderBy("number", "part"))
     placed = judged.withColumn("end", end).withColumn("start", F.col("end") - F.col("length")).where("valid")
     is_known = F.col("kind") != RANDOM
     order = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("order")
     covered_to = F.max(F.when(is_known, F.col("end"))).over(Window.partitionBy("key").orderBy("start", order))
     looks_random = F.col("step").isNotNull() & F.coalesce(F.col("step") > F.col("cutoff"), F.lit(True))
+    of_kind = Window.partitionBy("key", "kind").orderBy("start", "end")
+    reached = F.max("end").over(of_kind.rowsBetween(Window.unboundedPreceding, -1))
     spans = (
         placed.withColumn("covered_to", F.coalesce(covered_to, F.lit(0)))
         .where(is_known | looks_random & (F.col("end") > F.col("covered_to")))
+        .withColumn("is_apart", F.col("start") >= reached)
+        .withColumn("span", F.count_if("is_apart").over(of_kind))
+        .groupBy("key", "kind", "span")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(F.struct("start", order, "kind", "end"))).alias("spans"))
     )
@@ -81,19 +88,22 @@ def structure_cutoffs(tokens: DataFrame, false_discovery_rate: float) -> DataFra
 
 
 def _matches(docs: DataFrame, min_length: int) -> DataFrame:
-    """A row for each match, with the ``gap`` before it, and one without a ``kind`` for each input row."""
+    """A row for each ``part`` of a match, with the ``gap`` before it, and one without a ``kind`` for each input row."""
     patterns = {**PATTERNS, RANDOM: f"(?<!{_TOKEN_SYMBOL}){_TOKEN_SYMBOL}{{{min_length},}}"}
     matches = F.concat(F.array(F.lit(None)), *(_find(kind, pattern) for kind, pattern in patterns.items()))
     found = docs.select(document_key().alias("key"), matches.alias("matches")).select("key", F.inline("matches"))
+    parts = found.select("key", "kind", "number", F.posexplode(_parts()).alias("part", "found"))
+    found = parts.select("key", "kind", "number", "part", "found.*")
 
     kind, match = F.col("kind"), F.col("match")
-    is_token = (kind == RANDOM) & ~match.rlike(rf"\A[A-Za-z]{{1,{_LONGEST_WORD}}}\z")
+    is_token = (kind == RANDOM) & (F.length(match) >= min_length)
     tested = with_randomness(found.withColumn("token", F.when(is_token, match)))
     band = F.concat_ws(":", "encoding", F.floor(F.log2(F.length("token")) * _BANDS_PER_DOUBLING))
     return tested.select(
         "key",
         "kind",
         "number",
+        "part",
         "gap",
         F.length(match).alias("length"),
         ((kind != "assign") | (F.length(F.regexp_extract(match, _ASSIGNMENT, 2)) >= _SHORTEST_VALUE)).alias("valid"),
@@ -102,6 +112,22 @@ def _matches(docs: DataFrame, min_length: int) -> DataFrame:
     )
 
 
+def _parts() -> Column:
+    """A match as it is, or if it fits no alphabet, its stretches of base64url and then those of base64."""
+    gap, match = F.col("gap"), F.col("match")
+
+    def cut(symbols: str, first_gap: Column) -> Column:
+        return F.transform(
+            F.split(match, symbols),
+            lambda part, at: F.struct(F.when(at == 0, first_gap).otherwise(1).alias("gap"), part.alias("match")),
+        )
+
+    is_mixed = (F.col("kind") == RANDOM) & match.rlike(_ONLY_BASE64) & match.rlike(_ONLY_BASE64URL)
+    # The negative gap leads back to the start of the run.
+    both_ways = F.concat(cut(_ONLY_BASE64, gap), cut(_ONLY_BASE64URL, -F.length(match)))
+    return F.when(is_mixed, both_ways).otherwise(F.array(F.struct(gap, match)))
+
+
 def _find(kind: str, pattern: str) -> Column:
     def with_gaps(matches: Column) -> Column:
         def describe(gaps: Column) -> Column:
