@@ -54,8 +54,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the tokens of every row, repeated ones included, into sequences. A null text is just the end token."""
-    return queries.packing_layout(docs)
+    """Lay the tokens of every row, repeated ones included, into sequences. A null text is just the end token.
+
+    Returns a row per piece, with its token ``ids``, its ``sequence_id`` and its ``offset`` there.
+    """
+    return queries.packed_tokens(docs)
 
 
 STAGES = [

@@ -1,11 +1,17 @@
+import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark import TaskContext
+from tokenizers import Tokenizer
 
-from corpus_pipeline import DOCUMENT_COLUMNS, STAGES, run
+from corpus_pipeline import DOCUMENT_COLUMNS, STAGES, pack, run
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
+from tillroll.llm.packing import assemble_sequences
+from tillroll.llm.queries import END_ID, SEQUENCE_TOKENS, TOKENIZER_FILE
+from tillroll.llm.tokenizing import ID_TYPE
 from tillroll.workspace import materialize
 
 RNG = random.Random(22)
@@ -48,6 +54,15 @@ def test_the_decisions_of_each_stage_take_effect(spark, folder):
     assert Counter(run(spark, folder).collect()) == Counter(packed)
 
 
+def test_the_last_stage_returns_the_tokens_of_its_sequences(spark, folder):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    found = {}
+    for row in assemble_sequences(pack(spark, documents(spark, CLEAN), folder), SEQUENCE_TOKENS).collect():
+        pieces = np.split(np.frombuffer(row.ids, ID_TYPE)[: row.n_tokens], row.offsets[1:])
+        found.update((doc_id, ids.tolist()) for doc_id, ids in zip(row.doc_ids, pieces))
+    assert found == {at: [*tokenizer.encode(text, add_special_tokens=False).ids, END_ID] for at, text, *_ in CLEAN}
+
+
 def test_lost_tasks_change_no_draw_and_no_place(spark, folder):
     def fail_once(batches):
         yield from batches

@@ -113,10 +113,18 @@ def fit_on_quality_labels(docs: DataFrame, data_dir: str) -> ByteNetwork:
 
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack the documents, with a CRC-32 in place of each piece's ids. The folder defaults to ``$TOKENIZER_DIR``."""
+    return pack_pieces(_pieces(docs, tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
+
+
+def packed_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack the documents, with each piece's ``ids`` beside the layout, as ``assemble_sequences`` takes them."""
+    return pack_pieces(_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS)
+
+
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = tokenize_pieces(docs, tokenizer_file, END_ID, SEQUENCE_TOKENS)
-    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack_pieces(digests, SEQUENCE_TOKENS)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
