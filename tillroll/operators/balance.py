@@ -1,5 +1,7 @@
 """Keeping work even across tasks: joins on hot keys, and heavy parsing of few bytes."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,10 @@ _HOT_KEYS = 200
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
 _SMALLEST_SPLIT_BYTES = 4 << 20
+# Stored bytes per task. Sorted and grouped, rows take dozens of times the room that they take in Parquet.
+_TASK_BYTES = 8 << 20
+_SMALLEST_TASK_BYTES = 256 << 10
+_MANY_TASKS = 10_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -20,6 +26,31 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def source_bytes(df: DataFrame) -> int | None:
+    """The size of the tables that ``df`` is made from, or ``None`` if one is unknown. Joins do not inflate it."""
+    sources = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(sources.apply(number).stats().sizeInBytes()) for number in range(sources.size()))
+    return size if size < df.sparkSession._jconf.defaultSizeInBytes() else None
+
+
+def task_count(df: DataFrame, expansion: int = 1) -> int:
+    """How many tasks to give a step that holds all its rows in memory, so that more input means more tasks.
+
+    Left to itself, Spark merges shuffle partitions by their compressed size, whatever the next step makes of them.
+    ``expansion`` is for a step that turns each row into about that many.
+    """
+    spark, size = df.sparkSession, source_bytes(df)
+    if size is None:
+        return shuffle_partitions(spark)
+    busy_cores = min(spark.sparkContext.defaultParallelism, size // _SMALLEST_TASK_BYTES + 1)
+    return min(max(ceil(size * expansion / _TASK_BYTES), busy_cores), max(shuffle_partitions(spark), _MANY_TASKS))
+
+
+def in_small_tasks(df: DataFrame, *keys: str, expansion: int = 1) -> DataFrame:
+    """Deal the rows out to ``task_count`` tasks, by keys of which none is hot."""
+    return df.repartition(task_count(df, expansion), *keys)
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the table is within the session's broadcast threshold."""
     return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -2,11 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import or_zero
-from tillroll.operators.balance import join_lookup, spread
+from tillroll.operators.balance import fits_broadcast, in_small_tasks, join_lookup
 from tillroll.operators.baskets import frequent_pairs, product_counts
 from tillroll.operators.dedup import top_rows
 from tillroll.operators.ordered import running_totals
@@ -20,13 +19,16 @@ MIN_RULE_BASKETS = 3
 MIN_RULE_CONFIDENCE = 0.05
 MIN_RULE_LIFT = 2
 
+# About how many products a purchase leads to. It sizes the tasks and has no bearing on the result.
+_USUAL_LEADS = 3
+
 
 def recommend(records: DataFrame, learn_before: date, places: int = 10) -> DataFrame:
     """The best new products for each earlier customer, with ``hit``: whether they bought it later.
 
     A product scores its share of everybody's first purchases, plus the confidence of the association rules
-    that lead to it from the customer's own purchases. The best products are therefore among those a rule
-    leads to and the most popular ones, and only these are scored.
+    that lead to it from the customer's own purchases. The best products are therefore among the best that a
+    rule leads to and the most popular ones, and only these two short lists are merged.
     """
     is_past = F.col("order_date") < learn_before
     orders = materialize(order_baskets(records, "customer_id", "order_date").dropna())
@@ -38,17 +40,11 @@ def recommend(records: DataFrame, learn_before: date, places: int = 10) -> DataF
     purchases, rules = side_by_side(
         records.sparkSession, lambda: materialize(bought), lambda: materialize(association_rules(orders.where(is_past)))
     )
-    offers = _offers(purchases.where("times > 0"), rules, places)
-    # Single precision hides the order in which the pulls were added, so that ties break the same way each time.
-    score = (F.max("popularity") + or_zero(F.sum("pull"))).cast("float")
-    new_products = (
-        union_by_name([offers, purchases])
-        .groupBy("customer_id", "sku")
-        .agg(score.alias("score"), F.max("times").alias("times"), (F.count_if("hit") > 0).alias("hit"))
-        .where(F.col("score").isNotNull() & (or_zero("times") == 0))
-    )
-    best = top_rows(new_products, ["customer_id"], [F.desc("score"), "sku"], places, "place")
-    return best.select("customer_id", "place", "sku", "hit")
+    products = _by_popularity(purchases.where("times > 0"))
+    by_rule, by_rank = _best_by_rule(purchases, products, rules, places), _most_popular(purchases, products, places)
+    offers = in_small_tasks(union_by_name([by_rule, by_rank]), "customer_id")
+    new_products = offers.groupBy("customer_id", "sku", "hit").agg(F.max("score").alias("score"))
+    return _best(new_products, places).select("customer_id", "place", "sku", "hit")
 
 
 def association_rules(baskets: DataFrame) -> DataFrame:
@@ -75,24 +71,55 @@ def _by_popularity(owned: DataFrame) -> DataFrame:
     return ranked.select("sku", "rank", (F.col("count") / max(totals["buyers"], 1)).alias("popularity"))
 
 
-def _offers(owned: DataFrame, rules: DataFrame, places: int) -> DataFrame:
-    """The products worth scoring for each customer, with their ``popularity`` and any rule's ``pull``."""
-    products = _by_popularity(owned)
-    rules = materialize(join_lookup(rules, products.selectExpr("sku AS partner", "popularity"), "partner"))
-    per_customer = owned.groupBy("customer_id").agg(F.count("*").alias("products"), F.sum("times").alias("purchases"))
-    buyers = materialize(per_customer)
+def _best(offers: DataFrame, places: int) -> DataFrame:
+    return top_rows(offers, ["customer_id"], [F.desc("score"), "sku"], places, "place")
 
-    pull = F.col("times") / F.col("purchases") * F.col("confidence")
-    by_rule = join_lookup(join_lookup(owned, buyers, "customer_id"), rules, "sku", keys_like=owned)
-    # A customer who owns n products finds enough new ones among the n + places most popular.
-    ranks = F.explode(F.sequence(F.lit(1), F.col("products") + places))
-    by_rank = join_lookup(spread(buyers, "customer_id").withColumn("rank", ranks), products, "rank")
-    return union_by_name(
-        [
-            by_rule.select("customer_id", F.col("partner").alias("sku"), "popularity", pull.alias("pull")),
-            by_rank.select("customer_id", "sku", "popularity"),
-        ]
+
+def _best_by_rule(purchases: DataFrame, products: DataFrame, rules: DataFrame, places: int) -> DataFrame:
+    """Each customer's best new products among those that a rule leads to, with their ``score`` and ``hit``.
+
+    A customer has one row per product, so even a guest account is no larger than the catalog. Rules are unpacked
+    only once these rows are in one task, and the many candidates are summed and cut without being shuffled.
+    """
+    known = join_lookup(rules, products.selectExpr("sku AS partner", "popularity"), "partner")
+    lead = F.struct(F.col("partner").alias("sku"), "popularity", "confidence")
+    leads = materialize(known.groupBy("sku").agg(F.collect_list(lead).alias("leads")))
+
+    def by_customer(rows: DataFrame) -> DataFrame:
+        spent = F.sum("times").over(Window.partitionBy("customer_id"))
+        return in_small_tasks(rows, "customer_id", expansion=_USUAL_LEADS).withColumn("purchases", spent)
+
+    if fits_broadcast(leads):
+        rows = join_lookup(by_customer(purchases), leads, "sku", "left")
+    else:
+        rows = by_customer(join_lookup(purchases, leads, "sku", "left"))
+    # The null lead stands for the purchase itself.
+    rows = rows.withColumn("lead", F.explode_outer(F.when(F.col("times") > 0, F.array_append("leads", None))))
+    is_purchase = F.isnull("lead")
+    pull = F.when(~is_purchase, F.col("times") / F.col("purchases") * F.col("lead.confidence"))
+    scored = rows.groupBy("customer_id", F.coalesce("lead.sku", "sku").alias("sku")).agg(
+        # Single precision hides the order in which the pulls were added, so that ties break the same way each time.
+        (F.max("lead.popularity") + F.sum(pull)).cast("float").alias("score"),
+        F.bool_or(is_purchase & F.col("hit")).alias("hit"),
+        F.bool_or(is_purchase & (F.col("times") > 0)).alias("is_owned"),
     )
+    return _best(scored.where("score IS NOT NULL AND NOT is_owned"), places).drop("is_owned", "place")
+
+
+def _most_popular(purchases: DataFrame, products: DataFrame, places: int) -> DataFrame:
+    """Each customer's most popular new products, with ``hit`` and the ``score`` that they have without any rule."""
+    ranked = in_small_tasks(join_lookup(purchases, products.select("sku", "rank"), "sku"), "customer_id")
+    buyers = ranked.groupBy("customer_id").agg(
+        F.collect_list(F.when(F.col("times") > 0, F.col("rank"))).alias("owned"),
+        F.collect_list(F.when(F.col("hit"), F.col("rank"))).alias("hits"),
+    )
+    # A customer who owns n products finds enough new ones among the n + places most popular.
+    enough = F.sequence(F.lit(1), F.array_size("owned").cast("bigint") + places)
+    ranks = F.explode(F.slice(F.array_except(enough, "owned"), 1, places))
+    offers = buyers.where(F.array_size("owned") > 0).withColumn("rank", ranks)
+    offers = offers.select("customer_id", "rank", F.array_contains("hits", F.col("rank")).alias("hit"))
+    score = F.col("popularity").cast("float").alias("score")
+    return join_lookup(offers, products, "rank").select("customer_id", "sku", score, "hit")
 
 
 def sku_recommendations(spark: SparkSession, data_dir: str, learn_before: date = date(2025, 6, 1)) -> DataFrame:
