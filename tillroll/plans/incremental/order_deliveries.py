@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import money_as_double
+from tillroll.operators.balance import join_lookup
 from tillroll.plans.incremental.loaded_files import claim_new_files
 from tillroll.plans.sales.order_table import ORDER_TABLE, order_table
 from tillroll.plans.steps.orders import keep_first_order, totalled_copies, with_order_date
@@ -34,13 +35,24 @@ def apply_order_delivery(store: Store, delivery: int, records: DataFrame, custom
         arrived = claim_new_files(store, ORDER_TABLE, records)
         if orders.exists and arrived.isEmpty():
             return
-        won = news = materialize(keep_first_order(totalled_copies(arrived).select(*_COPY)))
+        news = materialize(keep_first_order(totalled_copies(arrived).select(*_COPY)))
+        won, displaced = news, None
         if first_copies.exists:
-            stored = first_copies.find(news).withColumn("is_new", F.lit(False))
-            contenders = stored.unionByName(news.withColumn("is_new", F.lit(True)))
-            won = materialize(keep_first_order(contenders).where("is_new").drop("is_new"))
+            won, displaced = _contest(news, first_copies.find(news, mostly_new=True))
         rows = order_table(with_order_date(won), customers).withColumn("delivery", F.lit(delivery))
-        side_by_side(store.spark, lambda: first_copies.upsert(won), lambda: orders.upsert(rows, removed=won))
+        side_by_side(store.spark, lambda: first_copies.upsert(won), lambda: orders.upsert(rows, removed=displaced))
+
+
+def _contest(news: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The new copies that no stored copy blocks, and the ids of the stored copies that they displace.
+
+    Only orders with both kinds of copy are compared. The others, most of a delivery, stay where they are.
+    """
+    repeated = join_lookup(news, materialize(stored.select("order_id")), "order_id", "left_semi")
+    contenders = stored.withColumn("is_new", F.lit(False)).unionByName(repeated.withColumn("is_new", F.lit(True)))
+    earliest = materialize(keep_first_order(contenders).select("order_id", "is_new"))
+    blocked, displaced = (earliest.where(side).select("order_id") for side in ("NOT is_new", "is_new"))
+    return join_lookup(news, blocked, "order_id", "left_anti"), displaced
 
 
 def split_deliveries(records: DataFrame, boundaries: Sequence[str]) -> list[DataFrame]:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.balance import fits_broadcast
 from tillroll.sinks.segments import REMOVED, join_on, latest_versions, visible
 from tillroll.sinks.store import Store
 from tillroll.workspace import materialize
@@ -32,10 +33,11 @@ class KeyedTable:
         """All current rows."""
         return self._store.read(self._name)
 
-    def find(self, wanted: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    def find(self, wanted: DataFrame, like: DataFrame | None = None, mostly_new: bool = False) -> DataFrame:
         """The current rows whose key occurs in ``wanted``, as far as that has the key's columns.
 
-        They come with the columns of ``like``, or else of ``wanted``, which is read twice.
+        They come with the columns of ``like``, or else of ``wanted``, which is read twice. If the wanted keys are
+        ``mostly_new``, the key columns alone are matched first, so the other stored rows are not shuffled whole.
         """
         like = wanted if like is None else like
         if not self.exists:
@@ -43,7 +45,10 @@ class KeyedTable:
         on = [key for key in self.keys if key in wanted.columns]
         first, last = wanted.agg(F.min(on[0]), F.max(on[0])).first()
         in_range = self._store.segments(self._name, self.keys).where(F.col(on[0]).between(first, last))
-        versions = materialize(join_on(in_range, wanted.select(*on).distinct(), on, "left_semi"))
+        keys = wanted.select(*on).distinct()
+        if mostly_new and not fits_broadcast(keys):
+            keys = materialize(keys.join(in_range.select(*on).distinct(), on, "left_semi"))
+        versions = materialize(join_on(in_range, keys, on, "left_semi"))
         if len(self._store.paths(self._name)) > 1:
             versions = latest_versions(versions, versions, self.keys)
         return visible(versions).select(*like.columns)

@@ -24,11 +24,15 @@ from pyspark.sql.types import StructType
 
 from tillroll.errors import LayoutMismatchError, MissingInputError
 from tillroll.filesystem import Folder
+from tillroll.operators.balance import source_bytes
 from tillroll.sinks.segments import REMOVED, VERSION, latest_versions, segments_to_merge, visible
 from tillroll.workspace import new_output_dir
 
 WHOLE = "all"
 
+# A segment made from less is shuffled into few files. A larger one is written by the tasks that hold its rows.
+_LARGE_SEGMENT_BYTES = 64 << 20
+
 
 class Partitioning(NamedTuple):
     """How a table is cut: a name that is none of its columns, and a date or integer that is never null."""
@@ -122,7 +126,8 @@ class Store:
         """Add the next version of some keys to a table of ``sinks.keyed``, and merge segments if that is due."""
 
         def write(rows: DataFrame) -> str:
-            return self._write(name, rows.hint("rebalance").sortWithinPartitions(*keys))
+            is_large = (source_bytes(rows) or 0) >= _LARGE_SEGMENT_BYTES
+            return self._write(name, (rows if is_large else rows.hint("rebalance")).sortWithinPartitions(*keys))
 
         self._require_keys(name, keys)
         with self.release():
