@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.errors import LayoutMismatchError
+from tillroll.operators.balance import in_small_tasks
 
 _SIDES = ("old", "new")
 
@@ -19,7 +20,11 @@ def require_same_layout(old: DataFrame, new: DataFrame) -> None:
 
 
 def compare_tables(
-    old: DataFrame, new: DataFrame, keys: Sequence[str], tolerances: Mapping[str, Decimal | float]
+    old: DataFrame,
+    new: DataFrame,
+    keys: Sequence[str],
+    tolerances: Mapping[str, Decimal | float],
+    has_hot_keys: bool = True,
 ) -> DataFrame:
     """One row per key on which the tables differ. Keys may repeat, and null equals null.
 
@@ -28,11 +33,15 @@ def compare_tables(
     as ``old_*`` and ``new_*``, and as ``difference`` the first that applies of ``only_old``, ``only_new``,
     ``row_count``, ``values`` (a measure) and ``attributes`` (some combination occurs more often on one side).
 
-    Both sides are stacked and aggregated rather than joined, so repeated keys never multiply.
+    Both sides are stacked and aggregated rather than joined, so repeated keys never multiply. Rows are summed
+    before each of two shuffles, which shrinks a hot key. Where every key has few rows that saves nothing, and
+    ``has_hot_keys=False`` gives the same result with one shuffle of the plain rows.
     """
     require_same_layout(old, new)
     attributes = [name for name in old.columns if name not in keys and name not in tolerances]
     stacked = old.withColumn("_side", F.lit("old")).unionByName(new.withColumn("_side", F.lit("new")))
+    if not has_hot_keys:
+        stacked = in_small_tasks(stacked, *keys)
     sums = {f"{side}_rows": F.count_if(F.col("_side") == side) for side in _SIDES}
     sums |= {f"{side}_{m}": F.sum(F.when(F.col("_side") == side, F.col(m))) for m in tolerances for side in _SIDES}
     per_key = (

@@ -35,7 +35,7 @@ def legacy_order_table(records: DataFrame, customers: DataFrame) -> DataFrame:
 def order_table_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The orders on which two order tables disagree in rows, items, attributes, or gross by more than a cent."""
     old, new = (t.withColumnsRenamed({"items_sold": "items", "gross_revenue_eur": "gross_eur"}) for t in (old, new))
-    return compare_tables(old, new, ["order_id"], {"items": 0, "gross_eur": GROSS_TOLERANCE})
+    return compare_tables(old, new, ["order_id"], {"items": 0, "gross_eur": GROSS_TOLERANCE}, has_hot_keys=False)
 
 
 def version_parity_check(spark: SparkSession, data_dir: str) -> DataFrame:
