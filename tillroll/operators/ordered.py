@@ -11,14 +11,23 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillroll.operators.balance import task_count
 from tillroll.workspace import materialize
 
 _SLICE = "_slice"
 
 
-def _slice(df: DataFrame, order_by: Sequence[Column | str]) -> tuple[DataFrame, WindowSpec]:
-    """Slice numbers hold within one query only, so materialize what is derived from them."""
-    sliced = df.repartitionByRange(*order_by).withColumn(_SLICE, F.spark_partition_id())
+def _slice(df: DataFrame, order_by: Sequence[Column | str], count: int | None = None) -> tuple[DataFrame, WindowSpec]:
+    """Cut into ``count`` slices, or as many as Spark sees fit.
+
+    Slice numbers hold within one query only, so materialize what is derived from them.
+    """
+    if count is None:
+        sliced = df.repartitionByRange(*order_by).withColumn(_SLICE, F.spark_partition_id())
+    else:
+        # Hashing the slice numbers would give some tasks several slices and others none.
+        ranges = df.repartitionByRange(count, *order_by)
+        sliced = ranges.withColumn(_SLICE, F.spark_partition_id()).repartitionById(count, _SLICE)
     return sliced, Window.partitionBy(_SLICE).orderBy(*order_by)
 
 
@@ -50,9 +59,10 @@ def adjacent_rows(
 ) -> DataFrame:
     """The rows that are ``related(previous, current)`` to the row just before them.
 
-    ``order_by`` must leave no ties. The result has two struct columns, ``previous`` and ``current``.
+    ``order_by`` must leave no ties. The result has two struct columns, ``previous`` and ``current``. A task
+    holds its whole slice, so the number of slices follows the size of the input.
     """
-    sliced, window = _slice(df, order_by)
+    sliced, window = _slice(df, order_by, max(task_count(df), df.sparkSession.sparkContext.defaultParallelism))
     row = F.struct(*df.columns)
     previous, current = F.col("previous"), F.col("current")
     paired = sliced.select(
