@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_gross, money_as_double, or_zero, revenue_columns, round_money
+from tillroll.operators.balance import in_small_tasks
 from tillroll.plans.steps.orders import whole_orders
 from tillroll.plans.steps.refunds import join_refunds
 from tillroll.sources.tables import read_tables
@@ -15,9 +16,10 @@ def refund_shares(records: DataFrame, refunds: DataFrame) -> DataFrame:
     """Per order and ``sku``: its exact ``gross``, and as ``refunds`` its share of the order's, in whole cents.
 
     Products weigh by their gross, or alike if none has any. The cents that rounding down leaves over go to the
-    largest remainders, so the shares add up to the refund. All of it happens on the partitioning of the orders.
+    largest remainders, so the shares add up to the refund. A task groups and sorts all lines of its orders, so the
+    orders are first dealt out to small tasks.
     """
-    lines = join_refunds(whole_orders(records), refunds).select(
+    lines = in_small_tasks(join_refunds(whole_orders(records), refunds), "order_id").select(
         "order_id", (round_money("refunds") * 100).cast(_WHOLE).alias("cents"), F.inline("items")
     )
     products = lines.groupBy("order_id", "cents", "sku").agg(
