@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start, week_start
 from tillroll.functions.money import money_as_double, net_revenue, or_zero
+from tillroll.operators.balance import in_small_tasks
 from tillroll.plans.sales.summary import daily_summary
 from tillroll.plans.steps.customers import customer_cities
 from tillroll.plans.steps.orders import kept_orders
@@ -60,9 +61,10 @@ def trailing_totals(sales: DataFrame) -> DataFrame:
     """Per date and city of ``city_sales`` rows: seven-day orders, customers and net, and month-to-date net.
 
     A purchase makes its customer count from that day until it expires or the next one takes over. Adding
-    up those entries and exits gives exact distinct customers, and every window holds one row per date.
+    up those entries and exits gives exact distinct customers. Of a customer's rows on one date, all but the last
+    exit as they enter, so they need no grouping first. No window holds more than a row per date and channel.
     """
-    visits = sales.groupBy("city", "customer_id", "date").agg(*sums("orders_count", "gross", "refunds"))
+    visits = in_small_tasks(sales, "customer_id", "city")
     next_visit = F.lead("date").over(Window.partitionBy("customer_id", "city").orderBy("date"))
     moves = visits.withColumn("until", F.least(F.date_add("date", TRAILING_DAYS), next_visit)).select(
         "city", "orders_count", "gross", "refunds", F.posexplode(F.array("date", "until")).alias("is_exit", "date")
