@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import week_start
 from tillroll.functions.money import money_as_double, or_zero, revenue_columns, round_money
+from tillroll.operators.balance import in_small_tasks
 from tillroll.plans.steps.customers import customer_cities
 from tillroll.plans.steps.orders import kept_orders, whole_orders
 from tillroll.plans.steps.refunds import clean_refunds, join_refund_days
@@ -25,7 +26,8 @@ def cash_summary(records: DataFrame, customers: DataFrame, refunds: DataFrame) -
     refund = F.struct(
         F.coalesce("refund_date", "order_date").alias("date"), zero.alias("gross"), or_zero("refunds").alias("refunds")
     )
-    bookings = rows.select("customer_id", "channel", F.inline(F.array(sale, refund)))
+    # Most customers buy once in a day, so a task holds nearly all its bookings while it sums them.
+    bookings = in_small_tasks(rows, "order_id").select("customer_id", "channel", F.inline(F.array(sale, refund)))
     days = bookings.groupBy(*CUSTOMER_DAY).agg(*sums("gross", "refunds"))
     placed = place_in_cities(days, customer_cities(customers), amounts=("gross", "refunds"))
     return placed.groupBy(*SUMMARY_KEYS).agg(*revenue_columns(F.sum("gross"), F.sum("refunds")))
