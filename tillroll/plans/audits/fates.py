@@ -81,21 +81,21 @@ def _submitted_values(records: DataFrame) -> DataFrame:
 
 
 def _first_copy_values(records: DataFrame, customers: DataFrame) -> DataFrame:
-    """The value of the kept copies, narrowed step by step to what the summary shows."""
+    """The value of the kept copies, narrowed step by step to what the summary shows.
+
+    Orders meet their customer one by one and are summed afterwards, so a task holds only a few sums for each file.
+    """
     orders = kept_orders(records.withColumn("whole", total_value(valid_items(F.col("items")))))
-    per_customer = orders.groupBy("source_file", "customer_id").agg(
-        F.sum("whole").alias("whole"),
-        F.sum("gross").alias("first_lines"),
-        F.sum(F.when(has_summary_keys(), F.col("gross"))).alias("placed"),
+    placed = F.when(has_summary_keys(), F.col("gross"))
+    per_listing = (
+        join_lookup(orders.withColumn("placed", placed), customer_standing(customers), "customer_id", "left", records)
+        .groupBy("source_file", "reported_rows")
+        .agg(*sums("whole", "placed"), F.sum("gross").alias("first_lines"))
     )
-    return (
-        per_customer.join(customer_standing(customers), "customer_id", "left")
-        .groupBy("source_file")
-        .agg(
-            *sums("whole", "first_lines"),
-            F.sum(F.when(F.col("reported_rows") > 0, F.col("placed"))).alias("kept"),
-            F.sum(F.col("placed") * F.col("reported_rows")).alias("reported"),
-        )
+    return per_listing.groupBy("source_file").agg(
+        *sums("whole", "first_lines"),
+        F.sum(F.when(F.col("reported_rows") > 0, F.col("placed"))).alias("kept"),
+        F.sum(F.col("placed") * F.col("reported_rows")).alias("reported"),
     )
 
 
